@@ -1,0 +1,16 @@
+"""Plain SQL definitions of the queries, for reading and for checking results in DuckDB.
+
+They lie in the ``sql`` folder of the package that holds the query, and read the input tables by name. ``{other}`` in a
+definition stands for the result of the definition called ``other``.
+"""
+
+import re
+from pathlib import Path
+
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def definition(name: str) -> str:
+    """The self-contained SQL statement that defines the named result."""
+    text = _FILES[name].read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda used: f"(\n{definition(used[1])})", text)
