@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
+from skyledger.functions.dates import epoch_micros
 from skyledger.jobs.load import commit, create_raw_table, is_among, not_in_ledger, refuse, seeded_warehouse
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.operators.top_rows import greatest_row
@@ -17,35 +19,36 @@ from skyledger.sources.scratch import materialize
 from skyledger.sources.table import Table, Version, Written
 
 
-def ingest_runs(raw: Table, responses: DataFrame, on_commit: Callable[[Version], object] | None = None) -> None:
+def ingest_runs(
+    warehouse: Warehouse, responses: DataFrame, on_commit: Callable[[Version], object] | None = None
+) -> None:
     """Load, in order, the runs that the raw table's ledger does not know yet.
 
-    One response that cannot be loaded refuses its whole run. ``on_commit`` is called with the raw table's new version
-    after each run that was loaded.
+    One response that cannot be loaded refuses its whole run, and the ledger says why. For a run that is loaded, the
+    ledger has the rows merged and the table ``run_counts`` the days per city. Its ledger entry is the lasting signal
+    to other jobs; ``on_commit`` is told at once, with the raw table's new version.
     """
+    raw = warehouse.raw
     create_raw_table(raw)
     decoded = materialize(decode_once(not_in_ledger(raw, responses, "ingested_at")).drop("body"), "responses")
+    faults = F.array_join(F.sort_array(F.collect_set(F.when(~is_loadable(), F.col("status")))), ",")
     days = F.zeroifnull(F.sum(F.when(is_loadable(), F.array_size("payload.dates"))))
-    verdicts = sorted(decoded.groupBy("ingested_at").agg(F.bool_and(is_loadable()), days).collect())
+    verdicts = sorted(decoded.groupBy("ingested_at").agg(faults, days).collect())
 
-    sound_runs = decoded.where(is_among("ingested_at", [run for run, is_sound, _ in verdicts if is_sound]))
+    sound_runs = decoded.where(is_among("ingested_at", [run for run, faults, _ in verdicts if not faults]))
     last_answers = greatest_row(flatten(sound_runs), [*DAY_KEY, "ingested_at"], ["response_id", "day_index"])
     batches = raw.stage_each(last_answers, "ingested_at")
-    for run, is_sound, rows in verdicts:
-        if not is_sound:
-            refuse(raw, "bad_response", rows, "ingested_at", run)
+    for run, faults, rows in verdicts:
+        if faults:
+            refuse(raw, faults, rows, "ingested_at", run)
             continue
-        version = commit(raw, batches.get(run, Written(raw, [])), "ingested_at", run)
+        batch = batches.get(run, Written(raw, []))
+        warehouse.run_counts.append(count_loads(batch.read(), "ingested_at"), epoch_micros(run))
+        version = commit(raw, batch, "ingested_at", run)
         if on_commit:
             on_commit(version)
 
 
-def days_loaded(raw: Table) -> DataFrame:
-    """The days that each committed run merged, per city and in total."""
-    runs = [version for version in raw.versions() if version.notes.get("clock") == "ingested_at"]
-    return count_loads(Written(raw, [folder for run in runs for folder in run.changes]).read(), "ingested_at")
-
-
 def quarantine(table: Table, decoded: DataFrame) -> None:
     """Set aside, once each, the responses that cannot be loaded, with their body and the reason."""
     held = table.current()
@@ -62,13 +65,15 @@ def validate_responses(quarantined: Table, responses: DataFrame) -> DataFrame:
     return verdicts.drop("http_status", "body")
 
 
+@query
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed response can be loaded, or why not."""
     return validate_responses(Warehouse.temporary(spark).quarantine, read_input(spark, data_dir, "api_responses"))
 
 
+@query
 def daily_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading the landed responses, each run whole or not at all."""
-    raw = seeded_warehouse(spark, data_dir).raw
-    ingest_runs(raw, read_input(spark, data_dir, "api_responses"))
-    return raw.read()
+    warehouse = seeded_warehouse(spark, data_dir)
+    ingest_runs(warehouse, read_input(spark, data_dir, "api_responses"))
+    return warehouse.raw.read()

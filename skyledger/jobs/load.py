@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.dates import utc_literal
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.operators.checks import require
@@ -146,6 +147,7 @@ def seeded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+@query
 def raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after merging all staged loads by city and date."""
     raw = seeded_warehouse(spark, data_dir).raw
@@ -153,6 +155,7 @@ def raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.read()
 
 
+@query
 def atomic_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit each valid staged load whole, refuse each invalid one whole, and report what every load did."""
     raw = seeded_warehouse(spark, data_dir).raw
@@ -160,6 +163,7 @@ def atomic_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger(raw).drop("clock").withColumnRenamed("loaded_at", "arrived_at")
 
 
+@query
 def raw_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table rewritten so that its declared key holds again."""
     return compact_raw_table(Warehouse.temporary(spark).raw, read_input(spark, data_dir, "weather_daily")).read()

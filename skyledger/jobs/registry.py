@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.catalog import query
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.plans.locations import merge_lists
 from skyledger.sources.inputs import read_input
@@ -13,6 +14,7 @@ def update_registry(registry: Table, lists: DataFrame, configured: DataFrame | N
     return registry.replace(merge_lists(registry.read() if configured is None else configured, lists))
 
 
+@query
 def location_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured cities after all submitted additions and moves, one entry each."""
     lists, configured = read_input(spark, data_dir, "location_lists"), read_input(spark, data_dir, "locations")

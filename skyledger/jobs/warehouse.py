@@ -16,6 +16,7 @@ class Warehouse:
         self.locations = Table(spark, f"{root}/raw/locations", f"{schemas.LOCATIONS}, action STRING")
         self.responses = Table(spark, f"{root}/raw/responses", f"{schemas.RESPONSES}, attempts INT, fetched BOOLEAN")
         self.quarantine = Table(spark, f"{root}/raw/quarantine", schemas.QUARANTINE)
+        self.run_counts = Table(spark, f"{root}/raw/run_counts", schemas.RUN_COUNTS)
         self.raw = Table(spark, f"{root}/raw/weather_daily", schemas.RAW, "weather_date", required=schemas.DAY_KEY)
 
         self.metrics = self.derived("metrics", schemas.METRICS, "weather_date")

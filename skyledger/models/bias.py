@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.models.backtest import Backtest, evaluate, fit_score
 from skyledger.operators.versions import history_until
 from skyledger.plans.history import replay_loads
@@ -51,6 +52,7 @@ def correct_forecasts(loads: DataFrame, test_period: timedelta = TEST_PERIOD) ->
     return evaluate("Corrected forecasts", predictions, *map(F.col, ("observed_mean", "corrected_mean", "forecast_mean")))
 
 
+@query
 def forecast_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts of the last nine days' loads, before and after correction, beside what was observed."""
     return correct_forecasts(read_loads(spark, data_dir)).predictions

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.rounding import NOISE, hundredths
 from skyledger.models.series import temperature_series
 from skyledger.operators.nearest_vectors import nearest_vectors
@@ -64,11 +65,13 @@ def _fit_types(points: DataFrame, types: int, total_variance: float) -> KMeansMo
     return min(fits)[-1]
 
 
+@query
 def approx_similar_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each city, five others anywhere whose recent temperatures ran most alike."""
     return find_similar_cities(read_staging(spark, data_dir))
 
 
+@query
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities grouped into five climate types."""
     return cluster_climates(read_staging(spark, data_dir))

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.dates import years_since_2020
 from skyledger.models.backtest import Backtest, evaluate, fit_score
 from skyledger.plans.metrics import city_series
@@ -88,11 +89,13 @@ def _season() -> list[Column]:
     return [strength * F.sin(angle), strength * F.cos(angle)]
 
 
+@query
 def next_day_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual mean temperatures of the latest 60 days, from a model trained on the days before."""
     return predict_temperature(read_staging(spark, data_dir)).predictions
 
 
+@query
 def wet_day_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of rain given for each of the latest 60 days by a model trained on the days before."""
     return predict_rain(read_staging(spark, data_dir)).predictions

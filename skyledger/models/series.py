@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.dates import years_since_2020
 from skyledger.plans.staging import is_observed, read_staging
 from skyledger.sources.service import Horizon
@@ -111,11 +112,13 @@ def _solve_3x3(symmetric: list[list[Column]], target: list[Column]) -> list[Colu
     return [determinant(*symmetric[:i], target, *symmetric[i + 1 :]) / determinant(*symmetric) for i in range(3)]
 
 
+@query
 def city_smoothing_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exponentially weighted moving average tuned for each city, with its forecast for the next day."""
     return fit_smoothing(read_staging(spark, data_dir))
 
 
+@query
 def seasonal_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 16 days of every city with a year of observations, from its yearly cycle and trend."""
     return forecast_seasons(read_staging(spark, data_dir))

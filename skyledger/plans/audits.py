@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.dates import seconds_between
 from skyledger.functions.rounding import hundredths
 from skyledger.operators.runs import with_run
@@ -153,36 +154,43 @@ def find_outliers(staging: DataFrame, neighbours: DataFrame, min_difference: flo
     )
 
 
+@query
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that break the raw table's declared uniqueness, telling harmless copies from conflicts."""
     return find_duplicate_keys(read_input(spark, data_dir, "weather_daily"))
 
 
+@query
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every raw row, per city."""
     return audit_cleaning(read_input(spark, data_dir, "weather_daily"))
 
 
+@query
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cities have stopped loading."""
     return audit_freshness(read_input(spark, data_dir, "weather_daily"), read_input(spark, data_dir, "locations"))
 
 
+@query
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest look-back that repairs each configured city's missing or unconfirmed days."""
     return plan_refetch(read_input(spark, data_dir, "weather_daily"), read_input(spark, data_dir, "locations"))
 
 
+@query
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing dates, which silently stretch the row-based windows and dry spells."""
     return find_date_gaps(read_staging(spark, data_dir))
 
 
+@query
 def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeds that repeat themselves, which flattens the anomaly baseline."""
     return find_stuck_readings(read_staging(spark, data_dir))
 
 
+@query
 def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that nearby cities do not bear out, and that are therefore faults rather than weather."""
     return find_outliers(read_staging(spark, data_dir), nearest_cities(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.dates import DAYS_IN_LEAP_YEAR, calendar_day
 from skyledger.functions.rounding import hundredths
 from skyledger.plans.metrics import city_series, read_metrics
@@ -101,21 +102,25 @@ def fill_gaps(staging: DataFrame, max_gap: int = 7) -> DataFrame:
     )
 
 
+@query
 def climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's long-term normal temperature and rain for every day of the year."""
     return build_normals(read_staging(spark, data_dir))
 
 
+@query
 def departure_from_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day against the city's long-term normal, beside its 30-day anomaly."""
     return compare_with_normals(read_metrics(spark, data_dir), climate_normals(spark, data_dir))
 
 
+@query
 def record_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that broke a city's monthly heat, cold, rain or wind record."""
     return find_records(read_staging(spark, data_dir))
 
 
+@query
 def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken daily temperature series per city."""
     return fill_gaps(read_staging(spark, data_dir))

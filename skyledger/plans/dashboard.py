@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.rounding import hundredths
 from skyledger.operators.top_rows import top_rows
 from skyledger.plans.metrics import COOLER, MUCH_COOLER, MUCH_WARMER, NEAR_NORMAL, WARMER, build_metrics, read_metrics
@@ -133,31 +134,37 @@ def _selected_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return build_metrics(staging), filters
 
 
+@query
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart data of every dashboard selection."""
     return chart_series(*_selected_metrics(spark, data_dir))
 
 
+@query
 def city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison table of every dashboard selection."""
     return compare_cities(*_selected_metrics(spark, data_dir))
 
 
+@query
 def period_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly, monthly and yearly figures for long-range charts."""
     return roll_up_periods(read_staging(spark, data_dir))
 
 
+@query
 def region_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weather and anomalies per region."""
     return roll_up_regions(read_metrics(spark, data_dir), read_input(spark, data_dir, "locations"))
 
 
+@query
 def anomaly_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each city's months spread over the five anomaly labels."""
     return count_labels(read_metrics(spark, data_dir))
 
 
+@query
 def anomaly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most unusually warm and the ten most unusually cold cities of every date."""
     return rank_anomalies(read_metrics(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.operators.components import connected_components
 from skyledger.operators.runs import with_run
 from skyledger.plans.locations import nearest_cities
@@ -81,16 +82,19 @@ def track_warm_events(metrics: DataFrame, neighbours: DataFrame) -> DataFrame:
     )
 
 
+@query
 def dry_spell_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dry spell with its start, end and length, and the rain that ended it."""
     return find_dry_spells(read_staging(spark, data_dir))
 
 
+@query
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat waves and cold snaps of at least three days."""
     return find_anomaly_episodes(read_metrics(spark, data_dir))
 
 
+@query
 def warm_event_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional heat events, each with its dates, reach and peak."""
     return track_warm_events(read_metrics(spark, data_dir), nearest_cities(spark, data_dir))

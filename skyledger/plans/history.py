@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.dates import utc_literal
 from skyledger.functions.rounding import hundredths
 from skyledger.operators.versions import build_history, extend_history, open_versions, valid_at
@@ -143,26 +144,31 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_loads(read_loads(spark, data_dir))
 
 
+@query
 def history_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every city and day."""
     return current_versions(read_history(spark, data_dir))
 
 
+@query
 def history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was known about each dashboard selection at the moment it was viewed."""
     return versions_as_viewed(read_history(spark, data_dir), read_input(spark, data_dir, "dashboard_filters"))
 
 
+@query
 def revision_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's values changed from version to version."""
     return trace_revisions(read_history(spark, data_dir))
 
 
+@query
 def forecast_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The life of each day's forecast in one row."""
     return settle_forecasts(read_history(spark, data_dir))
 
 
+@query
 def load_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each load was really new or changed."""
     return count_load_changes(read_loads(spark, data_dir))

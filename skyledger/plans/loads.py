@@ -6,6 +6,7 @@ A load is all rows with one ``arrived_at``.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.operators.top_rows import greatest_row
 from skyledger.plans.staging import NEWEST_FIRST
 from skyledger.schemas import DAY_KEY, RAW, column_names
@@ -97,16 +98,19 @@ def read_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "weather_loads")
 
 
+@query
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, forecasts and dates per load and city, with a total per load."""
     return count_loads(read_loads(spark, data_dir))
 
 
+@query
 def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configured cities that a load missed, and loaded cities that are not configured."""
     return find_coverage_problems(read_loads(spark, data_dir), read_input(spark, data_dir, "locations"))
 
 
+@query
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts for every column of every load."""
     return count_nulls(read_loads(spark, data_dir))

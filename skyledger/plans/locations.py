@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.geo import on_globe
 from skyledger.functions.strict_json import json_number, json_string, parse_array
 from skyledger.operators.nearest_places import nearest_places
@@ -74,16 +75,19 @@ def find_neighbours(locations: DataFrame, count: int = NEIGHBOURS, within_m: int
     return nearest_places(greatest_row(valid, ["city"], ["latitude", "longitude"]), "city", count, within_m)
 
 
+@query
 def location_list_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed entries of all submitted location lists."""
     return parse_lists(read_input(spark, data_dir, "location_lists")).drop("submitted_at")
 
 
+@query
 def location_requests(spark: SparkSession, data_dir: str, horizon: Horizon = Horizon()) -> DataFrame:
     """The request parameters of every configured location."""
     return build_requests(read_input(spark, data_dir, "locations"), horizon)
 
 
+@query
 def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configured city's three nearest cities within 50 km."""
     return find_neighbours(read_input(spark, data_dir, "locations"))

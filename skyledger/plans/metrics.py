@@ -6,6 +6,7 @@ All windows of a query share one shuffle by city and one sort by date.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.rounding import NOISE, hundredths
 from skyledger.operators.top_rows import top_rows
 from skyledger.plans.staging import clean, is_dry, read_staging, weather_id
@@ -149,11 +150,13 @@ def read_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_metrics(read_staging(spark, data_dir))
 
 
+@query
 def anomaly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing baseline of every day, for drawing the normal band around a temperature chart."""
     return build_baseline(read_staging(spark, data_dir))
 
 
+@query
 def calendar_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling metrics whose windows are not stretched by missing dates."""
     return build_calendar_metrics(read_staging(spark, data_dir))

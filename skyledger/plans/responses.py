@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.sources.inputs import read_input
 from skyledger.sources.payloads import decode, flatten, is_loadable
 
@@ -39,11 +40,13 @@ def find_wrong_units(responses: DataFrame) -> DataFrame:
     )
 
 
+@query
 def payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed daily rows of every loadable response, with forecasts flagged by the city's local date."""
     return flatten(decode_once(read_input(spark, data_dir, "api_responses")))
 
 
+@query
 def check_accepted_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units that would be loaded as if they were the expected ones. No rows means that the check passes."""
     return find_wrong_units(read_input(spark, data_dir, "api_responses"))

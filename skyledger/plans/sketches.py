@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.plans.staging import is_observed, read_staging
 from skyledger.sources.inputs import read_input
 
@@ -75,16 +76,19 @@ def estimate_heavy_cities(raw: DataFrame, min_share: float = 0.009) -> DataFrame
     return cities.where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
 
 
+@query
 def approx_monthly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly percentiles of temperature, rain and wind, for setting chart scales and alert levels."""
     return estimate_percentiles(read_staging(spark, data_dir))
 
 
+@query
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cities and city days the raw table covers, without cleaning it."""
     return estimate_coverage(read_input(spark, data_dir, "weather_daily"))
 
 
+@query
 def approx_heavy_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that flood the raw table, such as those fed by a runaway poller."""
     return estimate_heavy_cities(read_input(spark, data_dir, "weather_daily"))

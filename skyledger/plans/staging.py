@@ -8,6 +8,7 @@ calendar day.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.operators.top_rows import greatest_row
 from skyledger.schemas import DAY_KEY, RAW, STAGING, column_names
 from skyledger.sources.inputs import read_input
@@ -78,6 +79,7 @@ def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_input(spark, data_dir, "weather_daily"))
 
 
+@query
 def clean_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row per city and day, also published as the view ``staging``."""
     return publish_staging(read_input(spark, data_dir, "weather_daily"))

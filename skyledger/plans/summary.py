@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.rounding import hundredths
 from skyledger.plans.metrics import read_metrics
 from skyledger.plans.staging import is_dry, is_observed
@@ -102,11 +103,13 @@ def _rounded(figures: DataFrame) -> DataFrame:
     return figures.withColumns({name: hundredths(name) for name in _ROUNDED if name in figures.columns})
 
 
+@query
 def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's coming weather, also where there is no observed day and so no summary."""
     return build_outlook(read_metrics(spark, data_dir))
 
 
+@query
 def summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's headline numbers at the end of every month, which gives the summary tiles a trend."""
     return build_month_end_summaries(read_metrics(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.rounding import hundredths
 from skyledger.operators.running_total import with_total_before
 from skyledger.plans.history import TRACKED, read_history
@@ -83,16 +84,19 @@ def score_cities(history: DataFrame) -> DataFrame:
     return scores.join(ranks, "mae").select(*scores.columns, (F.col("total_before") + 1).alias("mae_rank"))
 
 
+@query
 def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast error by lead time and measure."""
     return score_by_lead(read_history(spark, data_dir))
 
 
+@query
 def rain_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well wet and dry days were forecast at each lead time."""
     return score_rain(read_history(spark, data_dir))
 
 
+@query
 def city_forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities ranked by how badly their mean temperature is forecast, each with its worst miss."""
     return score_cities(read_history(spark, data_dir))

@@ -26,6 +26,10 @@ RAW = """
 
 LOADS = f"{RAW}, arrived_at TIMESTAMP_NTZ"
 
+RUN_COUNTS = """
+    ingested_at TIMESTAMP_NTZ, grain STRING, city STRING,
+    day_rows BIGINT, forecast_rows BIGINT, first_date DATE, last_date DATE"""
+
 STAGING = """
     weather_id STRING, city STRING, latitude DOUBLE, longitude DOUBLE, weather_date DATE,
     temperature_max DOUBLE, temperature_min DOUBLE, temperature_mean DOUBLE,

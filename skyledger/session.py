@@ -7,13 +7,18 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job that works through many loads runs the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def cluster_session() -> SparkSession:
     """A session that leaves the master, memory and parallelism to ``spark-submit``."""
-    return SparkSession.builder.appName("skyledger").config(map=_SETTINGS).getOrCreate()
+    builder = SparkSession.builder.appName("skyledger").config(map=_SETTINGS)
+    return builder.config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK).getOrCreate()
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
@@ -24,6 +29,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("skyledger")
     return builder.config(map=_SETTINGS | sizing | (settings or {})).getOrCreate()

@@ -1,6 +1,7 @@
 """The six input tables, read with their declared schemas from ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.sources.files import Folder
@@ -19,6 +20,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_location_files(spark: SparkSession, path: str) -> DataFrame:
+    """JSON files that each hold a list of locations, as lists submitted when the files were last changed."""
+    changed_at = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("list_id"), changed_at.alias("submitted_at"), F.col("value").alias("body")
+    )
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
 

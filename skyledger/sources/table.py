@@ -11,7 +11,7 @@ parts however old the table is. One job writes a table at a time; any number may
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import unquote
@@ -92,9 +92,6 @@ class Table:
     def version(self, number: int) -> Version:
         return Version(self, number=number, **json.loads(self._versions.read_text(f"{number:010d}.json")))
 
-    def versions(self) -> list[Version]:
-        return [self.version(int(name.removesuffix(".json"))) for name in self._versions.names()]
-
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         return self.current().read(parts)
 
@@ -155,6 +152,26 @@ class Table:
         added = Written(self, [(part, folder) for _, folder in self.stage(rows).folders])
         return self.publish(base, swapped(base, added, {part}), **notes)
 
+    def unused_folders(self, versions_to_keep: int) -> list[str]:
+        """The data folders that the last versions do not refer to. Removing them is left to the table's owner.
+
+        Ask while no job is writing, since a write in progress is not referred to yet either.
+        """
+        if versions_to_keep < 1:
+            raise ValueError("The current version must be kept")
+        last = self.current().number
+        kept = [self.version(number) for number in range(max(last - versions_to_keep, 0) + 1, last + 1)]
+        used = {folder for version in kept for _, folder in version.folders + (version.changes or [])}
+
+        def unused_below(parent: str) -> Iterator[str]:
+            for folder in (f"{parent}/{name}" for name in Folder(self.spark, f"{self.path}/{parent}").names()):
+                if any(other.startswith(f"{folder}/") for other in used):
+                    yield from unused_below(folder)
+                elif folder not in used:
+                    yield f"{self.path}/{folder}"
+
+        return list(unused_below("data"))
+
     def _typed(self, rows: DataFrame, *extra) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
         guards = {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in self.required}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.plans.staging import compact, is_dry, is_observed, is_usable, standardise
 from skyledger.schemas import RAW
@@ -50,6 +51,7 @@ def find_current_spells(staging: DataFrame) -> DataFrame:
     )
 
 
+@query
 def stream_dry_spell_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's current dry spell after all raw rows have streamed in."""
     return watch_dry_spells(Warehouse.temporary(spark), stream_input(spark, data_dir, "weather_daily")).read()

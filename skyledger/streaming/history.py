@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.dates import quarter_number, utc_literal
 from skyledger.functions.rounding import hundredths
 from skyledger.jobs.warehouse import Warehouse
@@ -106,16 +107,19 @@ def _record_input(spark: SparkSession, data_dir: str, *feeds: Feed) -> Warehouse
     return warehouse
 
 
+@query
 def stream_forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that the stream of loads leaves, with every revision in it."""
     return load_history(_record_input(spark, data_dir)).read()
 
 
+@query
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts raised for forecasts that swung by 3 degrees or flipped between dry and wet."""
     return REVISION_ALERTS.table(_record_input(spark, data_dir, REVISION_ALERTS)).read()
 
 
+@query
 def stream_forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing forecast of each day, scored when its first observation arrived."""
     return FORECAST_SCORES.table(_record_input(spark, data_dir, FORECAST_SCORES)).read()

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.functions.dates import utc_now
 from skyledger.functions.rounding import hundredths
 from skyledger.jobs.load import merge_loads, seeded_warehouse
@@ -105,16 +106,19 @@ def _follow_input(warehouse: Warehouse, data_dir: str, follower: Follower) -> Wa
     return warehouse
 
 
+@query
 def stream_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city summary after marts, checks and history were refreshed whenever loads arrived."""
     return _follow_input(seeded_warehouse(spark, data_dir), data_dir, refresh).summary.read()
 
 
+@query
 def stream_anomaly_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast days that are much warmer or much cooler than normal after the last load."""
     return anomaly_watch(_follow_input(seeded_warehouse(spark, data_dir), data_dir, refresh_anomaly_watch)).read()
 
 
+@query
 def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly temperature and rain per city, from a stream in which later loads revise earlier days."""
     return weekly_totals(_follow_input(Warehouse.temporary(spark), data_dir, refresh_weekly_totals)).read()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog import query
 from skyledger.jobs.ingest import quarantine
 from skyledger.jobs.load import create_raw_table, upsert_days
 from skyledger.jobs.warehouse import Warehouse
@@ -80,11 +81,13 @@ def _without_nearby_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInPandas(thin, rows.schema)
 
 
+@query
 def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table that the stream of landed responses builds from nothing."""
     return ingest_responses(Warehouse.temporary(spark), stream_input(spark, data_dir, "api_responses")).read()
 
 
+@query
 def stream_fetch_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of every fetch run, kept current as its responses land."""
     return watch_fetch_runs(Warehouse.temporary(spark), stream_input(spark, data_dir, "api_responses")).read()
