@@ -16,10 +16,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The same columns, types and rows, repeats included and without any tolerance."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """The same columns, types and rows, repeats included and without any tolerance. Returns the number of rows."""
+    rows = result.toArrow()
     with connect(data_dir) as connection:
-        connection.register("actual", result.toArrow())
+        connection.register("actual", rows)
         connection.execute(f"CREATE TABLE expected AS {statement}")
         actual, expected = connection.sql("FROM actual"), connection.sql("FROM expected")
         assert actual.columns == expected.columns
@@ -27,6 +28,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         surplus = connection.sql("FROM actual EXCEPT ALL FROM expected ORDER BY ALL").fetchall()
         missing = connection.sql("FROM expected EXCEPT ALL FROM actual ORDER BY ALL").fetchall()
     assert not (surplus or missing), f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
+    return len(rows)
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:

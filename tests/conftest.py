@@ -62,3 +62,11 @@ def stop_before_publishing(monkeypatch):
 
     monkeypatch.setattr(Table, "publish", publish_or_stop)
     return lambda name, nth=1: countdowns.update({name: nth})
+
+
+@pytest.fixture
+def without_coalescing(spark):
+    """Keep tiny shuffles spread over several tasks, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -13,7 +13,8 @@ DEFINED = [name for name in QUERIES if has_definition(name)]
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
+    compared = assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
+    assert compared or tables != "odd_dir", "the odd tables should give every query something to find"
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
