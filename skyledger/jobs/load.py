@@ -18,7 +18,7 @@ from skyledger.operators.checks import require
 from skyledger.operators.upsert import upsert
 from skyledger.plans.loads import net_effect, read_loads
 from skyledger.plans.quality import RAW_KEY_CHECKS
-from skyledger.plans.staging import compact
+from skyledger.plans.staging import compact, weather_id
 from skyledger.schemas import DAY_KEY
 from skyledger.sources.inputs import read_input
 from skyledger.sources.table import Table, Version, Written, swapped
@@ -115,7 +115,7 @@ def compact_raw_table(raw: Table, rows: DataFrame | None = None) -> Version:
     """
     base = raw.current()
     compacted = raw.stage_whole(compact(base.read() if rows is None else rows))
-    require("compacted raw table", compacted.read(), RAW_KEY_CHECKS)
+    require("compacted raw table", compacted.read().select(*DAY_KEY, weather_id()), RAW_KEY_CHECKS)
     return raw.publish(base, compacted.folders, [] if rows is None else None)
 
 

@@ -20,6 +20,7 @@ class Warehouse:
         self.raw = Table(spark, f"{root}/raw/weather_daily", schemas.RAW, "weather_date", required=schemas.DAY_KEY)
 
         self.metrics = self.derived("metrics", schemas.METRICS, "weather_date")
+        self.metrics_digests = self.derived("metrics_digests", schemas.METRICS_DIGEST)
         self.summary = self.derived("summary", schemas.SUMMARY)
         self.history = self.derived("history", schemas.HISTORY, "weather_date")
         self.check_findings = self.derived("check_findings", schemas.CHECK_FINDINGS)

@@ -1,6 +1,6 @@
 """Type 2 history: one row per version of a key, valid from ``valid_from`` up to but excluding ``valid_to``.
 
-Both operators take *sightings*: rows that say what a key looked like at the time in their ``valid_from``, at most one
+The operators take *sightings*: rows that say what a key looked like at the time in their ``valid_from``, at most one
 per key and time. A full snapshot, a log of many loads and a micro-batch are all sightings, and each is turned into
 versions by one shuffle on the key. A key has at most one row per load there, so none can be hot.
 """
@@ -11,6 +11,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def first_versions(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The history that begins with one sighting per key. There is nothing to compare, and so no shuffle."""
+    return _stamped(snapshot, keys, F.lit(None).cast("timestamp_ntz"))
+
+
 def build_history(sightings: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """Open a version at a key's first sighting and whenever a tracked column differs from the sighting before.
 
@@ -60,12 +65,13 @@ def _differs(tracked: Sequence[str], in_time: WindowSpec) -> Column:
 
 
 def _as_versions(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    next_opening = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))
+    return _stamped(marked.where("_opens").drop("_opens"), keys, next_opening)
+
+
+def _stamped(openings: DataFrame, keys: Sequence[str], valid_to: Column) -> DataFrame:
     identity = F.concat_ws("|", *[F.col(column).cast("string") for column in (*keys, "valid_from")])
-    values = [column for column in marked.columns if column not in ("valid_from", "_opens")]
-    return marked.where("_opens").select(
-        *values,
-        identity.alias("scd_id"),
-        F.col("valid_from").alias("updated_at"),
-        "valid_from",
-        F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from")).alias("valid_to"),
+    values = [column for column in openings.columns if column != "valid_from"]
+    return openings.select(
+        *values, identity.alias("scd_id"), F.col("valid_from").alias("updated_at"), "valid_from", valid_to.alias("valid_to")
     )

@@ -131,26 +131,42 @@ def find_stuck_readings(staging: DataFrame, min_days: int = 5) -> DataFrame:
 
 
 def find_outliers(staging: DataFrame, neighbours: DataFrame, min_difference: float = 10.0) -> DataFrame:
-    """Observed days whose mean lies far from the median of at least two of the city's ``neighbours`` on that date."""
+    """Observed days whose mean lies far from the median of at least two of the city's ``neighbours`` on that date.
+
+    Readings travel to the cities that need them a month at a time, which keeps the join and its shuffle small.
+    """
+    month = F.trunc("weather_date", "month").alias("month")
+    readings = F.map_from_entries(F.collect_list(F.struct("weather_date", "temperature_mean"))).alias("readings")
+    observed = staging.where(is_observed()).withColumnRenamed("city", "source")
+    months = observed.repartition("source").groupBy("source", month).agg(readings)
+
     # A city draws on its own readings in the same way as on its neighbours', so the days are read only once.
     sources = neighbours.select("city", F.explode(F.array("city", "neighbour")).alias("source")).distinct()
-    readings = staging.where(is_observed()).select(F.col("city").alias("source"), "weather_date", "temperature_mean")
-
-    mean, is_own = F.col("temperature_mean"), F.col("source") == F.col("city")
-    days = (
-        spread_join(materialize(sources, "neighbours"), readings, "source")
-        .groupBy(*DAY_KEY)
+    is_own = F.col("source") == F.col("city")
+    side_by_side = (
+        spread_join(materialize(sources, "neighbours"), months, "source")
+        .groupBy("city", "month")
         .agg(
-            F.max(F.when(is_own, mean)).alias("temperature_mean"),
-            F.count_if(~is_own).cast("int").alias("neighbours"),
-            F.median(F.when(~is_own, mean)).alias("median"),
+            F.first(F.when(is_own, F.col("readings")), ignorenulls=True).alias("own"),
+            F.collect_list(F.when(~is_own, F.col("readings"))).alias("nearby"),
         )
     )
+    days = side_by_side.select("city", "nearby", F.explode("own").alias("weather_date", "temperature_mean"))
+    same_day = F.sort_array(F.array_compact(F.transform("nearby", lambda other: other[F.col("weather_date")])))
+    count, means = F.col("neighbours"), F.col("means")
+    median = (F.get(means, F.shiftright(count - 1, 1)) + F.get(means, F.shiftright(count, 1))) / 2
     return (
-        days.where("neighbours >= 2")
-        .withColumns({"neighbour_median": hundredths("median"), "difference": hundredths(mean - F.col("median"))})
-        .where(F.abs("difference") >= min_difference)
-        .drop("median")
+        # The generator keeps the filter below from repeating the lookups.
+        days.withColumn("means", F.explode(F.array(same_day)))
+        .withColumn("neighbours", F.array_size(means))
+        .select(
+            *DAY_KEY,
+            "temperature_mean",
+            count,
+            hundredths(median).alias("neighbour_median"),
+            hundredths(F.col("temperature_mean") - median).alias("difference"),
+        )
+        .where((count >= 2) & (F.abs("difference") >= min_difference))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.catalog import query
 from skyledger.functions.dates import DAYS_IN_LEAP_YEAR, calendar_day
 from skyledger.functions.rounding import hundredths
-from skyledger.plans.metrics import city_series, read_metrics
+from skyledger.plans.metrics import build_metrics, city_series
 from skyledger.plans.staging import is_observed, read_staging
 from skyledger.schemas import DAY_KEY
 
@@ -111,7 +111,9 @@ def climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def departure_from_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day against the city's long-term normal, beside its 30-day anomaly."""
-    return compare_with_normals(read_metrics(spark, data_dir), climate_normals(spark, data_dir))
+    # Spark would add this filter to one side of the join only, and the sides could then not share their cleaning.
+    staging = read_staging(spark, data_dir).where(F.isnotnull("city"))
+    return compare_with_normals(build_metrics(staging), build_normals(staging))
 
 
 @query

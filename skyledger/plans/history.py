@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.catalog import query
 from skyledger.functions.dates import utc_literal
 from skyledger.functions.rounding import hundredths
-from skyledger.operators.versions import build_history, extend_history, open_versions, valid_at
+from skyledger.operators.versions import build_history, extend_history, first_versions, open_versions, valid_at
 from skyledger.plans.loads import keyed_loads, read_loads
 from skyledger.plans.selections import select_days
 from skyledger.plans.staging import is_usable, standardise, weather_id
@@ -44,9 +44,10 @@ def add_loads(history: DataFrame, loads: DataFrame) -> DataFrame:
     return extend_history(history, _sightings(loads), DAY_KEY, TRACKED)
 
 
-def add_snapshot(history: DataFrame, staging: DataFrame, at: datetime) -> DataFrame:
-    """``history`` after a snapshot of ``staging`` at the given time."""
-    return extend_history(history, staging.withColumn("valid_from", utc_literal(at)), DAY_KEY, TRACKED)
+def add_snapshot(history: DataFrame | None, staging: DataFrame, at: datetime) -> DataFrame:
+    """``history``, or a new one if there is none, after a snapshot of ``staging`` at the given time."""
+    snapshot = staging.withColumn("valid_from", utc_literal(at))
+    return first_versions(snapshot, DAY_KEY) if history is None else extend_history(history, snapshot, DAY_KEY, TRACKED)
 
 
 def _sightings(loads: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 All windows of a query share one shuffle by city and one sort by date.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -31,7 +34,7 @@ OBSERVED = "Observed"
 FORECAST = "Forecast"
 
 # How many earlier rows can influence a row, apart from the dry spell that they end in.
-_LEAD_IN_ROWS = max(*AVERAGE_DAYS, *RAINFALL_DAYS, BASELINE_DAYS)
+LEAD_IN_ROWS = max(*AVERAGE_DAYS, *RAINFALL_DAYS, BASELINE_DAYS)
 
 
 def city_series() -> WindowSpec:
@@ -50,23 +53,23 @@ def build_metrics(staging: DataFrame, lead_in: DataFrame | None = None) -> DataF
         earlier = lead_in.select(*DAY_KEY, "temperature_mean", "precipitation_mm", known_spell)
         days = days.unionByName(earlier, allowMissingColumns=True)
 
-    rolling = _rolling(lambda size: city_series().rowsBetween(1 - size, 0))
-    days = days.withColumns(rolling | _baseline() | {"position": F.row_number().over(city_series())})
-
     position = F.col("position")
-    last_wet_position = F.max(F.coalesce(position - F.col("known_spell"), F.when(~is_dry(), position)))
-    spell = position - F.zeroifnull(last_wet_position.over(city_series().rowsBetween(Window.unboundedPreceding, 0)))
-    anomaly = F.when(F.col("baseline_days") >= MIN_BASELINE_DAYS, F.col("temperature_mean") - F.col("baseline_mean"))
+    wet_position = F.coalesce(position - F.col("known_spell"), F.when(~is_dry(), position))
+    last_wet = F.max(wet_position).over(city_series().rowsBetween(Window.unboundedPreceding, 0))
+    days = _with_row_windows(days).withColumns(_baseline() | {"last_wet_position": last_wet})
+
+    departure = F.col("temperature_mean") - _baseline_mean()
+    days = days.withColumn("anomaly", F.when(_baseline_days() >= MIN_BASELINE_DAYS, departure))
     finished = {
         "weather_id": weather_id(),
         "data_type": F.when(F.col("is_forecast"), FORECAST).otherwise(OBSERVED),
         "diurnal_range": F.col("temperature_max") - F.col("temperature_min"),
-        **{name: hundredths(name) for name in rolling},
-        "temp_anomaly": hundredths(anomaly),
-        "temp_anomaly_zscore": hundredths(F.try_divide(anomaly, "baseline_stddev")),
-        "temp_anomaly_label": anomaly_label(anomaly),
+        **_rolling_figures(lambda size: F.least(position, F.lit(size))),
+        "temp_anomaly": hundredths("anomaly"),
+        "temp_anomaly_zscore": hundredths(F.try_divide("anomaly", "baseline_stddev")),
+        "temp_anomaly_label": anomaly_label(F.col("anomaly")),
         "is_dry_day": is_dry().cast("int"),
-        "dry_spell_length_days": spell,
+        "dry_spell_length_days": position - F.zeroifnull("last_wet_position"),
     }
     return days.withColumns(finished).where(F.isnull("known_spell")).select(*column_names(METRICS))
 
@@ -75,15 +78,16 @@ def revise_metrics(settled: DataFrame, recent: DataFrame, recent_raw: DataFrame,
     """The ``recent`` metrics rows after ``changes`` were merged into the raw table.
 
     ``recent`` and ``recent_raw`` are the stored metrics and the new raw rows from some date on that no change precedes;
-    ``settled`` are the stored metrics before it. A city is recomputed only from its first changed date, and one without
-    changes not at all.
+    ``settled`` holds at least each city's last stored rows before it. A city is recomputed only from its first changed
+    date, and one without changes not at all.
     """
     starts = changes.groupBy("city").agg(F.min("weather_date").alias("changed_from"))
     is_affected = F.col("weather_date") >= F.col("changed_from")
     kept = recent.join(starts, "city", "left").where(F.isnull("changed_from") | ~is_affected).select(*recent.columns)
     affected = clean(recent_raw).join(starts, "city").where(is_affected).drop("changed_from")
 
-    last_rows = top_rows(settled.unionByName(kept), ["city"], [F.desc("weather_date")], _LEAD_IN_ROWS)
+    unaffected = settled.union(kept.select(*settled.columns))
+    last_rows = top_rows(unaffected, ["city"], [F.desc("weather_date")], LEAD_IN_ROWS)
     return kept.unionByName(build_metrics(affected, last_rows.join(starts, "city", "left_semi")))
 
 
@@ -100,52 +104,78 @@ def anomaly_label(anomaly: Column) -> Column:
 
 def build_baseline(staging: DataFrame) -> DataFrame:
     """The size, mean and deviation of the baseline that each day's anomaly is measured against."""
-    return staging.withColumns(_baseline()).select(
+    days = _with_row_windows(staging).withColumns(_baseline())
+    return days.select(
         *DAY_KEY,
         "temperature_mean",
-        "baseline_days",
-        hundredths("baseline_mean").alias("temp_baseline_30d"),
+        _baseline_days().cast("long").alias("baseline_days"),
+        hundredths(_baseline_mean()).alias("temp_baseline_30d"),
         hundredths("baseline_stddev").alias("temp_stddev_30d"),
     )
 
 
 def build_calendar_metrics(staging: DataFrame) -> DataFrame:
     """The rolling metrics over calendar days instead of rows. Here a missing date ends a dry spell."""
-    by_day = Window.partitionBy("city").orderBy("day")
-    day = F.col("day")
+    day, by_day = F.col("day"), Window.partitionBy("city").orderBy("day")
 
     def last_days(size: int) -> WindowSpec:
         return by_day.rangeBetween(1 - size, 0)
 
-    rolling = _rolling(last_days)
-    present = {f"days_present_{size}d": F.count("*").over(last_days(size)) for size in RAINFALL_DAYS}
+    present = {f"days_present_{size}d": F.count("*").over(last_days(size)) for size in {*AVERAGE_DAYS, *RAINFALL_DAYS}}
     follows_gap = ~F.lag(day).over(by_day).eqNullSafe(day - 1)
-    days = staging.withColumn("day", F.unix_date("weather_date")).withColumns(
-        rolling | present | {"spell_break": F.when(~is_dry(), day).when(follows_gap, day - 1)}
-    )
+    spell_break = F.when(~is_dry(), day).when(follows_gap, day - 1)
     spell = day - F.max("spell_break").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
-    return days.select(
-        *DAY_KEY,
-        *[hundredths(name).alias(name) for name in rolling],
-        *present,
-        spell.cast("long").alias("dry_spell_length_days"),
+    figures = _rolling_figures(lambda size: F.col(f"days_present_{size}d"))
+    return (
+        _never_null(staging)
+        .withColumn("day", F.unix_date("weather_date"))
+        .withColumns(_totals(last_days) | present | {"spell_break": spell_break})
+        .withColumns(figures | {"dry_spell_length_days": spell.cast("long")})
+        .select(*DAY_KEY, *figures, *[f"days_present_{size}d" for size in RAINFALL_DAYS], "dry_spell_length_days")
     )
 
 
-def _rolling(frame) -> dict[str, Column]:
-    averages = {f"temp_ma_{size}d": F.avg("temperature_mean").over(frame(size)) for size in AVERAGE_DAYS}
-    return averages | {f"rainfall_{size}d_mm": F.sum("precipitation_mm").over(frame(size)) for size in RAINFALL_DAYS}
+def _never_null(days: DataFrame) -> DataFrame:
+    """Staging has no null mean or rain. Letting Spark know spares it a test for every row of every frame."""
+    return days.withColumns({name: F.coalesce(name, F.lit(math.nan)) for name in ("temperature_mean", "precipitation_mm")})
+
+
+def _totals(frame: Callable[[int], WindowSpec]) -> dict[str, Column]:
+    means = {f"mean_total_{size}": F.sum("temperature_mean").over(frame(size)) for size in {*AVERAGE_DAYS, BASELINE_DAYS}}
+    return means | {f"rain_total_{size}": F.sum("precipitation_mm").over(frame(size)) for size in RAINFALL_DAYS}
+
+
+def _rolling_figures(days_in_frame: Callable[[int], Column]) -> dict[str, Column]:
+    averages = {f"temp_ma_{size}d": hundredths(F.col(f"mean_total_{size}") / days_in_frame(size)) for size in AVERAGE_DAYS}
+    return averages | {f"rainfall_{size}d_mm": hundredths(f"rain_total_{size}") for size in RAINFALL_DAYS}
+
+
+def _last_rows(size: int) -> WindowSpec:
+    return city_series().rowsBetween(1 - size, 0)
+
+
+def _with_row_windows(days: DataFrame) -> DataFrame:
+    deviation = F.stddev_samp("temperature_mean").over(_last_rows(BASELINE_DAYS))
+    windows = _totals(_last_rows) | {"deviation": deviation, "position": F.row_number().over(city_series())}
+    return _never_null(days).withColumns(windows)
 
 
 def _baseline() -> dict[str, Column]:
-    before = city_series().rowsBetween(-BASELINE_DAYS, -1)
+    """Spark adds up a sliding frame anew for every row, so the baseline is taken over from the row before instead."""
     return {
-        "baseline_days": F.count("temperature_mean").over(before),
-        "baseline_mean": F.avg("temperature_mean").over(before),
-        "baseline_stddev": F.stddev_samp("temperature_mean").over(before),
+        "baseline_total": F.lag(f"mean_total_{BASELINE_DAYS}").over(city_series()),
+        "baseline_stddev": F.lag("deviation").over(city_series()),
     }
 
 
+def _baseline_days() -> Column:
+    return F.least(F.col("position") - 1, F.lit(BASELINE_DAYS))
+
+
+def _baseline_mean() -> Column:
+    return F.try_divide("baseline_total", _baseline_days())
+
+
 def read_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_metrics(read_staging(spark, data_dir))
 

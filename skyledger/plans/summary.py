@@ -78,21 +78,20 @@ def build_outlook(metrics: DataFrame) -> DataFrame:
 
 def build_month_end_summaries(metrics: DataFrame) -> DataFrame:
     """The observed half of the summary as it stood on each city's last observed day of every month."""
-    by_day = Window.partitionBy("city").orderBy("day")
-    trailing = by_day.rangeBetween(1 - TRAILING_DAYS, 0)
-    observed = metrics.where(is_observed()).withColumns(
-        {"day": F.unix_date("weather_date"), "month": F.trunc("weather_date", "month")}
+    date, by_month = F.col("weather_date"), Window.partitionBy("city").orderBy("month")
+    # Counting back from early March reaches January, so a day can count for its own month and the two after it.
+    month_ends = [F.max(date).over(by_month.rangeBetween(ahead, ahead)) for ahead in range(3)]
+    last_day = {name: (F.max, name) for name in ("temp_anomaly", "temp_anomaly_label", "dry_spell_length_days")}
+    summaries = (
+        metrics.where(is_observed())
+        .withColumn("month", 12 * F.year(date) + F.month(date))
+        .withColumn("month_ends", F.array(*month_ends))
+        .withColumn("as_of_date", F.explode("month_ends"))
+        .where(F.datediff("as_of_date", date) < TRAILING_DAYS)
+        .groupBy("city", "as_of_date")
+        .agg(*_aggregates(last_day, date == F.col("as_of_date")), *_aggregates(_TRAILING, F.lit(True)))
     )
-    summaries = observed.select(
-        "city",
-        F.col("weather_date").alias("as_of_date"),
-        "temp_anomaly",
-        "temp_anomaly_label",
-        "dry_spell_length_days",
-        *[function(column).over(trailing).alias(name) for name, (function, column) in _TRAILING.items()],
-        F.lead("month").over(by_day).eqNullSafe(F.col("month")).alias("month_goes_on"),
-    )
-    return _rounded(summaries.where("NOT month_goes_on").drop("month_goes_on"))
+    return _rounded(summaries)
 
 
 def _aggregates(definitions: dict, condition: Column) -> list[Column]:

@@ -45,6 +45,11 @@ METRICS = """
     temp_anomaly DOUBLE, temp_anomaly_zscore DOUBLE, temp_anomaly_label STRING,
     rainfall_7d_mm DOUBLE, rainfall_30d_mm DOUBLE, is_dry_day INT, dry_spell_length_days BIGINT"""
 
+METRICS_DIGEST = """
+    city STRING, weather_date DATE, is_forecast BOOLEAN,
+    temperature_max DOUBLE, temperature_min DOUBLE, temperature_mean DOUBLE, precipitation_mm DOUBLE,
+    temp_ma_7d DOUBLE, temp_anomaly DOUBLE, temp_anomaly_label STRING, is_dry_day INT, dry_spell_length_days BIGINT"""
+
 SUMMARY = """
     city STRING, latest_observed_date DATE, latest_temp_mean DOUBLE, latest_temp_ma_7d DOUBLE,
     latest_temp_anomaly DOUBLE, latest_temp_anomaly_label STRING, current_dry_spell_days BIGINT,

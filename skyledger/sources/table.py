@@ -19,7 +19,6 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger.functions.dates import quarter_number
 from skyledger.sources.files import Folder
@@ -73,7 +72,7 @@ class Version(Written):
 
 
 class Table:
-    """A typed table at ``path``, split into quarters of the column ``dated_by`` if one is given.
+    """A table with a flat DDL ``schema``, split into quarters of the column ``dated_by`` if one is given.
 
     A write fails on a null in a ``required`` column, which Parquet itself would accept.
     """
@@ -107,7 +106,7 @@ class Table:
 
     def stage_each(self, rows: DataFrame, moment: str) -> dict[datetime, Written]:
         """Stage one batch per value of the timestamp column ``moment`` in a single pass, earliest first."""
-        folder = self._write(self._typed(rows, F.col(moment).cast("string").alias("batch")), "batch")
+        folder = self._write(self._typed(rows, f"CAST({moment} AS STRING) AS batch"), "batch")
         batches = {
             datetime.fromisoformat(unquote(name.removeprefix("batch="))): self._written(f"{folder}/{name}")
             for name in Folder(self.spark, f"{self.path}/{folder}").names()
@@ -115,9 +114,9 @@ class Table:
         return dict(sorted(batches.items()))
 
     def stage_whole(self, rows: DataFrame) -> Written:
-        """Stage rows of many quarters, gathering each quarter so that not every task writes a file for it."""
+        """Stage rows of many quarters, gathered by month so that not every task writes a file for every quarter."""
         if self.dated_by:
-            rows = rows.withColumn("part", quarter_number(self.dated_by)).hint("rebalance", "part")
+            rows = rows.withColumn("month", F.trunc(self.dated_by, "month")).hint("rebalance", "month")
         return self.stage(rows)
 
     def stage_merge(self, base: Version, batch: Written, combine: Combine) -> Written:
@@ -172,10 +171,12 @@ class Table:
 
         return list(unused_below("data"))
 
-    def _typed(self, rows: DataFrame, *extra) -> DataFrame:
-        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        guards = {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in self.required}
-        return rows.select(*columns, *extra).withColumns(guards)
+    def _typed(self, rows: DataFrame, *extra: str) -> DataFrame:
+        columns = []
+        for name, data_type in map(str.split, self.schema.split(",")):
+            value = f"coalesce({name}, raise_error('{name} must not be null'))" if name in self.required else name
+            columns.append(f"CAST({value} AS {data_type}) AS {name}")
+        return rows.selectExpr(*columns, *extra)
 
     def _write(self, rows: DataFrame, *split_by: str) -> str:
         if self.dated_by:

@@ -55,7 +55,7 @@ def anomaly_watch(warehouse: Warehouse) -> Table:
 def refresh_anomaly_watch(warehouse: Warehouse, at: datetime) -> None:
     """Keep the list of forecast days that are much warmer or cooler than normal, dropping those that no longer are."""
     raw, watch = warehouse.raw.current(), anomaly_watch(warehouse)
-    refresh_metrics(warehouse.metrics, raw)
+    refresh_metrics(warehouse, raw)
     if unseen := backlog(watch, raw):
         is_extreme = F.col("is_forecast") & F.col("temp_anomaly_label").isin(MUCH_WARMER, MUCH_COOLER)
         extreme = warehouse.metrics.read(unseen.parts).where(is_extreme)

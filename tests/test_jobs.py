@@ -139,6 +139,22 @@ def test_the_daily_cycle_survives_a_stop_before_each_table(warehouse, stop_befor
     assert bag(warehouse.summary.read()) == bag(build_summary(rebuilt))
 
 
+def test_refreshes_equal_rebuilds_as_quarters_settle_and_are_reopened(warehouse):
+    rows = [raw_row(day, day % 9, is_forecast={3: True, 85: None}.get(day, False)) for day in range(-100, 200)]
+    rows += [raw_row(day, day % 5, city="Resumed") for day in range(-80, -20)] + [raw_row(-50, city="Ended")]
+    create_raw_table(warehouse.raw, frame(rows))
+    refresh(warehouse, at(200))
+    digests_written = []
+    for arrival, day in enumerate([95, 96, 185, 2], 201):
+        merge_loads(warehouse.raw, loads_of(load(arrival, raw_row(day, 30.0, 5.0), raw_row(day, city="Resumed", is_forecast=True))))
+        refresh(warehouse, at(arrival))
+        rebuilt = build_metrics(clean(warehouse.raw.read()))
+        assert bag(warehouse.metrics.read()) == bag(rebuilt)
+        assert bag(warehouse.summary.read()) == bag(build_summary(rebuilt))
+        digests_written.append(warehouse.metrics_digests.current().number)
+    assert digests_written == [1, 1, 2, 3]
+
+
 def test_a_fault_in_an_untouched_quarter_keeps_failing(warehouse):
     create_raw_table(warehouse.raw, frame([raw_row(1, temperature_min=5.0, temperature_max=4.0)]))
     assert not refresh(warehouse, at(1))
@@ -150,10 +166,10 @@ def test_a_fault_in_an_untouched_quarter_keeps_failing(warehouse):
 
 def test_metrics_lose_a_quarter_that_became_unusable_and_repeats_change_nothing(warehouse):
     create_raw_table(warehouse.raw, frame([raw_row(1), raw_row(100), raw_row(200)]))
-    refresh_metrics(warehouse.metrics, warehouse.raw.current())
+    refresh_metrics(warehouse, warehouse.raw.current())
     for _ in range(2):
         merge_loads(warehouse.raw, loads_of(load(201, raw_row(100, None))))
-        refresh_metrics(warehouse.metrics, warehouse.raw.current())
+        refresh_metrics(warehouse, warehouse.raw.current())
         assert listed(warehouse.metrics.read(), "weather_date", "dry_spell_length_days") == [(on(1), 1), (on(200), 2)]
 
 
@@ -166,7 +182,7 @@ def test_history_never_moves_backwards_or_doubles(warehouse):
 
 def test_compaction_is_verified_before_it_is_published(warehouse, monkeypatch):
     create_raw_table(warehouse.raw, frame([raw_row(1), raw_row(1, 11.0)]))
-    with monkeypatch.context() as broken, pytest.raises(ChecksFailed, match="unique_city_weather_date"):
+    with monkeypatch.context() as broken, pytest.raises(ChecksFailed, match="unique_weather_id"):
         broken.setattr(load_jobs, "compact", lambda rows: rows)
         compact_raw_table(warehouse.raw)
     assert warehouse.raw.read().count() == 2
