@@ -158,6 +158,6 @@ def _parser() -> ArgumentParser:
     named = command(_query, "data")
     named.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     for answering in (named, command(_sql, "warehouse", "statement")):
-        answering.add_argument("--output", help="write all rows to this new Parquet folder instead of showing the first")
+        answering.add_argument("--output", help="write all rows to this new Parquet folder instead of showing a few")
     command(_unused, "table").add_argument("--keep", type=int, default=30, help="how many versions stay readable")
     return parser

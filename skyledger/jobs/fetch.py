@@ -31,7 +31,9 @@ class FetchRun:
         return self.unfetched > 0
 
 
-def fetch_and_land(landing: Table, requests: DataFrame, service: Service, started_at: datetime | None = None) -> FetchRun:
+def fetch_and_land(
+    landing: Table, requests: DataFrame, service: Service, started_at: datetime | None = None
+) -> FetchRun:
     """Send the requests and land every last answer, good or not, under one run time in whole seconds.
 
     A location that stays unfetched fails the run; its landed error later makes the ingest job refuse the run too.

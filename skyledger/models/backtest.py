@@ -27,12 +27,13 @@ def fit_score(estimator: Predictor, training: DataFrame, features: list[Column],
         return F.lit(0.0)
     vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
     model = estimator.fit(training.select(vector.alias("features"), label.cast("double").alias("label")))
-    return sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept))
+    terms = [float(weight) * feature for weight, feature in zip(model.coefficients, features)]
+    return sum(terms, F.lit(model.intercept))
 
 
 def evaluate(name: str, predictions: DataFrame, actual: Column, predicted: Column, baseline: Column) -> Backtest:
     """Measure and log the root mean squared errors of a model and its baseline wherever ``actual`` is known."""
     errors = [F.sqrt(F.avg((guess - actual) ** 2)) for guess in (predicted, baseline)]
     result = Backtest(predictions, *predictions.agg(F.count(actual), *errors).first())
-    log.info("%s: error %s against %s for the baseline, on %d rows", name, result.error, result.baseline_error, result.scored_rows)
+    log.info("%s, %d rows: error %s, baseline %s", name, result.scored_rows, result.error, result.baseline_error)
     return result

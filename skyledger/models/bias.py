@@ -49,7 +49,8 @@ def correct_forecasts(loads: DataFrame, test_period: timedelta = TEST_PERIOD) ->
             (forecast - lead_bias - F.zeroifnull("city_bias")).alias("corrected_mean"),
         )
     )
-    return evaluate("Corrected forecasts", predictions, *map(F.col, ("observed_mean", "corrected_mean", "forecast_mean")))
+    observed, corrected, uncorrected = map(F.col, ("observed_mean", "corrected_mean", "forecast_mean"))
+    return evaluate("Corrected forecasts", predictions, observed, corrected, uncorrected)
 
 
 @query

@@ -22,7 +22,8 @@ from skyledger.sources.scratch import materialize
 # Tasks receive this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MIN_PIVOTS, _MAX_PIVOTS = 16, 512
+_USUAL_PIVOTS = 16
+_MAX_PIVOTS = 512
 _POINTS_PER_SHARD = 8192
 
 
@@ -62,7 +63,9 @@ def _with_size(members: DataFrame) -> DataFrame:
 def _split(members: DataFrame, joins: int, cell_size: int) -> DataFrame:
     """Move each member to the cells of its ``joins`` nearest pivots. A cell is worked on in shards of bounded size."""
     members = members.withColumn("lot", F.xxhash64("cell", "name"))
-    enough = F.greatest(F.lit(_MIN_PIVOTS), 4 * joins * F.col("size") / cell_size)
+    # Cells come out uneven, so they are aimed at a quarter of their limit. A small set is not cut into crumbs.
+    size = F.col("size")
+    enough = F.ceil(F.greatest(4 * joins * size / cell_size, F.least(size / 10, F.lit(_USUAL_PIVOTS))))
     drawn = top_rows(members, ["cell"], ["lot"], _MAX_PIVOTS).where(F.col("place") <= enough)
     pivots = drawn.groupBy("cell").agg(F.sort_array(F.collect_list("vector")).alias("pivots"))
 

@@ -73,5 +73,9 @@ def _stamped(openings: DataFrame, keys: Sequence[str], valid_to: Column) -> Data
     identity = F.concat_ws("|", *[F.col(column).cast("string") for column in (*keys, "valid_from")])
     values = [column for column in openings.columns if column != "valid_from"]
     return openings.select(
-        *values, identity.alias("scd_id"), F.col("valid_from").alias("updated_at"), "valid_from", valid_to.alias("valid_to")
+        *values,
+        identity.alias("scd_id"),
+        F.col("valid_from").alias("updated_at"),
+        "valid_from",
+        valid_to.alias("valid_to"),
     )

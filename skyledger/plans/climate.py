@@ -75,7 +75,8 @@ def find_records(staging: DataFrame, min_earlier: int = 30) -> DataFrame:
             holder["value"].alias("previous_record"),
             holder["date"].alias("previous_date"),
         )
-        records.append(F.when((F.col(f"{kind}_rivals") >= min_earlier) & (sign * value > sign * holder["value"]), record))
+        is_record = (F.col(f"{kind}_rivals") >= min_earlier) & (sign * value > sign * holder["value"])
+        records.append(F.when(is_record, record))
     return (
         observed.withColumns(standing)
         .select(*DAY_KEY, F.explode(F.array(*records)).alias("record"))

@@ -130,7 +130,8 @@ def rank_anomalies(metrics: DataFrame, places: int = 10) -> DataFrame:
 def _selected_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The selections, and the metrics of the cities that they name. Dates are cut only after the windows."""
     filters = read_input(spark, data_dir, "dashboard_filters").drop("viewed_at")
-    staging = read_staging(spark, data_dir).join(selected_cities(filters).select("city").distinct(), "city", "left_semi")
+    named = selected_cities(filters).select("city").distinct()
+    staging = read_staging(spark, data_dir).join(named, "city", "left_semi")
     return build_metrics(staging), filters
 
 

@@ -137,16 +137,20 @@ def build_calendar_metrics(staging: DataFrame) -> DataFrame:
 
 def _never_null(days: DataFrame) -> DataFrame:
     """Staging has no null mean or rain. Letting Spark know spares it a test for every row of every frame."""
-    return days.withColumns({name: F.coalesce(name, F.lit(math.nan)) for name in ("temperature_mean", "precipitation_mm")})
+    summed = ("temperature_mean", "precipitation_mm")
+    return days.withColumns({name: F.coalesce(name, F.lit(math.nan)) for name in summed})
 
 
 def _totals(frame: Callable[[int], WindowSpec]) -> dict[str, Column]:
-    means = {f"mean_total_{size}": F.sum("temperature_mean").over(frame(size)) for size in {*AVERAGE_DAYS, BASELINE_DAYS}}
+    sizes = {*AVERAGE_DAYS, BASELINE_DAYS}
+    means = {f"mean_total_{size}": F.sum("temperature_mean").over(frame(size)) for size in sizes}
     return means | {f"rain_total_{size}": F.sum("precipitation_mm").over(frame(size)) for size in RAINFALL_DAYS}
 
 
 def _rolling_figures(days_in_frame: Callable[[int], Column]) -> dict[str, Column]:
-    averages = {f"temp_ma_{size}d": hundredths(F.col(f"mean_total_{size}") / days_in_frame(size)) for size in AVERAGE_DAYS}
+    averages = {
+        f"temp_ma_{size}d": hundredths(F.col(f"mean_total_{size}") / days_in_frame(size)) for size in AVERAGE_DAYS
+    }
     return averages | {f"rainfall_{size}d_mm": hundredths(f"rain_total_{size}") for size in RAINFALL_DAYS}
 
 

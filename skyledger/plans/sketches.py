@@ -24,7 +24,9 @@ def estimate_percentiles(staging: DataFrame) -> DataFrame:
     """Percentiles of each measure over the observed days of all cities, per month."""
     shares = [percentile / 100 for percentile in PERCENTILES]
     profiles = [
-        F.struct(F.count(name).alias("count"), F.percentile_approx(name, shares, _RANK_ACCURACY).alias("values")).alias(name)
+        F.struct(
+            F.count(name).alias("count"), F.percentile_approx(name, shares, _RANK_ACCURACY).alias("values")
+        ).alias(name)
         for name in PERCENTILE_MEASURES
     ]
     return (

@@ -2,7 +2,8 @@ WITH stored AS (
   SELECT city, count(*) AS raw_rows, count(coalesce(temperature_mean, temperature_max + temperature_min)) AS usable_rows
   FROM weather_daily GROUP BY city
 ), days AS (
-  SELECT *, coalesce(temperature_mean, temperature_max + temperature_min) IS NOT NULL AS kept FROM {raw_table_compaction}
+  SELECT *, coalesce(temperature_mean, temperature_max + temperature_min) IS NOT NULL AS kept
+  FROM {raw_table_compaction}
 )
 SELECT city, raw_rows, raw_rows - usable_rows AS unusable_rows, usable_rows - count(*) FILTER (kept) AS superseded_rows,
        count(*) FILTER (kept) AS clean_rows, count(*) FILTER (NOT kept) AS lost_dates,

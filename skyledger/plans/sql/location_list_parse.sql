@@ -2,7 +2,8 @@ WITH lists AS (
   SELECT list_id, CASE WHEN json_valid(body) THEN if(json_type(body) = 'ARRAY', body::JSON, NULL) END AS document
   FROM location_lists
 ), entries AS (
-  SELECT list_id, unnest(range(json_array_length(document)::BIGINT)) AS i, unnest(json_extract(document, '$[*]')) AS entry
+  SELECT list_id, unnest(range(json_array_length(document)::BIGINT)) AS i,
+         unnest(json_extract(document, '$[*]')) AS entry
   FROM lists
 ), typed AS (
   SELECT list_id, i::INT AS entry_index,

@@ -4,7 +4,8 @@ counts AS (
          (SELECT count(*) FROM (SELECT 1 FROM staging GROUP BY weather_id HAVING count(weather_id) > 1))
            AS unique_weather_id,
          (SELECT count(*) FROM {check_min_above_max}) AS min_not_above_max,
-         count(*) - count(COLUMNS('^(weather_id|city|weather_date|temperature_mean|precipitation_mm)$')) AS "not_null_\1"
+         count(*) - count(COLUMNS('^(weather_id|city|weather_date|temperature_mean|precipitation_mm)$'))
+           AS "not_null_\1"
   FROM staging
   UNION ALL BY NAME
   SELECT 'metrics' AS dataset,
@@ -20,4 +21,5 @@ counts AS (
          count(*) - count(city) AS not_null_city
   FROM summary
 )
-SELECT *, failures = 0 AS passed FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (dataset)) INTO NAME check_name VALUE failures)
+SELECT *, failures = 0 AS passed
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (dataset)) INTO NAME check_name VALUE failures)

@@ -1,6 +1,8 @@
 -- Reads a relation called sightings: the clean columns followed by the time of the sighting, seen_at.
 WITH compared AS (
-  SELECT *, (temperature_max, temperature_min, temperature_mean, precipitation_mm, wind_speed_max_kmh, is_forecast) AS state
+  SELECT *,
+         (temperature_max, temperature_min, temperature_mean, precipitation_mm, wind_speed_max_kmh, is_forecast)
+           AS state
   FROM sightings
   QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY weather_id ORDER BY seen_at)
 )

@@ -22,7 +22,8 @@ def lead_days(fetched_at: str = "ingested_at") -> Column:
 def forecasts_with_truth(history: DataFrame) -> DataFrame:
     """Every forecast version with its ``lead_days`` and its ``truth``: the day's open version if that is observed."""
     truth = F.first(F.when(F.isnull("valid_to") & is_observed(), F.struct(*MEASURES)), ignorenulls=True)
-    return history.select("*", lead_days(), truth.over(Window.partitionBy(*DAY_KEY)).alias("truth")).where("is_forecast")
+    versions = history.select("*", lead_days(), truth.over(Window.partitionBy(*DAY_KEY)).alias("truth"))
+    return versions.where("is_forecast")
 
 
 def verified_forecasts(history: DataFrame) -> DataFrame:

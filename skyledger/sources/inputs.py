@@ -24,7 +24,9 @@ def read_location_files(spark: SparkSession, path: str) -> DataFrame:
     """JSON files that each hold a list of locations, as lists submitted when the files were last changed."""
     changed_at = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))
     return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("list_id"), changed_at.alias("submitted_at"), F.col("value").alias("body")
+        F.xxhash64("_metadata.file_path").alias("list_id"),
+        changed_at.alias("submitted_at"),
+        F.col("value").alias("body"),
     )
 
 

@@ -28,7 +28,7 @@ ALERT_SWING = 3.0
 
 @dataclass(frozen=True)
 class Feed:
-    """An append-only table of events. ``find`` keeps the versions of a history that are events and adds their columns."""
+    """An append-only table of events. ``find`` keeps a history's versions that are events and adds their columns."""
 
     name: str
     schema: str

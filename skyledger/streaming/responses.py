@@ -67,7 +67,8 @@ def watch_fetch_runs(warehouse: Warehouse, responses: DataFrame, every: str | No
             (failures > 0).alias("alert"),
         )
     )
-    run_stream(runs, lambda all_runs, _: health.replace(all_runs), warehouse.checkpoint("run_health"), every, "complete")
+    checkpoint = warehouse.checkpoint("run_health")
+    run_stream(runs, lambda all_runs, _: health.replace(all_runs), checkpoint, every, output_mode="complete")
     return health
 
 

@@ -37,5 +37,6 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 
 def listed(rows: DataFrame, *columns: str) -> list[tuple]:
-    """Some columns of the rows, sorted by them."""
+    """The rows, or some columns of them, in sorted order."""
+    columns = columns or rows.columns
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]

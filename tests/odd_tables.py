@@ -5,7 +5,11 @@ from random import Random
 
 from tests.rows import at, body, load, on, raw_row, response
 
-CITIES = ["Aby", "aby", " Aby ", "", "A|2026-01-01", 'Port "Q", East', "Sér", "Sér", "Ａ", "\U0001d400", "a\nb\\N"]
+CITIES = [
+    *("Aby", "aby", " Aby ", "", "A|2026-01-01", 'Port "Q", East'),
+    *("S\N{LATIN SMALL LETTER E WITH ACUTE}r", "Se\N{COMBINING ACUTE ACCENT}r"),
+    *("\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{MATHEMATICAL BOLD CAPITAL A}", "a\nb\\N"),
+]
 
 
 def odd_tables() -> dict[str, list[dict]]:
@@ -43,12 +47,13 @@ def _stored_rows(random: Random) -> list[dict]:
                 continue
             for _ in range(random.choice([1, 1, 1, 2, 4])):
                 flag = None if random.random() < 0.03 else day > 92
-                rows.append(_reading(random, city, day, is_forecast=flag, ingested_at=random.choice([None, at(90), at(92)])))
+                loaded = random.choice([None, at(90), at(92)])
+                rows.append(_reading(random, city, day, is_forecast=flag, ingested_at=loaded))
     rows += random.sample(rows, 40)
-    rows += [raw_row(day, 20.0 if day in (70, 71, 72) else 10.0, city="Stuck", ingested_at=at(91, 5)) for day in range(30, 80)]
+    rows += [raw_row(day, 20 if 70 <= day <= 72 else 10, city="Stuck", ingested_at=at(91, 5)) for day in range(30, 80)]
     rows += [raw_row(day, city="Only forecasts", is_forecast=True, ingested_at=None) for day in range(85, 95)]
     rows += [raw_row(80, city="No flags", is_forecast=None), raw_row(80, None, city="Unusable")]
-    rows += [raw_row(88, rain=-2.0, city="Faulty"), raw_row(89, city="Faulty", temperature_min=9.0, temperature_max=8.0)]
+    rows += [raw_row(88, rain=-2, city="Faulty"), raw_row(89, city="Faulty", temperature_min=9, temperature_max=8)]
     random.shuffle(rows)
     return rows
 
@@ -75,7 +80,13 @@ def _loads(random: Random) -> list[dict]:
 def _responses() -> list[dict]:
     days = [on(89), on(100), on(101), on(102)]
     good = body(days, offset=-25200)
-    units = {"temperature_2m_max": "°F", "precipitation_sum": "mm ", "precipitation_hours": 5, "wind_speed_10m_max": None}
+    units = {
+        "temperature_2m_max": "°F",
+        "precipitation_sum": "mm ",
+        "precipitation_hours": 5,
+        "wind_speed_10m_max": None,
+    }
+    bad_arrays = [[1.0], None, {}, [1, 2, 3, "n/a"], [True] * 4, ["75F"] * 4]
     loadable = [
         good,
         body([]),
@@ -87,7 +98,7 @@ def _responses() -> list[dict]:
     broken = [
         *(None, "", "null", "<html>", good[:-1], good + "}", f"[{good}]"),
         *("{}", '{"daily": []}', '{"daily": {"time": "2026-01-01"}}'),
-        *(body(days, precipitation_hours=array) for array in ([1.0], None, {}, [1, 2, 3, "n/a"], [True] * 4, ["75F"] * 4)),
+        *(body(days, precipitation_hours=array) for array in bad_arrays),
         *(body([day]) for day in ("2026-02-30", "26-01-01", "2026-01-01T00:00", "2026-01", None, 20260101)),
         body(days, offset="east"),
     ]
@@ -100,7 +111,7 @@ def _responses() -> list[dict]:
 
 
 def _locations() -> list[dict]:
-    spots = [(0.0, 179.9), (0.0, -179.9), (0.0, 180.0), (0.0, -180.0), (0.0, 180.0), (90.0, 0.0), (90.0, 70.0), (89.9, -120.0)]
+    spots = [(0, 179.9), (0, -179.9), (0, 180), (0, -180), (0, 180), (90, 0), (90, 70), (89.9, -120)]
     rows = [(city, *spot, ["North", "South", None][n % 3]) for n, (city, spot) in enumerate(zip(CITIES, spots))]
     rows += [("Aby", 0.0, 179.8, "South"), ("Aby", 95.0, 0.0, None), rows[0], (None, 0.0, 179.9, "North")]
     rows += [("Stuck", 0.1, 179.95, "North"), ("No data", 10.0, 10.0, "North"), ("Nowhere", None, 3.0, "South")]

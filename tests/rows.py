@@ -26,7 +26,8 @@ def at(day: int, hour: int = 6) -> datetime:
 
 def raw_row(day: int, mean: float | None = 10.0, rain: float | None = 0.0, city: str | None = "A", **others) -> dict:
     defaults = {"latitude": 1.0, "longitude": 2.0, "is_forecast": False, "ingested_at": at(1)}
-    return {"city": city, "weather_date": on(day), "temperature_mean": mean, "precipitation_sum": rain} | defaults | others
+    given = {"city": city, "weather_date": on(day), "temperature_mean": mean, "precipitation_sum": rain}
+    return defaults | given | others
 
 
 def load(arrival_day: int, *rows: dict) -> list[dict]:
@@ -40,7 +41,9 @@ def body(days: list, offset=0, **arrays) -> str:
     return json.dumps({"utc_offset_seconds": offset, "daily": daily})
 
 
-def response(response_id: int, text: str | None, run: int = 1, city: str | None = "A", status: int | None = 200) -> dict:
+def response(
+    response_id: int, text: str | None, run: int = 1, city: str | None = "A", status: int | None = 200
+) -> dict:
     location = {"city": city, "latitude": 1.0, "longitude": 2.0}
     return location | {"response_id": response_id, "ingested_at": at(run), "http_status": status, "body": text}
 

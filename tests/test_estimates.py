@@ -42,9 +42,11 @@ def rmse(errors) -> float:
 
 def test_percentiles_are_within_one_point_of_rank(spark, data_dir):
     days = observed_days(data_dir)
-    values = days.assign(month=days.weather_date.dt.to_period("M").dt.start_time).melt("month", PERCENTILE_MEASURES).dropna()
+    days["month"] = days.weather_date.dt.to_period("M").dt.start_time
+    values = days.melt("month", PERCENTILE_MEASURES).dropna()
     pools = {key: pool.to_numpy() for key, pool in values.groupby(["month", "variable"]).value}
-    found = to_pandas(approx_monthly_percentiles(spark, data_dir)).sort_values("percentile").groupby(["month_start", "measure"])
+    estimates = to_pandas(approx_monthly_percentiles(spark, data_dir))
+    found = estimates.sort_values("percentile").groupby(["month_start", "measure"])
     assert set(found.groups) == set(pools)
     for key, rows in found:
         pool = pools[key]
@@ -56,8 +58,9 @@ def test_percentiles_are_within_one_point_of_rank(spark, data_dir):
 
 def test_coverage_is_within_five_percent(spark, data_dir):
     raw = pd.read_parquet(f"{data_dir}/weather_daily.parquet", columns=["city", "weather_date"]).astype(str)
-    periods = pd.concat([raw.assign(period=period) for period in (raw.weather_date.str[:7], raw.weather_date.str[:4], "all")])
-    exact = {period: (len(rows), rows.city.nunique(), len(rows.drop_duplicates())) for period, rows in periods.groupby("period")}
+    labels = raw.weather_date.str[:7], raw.weather_date.str[:4], "all"
+    periods = pd.concat([raw.assign(period=label) for label in labels]).groupby("period")
+    exact = {period: (len(rows), rows.city.nunique(), len(rows.drop_duplicates())) for period, rows in periods}
     found = approx_distinct_coverage(spark, data_dir).collect()
     assert sorted(row.period for row in found) == sorted(exact)
     for period, raw_rows, *estimates in found:
@@ -67,7 +70,8 @@ def test_coverage_is_within_five_percent(spark, data_dir):
 def test_heavy_cities_are_all_found(spark, data_dir):
     counts = pd.read_parquet(f"{data_dir}/weather_daily.parquet").city.value_counts()
     total, found = counts.sum(), approx_heavy_cities(spark, data_dir).collect()
-    assert set(counts.index[counts >= 0.01 * total]) <= {row.city for row in found} <= set(counts.index[counts >= 0.008 * total])
+    required, allowed = set(counts.index[counts >= 0.01 * total]), set(counts.index[counts >= 0.008 * total])
+    assert required <= {row.city for row in found} <= allowed
     assert all(row.total_rows == total and abs(row.estimated_rows - counts[row.city]) <= 0.002 * total for row in found)
 
 
@@ -85,8 +89,9 @@ def test_similar_cities_are_nearly_the_nearest(spark, data_dir):
     assert set(found.groups) == set(profiles)
     close_enough = []
     for city, rows in found:
-        exact = {other: np.linalg.norm(profile - profiles[city]) for other, profile in profiles.items() if other != city}
-        assert list(rows.place) == [1, 2, 3, 4, 5] and rows.similar_city.is_unique and rows.distance.is_monotonic_increasing
+        exact = {other: np.linalg.norm(profiles[other] - profiles[city]) for other in profiles if other != city}
+        assert list(rows.place) == [1, 2, 3, 4, 5]
+        assert rows.similar_city.is_unique and rows.distance.is_monotonic_increasing
         assert list(rows.distance) == pytest.approx([exact[other] for other in rows.similar_city])
         close_enough += list(rows.distance <= 1.1 * sorted(exact.values())[4])
     assert np.mean(close_enough) >= 0.9
@@ -122,9 +127,10 @@ def test_smoothing_finds_the_best_weight(spark, data_dir):
             level = level + alpha * errors[-1]
         return np.sqrt(np.mean(np.square(errors), axis=0)), level
 
-    series = {city: list(means) for city, means in observed_days(data_dir).groupby("city").temperature_mean if len(means) >= 30}
+    cities = observed_days(data_dir).groupby("city").temperature_mean
+    series = {city: list(means) for city, means in cities if len(means) >= 30}
     found = city_smoothing_fit(spark, data_dir).collect()
-    assert sorted((row.city, row.observed_days) for row in found) == [(city, len(means)) for city, means in series.items()]
+    assert sorted((row.city, row.observed_days) for row in found) == [(city, len(series[city])) for city in series]
     for row in found:
         assert (row.rmse, row.next_day_mean) == pytest.approx(smooth(series[row.city], row.alpha))
         assert row.rmse == pytest.approx(smooth(series[row.city], np.linspace(0.05, 1, 96))[0].min())
@@ -148,7 +154,8 @@ def test_seasonal_fit_is_ordinary_least_squares(spark, data_dir):
 
 
 def test_warm_events_equal_a_brute_force_search(spark, data_dir):
-    days = defined("daily_metrics", data_dir, "WHERE NOT is_forecast AND temp_anomaly_label = 'Much warmer than normal'")
+    is_warm = "NOT is_forecast AND temp_anomaly_label = 'Much warmer than normal'"
+    days = defined("daily_metrics", data_dir, f"WHERE {is_warm}")
     warm = dict(zip(zip(days.weather_date.dt.date, days.city), days.temp_anomaly))
     neighbours = defined("nearest_cities", data_dir).groupby("city").neighbour.agg(list)
     links = [
@@ -174,7 +181,8 @@ def next_day_examples(data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
 def test_temperature_model_beats_repeating_yesterday(spark, medium_dir):
     result, (_, test) = predict_temperature(read_staging(spark, medium_dir)), next_day_examples(medium_dir)
     rows = to_pandas(result.predictions).merge(test, how="outer", validate="1:1")
-    assert (rows.actual_mean == rows.temperature_mean).all() and (rows.previous_mean == rows.temperature_mean_before).all()
+    assert (rows.actual_mean == rows.temperature_mean).all()
+    assert (rows.previous_mean == rows.temperature_mean_before).all()
     errors = [rmse((rows[guess] - rows.actual_mean).to_numpy()) for guess in ("predicted_mean", "previous_mean")]
     assert [result.error, result.baseline_error] == pytest.approx(errors)
     assert result.error <= 0.99 * result.baseline_error
@@ -189,14 +197,17 @@ def test_rain_model_beats_a_constant_chance(spark, medium_dir):
     assert result.error**2 <= 0.95 * result.baseline_error**2
 
 
-@pytest.mark.parametrize("predict, column", [(predict_temperature, "predicted_mean"), (predict_rain, "wet_probability")])
+@pytest.mark.parametrize(
+    "predict, column", [(predict_temperature, "predicted_mean"), (predict_rain, "wet_probability")]
+)
 def test_a_prediction_knows_nothing_of_its_own_or_later_days(spark, odd_dir, predict, column):
     staging, date = read_staging(spark, odd_dir), F.col("weather_date")
     tampered = staging.withColumns(
         {name: F.when(date >= on(70), 50.0).otherwise(F.col(name)) for name in ("temperature_mean", "precipitation_mm")}
     )
     honest, other = (
-        to_pandas(predict(days).predictions.where(date <= on(70)).orderBy("city", date))[column] for days in (staging, tampered)
+        to_pandas(predict(days).predictions.where(date <= on(70)).orderBy("city", date))[column]
+        for days in (staging, tampered)
     )
     assert len(honest) > 0 and np.allclose(honest, other, atol=1e-6)
 
@@ -226,4 +237,5 @@ def test_bias_correction_learns_nothing_from_loads_after_the_cutoff(spark, odd_d
     tampered = loads.withColumn("temperature_mean", F.when(observed_later, 50.0).otherwise(F.col("temperature_mean")))
     honest, other = (to_pandas(correct_forecasts(rows, timedelta(days=4)).predictions) for rows in (loads, tampered))
     both = honest.merge(other, on=["weather_id", "valid_from"])
-    assert (both.corrected_mean_x != both.forecast_mean_x).any() and np.allclose(both.corrected_mean_x, both.corrected_mean_y)
+    assert (both.corrected_mean_x != both.forecast_mean_x).any()
+    assert np.allclose(both.corrected_mean_x, both.corrected_mean_y)

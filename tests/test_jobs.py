@@ -42,7 +42,7 @@ def test_loads_commit_whole_and_once_across_a_stop(warehouse, stop_before_publis
 
     for _ in range(2):
         commit_valid_loads(raw, loads)
-        assert listed(ledger(raw), "loaded_at", "status", "batch_rows", "updated_keys", "inserted_keys", "raw_rows") == [
+        assert listed(ledger(raw).drop("clock")) == [
             (at(1, 7), "committed", 2, 1, 1, 3),
             (at(2, 7), "repeated_key", 2, 0, 0, 3),
             (at(3, 7), "null_key", 3, 0, 0, 3),
@@ -67,7 +67,8 @@ def test_ingest_refuses_a_run_whole_reports_and_signals(warehouse, stop_before_p
         ingest_runs(warehouse, three_runs(), signals.append)
 
     assert [version.notes["raw_rows"] for version in signals] == [3, 4]
-    assert listed(ledger(warehouse.raw), "loaded_at", "status") == [(at(1), "committed"), (at(2), "bad_json"), (at(3), "committed")]
+    outcomes = listed(ledger(warehouse.raw), "loaded_at", "status")
+    assert outcomes == [(at(1), "committed"), (at(2), "bad_json"), (at(3), "committed")]
     assert listed(warehouse.run_counts.read(), "ingested_at", "city", "day_rows") == [
         (at(1), None, 3),
         (at(1), "A", 2),
@@ -94,10 +95,15 @@ def test_a_bad_response_is_quarantined_once_with_its_body(warehouse):
 
 def test_a_failed_check_holds_back_history_alone(spark, warehouse, stop_before_publishing):
     def described():
-        return listed(describe_datasets(warehouse, spark.table("staging")), "dataset", "row_count", "failed_checks", "published")
+        return listed(describe_datasets(warehouse, spark.table("staging")).drop("city_count"))
 
     assert not transform(frame([raw_row(1, temperature_min=5.0, temperature_max=4.0)]), warehouse, at(1))
-    assert described() == [("history", 0, 0, False), ("metrics", 1, 0, True), ("staging", 1, 1, True), ("summary", 1, 0, True)]
+    assert described() == [
+        ("history", 0, 0, False),
+        ("metrics", 1, 0, True),
+        ("staging", 1, 1, True),
+        ("summary", 1, 0, True),
+    ]
 
     mended = frame([raw_row(1), raw_row(2)])
     stop_before_publishing("history")
@@ -105,7 +111,12 @@ def test_a_failed_check_holds_back_history_alone(spark, warehouse, stop_before_p
         transform(mended, warehouse, at(2))
     for _ in range(2):
         assert transform(mended, warehouse, at(2))
-    assert described() == [("history", 2, 0, True), ("metrics", 2, 0, True), ("staging", 2, 0, True), ("summary", 1, 0, True)]
+    assert described() == [
+        ("history", 2, 0, True),
+        ("metrics", 2, 0, True),
+        ("staging", 2, 0, True),
+        ("summary", 1, 0, True),
+    ]
     assert bag(warehouse.check_report.read(), "checked_at") == {(at(1),): 15, (at(2),): 15}
 
 
@@ -146,7 +157,8 @@ def test_refreshes_equal_rebuilds_as_quarters_settle_and_are_reopened(warehouse)
     refresh(warehouse, at(200))
     digests_written = []
     for arrival, day in enumerate([95, 96, 185, 2], 201):
-        merge_loads(warehouse.raw, loads_of(load(arrival, raw_row(day, 30.0, 5.0), raw_row(day, city="Resumed", is_forecast=True))))
+        revisions = raw_row(day, 30.0, 5.0), raw_row(day, city="Resumed", is_forecast=True)
+        merge_loads(warehouse.raw, loads_of(load(arrival, *revisions)))
         refresh(warehouse, at(arrival))
         rebuilt = build_metrics(clean(warehouse.raw.read()))
         assert bag(warehouse.metrics.read()) == bag(rebuilt)
@@ -161,7 +173,8 @@ def test_a_fault_in_an_untouched_quarter_keeps_failing(warehouse):
     merge_loads(warehouse.raw, loads_of(load(200, raw_row(200))))
     assert not refresh(warehouse, at(200))
     assert listed(latest_report(warehouse).where("NOT passed"), "check_name", "failures") == [("min_not_above_max", 1)]
-    assert run_sql(warehouse, "SELECT latest_observed_date FROM summary WHERE city = :c", {"c": "A"}).first()[0] == on(200)
+    published = run_sql(warehouse, "SELECT latest_observed_date FROM summary WHERE city = :city", {"city": "A"})
+    assert listed(published) == [(on(200),)]
 
 
 def test_metrics_lose_a_quarter_that_became_unusable_and_repeats_change_nothing(warehouse):

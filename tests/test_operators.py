@@ -95,10 +95,16 @@ def test_spread_join_equals_a_plain_join_and_spreads_a_popular_key(spark, withou
     asked = [(n, "hot", n % 7 or None, n % 11 or None) for n in range(2000)] + [(-1, "cold", 2, 3), (-2, "none", 1, 9)]
     series = [(key, day) for key in ("hot", "cold", "unasked") for day in range(10)]
     joined = spread_join(
-        table("id INT, key STRING, low INT, high INT", *asked), table("key STRING, day INT", *series), "key", ("day", "low", "high")
+        table("id INT, key STRING, low INT, high INT", *asked),
+        table("key STRING, day INT", *series),
+        "key",
+        between=("day", "low", "high"),
     )
     assert bag(joined, "id", "day") == Counter(
-        (n, day) for n, key, low, high in asked for other, day in series if key == other and (low or 0) <= day <= (high or 9)
+        (n, day)
+        for n, key, low, high in asked
+        for other, day in series
+        if key == other and (low or 0) <= day <= (high or 9)
     )
     per_task = bag(joined.select(F.spark_partition_id()))
     assert max(per_task.values()) < 0.5 * per_task.total()
@@ -108,15 +114,16 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     random = Random(1)
     edges = [(n, n + 1) for n in range(1000)] + [(2000, n) for n in range(2001, 2500)] + [(-1, -2), (-2, -1)]
     edges += [tuple(random.sample(range(3000, 3400), 2)) for _ in range(200)]
-    found = connected_components(table("a BIGINT, b BIGINT", *edges, (7, 7))).groupBy("component").agg(F.collect_list("node"))
+    components = connected_components(table("a BIGINT, b BIGINT", *edges, (7, 7)))
+    found = components.groupBy("component").agg(F.collect_list("node"))
     assert sorted(sorted(nodes) for _, nodes in found.collect()) == sorted(map(sorted, components_of(edges)))
 
 
 def test_nearest_places_are_exact_in_crowds_at_poles_and_across_the_date_line(spark):
     random = Random(2)
-    centres = [(48.0, 11.0, 1e-5), (48.0, 11.0, 0.01), (48.0, 11.0, 2.0), (0.0, 180.0, 0.5), (89.9, 0.0, 0.2), (10.0, 10.0, 0.0)]
+    centres = [(48, 11, 1e-5), (48, 11, 0.01), (48, 11, 2), (0, 180, 0.5), (89.9, 0, 0.2), (10, 10, 0)]
     places = [
-        (f"{random.random():.6f}", min(lat + random.gauss(0, size), 90.0), (lon + random.gauss(0, size) + 180) % 360 - 180)
+        (f"{random.random():.6f}", min(random.gauss(lat, size), 90), (random.gauss(lon, size) + 180) % 360 - 180)
         for lat, lon, size in centres
         for _ in range(70)
     ]
@@ -128,7 +135,8 @@ def test_nearest_places_are_exact_in_crowds_at_poles_and_across_the_date_line(sp
 
     points, expected = {name: point(lat, lon) for name, lat, lon in places}, []
     for name, own in points.items():
-        ranked = sorted((round(12_742_000 * math.asin(math.dist(own, p) / 2)), n) for n, p in points.items() if n != name)
+        metres = {other: round(12_742_000 * math.asin(math.dist(own, points[other]) / 2)) for other in points}
+        ranked = sorted((metres[other], other) for other in points if other != name)
         expected += [(name, place, other, m) for place, (m, other) in enumerate(ranked[:3], 1) if m <= 50_000]
     found = nearest_places(table("name STRING, latitude DOUBLE, longitude DOUBLE", *places), "name", 3, 50_000)
     assert bag(found) == Counter(expected)
@@ -147,7 +155,7 @@ def test_nearest_vectors_stay_close_to_exact_through_several_splits_and_many_cop
     assert (found["distance"] <= 1.1 * fifth[found["name"]]).mean() >= 0.95
 
 
-@pytest.mark.parametrize("points", [1, 3])
+@pytest.mark.parametrize("points", [1, 3, 6])
 def test_nearest_vectors_return_all_others_when_there_are_few(spark, points):
     rows = table("name STRING, vector ARRAY<DOUBLE>", *[(str(n), [n, 0.0]) for n in range(points)])
     assert nearest_vectors(rows, 5).count() == points * (points - 1)

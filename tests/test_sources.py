@@ -38,12 +38,24 @@ def test_each_fault_has_its_status(spark):
     # These bodies are corrupted on purpose.
     good = body(DAYS)
     statuses = {
-        "ok": [f" {good}\n", good.replace("{", '{"utc_offset_seconds": "x", ', 1), body(DAYS, precipitation_sum=[1] * 4)],
-        "bad_json": [good.replace('"', "'"), good.replace("1.0", "NaN"), good.replace("1.0", "01"), good * 2, f"{good},", "7"],
+        "ok": [
+            f" {good}\n",
+            good.replace("{", '{"utc_offset_seconds": "x", ', 1),
+            body(DAYS, precipitation_sum=[1] * 4),
+        ],
+        "bad_json": [
+            *(good.replace(old, new) for old, new in (('"', "'"), ("1.0", "NaN"), ("1.0", "01"))),
+            *(good * 2, f"{good},", "7"),
+        ],
         "no_daily": [json.dumps({"daily": json.dumps({"time": []})}), good.replace("daily", "Daily")],
         "short_array": [body(DAYS, precipitation_sum=[1, 2]), body(["x"], precipitation_sum="[1]")],
-        "bad_date": [body([text]) for text in ("2025-02-29", "2026-01-01\n", " 2026-01-01", "0000-01-01", "２０２６-01-01")],
-        "bad_value": [good.replace("1.0", "1e999"), *(body([on(1)], precipitation_sum=[x]) for x in ("NaN", "", [1], "1d"))],
+        "bad_date": [
+            body([text]) for text in ("2025-02-29", "2026-01-01\n", " 2026-01-01", "0000-01-01", "２０２６-01-01")
+        ],
+        "bad_value": [
+            good.replace("1.0", "1e999"),
+            *(body([on(1)], precipitation_sum=[value]) for value in ("NaN", "", [1], "1d")),
+        ],
     }
     cases = [(text, status) for status, texts in statuses.items() for text in texts]
     decoded = decode(frame([response(n, text) for n, (text, _) in enumerate(cases)], schemas.RESPONSES))
@@ -65,8 +77,9 @@ def test_fetch_retries_lands_once_and_reports_failure(spark, warehouse, tmp_path
 
     places = [{"city": "A", "latitude": float(n), "longitude": 0.0} for n in (1, 1, 3, 4)] + [{"city": "Nowhere"}]
     requests = build_requests(frame(places, schemas.LOCATIONS), Horizon(past_days=7))
+    made_up = Service("test:", flaky, retry_delay_s=0)
     for _ in range(2):
-        run = fetch_and_land(warehouse.responses, requests, Service("test:", flaky, retry_delay_s=0), at(1).replace(microsecond=9))
+        run = fetch_and_land(warehouse.responses, requests, made_up, at(1).replace(microsecond=9))
         assert (run.failed, run.locations, run.unfetched) == (True, 3, 1)
         assert listed(run.responses, "latitude", "attempts", "http_status", "ingested_at") == [
             (1.0, 1, 200, at(1)),
@@ -77,7 +90,7 @@ def test_fetch_retries_lands_once_and_reports_failure(spark, warehouse, tmp_path
     sent = json.loads(listed(run.responses, "latitude", "body")[0][1])
     assert sent == {"latitude": 1.0, "longitude": 0.0} | Horizon(7, 16).parameters()
 
-    assert not fetch_and_land(warehouse.responses, requests, Service("test:", flaky, retries=3, retry_delay_s=0)).failed
+    assert not fetch_and_land(warehouse.responses, requests, replace(made_up, retries=3)).failed
     assert len(bag(warehouse.responses.read(), "response_id")) == 6
 
 
@@ -128,11 +141,12 @@ def test_batches_are_staged_in_order_of_their_exact_time(warehouse):
 
 
 def test_an_extract_reads_back_unchanged_and_replaces_the_last(spark, tmp_path):
-    texts = [None, "", " ", '""', '"', "\\", '\\"', "\\N", "null", "#x", " a,b ", "a\nb", "a\r\nb", "a\rb", "\t", "é\0Σ", "﻿"]
+    texts = [None, "", " ", '""', '"', "\\", '\\"', "\\N", "null", "#x", " a,b "]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\t", "é\0Σ", "\N{BYTE ORDER MARK}"]
     numbers = [None, -0.0, 0.1 + 0.2, 5e-324, 1.7976931348623157e308]
-    schema = "text STRING, number DOUBLE"
-    rows = frame([{"text": text, "number": number} for text in texts for number in numbers], schema).withColumn("n", F.lit(1))
-    extract = CsvExtract(spark, str(tmp_path), f"{schema}, n INT")
+    schema = "text STRING, number DOUBLE, n INT"
+    rows = frame([{"text": text, "number": number, "n": 1} for text in texts for number in numbers], schema)
+    extract = CsvExtract(spark, str(tmp_path), schema)
     extract.replace(rows.union(rows), ["text"])
     extract.replace(rows, ["text"])
     with pytest.raises(PySparkException):

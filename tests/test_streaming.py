@@ -14,7 +14,13 @@ from skyledger.jobs.refresh import refresh
 from skyledger.sources.inputs import INPUT_SCHEMAS, read_input, stream_files
 from skyledger.streaming.dry_spells import watch_dry_spells
 from skyledger.streaming.history import FORECAST_SCORES, REVISION_ALERTS, load_history, record_loads
-from skyledger.streaming.marts import anomaly_watch, follow_loads, refresh_anomaly_watch, refresh_weekly_totals, weekly_totals
+from skyledger.streaming.marts import (
+    anomaly_watch,
+    follow_loads,
+    refresh_anomaly_watch,
+    refresh_weekly_totals,
+    weekly_totals,
+)
 from skyledger.streaming.responses import ingest_responses, watch_fetch_runs
 from tests.brute_force import defined
 from tests.compare import assert_matches_sql, bag, listed
@@ -39,7 +45,7 @@ class Landing:
 
 @pytest.fixture
 def interrupted(spark, tmp_path, stop_before_publishing):
-    """Run a stream over two batches, stop it in the second before it publishes ``stop_at``, and resume with the rest."""
+    """Run a stream, stop it in its second batch before it publishes ``stop_at``, and resume with the other batches."""
 
     def run(job, table: str, batches: list[list[dict]], stop_at: str, nth: int = 2):
         landing = Landing(spark, tmp_path, table)
@@ -60,7 +66,8 @@ def shuffled_thirds(table: str) -> list[list[dict]]:
 def batches_of_loads() -> list[list[dict]]:
     rows = odd_tables()["weather_loads"]
     arrivals = sorted({row["arrived_at"] for row in rows})
-    return [[row for row in rows if row["arrived_at"] in batch] for batch in (arrivals[:1], arrivals[1:3], arrivals[3:])]
+    batches = arrivals[:1], arrivals[1:3], arrivals[3:]
+    return [[row for row in rows if row["arrived_at"] in batch] for batch in batches]
 
 
 def test_ingest_takes_responses_in_any_order(warehouse, interrupted, odd_dir):
