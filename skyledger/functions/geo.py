@@ -12,11 +12,12 @@ def on_globe(latitude: Column, longitude: Column) -> Column:
 
 
 def great_circle_m(latitude_a: Column, longitude_a: Column, latitude_b: Column, longitude_b: Column) -> Column:
-    """The haversine distance in metres."""
+    """The haversine distance in whole metres; null if a coordinate is."""
     north = F.sin(F.radians(latitude_b - latitude_a) / 2)
     east = F.sin(F.radians(longitude_b - longitude_a) / 2)
     haversine = north * north + F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b)) * east * east
-    return 2 * EARTH_RADIUS_M * F.asin(F.least(F.sqrt(haversine), F.lit(1.0)))
+    angle = 2 * F.atan2(F.sqrt(haversine), F.sqrt(F.greatest(1 - haversine, F.lit(0.0))))
+    return F.floor(EARTH_RADIUS_M * angle + 0.5)
 
 
 def cartesian_m(latitude: Column, longitude: Column) -> dict[str, Column]:

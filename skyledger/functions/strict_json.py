@@ -4,6 +4,8 @@ Spark's parsers stop after the first value and ignore what follows it. Each text
 ``document`` field of an envelope whose last field, ``length``, is reached only if the text was exactly one value.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def _parse(text: Column, schema: str) -> Column:
     return F.from_json(_envelope(text), f"document {schema}, length INT, misfit STRING", _OPTIONS)
 
 
-def _document_if(envelope: Column, is_sound) -> Column:
+def _envelope_if(envelope: Column, is_sound: Callable[[Column], Column]) -> Column:
     # Binding the envelope to a lambda variable parses the text once, however often the test refers to it.
     return F.get(F.filter(F.array(envelope), is_sound), 0)
 
@@ -26,7 +28,7 @@ def _document_if(envelope: Column, is_sound) -> Column:
 def parse_exactly(text: Column, schema: str) -> Column:
     """The document, or null unless it is well formed and every field that ``schema`` names has the declared type."""
     envelope = _parse(text, schema)
-    return _document_if(envelope, lambda e: e["misfit"].isNull() & (e["length"] == F.octet_length(text)))["document"]
+    return _envelope_if(envelope, lambda e: e["misfit"].isNull() & (e["length"] == F.octet_length(text)))["document"]
 
 
 def parse_loosely(text: Column, schema: str) -> Column:
@@ -35,11 +37,21 @@ def parse_loosely(text: Column, schema: str) -> Column:
     return F.when(well_formed, _parse(text, schema)["document"])
 
 
-def parse_array(text: Column) -> Column:
-    """The elements of a JSON array as variants, or null unless the text is a well-formed array."""
+def parse_objects(text: Column, fields: Sequence[str]) -> Column:
+    """The given fields of each element of a JSON array, as variants, or null unless the text is a well-formed array.
+
+    An element that is no object has no fields.
+    """
     envelope = F.try_parse_json(_envelope(text))
-    whole = _document_if(envelope, lambda e: F.try_variant_get(e, "$.length", "int") == F.octet_length(text))
-    return F.try_variant_get(whole, "$.document", "array<variant>")
+    whole = _envelope_if(envelope, lambda e: F.try_variant_get(e, "$.length", "int") == F.octet_length(text))
+    objects = F.transform(
+        F.try_variant_get(whole, "$.document", "array<variant>"),
+        lambda element: F.struct(*[F.try_variant_get(element, f"$.{name}", "variant").alias(name) for name in fields]),
+    )
+    # A variant cannot hold an object that repeats a field. Such an array is read element by element, and the last wins.
+    schema = ", ".join(f"{name} VARIANT" for name in fields)
+    one_by_one = F.transform(parse_exactly(text, "ARRAY<STRING>"), lambda element: F.from_json(element, schema))
+    return F.coalesce(objects, one_by_one)
 
 
 def json_string(value: Column) -> Column:

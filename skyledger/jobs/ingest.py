@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog import query
 from skyledger.functions.dates import epoch_micros
-from skyledger.jobs.load import commit, create_raw_table, is_among, not_in_ledger, refuse, seeded_warehouse
+from skyledger.jobs.load import commit, create_raw_table, is_among, ledger, not_in_ledger, refuse, seeded_warehouse
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.operators.top_rows import greatest_row
 from skyledger.plans.loads import count_loads
@@ -65,6 +65,12 @@ def validate_responses(quarantined: Table, responses: DataFrame) -> DataFrame:
     return verdicts.drop("http_status", "body")
 
 
+def _ingested_input(spark: SparkSession, data_dir: str) -> Table:
+    warehouse = seeded_warehouse(spark, data_dir)
+    ingest_runs(warehouse, read_input(spark, data_dir, "api_responses"))
+    return warehouse.raw
+
+
 @query
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed response can be loaded, or why not."""
@@ -74,6 +80,10 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def daily_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading the landed responses, each run whole or not at all."""
-    warehouse = seeded_warehouse(spark, data_dir)
-    ingest_runs(warehouse, read_input(spark, data_dir, "api_responses"))
-    return warehouse.raw.read()
+    return _ingested_input(spark, data_dir).read()
+
+
+@query
+def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ingest job made of each fetch run: why it was refused, or how many days it revised and added."""
+    return ledger(_ingested_input(spark, data_dir)).drop("clock").withColumnRenamed("loaded_at", "ingested_at")

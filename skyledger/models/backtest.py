@@ -31,9 +31,15 @@ def fit_score(estimator: Predictor, training: DataFrame, features: list[Column],
     return sum(terms, F.lit(model.intercept))
 
 
-def evaluate(name: str, predictions: DataFrame, actual: Column, predicted: Column, baseline: Column) -> Backtest:
-    """Measure and log the root mean squared errors of a model and its baseline wherever ``actual`` is known."""
-    errors = [F.sqrt(F.avg((guess - actual) ** 2)) for guess in (predicted, baseline)]
-    result = Backtest(predictions, *predictions.agg(F.count(actual), *errors).first())
-    log.info("%s, %d rows: error %s, baseline %s", name, result.scored_rows, result.error, result.baseline_error)
-    return result
+def evaluate(predictions: DataFrame, predicted: str, actual: Column, baseline: Column) -> Backtest:
+    """The root mean squared errors of the column ``predicted`` and of a baseline, wherever ``actual`` is known.
+
+    Both are logged, and stored in that column's metadata so that they stay with the predictions when those are written.
+    """
+    report = predictions.agg(
+        F.count(actual).alias("scored_rows"),
+        F.sqrt(F.avg((F.col(predicted) - actual) ** 2)).alias("error"),
+        F.sqrt(F.avg((baseline - actual) ** 2)).alias("baseline_error"),
+    ).first()
+    log.info("%s on %d held-out rows: error %s, baseline %s", predicted, *report)
+    return Backtest(predictions.withMetadata(predicted, report.asDict() if report.scored_rows else {}), *report)

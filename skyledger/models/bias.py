@@ -49,8 +49,7 @@ def correct_forecasts(loads: DataFrame, test_period: timedelta = TEST_PERIOD) ->
             (forecast - lead_bias - F.zeroifnull("city_bias")).alias("corrected_mean"),
         )
     )
-    observed, corrected, uncorrected = map(F.col, ("observed_mean", "corrected_mean", "forecast_mean"))
-    return evaluate("Corrected forecasts", predictions, observed, corrected, uncorrected)
+    return evaluate(predictions, "corrected_mean", F.col("observed_mean"), baseline=F.col("forecast_mean"))
 
 
 @query

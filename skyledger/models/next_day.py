@@ -42,7 +42,7 @@ def predict_temperature(staging: DataFrame, test_days: int = TEST_DAYS) -> Backt
     change = fit_score(LinearRegression(solver="normal", regParam=1e-4), training, features, actual - previous)
 
     predictions = test.select(*DAY_KEY, actual, previous, (previous + change).alias("predicted_mean"))
-    return evaluate("Next day's temperature", predictions, actual, F.col("predicted_mean"), previous)
+    return evaluate(predictions, "predicted_mean", actual, baseline=previous)
 
 
 def predict_rain(staging: DataFrame, test_days: int = TEST_DAYS) -> Backtest:
@@ -64,7 +64,7 @@ def predict_rain(staging: DataFrame, test_days: int = TEST_DAYS) -> Backtest:
 
     predictions = test.select(*DAY_KEY, "is_wet", (1 / (1 + F.exp(-log_odds))).alias("wet_probability"))
     wet_share = F.lit(training.agg(F.avg(outcome)).first()[0])
-    return evaluate("Next day's rain", predictions, outcome, F.col("wet_probability"), wet_share)
+    return evaluate(predictions, "wet_probability", outcome, baseline=wet_share)
 
 
 def _examples(staging: DataFrame, columns: dict[str, Column], test_days: int) -> tuple[DataFrame, DataFrame]:

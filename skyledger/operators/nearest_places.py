@@ -65,7 +65,7 @@ def _search(spots: DataFrame, count: int, within_m: int) -> DataFrame:
     distance = great_circle_m(*map(F.col, ("latitude", "longitude", "other.latitude", "other.longitude")))
     near = (
         probes.join(candidates, _CUBE)
-        .select(*_SPOT, "other.names", F.floor(distance + 0.5).alias("distance_m"))
+        .select(*_SPOT, "other.names", distance.alias("distance_m"))
         .where(F.col("distance_m") <= within_m)
         .select(*_SPOT, "distance_m", F.explode("names").alias("neighbour"))
     )

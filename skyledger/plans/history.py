@@ -120,12 +120,17 @@ def settle_forecasts(history: DataFrame) -> DataFrame:
     )
 
 
-def count_load_changes(loads: DataFrame) -> DataFrame:
-    """Per load, how many of its days were unusable, new, changed or unchanged, and what changed."""
+def _deliveries(loads: DataFrame) -> DataFrame:
+    """Every day of every load, cleaned, with whether it is ``usable`` and the ``previous`` usable values."""
     days = standardise(keyed_loads(loads), "arrived_at", is_usable().alias("usable"))
     earlier = Window.partitionBy(*DAY_KEY).orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
-    usable = F.col("usable")
-    days = days.withColumn("previous", F.last(F.when(usable, F.struct(*TRACKED)), ignorenulls=True).over(earlier))
+    last_usable = F.last(F.when(F.col("usable"), F.struct(*TRACKED)), ignorenulls=True)
+    return days.withColumn("previous", last_usable.over(earlier))
+
+
+def count_load_changes(loads: DataFrame) -> DataFrame:
+    """Per load, how many of its days were unusable, new, changed or unchanged, and what changed."""
+    days, usable = _deliveries(loads), F.col("usable")
     outcomes = {
         "new_keys": F.isnull("previous"),
         "changed_keys": _changed(*TRACKED),
@@ -141,6 +146,18 @@ def count_load_changes(loads: DataFrame) -> DataFrame:
     )
 
 
+def count_observation_revisions(loads: DataFrame) -> DataFrame:
+    """By the age of a day when it was fetched again, how often an observation differed from the one before it."""
+    refetches = _deliveries(loads).where("usable AND NOT is_forecast AND NOT previous.is_forecast")
+    revised = F.count_if(_changed(*TRACKED))
+    return refetches.groupBy(F.datediff(F.col("ingested_at").cast("date"), "weather_date").alias("age_days")).agg(
+        F.count("*").alias("refetched"),
+        revised.alias("revised"),
+        (revised / F.count("*")).alias("revised_share"),
+        F.max(F.abs(change_of("temperature_mean"))).alias("largest_mean_change"),
+    )
+
+
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_loads(read_loads(spark, data_dir))
 
@@ -173,3 +190,9 @@ def forecast_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each load was really new or changed."""
     return count_load_changes(read_loads(spark, data_dir))
+
+
+@query
+def observation_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how long the provider keeps revising observed days, which shows how far back a load needs to look."""
+    return count_observation_revisions(read_loads(spark, data_dir))

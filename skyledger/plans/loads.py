@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.catalog import query
+from skyledger.functions.geo import great_circle_m, on_globe
 from skyledger.operators.top_rows import greatest_row
 from skyledger.plans.staging import NEWEST_FIRST
 from skyledger.schemas import DAY_KEY, RAW, column_names
@@ -65,13 +66,14 @@ def find_coverage_problems(loads: DataFrame, locations: DataFrame) -> DataFrame:
     def if_listed(missing, unlisted):
         return F.when(F.col("listed"), missing).otherwise(unlisted)
 
-    return appearances.withColumn("timetable", timetable).select(
+    problems = appearances.withColumn("timetable", timetable).select(
         F.explode(if_listed(missed, F.array("arrived_at"))).alias("load"),
         "city",
         if_listed("missing", "unlisted").alias("problem"),
         if_listed(0, F.col("day_rows")).alias("day_rows"),
         if_listed(F.col("arrived_at"), F.col("previous")).alias("last_seen_at"),
-    ).withColumnRenamed("load", "arrived_at")
+    )
+    return problems.withColumnRenamed("load", "arrived_at")
 
 
 def count_nulls(loads: DataFrame) -> DataFrame:
@@ -94,6 +96,19 @@ def count_nulls(loads: DataFrame) -> DataFrame:
     )
 
 
+def find_moves(loads: DataFrame, min_distance_m: int = 1000) -> DataFrame:
+    """The loads that fetched a city at least ``min_distance_m`` from where its previous load did."""
+    located = loads.where(F.isnotnull("city") & on_globe(F.col("latitude"), F.col("longitude")))
+    sites = greatest_row(located, ["city", "arrived_at"], ["ingested_at", "latitude", "longitude"])
+    in_time = Window.partitionBy("city").orderBy("arrived_at")
+    ends = ["from_latitude", "from_longitude", "latitude", "longitude"]
+    return (
+        sites.withColumns({f"from_{axis}": F.lag(axis).over(in_time) for axis in ("latitude", "longitude")})
+        .select("city", "arrived_at", *ends, great_circle_m(*map(F.col, ends)).alias("distance_m"))
+        .where(F.col("distance_m") >= min_distance_m)
+    )
+
+
 def read_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "weather_loads")
 
@@ -114,3 +129,9 @@ def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts for every column of every load."""
     return count_nulls(read_loads(spark, data_dir))
+
+
+@query
+def location_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities that moved between loads. History does not track coordinates, yet a move mixes two sites in a baseline."""
+    return find_moves(read_loads(spark, data_dir))

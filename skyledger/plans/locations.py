@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog import query
 from skyledger.functions.geo import on_globe
-from skyledger.functions.strict_json import json_number, json_string, parse_array
+from skyledger.functions.strict_json import json_number, json_string, parse_objects
 from skyledger.operators.nearest_places import nearest_places
 from skyledger.operators.top_rows import greatest_row
 from skyledger.sources.inputs import read_input
-from skyledger.sources.service import Horizon, build_requests
+from skyledger.sources.service import LOCATION, Horizon, build_requests
 
 NEIGHBOURS = 3
 NEIGHBOURHOOD_M = 50_000
@@ -20,24 +20,16 @@ def parse_lists(lists: DataFrame) -> DataFrame:
 
     A body that is no array gives a single row with the index -1.
     """
-    entries = lists.withColumn("entries", parse_array(F.col("body"))).select(
-        "list_id",
-        "submitted_at",
-        F.isnull("entries").alias("bad_list"),
-        F.coalesce("entries", F.array(F.lit(None).cast("variant"))).alias("entries"),
-    )
-    entries = entries.select("*", F.posexplode("entries").alias("index", "entry"))
-
-    def field(name):
-        return F.try_variant_get("entry", f"$.{name}", "variant")
-
+    parsed = lists.withColumn("entries", parse_objects(F.col("body"), LOCATION))
+    each_entry = F.posexplode(F.coalesce("entries", F.array(F.lit(None)))).alias("index", "entry")
+    entries = parsed.withColumn("bad_list", F.isnull("entries")).select("*", each_entry)
     typed = entries.select(
         "list_id",
         "submitted_at",
         F.when(F.col("bad_list"), -1).otherwise(F.col("index")).alias("entry_index"),
-        json_string(field("city")).alias("city"),
-        json_number(field("latitude")).alias("latitude"),
-        json_number(field("longitude")).alias("longitude"),
+        json_string(F.col("entry.city")).alias("city"),
+        json_number(F.col("entry.latitude")).alias("latitude"),
+        json_number(F.col("entry.longitude")).alias("longitude"),
     )
     status = (
         F.when(F.col("entry_index") < 0, "bad_list")

@@ -1,5 +1,8 @@
 """Streams of landed responses, which may come in any order and any number of times."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,11 +78,11 @@ def watch_fetch_runs(warehouse: Warehouse, responses: DataFrame, every: str | No
 def _without_nearby_copies(rows: DataFrame) -> DataFrame:
     """Thin out equal rows within each task. Streaming deduplication would send every copy to the same reducer."""
 
-    def thin(batches):
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop_duplicates()
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInPandas(thin, rows.schema)
+    return rows.mapInArrow(thin, rows.schema)
 
 
 @query

@@ -67,7 +67,7 @@ def _loads(random: Random) -> list[dict]:
             for _ in range(random.choice([1, 1, 2]))
         ]
 
-    steady = [raw_row(90, city="Steady", precipitation_hours=float(hours)) for hours in range(4)]
+    steady = [raw_row(90, city="Steady", precipitation_hours=n, longitude=n // 2) for n in range(4)]
     return [
         *load(93, *fetched(93), raw_row(88, city="Faulty"), raw_row(89, None, city="Faulty"), steady[0]),
         *load(96, *fetched(96), raw_row(95, rain=-1.0, city="Faulty"), steady[1]),

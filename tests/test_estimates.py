@@ -186,6 +186,7 @@ def test_temperature_model_beats_repeating_yesterday(spark, medium_dir):
     errors = [rmse((rows[guess] - rows.actual_mean).to_numpy()) for guess in ("predicted_mean", "previous_mean")]
     assert [result.error, result.baseline_error] == pytest.approx(errors)
     assert result.error <= 0.99 * result.baseline_error
+    assert result.predictions.schema["predicted_mean"].metadata["baseline_error"] == result.baseline_error
 
 
 def test_rain_model_beats_a_constant_chance(spark, medium_dir):

@@ -51,6 +51,13 @@ def test_loads_commit_whole_and_once_across_a_stop(warehouse, stop_before_publis
     assert bag(raw.read(), "temperature_mean") == {(1.0,): 2, (4.0,): 2}
 
 
+def test_loads_a_microsecond_apart_are_told_apart(warehouse):
+    arrivals = [at(1).replace(microsecond=micros) for micros in (1, 2)]
+    for known in (1, 2, 2):
+        commit_valid_loads(warehouse.raw, loads_of([raw_row(1, arrived_at=moment) for moment in arrivals[:known]]))
+    assert listed(ledger(warehouse.raw), "loaded_at", "inserted_keys") == list(zip(arrivals, (1, 0)))
+
+
 def three_runs():
     rows = [response(1, body([on(1), on(2)]), run=1), response(2, body([on(1)]), run=1, city="B")]
     rows += [response(3, body([on(7)]), run=2), response(4, "cut", run=2), response(5, body([on(2), on(3)]), run=3)]

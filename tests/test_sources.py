@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.jobs.fetch import fetch_and_land
 from skyledger.jobs.load import upsert_days
+from skyledger.plans.locations import parse_lists
 from skyledger.sources import service
 from skyledger.sources.csv_extract import CsvExtract
 from skyledger.sources.payloads import decode, flatten
@@ -62,6 +63,16 @@ def test_each_fault_has_its_status(spark):
     assert [(cases[n][0], status) for n, status in listed(decoded, "response_id", "status")] == cases
 
 
+def test_a_list_that_repeats_a_field_is_read_and_the_last_value_wins(spark):
+    text = '[{"city": "Old", "latitude": 1, "longitude": 2, "city": "New"}, 7, {"city": "Text", "latitude": "1"}]'
+    entries = parse_lists(frame([{"list_id": 1, "body": text}], schemas.LOCATION_LISTS))
+    assert listed(entries, "entry_index", "city", "latitude", "status") == [
+        (0, "New", 1.0, "ok"),
+        (1, None, None, "no_city"),
+        (2, "Text", None, "bad_coordinates"),
+    ]
+
+
 def test_fetch_retries_lands_once_and_reports_failure(spark, warehouse, tmp_path):
     calls = tmp_path / "calls"
 
