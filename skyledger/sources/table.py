@@ -85,18 +85,22 @@ class Table:
 
     def current(self) -> Version:
         """The version in force. A table that was never written is empty and has version 0."""
-        names = self._versions.names()
-        return self.version(int(names[-1].removesuffix(".json"))) if names else Version(self, [], 0, {}, None)
+        # Versions are numbered without gaps, so the last one is found without listing years of them.
+        beyond = 1
+        while self._versions.holds(_file_of(beyond)):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=lambda number: not self._versions.holds(_file_of(number)))
+        return self.version(last) if last else Version(self, [], 0, {}, None)
 
     def version(self, number: int) -> Version:
-        return Version(self, number=number, **json.loads(self._versions.read_text(f"{number:010d}.json")))
+        return Version(self, number=number, **json.loads(self._versions.read_text(_file_of(number))))
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         return self.current().read(parts)
 
     def notes(self, schema: str) -> DataFrame:
         """The notes of every version, one row each."""
-        if not self._versions.names():
+        if not self._versions.holds(_file_of(1)):
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(f"notes STRUCT<{schema}>").json(f"{self.path}/versions").select("notes.*")
 
@@ -129,7 +133,7 @@ class Table:
     def publish(self, base: Version, folders: Folders, changes: Folders | None = None, **notes) -> Version:
         """Put ``folders`` in force. Raises ``FileExistsError`` if another job has published since ``base``."""
         content = json.dumps({"folders": folders, "changes": changes, "notes": notes}, default=datetime.isoformat)
-        self._versions.create_text(f"{base.number + 1:010d}.json", content)
+        self._versions.create_text(_file_of(base.number + 1), content)
         return self.version(base.number + 1)
 
     def replace(self, rows: DataFrame, parts: Iterable[int] | None = None, **notes) -> Version:
@@ -192,6 +196,10 @@ class Table:
         return Written(self, [(int(name.removeprefix("part=")), f"{folder}/{name}") for name in names])
 
 
+def _file_of(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def swapped(old: Written, new: Written, parts: set[int]) -> Folders:
     """The folders of ``old`` with ``new`` in place of the given parts."""
     if stray := new.parts - parts:
