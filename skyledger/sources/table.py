@@ -11,6 +11,7 @@ parts however old the table is. One job writes a table at a time; any number may
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
