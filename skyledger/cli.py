@@ -1,7 +1,7 @@
-"""The command line. A command exits with 1 if a fetch run or a data check failed, so that a scheduler can react."""
+"""The command line. A command exits with 1 if input was refused or a check failed, so that a scheduler can react."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -14,7 +14,7 @@ from skyledger.jobs.cycle import cycle_through_loads, ingest_and_refresh
 from skyledger.jobs.fetch import fetch_and_land
 from skyledger.jobs.load import commit_valid_loads, compact_raw_table, create_raw_table
 from skyledger.jobs.refresh import refresh, transform
-from skyledger.jobs.registry import update_registry
+from skyledger.jobs.registry import count_rejected_entries, update_registry
 from skyledger.jobs.serve import export_metrics, run_sql
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.session import cluster_session, local_session
@@ -26,6 +26,8 @@ from skyledger.streaming.history import FORECAST_SCORES, REVISION_ALERTS, record
 from skyledger.streaming.marts import follow_loads, refresh_anomaly_watch, refresh_weekly_totals
 from skyledger.streaming.responses import ingest_responses, watch_fetch_runs
 
+log = logging.getLogger(__name__)
+
 # Each stream with the schema of its source files and the further arguments of its job.
 _STREAMS = {
     "responses": (ingest_responses, schemas.RESPONSES, ()),
@@ -45,9 +47,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return int(succeeded is False)
 
 
-def _locations(warehouse: Warehouse, args: Namespace) -> None:
+def _locations(warehouse: Warehouse, args: Namespace) -> bool:
     """Add or move cities from JSON files of city, latitude and longitude."""
-    update_registry(warehouse.locations, read_location_files(warehouse.spark, args.source))
+    lists = read_location_files(warehouse.spark, args.source)
+    update_registry(warehouse.locations, lists)
+    if rejected := count_rejected_entries(lists):
+        log.error("Left out: %s", rejected)
+    return not rejected
 
 
 def _fetch(warehouse: Warehouse, args: Namespace) -> bool:
@@ -67,9 +73,9 @@ def _create(warehouse: Warehouse, args: Namespace) -> None:
     create_raw_table(warehouse.raw, _read(warehouse, args, schemas.RAW))
 
 
-def _load(warehouse: Warehouse, args: Namespace) -> None:
+def _load(warehouse: Warehouse, args: Namespace) -> bool:
     """Commit staged loads one by one, refusing those with null or repeated keys."""
-    commit_valid_loads(warehouse.raw, _read(warehouse, args, schemas.LOADS))
+    return commit_valid_loads(warehouse.raw, _read(warehouse, args, schemas.LOADS))
 
 
 def _cycle(warehouse: Warehouse, args: Namespace) -> bool:
@@ -79,12 +85,14 @@ def _cycle(warehouse: Warehouse, args: Namespace) -> bool:
 
 def _refresh(warehouse: Warehouse, args: Namespace) -> bool:
     """Bring metrics, summary, checks and history up to the raw table."""
+    _require_raw_table(warehouse)
     at = args.at or utc_now()
     return transform(warehouse.raw.read(), warehouse, at) if args.full else refresh(warehouse, at)
 
 
 def _compact(warehouse: Warehouse, _: Namespace) -> None:
     """Rewrite the raw table with one row per city and date."""
+    _require_raw_table(warehouse)
     compact_raw_table(warehouse.raw)
 
 
@@ -96,11 +104,13 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 
 def _extract(warehouse: Warehouse, args: Namespace) -> None:
     """Export the metrics table as ordered CSV files and print their folder."""
+    _require_raw_table(warehouse)
     print(export_metrics(warehouse.metrics.read(), args.output).current_folder())
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
     """Run SQL over raw, staging, metrics, summary, history, check_report and load_ledger."""
+    _require_raw_table(warehouse)
     _deliver(run_sql(warehouse, args.statement), args)
 
 
@@ -115,6 +125,18 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def _require_raw_table(warehouse: Warehouse) -> None:
+    """A table that was never written reads as empty, which would hide a mistyped path."""
+    if warehouse.raw.current().number == 0:
+        raise SystemExit(f"There is no raw table in {warehouse.root}")
+
+
+def _web_address(text: str) -> str:
+    if not text.startswith(("http://", "https://")):
+        raise ArgumentTypeError("must start with http:// or https://")
+    return text
+
+
 def _read(warehouse: Warehouse, args: Namespace, schema: str) -> DataFrame:
     return warehouse.spark.read.schema(schema).parquet(args.source)
 
@@ -139,7 +161,8 @@ def _parser() -> ArgumentParser:
         return added
 
     command(_locations, "warehouse", "source")
-    fetch = command(_fetch, "warehouse", "url")
+    fetch = command(_fetch, "warehouse")
+    fetch.add_argument("url", type=_web_address)
     fetch.add_argument("--past-days", type=int, default=Horizon.past_days)
     fetch.add_argument("--forecast-days", type=int, default=Horizon.forecast_days)
     fetch.add_argument("--connections", type=int, default=Service.connections, help="most requests in flight")

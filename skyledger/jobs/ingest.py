@@ -21,8 +21,8 @@ from skyledger.sources.table import Table, Version, Written
 
 def ingest_runs(
     warehouse: Warehouse, responses: DataFrame, on_commit: Callable[[Version], object] | None = None
-) -> None:
-    """Load, in order, the runs that the raw table's ledger does not know yet.
+) -> bool:
+    """Load, in order, the runs that the raw table's ledger does not know yet. Returns whether none was refused.
 
     One response that cannot be loaded refuses its whole run, and the ledger says why. For a run that is loaded, the
     ledger has the rows merged and the table ``run_counts`` the days per city. Its ledger entry is the lasting signal
@@ -31,11 +31,12 @@ def ingest_runs(
     raw = warehouse.raw
     create_raw_table(raw)
     decoded = materialize(decode_once(not_in_ledger(raw, responses, "ingested_at")).drop("body"), "responses")
-    faults = F.array_join(F.sort_array(F.collect_set(F.when(~is_loadable(), F.col("status")))), ",")
+    reasons = F.array_join(F.sort_array(F.collect_set(F.when(~is_loadable(), F.col("status")))), ",")
     days = F.zeroifnull(F.sum(F.when(is_loadable(), F.array_size("payload.dates"))))
-    verdicts = sorted(decoded.groupBy("ingested_at").agg(faults, days).collect())
+    verdicts = sorted(decoded.groupBy("ingested_at").agg(reasons, days).collect())
 
-    sound_runs = decoded.where(is_among("ingested_at", [run for run, faults, _ in verdicts if not faults]))
+    sound = [run for run, faults, _ in verdicts if not faults]
+    sound_runs = decoded.where(is_among("ingested_at", sound))
     last_answers = greatest_row(flatten(sound_runs), [*DAY_KEY, "ingested_at"], ["response_id", "day_index"])
     batches = raw.stage_each(last_answers, "ingested_at")
     for run, faults, rows in verdicts:
@@ -47,6 +48,7 @@ def ingest_runs(
         version = commit(raw, batch, "ingested_at", run)
         if on_commit:
             on_commit(version)
+    return len(sound) == len(verdicts)
 
 
 def quarantine(table: Table, decoded: DataFrame) -> None:

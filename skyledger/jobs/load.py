@@ -49,17 +49,20 @@ def merge_loads(raw: Table, loads: DataFrame) -> Written:
     return batch
 
 
-def commit_valid_loads(raw: Table, loads: DataFrame) -> None:
-    """Commit, one by one, the loads that the ledger does not know yet. One with a null or repeated key is refused."""
+def commit_valid_loads(raw: Table, loads: DataFrame) -> bool:
+    """Commit, one by one, the loads that the ledger does not know yet. One with a null or repeated key is refused.
+
+    Returns whether none was.
+    """
     create_raw_table(raw)
     loads = not_in_ledger(raw, loads, "arrived_at")
-    status = (
+    verdict = (
         F.when(F.bool_or(F.isnull("city") | F.isnull("weather_date")), "null_key")
         .when(F.max("count") > 1, "repeated_key")
         .otherwise(COMMITTED)
     )
     per_key = loads.groupBy(*DAY_KEY, "arrived_at").count()
-    verdicts = sorted(per_key.groupBy("arrived_at").agg(status, F.sum("count")).collect())
+    verdicts = sorted(per_key.groupBy("arrived_at").agg(verdict, F.sum("count")).collect())
 
     valid = [arrived_at for arrived_at, status, _ in verdicts if status == COMMITTED]
     batches = raw.stage_each(loads.where(is_among("arrived_at", valid)), "arrived_at")
@@ -68,6 +71,7 @@ def commit_valid_loads(raw: Table, loads: DataFrame) -> None:
             commit(raw, batches[arrived_at], "arrived_at", arrived_at)
         else:
             refuse(raw, status, rows, "arrived_at", arrived_at)
+    return len(valid) == len(verdicts)
 
 
 def commit(raw: Table, batch: Written, clock: str, loaded_at: datetime) -> Version:

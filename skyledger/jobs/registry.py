@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalog import query
 from skyledger.jobs.warehouse import Warehouse
-from skyledger.plans.locations import merge_lists
+from skyledger.plans.locations import merge_lists, parse_lists
 from skyledger.sources.inputs import read_input
 from skyledger.sources.table import Table, Version
 
@@ -14,6 +14,11 @@ def update_registry(registry: Table, lists: DataFrame, configured: DataFrame | N
     return registry.replace(merge_lists(registry.read() if configured is None else configured, lists))
 
 
+def count_rejected_entries(lists: DataFrame) -> dict[str, int]:
+    """How many submitted entries or whole lists cannot be applied, by reason."""
+    return dict(parse_lists(lists).where("status <> 'ok'").groupBy("status").count().collect())
+
+
 @query
 def location_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured cities after all submitted additions and moves, one entry each."""

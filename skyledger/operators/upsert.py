@@ -13,13 +13,14 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     nothing is deleted, so a key that ``stored`` repeats stays repeated.
 
     A left join and an anti join stand in for the full outer join, which adaptive execution could not split on a key
-    with very many stored copies.
+    with very many stored copies. Neither side is ever broadcast: both grow with the table, and sorted daily rows
+    compress so well that Spark would take millions of them for a small table.
     """
     keys = list(keys)
     values = [column for column in stored.columns if column not in keys]
-    revision = F.col("_revision")
-    updated = stored.join(batch.select(*keys, F.struct(*values).alias("_revision")), keys, "left").withColumns(
+    revisions, revision = batch.select(*keys, F.struct(*values).alias("_revision")), F.col("_revision")
+    updated = stored.join(revisions.hint("merge"), keys, "left").withColumns(
         {column: F.when(revision.isNull(), F.col(column)).otherwise(revision[column]) for column in values}
     )
-    inserted = batch.join(stored.select(*keys).distinct(), keys, "left_anti")
+    inserted = batch.join(stored.select(*keys).distinct().hint("merge"), keys, "left_anti")
     return updated.select(*stored.columns).unionByName(inserted.select(*stored.columns))

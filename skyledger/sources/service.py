@@ -43,7 +43,7 @@ class Request:
 
 @dataclass(frozen=True)
 class Answer:
-    """What came back. The status is None if nothing did; the id is None unless the transport assigns its own."""
+    """What came back. If nothing did, the status is None and the body says why. A transport may assign its own id."""
 
     http_status: int | None
     body: str | None = None
@@ -125,8 +125,8 @@ def _ask(service: Service, row: dict) -> dict:
         time.sleep(service.retry_delay_s * (attempt - 1))
         try:
             answer = service.transport(Request(service.url, parameters, service.timeout_s, attempt, row))
-        except (OSError, HTTPException):
-            answer = Answer(None)
+        except (OSError, HTTPException) as error:
+            answer = Answer(None, repr(error))
         if answer.succeeded:
             break
     return {name: row[name] for name in LOCATION} | {"attempts": attempt, "fetched": answer.succeeded} | vars(answer)

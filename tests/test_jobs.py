@@ -94,6 +94,12 @@ def test_the_whole_flow_resumes_between_its_stages(warehouse, stop_before_publis
         assert bag(warehouse.history.read(), "valid_from", "valid_to") == {(at(3), None): 4}
 
 
+def test_a_day_without_data_does_not_shut_older_runs_out_of_history(warehouse):
+    assert ingest_and_refresh(warehouse, frame([], schemas.RESPONSES), at(300))
+    assert not ingest_and_refresh(warehouse, three_runs())
+    assert bag(warehouse.history.read(), "valid_from") == {(at(3),): 4}
+
+
 def test_a_bad_response_is_quarantined_once_with_its_body(warehouse):
     for _ in range(2):
         assert validate_responses(warehouse.quarantine, three_runs()).count() == 5
