@@ -1,23 +1,24 @@
-"""The daily fact table: moving averages, temperature anomaly, rolling rainfall and dry spells.
-
-All windows of a query share one shuffle by city and one sort by date.
-"""
-
-import math
-from collections.abc import Callable
+"""The daily fact table: moving averages, temperature anomaly, rolling rainfall and dry spells."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.catalog import query
 from skyledger.functions.rounding import NOISE, hundredths
+from skyledger.operators.rolling import Frame, Rolling
 from skyledger.operators.top_rows import top_rows
-from skyledger.plans.staging import clean, is_dry, read_staging, weather_id
+from skyledger.plans.staging import WET_DAY_MM, clean, is_dry, read_staging, weather_id
 from skyledger.schemas import DAY_KEY, METRICS, column_names
 
-AVERAGE_DAYS = (3, 7, 30)
-RAINFALL_DAYS = (7, 30)
-BASELINE_DAYS = 30
+ROLLING = Rolling(
+    "city",
+    "weather_date",
+    averages={f"temp_ma_{days}d": Frame("temperature_mean", days) for days in (3, 7, 30)},
+    totals={f"rainfall_{days}d_mm": Frame("precipitation_mm", days) for days in (7, 30)},
+)
+
+# What a day's mean is compared with, and how much of that there must be.
+BASELINE = Frame("temperature_mean", 30)
 MIN_BASELINE_DAYS = 14
 
 # Anomalies in °C from which a day is labelled warmer or cooler, and much warmer or much cooler.
@@ -34,14 +35,19 @@ OBSERVED = "Observed"
 FORECAST = "Forecast"
 
 # How many earlier rows can influence a row, apart from the dry spell that they end in.
-LEAD_IN_ROWS = max(*AVERAGE_DAYS, *RAINFALL_DAYS, BASELINE_DAYS)
+LEAD_IN_ROWS = max(frame.size for frame in (BASELINE, *ROLLING.averages.values(), *ROLLING.totals.values()))
 
 
 def city_series() -> WindowSpec:
     return Window.partitionBy("city").orderBy("weather_date")
 
 
-def build_metrics(staging: DataFrame, lead_in: DataFrame | None = None) -> DataFrame:
+def build_metrics(
+    staging: DataFrame,
+    lead_in: DataFrame | None = None,
+    wet_day_mm: float = WET_DAY_MM,
+    min_baseline_days: int = MIN_BASELINE_DAYS,
+) -> DataFrame:
     """The metrics of every staging row. Windows count rows, so a missing date stretches them.
 
     ``lead_in`` holds finished metrics rows that come just before each city's staging rows. They fill the first windows
@@ -53,25 +59,27 @@ def build_metrics(staging: DataFrame, lead_in: DataFrame | None = None) -> DataF
         earlier = lead_in.select(*DAY_KEY, "temperature_mean", "precipitation_mm", known_spell)
         days = days.unionByName(earlier, allowMissingColumns=True)
 
-    position = F.col("position")
-    wet_position = F.coalesce(position - F.col("known_spell"), F.when(~is_dry(), position))
-    last_wet = F.max(wet_position).over(city_series().rowsBetween(Window.unboundedPreceding, 0))
-    days = _with_row_windows(days).withColumns(_baseline() | {"last_wet_position": last_wet})
-
-    departure = F.col("temperature_mean") - _baseline_mean()
-    days = days.withColumn("anomaly", F.when(_baseline_days() >= MIN_BASELINE_DAYS, departure))
+    dry = is_dry(wet_day_mm=wet_day_mm)
+    anomaly = F.when(F.col("baseline_size") >= min_baseline_days, F.col("temperature_mean") - F.col("baseline_mean"))
     finished = {
+        # Rebuilding the id here keeps it out of the shuffle.
         "weather_id": weather_id(),
         "data_type": F.when(F.col("is_forecast"), FORECAST).otherwise(OBSERVED),
         "diurnal_range": F.col("temperature_max") - F.col("temperature_min"),
-        **_rolling_figures(lambda size: F.least(position, F.lit(size))),
+        **{name: hundredths(name) for name in (*ROLLING.averages, *ROLLING.totals)},
         "temp_anomaly": hundredths("anomaly"),
         "temp_anomaly_zscore": hundredths(F.try_divide("anomaly", "baseline_stddev")),
         "temp_anomaly_label": anomaly_label(F.col("anomaly")),
-        "is_dry_day": is_dry().cast("int"),
-        "dry_spell_length_days": position - F.zeroifnull("last_wet_position"),
+        "is_dry_day": dry.cast("int"),
+        "dry_spell_length_days": F.col("streak"),
     }
-    return days.withColumns(finished).where(F.isnull("known_spell")).select(*column_names(METRICS))
+    return (
+        ROLLING.over_rows(days, BASELINE, streak_of=dry, carried=F.col("known_spell"))
+        .where(F.isnull("known_spell"))
+        .withColumn("anomaly", anomaly)
+        .withColumns(finished)
+        .select(*column_names(METRICS))
+    )
 
 
 def revise_metrics(settled: DataFrame, recent: DataFrame, recent_raw: DataFrame, changes: DataFrame) -> DataFrame:
@@ -91,95 +99,38 @@ def revise_metrics(settled: DataFrame, recent: DataFrame, recent_raw: DataFrame,
     return kept.unionByName(build_metrics(affected, last_rows.join(starts, "city", "left_semi")))
 
 
-def anomaly_label(anomaly: Column) -> Column:
+def anomaly_label(anomaly: Column, mild: float = MILD_ANOMALY, strong: float = STRONG_ANOMALY) -> Column:
     """The band of an unrounded anomaly, or null without one."""
     return (
-        F.when(anomaly >= STRONG_ANOMALY - NOISE, MUCH_WARMER)
-        .when(anomaly >= MILD_ANOMALY - NOISE, WARMER)
-        .when(anomaly > NOISE - MILD_ANOMALY, NEAR_NORMAL)
-        .when(anomaly > NOISE - STRONG_ANOMALY, COOLER)
+        F.when(anomaly >= strong - NOISE, MUCH_WARMER)
+        .when(anomaly >= mild - NOISE, WARMER)
+        .when(anomaly > NOISE - mild, NEAR_NORMAL)
+        .when(anomaly > NOISE - strong, COOLER)
         .when(anomaly.isNotNull(), MUCH_COOLER)
     )
 
 
 def build_baseline(staging: DataFrame) -> DataFrame:
     """The size, mean and deviation of the baseline that each day's anomaly is measured against."""
-    days = _with_row_windows(staging).withColumns(_baseline())
-    return days.select(
+    return ROLLING.over_rows(staging, BASELINE, streak_of=is_dry()).select(
         *DAY_KEY,
         "temperature_mean",
-        _baseline_days().cast("long").alias("baseline_days"),
-        hundredths(_baseline_mean()).alias("temp_baseline_30d"),
+        F.col("baseline_size").alias("baseline_days"),
+        hundredths("baseline_mean").alias("temp_baseline_30d"),
         hundredths("baseline_stddev").alias("temp_stddev_30d"),
     )
 
 
 def build_calendar_metrics(staging: DataFrame) -> DataFrame:
     """The rolling metrics over calendar days instead of rows. Here a missing date ends a dry spell."""
-    day, by_day = F.col("day"), Window.partitionBy("city").orderBy("day")
-
-    def last_days(size: int) -> WindowSpec:
-        return by_day.rangeBetween(1 - size, 0)
-
-    present = {f"days_present_{size}d": F.count("*").over(last_days(size)) for size in {*AVERAGE_DAYS, *RAINFALL_DAYS}}
-    follows_gap = ~F.lag(day).over(by_day).eqNullSafe(day - 1)
-    spell_break = F.when(~is_dry(), day).when(follows_gap, day - 1)
-    spell = day - F.max("spell_break").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
-    figures = _rolling_figures(lambda size: F.col(f"days_present_{size}d"))
-    return (
-        _never_null(staging)
-        .withColumn("day", F.unix_date("weather_date"))
-        .withColumns(_totals(last_days) | present | {"spell_break": spell_break})
-        .withColumns(figures | {"dry_spell_length_days": spell.cast("long")})
-        .select(*DAY_KEY, *figures, *[f"days_present_{size}d" for size in RAINFALL_DAYS], "dry_spell_length_days")
+    return ROLLING.over_days(staging, streak_of=is_dry()).select(
+        *DAY_KEY,
+        *[hundredths(name).alias(name) for name in (*ROLLING.averages, *ROLLING.totals)],
+        *[F.col(f"present_{days}").alias(f"days_present_{days}d") for _, days in ROLLING.totals.values()],
+        F.col("streak").alias("dry_spell_length_days"),
     )
 
 
-def _never_null(days: DataFrame) -> DataFrame:
-    """Staging has no null mean or rain. Letting Spark know spares it a test for every row of every frame."""
-    summed = ("temperature_mean", "precipitation_mm")
-    return days.withColumns({name: F.coalesce(name, F.lit(math.nan)) for name in summed})
-
-
-def _totals(frame: Callable[[int], WindowSpec]) -> dict[str, Column]:
-    sizes = {*AVERAGE_DAYS, BASELINE_DAYS}
-    means = {f"mean_total_{size}": F.sum("temperature_mean").over(frame(size)) for size in sizes}
-    return means | {f"rain_total_{size}": F.sum("precipitation_mm").over(frame(size)) for size in RAINFALL_DAYS}
-
-
-def _rolling_figures(days_in_frame: Callable[[int], Column]) -> dict[str, Column]:
-    averages = {
-        f"temp_ma_{size}d": hundredths(F.col(f"mean_total_{size}") / days_in_frame(size)) for size in AVERAGE_DAYS
-    }
-    return averages | {f"rainfall_{size}d_mm": hundredths(f"rain_total_{size}") for size in RAINFALL_DAYS}
-
-
-def _last_rows(size: int) -> WindowSpec:
-    return city_series().rowsBetween(1 - size, 0)
-
-
-def _with_row_windows(days: DataFrame) -> DataFrame:
-    deviation = F.stddev_samp("temperature_mean").over(_last_rows(BASELINE_DAYS))
-    windows = _totals(_last_rows) | {"deviation": deviation, "position": F.row_number().over(city_series())}
-    return _never_null(days).withColumns(windows)
-
-
-def _baseline() -> dict[str, Column]:
-    """Spark adds up a sliding frame anew for every row, so the baseline is taken over from the row before instead."""
-    return {
-        "baseline_total": F.lag(f"mean_total_{BASELINE_DAYS}").over(city_series()),
-        "baseline_stddev": F.lag("deviation").over(city_series()),
-    }
-
-
-def _baseline_days() -> Column:
-    return F.least(F.col("position") - 1, F.lit(BASELINE_DAYS))
-
-
-def _baseline_mean() -> Column:
-    return F.try_divide("baseline_total", _baseline_days())
-
-
 def read_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_metrics(read_staging(spark, data_dir))
 

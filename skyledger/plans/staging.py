@@ -32,8 +32,8 @@ def is_observed() -> Column:
     return ~F.col("is_forecast")
 
 
-def is_dry(rain: str = "precipitation_mm") -> Column:
-    return F.col(rain) < WET_DAY_MM
+def is_dry(rain: str = "precipitation_mm", wet_day_mm: float = WET_DAY_MM) -> Column:
+    return F.col(rain) < wet_day_mm
 
 
 def weather_id() -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.catalog import query
+from skyledger.functions.dates import quarter_number
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.plans.staging import compact, is_dry, is_observed, is_usable, standardise
 from skyledger.schemas import RAW
@@ -14,35 +15,38 @@ from skyledger.streaming.runner import run_stream
 DRY_SPELLS = """
     city STRING, latest_observed_date DATE, last_wet_date DATE, current_dry_spell_days BIGINT, spell_start_date DATE"""
 
+_TAILS = "city STRING, quarter INT, weather_date DATE, is_forecast BOOLEAN, precipitation_mm DOUBLE"
+
 
 def watch_dry_spells(warehouse: Warehouse, raw_rows: DataFrame, every: str | None = None) -> Table:
-    """Keep each city's current dry spell, working it out again for the cities in each micro-batch.
+    """Keep each city's current dry spell.
 
     A revision can turn the last wet day dry and so lengthen a spell by any amount. The best row of every day is
-    therefore remembered, in a table of its own.
+    therefore remembered. But of each quarter only its tail, the few days since a last wet one, can bear on the current
+    spell, so the tails are stored as well and a micro-batch reads only the quarters that it touches.
     """
     days = warehouse.derived("dry_spell_days", RAW, "weather_date")
+    tails = warehouse.derived("dry_spell_tails", _TAILS)
     spells = warehouse.derived("dry_spells", DRY_SPELLS)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         arrivals = days.stage_whole(compact(batch.where(is_usable())))
-        known = days.merge(arrivals, lambda stored, new: compact(stored.unionByName(new)))
-        cities = arrivals.read().select("city").distinct()
-        revised = find_current_spells(standardise(known.read().join(cities, "city", "left_semi")))
-        spells.replace(spells.read().join(cities, "city", "left_anti").unionByName(revised))
+        touched = days.merge(arrivals, lambda stored, new: compact(stored.unionByName(new))).read(arrivals.parts)
+        untouched = tails.read().where(~F.col("quarter").isin(*arrivals.parts))
+        revised = _quarter_tails(standardise(touched)).select(*untouched.columns)
+        spells.replace(find_current_spells(tails.replace(untouched.union(revised)).read()))
 
     run_stream(raw_rows, apply_batch, warehouse.checkpoint("dry_spells"), every)
     return spells
 
 
-def find_current_spells(staging: DataFrame) -> DataFrame:
-    """Per city with an observed day: the days since its last wet one, up to its latest observed date."""
-    date, city = F.col("weather_date"), Window.partitionBy("city")
+def find_current_spells(days: DataFrame) -> DataFrame:
+    """Per city with an observed day: the clean days since its last wet one, up to its latest observed date."""
+    date = F.col("weather_date")
     in_spell = F.coalesce(date > F.col("last_wet_date"), F.lit(True))
     return (
-        staging.withColumn("latest_observed_date", F.max(F.when(is_observed(), date)).over(city))
+        _with_landmarks(days, "city")
         .where(date <= F.col("latest_observed_date"))
-        .withColumn("last_wet_date", F.max(F.when(~is_dry(), date)).over(city))
         .groupBy("city", "latest_observed_date", "last_wet_date")
         .agg(
             F.count_if(in_spell).alias("current_dry_spell_days"),
@@ -51,6 +55,19 @@ def find_current_spells(staging: DataFrame) -> DataFrame:
     )
 
 
+def _quarter_tails(days: DataFrame) -> DataFrame:
+    marked = _with_landmarks(days.withColumn("quarter", quarter_number("weather_date")), "city", "quarter")
+    return marked.where("last_wet_date IS NULL OR weather_date >= last_wet_date")
+
+
+def _with_landmarks(days: DataFrame, *group: str) -> DataFrame:
+    """Add each group's latest observed date, and its last wet date that is not after that one."""
+    date, whole = F.col("weather_date"), Window.partitionBy(*group)
+    has_rained = ~is_dry() & (date <= F.coalesce("latest_observed_date", date))
+    observed = days.withColumn("latest_observed_date", F.max(F.when(is_observed(), date)).over(whole))
+    return observed.withColumn("last_wet_date", F.max(F.when(has_rained, date)).over(whole))
+
+
 @query
 def stream_dry_spell_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's current dry spell after all raw rows have streamed in."""

@@ -88,6 +88,12 @@ def test_one_millimetre_is_wet_and_missing_rain_is_dry(spark):
     assert [spell for _, spell in spells] == [1, 2, 0, 0, 1, 2, 0, 1]
 
 
+def test_thresholds_are_arguments(spark):
+    staging = clean(frame([raw_row(1, 1.0, 2.0), raw_row(2, 3.0, 2.0)]))
+    metrics = build_metrics(staging, wet_day_mm=5, min_baseline_days=1)
+    assert listed(metrics, "dry_spell_length_days", "temp_anomaly") == [(1, None), (2, 2.0)]
+
+
 def test_windows_count_rows_while_summary_and_calendar_metrics_count_days(spark):
     rows = [raw_row(1, 10.0, 0.5), raw_row(2, 20.0, 0.5), raw_row(31, 30.0, 0.5)]
     columns = "weather_date", "temp_ma_3d", "rainfall_30d_mm", "dry_spell_length_days"
