@@ -42,11 +42,9 @@ def create_raw_table(raw: Table, rows: DataFrame | None = None) -> None:
         raw.publish(base, [] if rows is None else raw.stage_whole(rows).folders)
 
 
-def merge_loads(raw: Table, loads: DataFrame) -> Written:
-    """Merge any number of loads in one step, with the result of merging them in order. Returns the merged batch."""
-    batch = raw.stage(net_effect(loads))
-    raw.merge(batch, upsert_days)
-    return batch
+def merge_loads(raw: Table, loads: DataFrame, **notes) -> Version:
+    """Merge any number of loads in one step, with the result of merging them in order."""
+    return raw.merge(raw.stage(net_effect(loads)), upsert_days, **notes)
 
 
 def commit_valid_loads(raw: Table, loads: DataFrame) -> bool:
@@ -154,9 +152,7 @@ def seeded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 @query
 def raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after merging all staged loads by city and date."""
-    raw = seeded_warehouse(spark, data_dir).raw
-    merge_loads(raw, read_loads(spark, data_dir))
-    return raw.read()
+    return merge_loads(seeded_warehouse(spark, data_dir).raw, read_loads(spark, data_dir)).read()
 
 
 @query

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.catalog import query
-from skyledger.functions.dates import quarter_number, utc_literal
+from skyledger.functions.dates import utc_literal
 from skyledger.functions.rounding import hundredths
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.plans.history import add_loads, change_of, day_versions, with_previous
@@ -20,7 +20,7 @@ from skyledger.plans.verification import lead_days
 from skyledger.schemas import HISTORY
 from skyledger.sources.inputs import stream_input
 from skyledger.sources.table import Table
-from skyledger.streaming.runner import run_stream
+from skyledger.streaming.runner import Arrivals, run_load_stream
 
 # A revision of the forecast mean by this many °C raises an alert.
 ALERT_SWING = 3.0
@@ -46,16 +46,13 @@ def record_loads(warehouse: Warehouse, loads: DataFrame, *feeds: Feed, every: st
     """Close and open versions for each micro-batch of loads, and append the new versions' events to the ``feeds``."""
     history = load_history(warehouse)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        parts, first_arrival = batch.agg(F.collect_set(quarter_number("weather_date")), F.min("arrived_at")).first()
-        if not parts:
-            return
-        versions = history.replace(add_loads(history.read(parts), batch), parts).read(parts)
-        is_new = F.col("valid_from") >= utc_literal(first_arrival)
+    def apply_loads(new: Arrivals) -> None:
+        extended = history.replace(add_loads(history.read(new.parts), new.rows), new.parts, **new.notes)
+        is_new = F.col("valid_from") >= utc_literal(new.first)
         for feed in feeds:
-            feed.table(warehouse).append(feed.find(versions).where(is_new), batch_id)
+            feed.table(warehouse).append(feed.find(extended.read(new.parts)).where(is_new), new.batch_id)
 
-    run_stream(loads, apply_batch, warehouse.checkpoint("load_history"), every)
+    run_load_stream(loads, history, apply_loads, warehouse.checkpoint("load_history"), every)
 
 
 def find_sharp_revisions(history: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from skyledger.plans.metrics import MUCH_COOLER, MUCH_WARMER
 from skyledger.plans.staging import clean, is_dry
 from skyledger.sources.inputs import stream_input
 from skyledger.sources.table import Table, quarters_of
-from skyledger.streaming.runner import run_stream
+from skyledger.streaming.runner import Arrivals, run_load_stream
 
 ANOMALY_WATCH = """
     city STRING, weather_date DATE, temperature_mean DOUBLE,
@@ -39,13 +39,12 @@ Follower = Callable[[Warehouse, datetime], object]
 def follow_loads(warehouse: Warehouse, loads: DataFrame, *followers: Follower, every: str | None = None) -> None:
     """Merge each micro-batch of loads into the raw table and then run the ``followers`` in order."""
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        if arrived_at := batch.agg(F.max("arrived_at")).first()[0]:
-            merge_loads(warehouse.raw, batch)
-            for follower in followers:
-                follower(warehouse, arrived_at)
+    def apply_loads(new: Arrivals) -> None:
+        merge_loads(warehouse.raw, new.rows, **new.notes)
+        for follower in followers:
+            follower(warehouse, new.last)
 
-    run_stream(loads, apply_batch, warehouse.checkpoint("loads"), every)
+    run_load_stream(loads, warehouse.raw, apply_loads, warehouse.checkpoint("loads"), every)
 
 
 def anomaly_watch(warehouse: Warehouse) -> Table:

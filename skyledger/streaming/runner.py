@@ -1,13 +1,19 @@
 """Starting a stream."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.dates import quarter_number
+from skyledger.sources.table import Table
 
 
 def run_stream(
     source: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: Callable[[DataFrame, int], object],
     checkpoint: str,
     every: str | None = None,
     output_mode: str = "append",
@@ -20,3 +26,39 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """A micro-batch of one or more whole loads, with the quarters that they touch."""
+
+    rows: DataFrame
+    batch_id: int
+    parts: list[int]
+    first: datetime
+    last: datetime
+
+    @property
+    def notes(self) -> dict:
+        return {"batch_id": self.batch_id, "arrived_through": self.last}
+
+
+def run_load_stream(
+    loads: DataFrame, target: Table, apply_loads: Callable[[Arrivals], None], checkpoint: str, every: str | None = None
+) -> None:
+    """Run a stream of loads, which must publish ``target`` with each micro-batch's ``notes``.
+
+    A load that is split over micro-batches or comes out of order would give wrong results, so it stops the stream.
+    """
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        extent = batch.agg(F.collect_set(quarter_number("weather_date")), F.min("arrived_at"), F.max("arrived_at"))
+        arrivals, done = Arrivals(batch, batch_id, *extent.first()), target.current().notes
+        if not arrivals.parts:
+            return
+        follows_another = done.get("batch_id") not in (None, batch_id)
+        if follows_another and arrivals.first <= datetime.fromisoformat(done["arrived_through"]):
+            raise ValueError(f"The load of {arrivals.first} is split or out of order")
+        apply_loads(arrivals)
+
+    run_stream(loads, apply_batch, checkpoint, every)

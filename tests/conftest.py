@@ -9,6 +9,7 @@ from skyledger.session import local_session
 from skyledger.sources.table import Table
 from tests.odd_tables import odd_tables
 from tests.rows import write_inputs
+from tests.stops import Stopped
 
 
 @pytest.fixture(scope="session")
@@ -44,10 +45,6 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-class Stopped(Exception):
-    """Stands for the sudden end of a job."""
-
-
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
     """Call with a table's name to stop the job once, just before it publishes that table for the ``nth`` time."""

@@ -18,8 +18,8 @@ from skyledger.plans.metrics import build_metrics, read_metrics
 from skyledger.plans.staging import clean
 from skyledger.plans.summary import build_summary
 from tests.compare import bag, listed
-from tests.conftest import Stopped
 from tests.rows import at, body, frame, load, on, raw_row, response
+from tests.stops import Stopped
 
 
 def loads_of(*loads):
@@ -59,6 +59,7 @@ def test_loads_a_microsecond_apart_are_told_apart(warehouse):
 
 
 def three_runs():
+    """Made-up responses, each delivered twice. The second run has a corrupted body."""
     rows = [response(1, body([on(1), on(2)]), run=1), response(2, body([on(1)]), run=1, city="B")]
     rows += [response(3, body([on(7)]), run=2), response(4, "cut", run=2), response(5, body([on(2), on(3)]), run=3)]
     return frame(rows + rows, schemas.RESPONSES)

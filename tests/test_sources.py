@@ -36,7 +36,7 @@ def test_the_local_today_is_observed(spark):
 
 
 def test_each_fault_has_its_status(spark):
-    # These bodies are corrupted on purpose.
+    # These bodies are made up for the test and corrupted on purpose.
     good = body(DAYS)
     statuses = {
         "ok": [

@@ -127,3 +127,10 @@ def test_a_week_spans_quarters_and_goes_with_its_last_usable_day(spark, warehous
     stream = Landing(spark, tmp_path, "weather_loads").land(first, [], load(96, raw_row(91, 20.0), raw_row(97, None)))
     follow_loads(warehouse, stream, refresh_weekly_totals)
     assert listed(weekly_totals(warehouse).read(), "week_start", "day_count", "avg_temp") == [(on(89), 2, 15.0)]
+
+
+@pytest.mark.parametrize("job, second_arrival", [(record_loads, 95), (follow_loads, 94)])
+def test_a_split_or_late_load_stops_the_stream(spark, warehouse, tmp_path, job, second_arrival):
+    stream = Landing(spark, tmp_path, "weather_loads").land(load(95, raw_row(90)), load(second_arrival, raw_row(91)))
+    with pytest.raises(StreamingQueryException, match="split or out of order"):
+        job(warehouse, stream)
