@@ -34,12 +34,13 @@ def nearest_vectors(
 
     ``overlap`` is the number of cells that a point joins at the first splits; more of it finds more true neighbours.
     """
-    points = materialize(points.select("name", "vector"), "vectors")
+    # The first cell is stored with the points, since a join on a constant would be planned as a cross join.
+    points = materialize(points.select("name", "vector", F.lit(0).cast("long").alias("cell")), "vectors")
     # These few are candidates everywhere, so that a point in a nearly empty cell still gets a full list.
     spares = points.orderBy(F.xxhash64("name")).limit(count + 1).toArrow().to_pandas()
 
     finished = []
-    crowded = _with_size(points.withColumn("cell", F.lit(0).cast("long")))
+    crowded = points.withColumn("size", F.lit(points.count()))
     for joins in chain(overlap, repeat(1)):
         cells = _with_size(materialize(_split(crowded, joins, cell_size), "cells"))
         finished.append(cells.where(F.col("size") <= cell_size))
