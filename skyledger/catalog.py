@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _ROOT = Path(__file__).parent
-_DEFINITIONS = {path.stem: path for path in _ROOT.glob("*/sql/*.sql")}
+_PACKAGES = ("jobs", "models", "plans", "streaming")
+_DEFINITIONS = {path.stem: path for package in _PACKAGES for path in _ROOT.glob(f"{package}/sql/*.sql")}
 _QUERIES: dict[str, Query] = {}
 
 
@@ -27,8 +28,9 @@ def query(function: Query) -> Query:
 
 
 def named_queries() -> dict[str, Query]:
-    for module in pkgutil.walk_packages([str(_ROOT)], f"{__package__}."):
-        importlib.import_module(module.name)
+    for package in _PACKAGES:
+        for module in pkgutil.iter_modules([str(_ROOT / package)], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_QUERIES.items()))
 
 
