@@ -1,0 +1,50 @@
+"""Joins that stay balanced when one key holds much of a table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.sources.scratch import materialize
+
+ROWS_PER_SHARD = 128
+MAX_HOT_KEYS = 4096
+MAX_BROADCAST_IDS = 1_000_000
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salted_join(rows: DataFrame, groups: DataFrame, sizes: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join each of ``rows`` to the row of ``groups`` with its key, spreading large groups over many tasks.
+
+    ``sizes`` has two columns: the key, and how many of ``rows`` have it. It should be cheap to read. The rows of the
+    ``MAX_HOT_KEYS`` largest groups are dealt into shards by ``spread_by``, and the group's row is copied to each. Only
+    those keys are broadcast, and any other holds less than a ``MAX_HOT_KEYS``-th of the rows.
+    """
+    key, size = sizes.columns
+    largest = sizes.where(F.col(size) > ROWS_PER_SHARD).orderBy(F.desc(size), key).limit(MAX_HOT_KEYS)
+    needed = F.least(F.ceil(F.col(size) / ROWS_PER_SHARD), F.lit(4 * shuffle_partitions(rows)))
+    hot = F.broadcast(largest.select(key, needed.alias("_shards")))
+
+    shards = F.coalesce("_shards", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("_shard", F.pmod(F.xxhash64(spread_by), shards))
+    copies = groups.join(hot, key, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return dealt.drop("_shards").join(copies.drop("_shards"), [key, "_shard"], how).drop("_shard")
+
+
+def only_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` occurs in ``ids``."""
+    return _filter_by_ids(documents, ids, "left_semi")
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is null or does not occur in ``ids``."""
+    return _filter_by_ids(documents, ids, "left_anti")
+
+
+def _filter_by_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The ids are counted. Up to ``MAX_BROADCAST_IDS`` travel to the texts; beyond that both sides are shuffled."""
+    listed = materialize(ids.select(F.col("doc_id").alias("listed_id")).distinct(), "ids")
+    if listed.count() <= MAX_BROADCAST_IDS:
+        listed = F.broadcast(listed)
+    return documents.join(listed, documents["doc_id"] == listed["listed_id"], how)
