@@ -3,14 +3,22 @@
 Texts and token ids are reported as digests, so that the results are small enough to keep and to compare between runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.bpe import encode_documents
 from skyledger.llm.exact_dedup import find_exact_duplicates, without_white_space
+from skyledger.llm.language import identify_languages
+from skyledger.llm.language_model import fit_language_model
+from skyledger.llm.near_dedup import find_near_duplicates
 from skyledger.llm.packing import cut_pieces, pack_pieces
+from skyledger.llm.pii import find_personal_data, fit_detector
+from skyledger.llm.pii_examples import planted_examples
+from skyledger.llm.pii_rules import CERTAIN_KINDS
+from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.token_counts import count_tokens
 from skyledger.llm.top_k import quantize, top_inner_products
+from skyledger.llm.toxicity import fit_toxicity_model, score_toxicity
 from skyledger.llm.vocabulary import tokenizer_file
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -18,17 +26,73 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 1024
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
+TOXICITY_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its language, from its text, markup and address. The text model is counted from all documents."""
+    model = fit_language_model(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, the decision at 0.3, and whether its label was held out of training."""
+    documents = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(documents, fit_toxicity_model(documents, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted, "n_clauses")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of three quarters of the documents. The others are kept for measuring."""
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the spans that the plain rules match, and all spans as kind:start:end."""
+    documents = read_table(spark, data_dir, "documents")
+    found = find_personal_data(documents, fit_detector(planted_examples(documents)))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listing(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    digest = F.sha2(listing(certain), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, CERTAIN_KINDS), digest, listing("spans").alias("spans"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: which one stays among those that differ only in white space; the longest, then the first."""
     return find_exact_duplicates(read_table(spark, data_dir, "documents"), without_white_space, prefer=F.length)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the first of those it is linked to, step by step, by sharing 75% of their five-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.75, shingle_width=5)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much goes, and what is left, if passages of 50 bytes or more stay only in their first."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the text decoded from them."""
     documents = read_table(spark, data_dir, "documents")

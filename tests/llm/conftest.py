@@ -1,0 +1,11 @@
+"""Fixtures for the corpus operators."""
+
+import pytest
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Make tiny tables join as large ones would."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
