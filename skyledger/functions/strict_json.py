@@ -1,40 +1,44 @@
 """JSON decoding that accepts only well-formed documents.
 
-Spark's parsers stop after the first value and ignore what follows it. Each text is therefore parsed as the
-``document`` field of an envelope whose last field, ``length``, is reached only if the text was exactly one value.
+Spark's parsers stop after the first value and ignore what follows it. Each text is therefore parsed as the first
+element of an array whose second is a seal. The seal is found in second place only if the text was exactly one value,
+and since it is random, no text can supply a seal of its own.
 """
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+_SEAL = f"seal_{uuid4().hex}"
 
 
-def _envelope(text: Column) -> Column:
-    return F.concat(F.lit('{"document":'), text, F.lit(',"length":'), F.octet_length(text).cast("string"), F.lit("}"))
+def _sealed(text: Column, seal: str) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f",{seal}]"))
 
 
-def _parse(text: Column, schema: str) -> Column:
-    return F.from_json(_envelope(text), f"document {schema}, length INT, misfit STRING", _OPTIONS)
+def _only_if(value: Column, is_sound: Callable[[Column], Column]) -> Column:
+    # Binding the value to a lambda variable parses the text once, however often the test refers to it.
+    return F.get(F.filter(F.array(value), is_sound), 0)
 
 
-def _envelope_if(envelope: Column, is_sound: Callable[[Column], Column]) -> Column:
-    # Binding the envelope to a lambda variable parses the text once, however often the test refers to it.
-    return F.get(F.filter(F.array(envelope), is_sound), 0)
+def _parse(text: Column, fields: str) -> Column:
+    """The sealed array, inside an object because only there does Spark report a value of the wrong type."""
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":'), _sealed(text, f'{{"{_SEAL}":true}}'), F.lit("}"))
+    return F.from_json(envelope, f"{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL}: BOOLEAN>>, misfit STRING", _OPTIONS)
 
 
-def parse_exactly(text: Column, schema: str) -> Column:
-    """The document, or null unless it is well formed and every field that ``schema`` names has the declared type."""
-    envelope = _parse(text, schema)
-    return _envelope_if(envelope, lambda e: e["misfit"].isNull() & (e["length"] == F.octet_length(text)))["document"]
+def parse_exactly(text: Column, fields: str) -> Column:
+    """The object, or null unless it is well formed and each of the ``fields`` that it has is of the declared type."""
+    return _only_if(_parse(text, fields), lambda e: e["misfit"].isNull() & F.get(e[_SEAL], 1)[_SEAL])[_SEAL][0]
 
 
-def parse_loosely(text: Column, schema: str) -> Column:
+def parse_loosely(text: Column, fields: str) -> Column:
     """The object with null for each field of another type than declared, or null unless it is a well-formed object."""
-    well_formed = parse_exactly(text, "STRUCT<any_field: STRING>").isNotNull()
-    return F.when(well_formed, _parse(text, schema)["document"])
+    well_formed = parse_exactly(text, "any_field: STRING").isNotNull()
+    return F.when(well_formed, F.from_json(text, f"STRUCT<{fields}>", _OPTIONS))
 
 
 def parse_objects(text: Column, fields: Sequence[str]) -> Column:
@@ -42,16 +46,16 @@ def parse_objects(text: Column, fields: Sequence[str]) -> Column:
 
     An element that is no object has no fields.
     """
-    envelope = F.try_parse_json(_envelope(text))
-    whole = _envelope_if(envelope, lambda e: F.try_variant_get(e, "$.length", "int") == F.octet_length(text))
+    sealed = _sealed(text, f'["{_SEAL}"]')
+    whole = _only_if(F.try_parse_json(sealed), lambda pair: F.try_variant_get(pair, "$[1][0]", "string") == _SEAL)
     objects = F.transform(
-        F.try_variant_get(whole, "$.document", "array<variant>"),
+        F.try_variant_get(whole, "$[0]", "array<variant>"),
         lambda element: F.struct(*[F.try_variant_get(element, f"$.{name}", "variant").alias(name) for name in fields]),
     )
     # A variant cannot hold an object that repeats a field. Such an array is read element by element, and the last wins.
+    texts = _only_if(F.from_json(sealed, "ARRAY<ARRAY<STRING>>", _OPTIONS), lambda pair: F.get(pair, 1) == F.lit([_SEAL]))
     schema = ", ".join(f"{name} VARIANT" for name in fields)
-    one_by_one = F.transform(parse_exactly(text, "ARRAY<STRING>"), lambda element: F.from_json(element, schema))
-    return F.coalesce(objects, one_by_one)
+    return F.coalesce(objects, F.transform(texts[0], lambda element: F.from_json(element, schema)))
 
 
 def json_string(value: Column) -> Column:

@@ -36,8 +36,8 @@ def decode(responses: DataFrame) -> DataFrame:
     that are not ``ok``, which keeps later shuffles narrow.
     """
     body = F.col("body")
-    parsed = responses.withColumn("exact", parse_exactly(body, _body_schema("DOUBLE"))).withColumn(
-        "loose", F.when(F.isnull("exact"), parse_loosely(body, _body_schema("STRING")))
+    parsed = responses.withColumn("exact", parse_exactly(body, _body_fields("DOUBLE"))).withColumn(
+        "loose", F.when(F.isnull("exact"), parse_loosely(body, _body_fields("STRING")))
     )
     payload = F.when(F.isnotnull("exact"), _payload(F.col("exact"), as_text=False)).when(
         F.isnotnull("loose"), _payload(F.col("loose"), as_text=True)
@@ -71,11 +71,11 @@ def flatten(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _body_schema(number: str) -> str:
+def _body_fields(number: str) -> str:
     arrays = ", ".join(f"{variable}: ARRAY<{number}>" for variable in VARIABLES)
     units = ", ".join(f"{variable}: VARIANT" for variable in VARIABLES)
     daily = f"STRUCT<time: ARRAY<STRING>, {arrays}>"
-    return f"STRUCT<utc_offset_seconds: {number}, daily: {daily}, daily_units: STRUCT<{units}>>"
+    return f"utc_offset_seconds: {number}, daily: {daily}, daily_units: STRUCT<{units}>"
 
 
 def _payload(document: Column, as_text: bool) -> Column:

@@ -6,6 +6,7 @@ import tempfile
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from random import Random
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
@@ -20,7 +21,7 @@ from skyledger.plans.locations import parse_lists
 from skyledger.sources import service
 from skyledger.sources.csv_extract import CsvExtract
 from skyledger.sources.payloads import decode, flatten
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, scratch_folder
 from skyledger.sources.service import Answer, Horizon, Request, Service, build_requests
 from tests.compare import bag, listed
 from tests.rows import at, body, frame, on, raw_row, response
@@ -47,6 +48,7 @@ def test_each_fault_has_its_status(spark):
         "bad_json": [
             *(good.replace(old, new) for old, new in (('"', "'"), ("1.0", "NaN"), ("1.0", "01"))),
             *(good * 2, f"{good},", "7"),
+            *(f'{good},"x":1', f'{good}, "hourly": {{"time": []}}', f'{{}},"document":{good}', f'{good},{{}}],"x":[1'),
         ],
         "no_daily": [json.dumps({"daily": json.dumps({"time": []})}), good.replace("daily", "Daily")],
         "short_array": [body(DAYS, precipitation_sum=[1, 2]), body(["x"], precipitation_sum="[1]")],
@@ -63,6 +65,34 @@ def test_each_fault_has_its_status(spark):
     assert [(cases[n][0], status) for n, status in listed(decoded, "response_id", "status")] == cases
 
 
+def test_corrupted_texts_are_well_formed_exactly_when_python_finds_them_so(spark):
+    # These texts are made up for the test and corrupted on purpose.
+    random, places = Random(4), '[{"city": "A", "latitude": 1, "longitude": 2}]'
+    insertions = [*'{}[],:" \\', ',"x":1', '],"x":[1', '},{"x":1', ",[]", ",{}", "null", "//", "\0"]
+
+    def corrupted(text: str) -> str:
+        for _ in range(random.randint(1, 2)):
+            place = random.choice([0, len(text), random.randrange(len(text))])
+            text = text[:place] + random.choice(insertions) + text[place + random.choice([0, 0, 1, 5]) :]
+        return text
+
+    def is_a(kind: type, text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), kind)
+        except ValueError:
+            return False
+
+    bodies = [corrupted(body(DAYS)) for _ in range(3000)]
+    decoded = decode(frame([response(n, text) for n, text in enumerate(bodies)], schemas.RESPONSES))
+    accepted = {bodies[n] for n, status in listed(decoded, "response_id", "status") if status != "bad_json"}
+    assert accepted == {text for text in bodies if is_a(dict, text)}
+
+    lists = [f'{places},"x":1', *(corrupted(places) for _ in range(3000))]
+    entries = parse_lists(frame([{"list_id": n, "body": text} for n, text in enumerate(lists)], schemas.LOCATION_LISTS))
+    refused = {lists[n] for n, status in listed(entries, "list_id", "status") if status == "bad_list"}
+    assert refused == {text for text in lists if not is_a(list, text)}
+
+
 def test_a_list_that_repeats_a_field_is_read_and_the_last_value_wins(spark):
     text = '[{"city": "Old", "latitude": 1, "longitude": 2, "city": "New"}, 7, {"city": "Text", "latitude": "1"}]'
     entries = parse_lists(frame([{"list_id": 1, "body": text}], schemas.LOCATION_LISTS))
@@ -168,3 +198,11 @@ def test_an_extract_reads_back_unchanged_and_replaces_the_last(spark, tmp_path):
 def test_working_tables_go_to_the_sessions_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir())).as_uri()
     assert all(path.startswith(shared) for path in materialize(spark.range(3), "numbers").inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default: default)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(spark, "numbers")
