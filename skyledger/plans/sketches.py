@@ -1,4 +1,4 @@
-"""Table-wide profiles from mergeable sketches, whose size does not depend on the number of rows."""
+"""Table-wide profiles from summaries that are merged in the map tasks, so that repeated rows cost no shuffle."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,8 @@ PERCENTILE_MEASURES = ["temperature_mean", "precipitation_mm", "wind_speed_max_k
 # A percentile is off by at most a thousandth of the values in rank.
 _RANK_ACCURACY = 1000
 
-# 2^14 registers give a distinct count a standard error of 0.8 percent.
-_REGISTER_BITS = 14
-
-# A frequent-items sketch of this size, cut to its heaviest entries, miscounts no city by 0.1 percent of its rows.
+# A frequent-items sketch of this size miscounts no city by 0.1 percent of its rows.
 _TRACKED_CITIES = 10_000
-_REPORTED_CITIES = 2500
 # The map tasks' frequent-items sketches are merged in this many groups first, so that no task has to read them all.
 _MERGE_GROUPS = 512
 
@@ -48,23 +44,20 @@ def estimate_percentiles(staging: DataFrame) -> DataFrame:
     )
 
 
-def estimate_coverage(raw: DataFrame) -> DataFrame:
-    """Rows, cities and city days per month, per year and in all. The longer periods merge the monthly sketches."""
-    months = raw.groupBy(F.trunc("weather_date", "month").alias("month")).agg(
+def count_coverage(raw: DataFrame) -> DataFrame:
+    """Rows, cities and city days per month, per year and in all.
+
+    The days of a city's month are one bit each. That is exact, so neither repeats nor the order of merging can move it.
+    """
+    months = raw.groupBy("city", F.trunc("weather_date", "month").alias("month")).agg(
         F.count("*").alias("raw_rows"),
-        F.hll_sketch_agg(F.xxhash64("city"), _REGISTER_BITS).alias("cities"),
-        F.hll_sketch_agg(F.xxhash64("city", "weather_date"), _REGISTER_BITS).alias("city_days"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, day(weather_date))"))).alias("city_days"),
     )
     year, month = F.year("month"), F.month("month")
     periods = F.array(F.format_string("%04d-%02d", year, month), F.format_string("%04d", year), F.lit("all"))
-    return (
-        months.withColumn("period", F.explode(periods))
-        .groupBy("period")
-        .agg(
-            F.sum("raw_rows").alias("raw_rows"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("cities", "city_days")],
-        )
-    )
+    rows, days = F.sum("raw_rows").alias("raw_rows"), F.sum("city_days").alias("city_days")
+    by_city = months.repartition("city").withColumn("period", F.explode(periods)).groupBy("city", "period")
+    return by_city.agg(rows, days).groupBy("period").agg(rows, F.count("*").alias("cities"), days)
 
 
 def estimate_heavy_cities(raw: DataFrame, min_share: float = 0.009) -> DataFrame:
@@ -72,7 +65,7 @@ def estimate_heavy_cities(raw: DataFrame, min_share: float = 0.009) -> DataFrame
 
     The default leaves room for the sketch's error, so that no city with one percent is missed.
     """
-    heaviest = F.expr(f"approx_top_k(city, {_REPORTED_CITIES}, {_TRACKED_CITIES})")
+    heaviest = F.expr(f"approx_top_k(city, {_TRACKED_CITIES}, {_TRACKED_CITIES})")
     return (
         raw.select("city", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
@@ -94,7 +87,7 @@ def approx_monthly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cities and city days the raw table covers, without cleaning it."""
-    return estimate_coverage(read_input(spark, data_dir, "weather_daily"))
+    return count_coverage(read_input(spark, data_dir, "weather_daily"))
 
 
 @query

@@ -19,9 +19,11 @@ from skyledger.plans.sketches import (
     approx_distinct_coverage,
     approx_heavy_cities,
     approx_monthly_percentiles,
+    count_coverage,
     estimate_heavy_cities,
 )
 from skyledger.plans.staging import clean, read_staging
+from skyledger.sources.inputs import read_input
 from tests.brute_force import components_of, defined, observed_days
 from tests.compare import bag
 from tests.rows import frame, on, raw_row
@@ -56,15 +58,17 @@ def test_percentiles_are_within_one_point_of_rank(spark, data_dir):
             assert 100 * (pool < row.value).mean() - 1 <= row.percentile <= 100 * (pool <= row.value).mean() + 1
 
 
-def test_coverage_is_within_five_percent(spark, data_dir):
+def test_coverage_is_exact(spark, data_dir):
     raw = pd.read_parquet(f"{data_dir}/weather_daily.parquet", columns=["city", "weather_date"]).astype(str)
     labels = raw.weather_date.str[:7], raw.weather_date.str[:4], "all"
     periods = pd.concat([raw.assign(period=label) for label in labels]).groupby("period")
     exact = {period: (len(rows), rows.city.nunique(), len(rows.drop_duplicates())) for period, rows in periods}
-    found = approx_distinct_coverage(spark, data_dir).collect()
-    assert sorted(row.period for row in found) == sorted(exact)
-    for period, raw_rows, *estimates in found:
-        assert raw_rows == exact[period][0] and estimates == pytest.approx(exact[period][1:], rel=0.05, abs=2)
+    assert bag(approx_distinct_coverage(spark, data_dir)) == Counter((period, *exact[period]) for period in exact)
+
+
+def test_coverage_does_not_move_with_repeated_or_repartitioned_rows(spark, medium_dir):
+    raw, counts = read_input(spark, medium_dir, "weather_daily"), ("period", "cities", "city_days")
+    assert bag(count_coverage(raw.union(raw).repartition(7)), *counts) == bag(count_coverage(raw), *counts)
 
 
 def test_heavy_cities_are_all_found(spark, data_dir):
