@@ -7,8 +7,8 @@ from skyledger.catalog import query
 from skyledger.functions.rounding import hundredths
 from skyledger.operators.top_rows import top_rows
 from skyledger.plans.metrics import COOLER, MUCH_COOLER, MUCH_WARMER, NEAR_NORMAL, WARMER, build_metrics, read_metrics
-from skyledger.plans.selections import select_days, selected_cities
-from skyledger.plans.staging import is_dry, is_observed, read_staging
+from skyledger.plans.selections import of_selected_cities, select_days
+from skyledger.plans.staging import clean, is_dry, is_observed, read_staging
 from skyledger.schemas import DAY_KEY
 from skyledger.sources.inputs import read_input
 
@@ -130,9 +130,7 @@ def rank_anomalies(metrics: DataFrame, places: int = 10) -> DataFrame:
 def _selected_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The selections, and the metrics of the cities that they name. Dates are cut only after the windows."""
     filters = read_input(spark, data_dir, "dashboard_filters").drop("viewed_at")
-    named = selected_cities(filters).select("city").distinct()
-    staging = read_staging(spark, data_dir).join(named, "city", "left_semi")
-    return build_metrics(staging), filters
+    return build_metrics(clean(of_selected_cities(read_input(spark, data_dir, "weather_daily"), filters))), filters
 
 
 @query

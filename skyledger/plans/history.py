@@ -14,7 +14,7 @@ from skyledger.functions.dates import utc_literal
 from skyledger.functions.rounding import hundredths
 from skyledger.operators.versions import build_history, extend_history, first_versions, open_versions, valid_at
 from skyledger.plans.loads import keyed_loads, read_loads
-from skyledger.plans.selections import select_days
+from skyledger.plans.selections import of_selected_cities, select_days
 from skyledger.plans.staging import is_usable, standardise, weather_id
 from skyledger.schemas import DAY_KEY, STAGING, column_names
 from skyledger.sources.inputs import read_input
@@ -120,17 +120,17 @@ def settle_forecasts(history: DataFrame) -> DataFrame:
     )
 
 
-def _deliveries(loads: DataFrame) -> DataFrame:
-    """Every day of every load, cleaned, with whether it is ``usable`` and the ``previous`` usable values."""
+def _deliveries(loads: DataFrame, *order: str) -> DataFrame:
+    """Every day of every load, cleaned, with whether it is ``usable`` and the ``previous`` usable values in order."""
     days = standardise(keyed_loads(loads), "arrived_at", is_usable().alias("usable"))
-    earlier = Window.partitionBy(*DAY_KEY).orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*DAY_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     last_usable = F.last(F.when(F.col("usable"), F.struct(*TRACKED)), ignorenulls=True)
     return days.withColumn("previous", last_usable.over(earlier))
 
 
 def count_load_changes(loads: DataFrame) -> DataFrame:
     """Per load, how many of its days were unusable, new, changed or unchanged, and what changed."""
-    days, usable = _deliveries(loads), F.col("usable")
+    days, usable = _deliveries(loads, "arrived_at"), F.col("usable")
     outcomes = {
         "new_keys": F.isnull("previous"),
         "changed_keys": _changed(*TRACKED),
@@ -147,8 +147,12 @@ def count_load_changes(loads: DataFrame) -> DataFrame:
 
 
 def count_observation_revisions(loads: DataFrame) -> DataFrame:
-    """By the age of a day when it was fetched again, how often an observation differed from the one before it."""
-    refetches = _deliveries(loads).where("usable AND NOT is_forecast AND NOT previous.is_forecast")
+    """By the age of a day when it was fetched again, how often an observation differed from the one before it.
+
+    Observations follow each other as they were fetched, so a load that merely arrives late revises nothing.
+    """
+    fetches = _deliveries(loads, "ingested_at", "arrived_at")
+    refetches = fetches.where("usable AND NOT is_forecast AND NOT previous.is_forecast")
     revised = F.count_if(_changed(*TRACKED))
     return refetches.groupBy(F.datediff(F.col("ingested_at").cast("date"), "weather_date").alias("age_days")).agg(
         F.count("*").alias("refetched"),
@@ -171,7 +175,8 @@ def history_current(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was known about each dashboard selection at the moment it was viewed."""
-    return versions_as_viewed(read_history(spark, data_dir), read_input(spark, data_dir, "dashboard_filters"))
+    filters = read_input(spark, data_dir, "dashboard_filters")
+    return versions_as_viewed(replay_loads(of_selected_cities(read_loads(spark, data_dir), filters)), filters)
 
 
 @query

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.prefilter import prefilter
 from skyledger.operators.spread_join import spread_join
 
 
@@ -11,6 +12,11 @@ def selected_cities(filters: DataFrame) -> DataFrame:
     return filters.withColumn("city", F.explode(F.array_distinct("cities"))).drop("cities").dropna(subset="city")
 
 
+def of_selected_cities(rows: DataFrame, filters: DataFrame) -> DataFrame:
+    """At least the rows of every city that a selection names, without a shuffle."""
+    return prefilter(rows, selected_cities(filters), "city")
+
+
 def select_days(days: DataFrame, filters: DataFrame) -> DataFrame:
     """Each selection with the rows of ``days`` for its cities and dates, however popular one city is."""
     return spread_join(selected_cities(filters), days, "city", between=("weather_date", "start_date", "end_date"))

@@ -5,7 +5,7 @@ WITH refetches AS (
          abs(temperature_mean - lag(temperature_mean) OVER deliveries) AS step
   FROM {clean_loads}
   WHERE temperature_mean IS NOT NULL
-  WINDOW deliveries AS (PARTITION BY weather_id ORDER BY seen_at)
+  WINDOW deliveries AS (PARTITION BY weather_id ORDER BY ingested_at, seen_at)
   QUALIFY NOT is_forecast AND NOT lag(is_forecast) OVER deliveries
 )
 SELECT age_days, count(*) AS refetched, count(*) FILTER (is_revised) AS revised, revised / refetched AS revised_share,
