@@ -25,14 +25,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _USUAL_PIVOTS = 16
 _MAX_PIVOTS = 512
 _POINTS_PER_SHARD = 8192
+_HUB_SHARE, _HUB_SHELLS = 0.5, 8
 
 
 def nearest_vectors(
-    points: DataFrame, count: int, cell_size: int = 1024, overlap: tuple[int, ...] = (4, 2, 2)
+    points: DataFrame, count: int, cell_size: int = 1024, overlap: tuple[int, ...] = (4, 2)
 ) -> DataFrame:
     """For each ``name`` with its ``vector``, ``count`` near others: ``place``, ``other`` and Euclidean ``distance``.
 
-    ``overlap`` is the number of cells that a point joins at the first splits; more of it finds more true neighbours.
+    ``overlap`` is the number of cells that a point joins at each split, the last number holding for all further ones.
+    More of it finds more true neighbours.
     """
     # The first cell is stored with the points, since a join on a constant would be planned as a cross join.
     points = materialize(points.select("name", "vector", F.lit(0).cast("long").alias("cell")), "vectors")
@@ -41,7 +43,7 @@ def nearest_vectors(
 
     finished = []
     crowded = points.withColumn("size", F.lit(points.count()))
-    for joins in chain(overlap, repeat(1)):
+    for joins in chain(overlap, repeat(overlap[-1])):
         cells = _with_size(materialize(_split(crowded, joins, cell_size), "cells"))
         finished.append(cells.where(F.col("size") <= cell_size))
         crowded = cells.where(F.col("size") > cell_size)
@@ -74,7 +76,7 @@ def _split(members: DataFrame, joins: int, cell_size: int) -> DataFrame:
     shard_pivots = shards.select("cell", "shard").distinct().join(pivots, "cell").toDF("of_cell", "of_shard", "pivots")
 
     def assign(shard: pd.DataFrame, its_pivots: pd.DataFrame) -> pd.DataFrame:
-        return _assign(shard, np.stack(its_pivots["pivots"].iloc[0]), joins)
+        return _assign(shard, np.stack(its_pivots["pivots"].iloc[0]), joins, shard["size"].iloc[0] > cell_size)
 
     return (
         shards.groupBy("cell", "shard")
@@ -84,11 +86,17 @@ def _split(members: DataFrame, joins: int, cell_size: int) -> DataFrame:
     )
 
 
-def _assign(shard: pd.DataFrame, pivots: np.ndarray, joins: int) -> pd.DataFrame:
+def _assign(shard: pd.DataFrame, pivots: np.ndarray, joins: int, must_shrink: bool) -> pd.DataFrame:
     distances = _squared_distances(np.stack(shard["vector"]), pivots).round(6)
     # Each point breaks ties in its own order, so that a crowd of equal points spreads over its equal pivots.
     tie_order = shard["lot"].to_numpy()[:, None] ^ np.random.default_rng(0).integers(-(2**63), 2**63, len(pivots))
     chosen = np.lexsort((tie_order, distances))[:, :joins]
+    # A pivot that is near to most points divides nothing, and its cell would be copied at every split without
+    # shrinking. Such a cell is cut into shells by distance.
+    for hub in np.flatnonzero(must_shrink * np.bincount(chosen.ravel()) > _HUB_SHARE * len(shard)):
+        members, choice = np.nonzero(chosen == hub)
+        outwards = np.lexsort((tie_order[members, hub], distances[members, hub])).argsort()
+        chosen[members, choice] += len(pivots) * (outwards * _HUB_SHELLS // len(members))
     return shard.loc[shard.index.repeat(chosen.shape[1]), ["cell", "name", "vector"]].assign(pivot=chosen.ravel())
 
 
