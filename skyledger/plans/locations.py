@@ -1,13 +1,13 @@
 """The hand-kept list of cities: submitted changes to it, the requests it leads to, and who lies near whom."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalog import query
 from skyledger.functions.geo import on_globe
 from skyledger.functions.strict_json import json_number, json_string, parse_objects
 from skyledger.operators.nearest_places import nearest_places
-from skyledger.operators.top_rows import greatest_row
+from skyledger.operators.top_rows import greatest_row, top_rows
 from skyledger.sources.inputs import read_input
 from skyledger.sources.service import LOCATION, Horizon, build_requests
 
@@ -61,6 +61,48 @@ def merge_lists(locations: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
+def audit_locations(locations: DataFrame) -> DataFrame:
+    """A row per different entry of the list and ``problem`` that it has. No rows means that the list passes.
+
+    For a ``shared_site`` or a ``lookalike_name``, ``other_city`` is the first other city in the alphabet that has it.
+    """
+    is_placed = on_globe(F.col("latitude"), F.col("longitude"))
+    entries = locations.groupBy(*LOCATION).agg(F.count("*").alias("listed_rows")).withColumns(
+        {
+            "site": F.when(is_placed & F.isnotnull("city"), F.struct("latitude", "longitude")),
+            "plain_name": _plain_name(F.col("city")),
+        }
+    )
+    judged = entries.join(entries.groupBy("city").agg(F.count("*").alias("sites")), "city", "left")
+    for likeness in ("site", "plain_name"):
+        first_two = top_rows(entries.select(likeness, "city").dropna().distinct(), [likeness], ["city"], 2)
+        rivals = first_two.groupBy(likeness).agg(F.sort_array(F.collect_list("city")).alias("names"))
+        other = F.get(F.array_remove("names", F.col("city")), 0)
+        judged = judged.join(rivals.where(F.size("names") > 1), likeness, "left")
+        judged = judged.withColumn(f"same_{likeness}", other).drop("names")
+
+    problems = {
+        "no_city": (F.isnull("city"), F.lit(None)),
+        "bad_coordinates": (~is_placed, F.lit(None)),
+        "repeated": (F.col("listed_rows") > 1, F.lit(None)),
+        "several_sites": (F.col("sites") > 1, F.lit(None)),
+        "shared_site": (F.isnotnull("same_site"), F.col("same_site")),
+        "lookalike_name": (F.isnotnull("same_plain_name"), F.col("same_plain_name")),
+    }
+    verdicts = [
+        F.struct(F.lit(problem).alias("problem"), applies.alias("applies"), other.cast("string").alias("other_city"))
+        for problem, (applies, other) in problems.items()
+    ]
+    found = judged.select("*", F.inline(F.array(*verdicts))).where("applies")
+    return found.select(*LOCATION, "problem", "listed_rows", "other_city")
+
+
+def _plain_name(city: Column) -> Column:
+    # Spark has no function for Unicode normal forms, but it ships the ICU library, whose "compose" gives NFC.
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.trim(city), F.lit(False))
+    return F.when(city.isNotNull(), F.lower(composed))
+
+
 def find_neighbours(locations: DataFrame, count: int = NEIGHBOURS, within_m: int = NEIGHBOURHOOD_M) -> DataFrame:
     """Each city's nearest cities. One that is listed at several valid positions counts at the northernmost."""
     valid = locations.where(F.isnotnull("city") & on_globe(F.col("latitude"), F.col("longitude")))
@@ -79,6 +121,12 @@ def location_requests(spark: SparkSession, data_dir: str, horizon: Horizon = Hor
     return build_requests(read_input(spark, data_dir, "locations"), horizon)
 
 
+@query
+def location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured entries that would fail a fetch, collide in the upsert or load one place under two names."""
+    return audit_locations(read_input(spark, data_dir, "locations"))
+
+
 @query
 def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configured city's three nearest cities within 50 km."""
