@@ -3,7 +3,8 @@
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,18 @@ from skyledger import schemas
 from skyledger.catalog import named_queries
 from skyledger.functions.dates import utc_now
 from skyledger.jobs.cycle import cycle_through_loads, ingest_and_refresh
-from skyledger.jobs.fetch import fetch_and_land
+from skyledger.jobs.dashboard import serve_slice
+from skyledger.jobs.dictionary import read_dictionary
+from skyledger.jobs.fetch import fetch_and_land, fetch_and_load
+from skyledger.jobs.ingest import unseen_runs
+from skyledger.jobs.ledger import last_commit_time
 from skyledger.jobs.load import commit_valid_loads, compact_raw_table, create_raw_table
-from skyledger.jobs.refresh import refresh, transform
+from skyledger.jobs.refresh import refresh
 from skyledger.jobs.registry import count_rejected_entries, update_registry
-from skyledger.jobs.serve import export_metrics, run_sql
+from skyledger.jobs.serve import export_changes, export_metrics, run_sql
+from skyledger.jobs.triage import list_violations, refresh_faults
 from skyledger.jobs.warehouse import Warehouse
+from skyledger.plans.quality import SUITE
 from skyledger.session import cluster_session, local_session
 from skyledger.sources.inputs import read_location_files, stream_files
 from skyledger.sources.service import Horizon, Service, build_requests
@@ -37,6 +44,15 @@ _STREAMS = {
     "dry-spells": (watch_dry_spells, schemas.RAW, ()),
 }
 
+# The settings of a service that are options too, each with its type and meaning.
+_SERVICE_OPTIONS = {
+    "timeout_s": (float, "seconds to wait for one answer"),
+    "retries": (int, "further attempts after a failure"),
+    "retry_delay_s": (float, "seconds between attempts"),
+    "requests_per_second": (float, "for the whole cluster; 0 for no limit"),
+    "requests_per_task": (int, "how many a lost task has to repeat"),
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
@@ -59,12 +75,19 @@ def _locations(warehouse: Warehouse, args: Namespace) -> bool:
 def _fetch(warehouse: Warehouse, args: Namespace) -> bool:
     """Ask the weather service about every city and land its answers."""
     requests = build_requests(warehouse.locations.read(), Horizon(args.past_days, args.forecast_days))
-    return not fetch_and_land(warehouse.responses, requests, Service(args.url, connections=args.connections)).failed
+    return not fetch_and_land(warehouse.responses, requests, _service(args)).failed
+
+
+def _daily(warehouse: Warehouse, args: Namespace) -> bool:
+    """Fetch and load today's weather, trying a failed run again as a whole, and refresh the derived tables."""
+    build = partial(build_requests, horizon=Horizon(args.past_days, args.forecast_days))
+    loaded = fetch_and_load(warehouse, warehouse.locations.read(), _service(args), build)
+    return loaded and refresh(warehouse, last_commit_time(warehouse.raw.current()) or utc_now())
 
 
 def _ingest(warehouse: Warehouse, args: Namespace) -> bool:
     """Load the landed runs, each whole or not at all, and refresh the derived tables."""
-    responses = _read(warehouse, args, schemas.RESPONSES) if args.source else warehouse.responses.read()
+    responses = _read(warehouse, args, schemas.RESPONSES) if args.source else unseen_runs(warehouse)
     return ingest_and_refresh(warehouse, responses)
 
 
@@ -86,8 +109,32 @@ def _cycle(warehouse: Warehouse, args: Namespace) -> bool:
 def _refresh(warehouse: Warehouse, args: Namespace) -> bool:
     """Bring metrics, summary, checks and history up to the raw table."""
     _require_raw_table(warehouse)
-    at = args.at or utc_now()
-    return transform(warehouse.raw.read(), warehouse, at) if args.full else refresh(warehouse, at)
+    return refresh(warehouse, args.at or utc_now(), args.full)
+
+
+def _violations(warehouse: Warehouse, args: Namespace) -> None:
+    """List the rows or values that fail one check on the published tables."""
+    _require_raw_table(warehouse)
+    _deliver(list_violations(warehouse, *args.check.split(".")), args)
+
+
+def _faults(warehouse: Warehouse, args: Namespace) -> None:
+    """Bring the record of faults up to the last load, and show when each came and went."""
+    _require_raw_table(warehouse)
+    refresh_faults(warehouse, last_commit_time(warehouse.raw.current()))
+    _deliver(warehouse.faults.read(), args)
+
+
+def _slice(warehouse: Warehouse, args: Namespace) -> None:
+    """Serve the charted metrics of some cities from the published table."""
+    _require_raw_table(warehouse)
+    _deliver(serve_slice(warehouse, args.cities, args.start, args.end).orderBy(*schemas.DAY_KEY), args)
+
+
+def _dictionary(warehouse: Warehouse, args: Namespace) -> None:
+    """Describe every column of the published datasets."""
+    _require_raw_table(warehouse)
+    _deliver(read_dictionary(warehouse).orderBy("dataset", "position"), args)
 
 
 def _compact(warehouse: Warehouse, _: Namespace) -> None:
@@ -103,13 +150,15 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _extract(warehouse: Warehouse, args: Namespace) -> None:
-    """Export the metrics table as ordered CSV files and print their folder."""
+    """Export the metrics table as ordered CSV files, or only what has changed in it, and print their folder."""
     _require_raw_table(warehouse)
-    print(export_metrics(warehouse.metrics.read(), args.output).current_folder())
+    metrics = warehouse.metrics.current()
+    extract = export_changes(metrics, args.output) if args.changes else export_metrics(metrics.read(), args.output)
+    print(extract.current_folder())
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
-    """Run SQL over raw, staging, metrics, summary, history, check_report and load_ledger."""
+    """Run SQL over raw, staging, metrics, summary, history, check_report, violations and load_ledger."""
     _require_raw_table(warehouse)
     _deliver(run_sql(warehouse, args.statement), args)
 
@@ -119,10 +168,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(named_queries()[args.name](spark, args.data), args)
 
 
-def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a table that its last versions no longer need."""
-    for folder in Table(spark, args.table, schema="").unused_folders(args.keep):
-        print(folder)
+def _folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that hold a table's rows now. No new reader needs any other under its data folder."""
+    for folder in Table(spark, args.table, schema="STRUCT<>").current().folders.values():
+        print(f"{args.table}/{folder}")
+
+
+def _service(args: Namespace) -> Service:
+    return Service(args.url, **{name: getattr(args, name) for name in _SERVICE_OPTIONS})
 
 
 def _require_raw_table(warehouse: Warehouse) -> None:
@@ -161,11 +214,12 @@ def _parser() -> ArgumentParser:
         return added
 
     command(_locations, "warehouse", "source")
-    fetch = command(_fetch, "warehouse")
-    fetch.add_argument("url", type=_web_address)
-    fetch.add_argument("--past-days", type=int, default=Horizon.past_days)
-    fetch.add_argument("--forecast-days", type=int, default=Horizon.forecast_days)
-    fetch.add_argument("--connections", type=int, default=Service.connections, help="most requests in flight")
+    for fetch in (command(_daily, "warehouse"), command(_fetch, "warehouse")):
+        fetch.add_argument("url", type=_web_address)
+        fetch.add_argument("--past-days", type=int, default=Horizon.past_days)
+        fetch.add_argument("--forecast-days", type=int, default=Horizon.forecast_days)
+        for name, (kind, meaning) in _SERVICE_OPTIONS.items():
+            fetch.add_argument(f"--{name.replace('_', '-')}", type=kind, default=getattr(Service, name), help=meaning)
     command(_ingest, "warehouse").add_argument("--source", help="responses that were landed elsewhere")
     for run in (_create, _load, _cycle):
         command(run, "warehouse", "source")
@@ -177,10 +231,19 @@ def _parser() -> ArgumentParser:
     stream.add_argument("stream", choices=_STREAMS)
     stream.add_argument("--every", help='keep running at an interval such as "5 minutes"')
     stream.add_argument("--files-per-batch", type=int, help="for loads, only if each one is a single file")
-    command(_extract, "warehouse", "output")
+    extract = command(_extract, "warehouse", "output")
+    extract.add_argument("--changes", action="store_true", help="only the rows that differ from the last such extract")
+    violations = command(_violations, "warehouse")
+    checks = [f"{dataset}.{check.name}" for dataset, its_checks in SUITE.items() for check in its_checks]
+    violations.add_argument("check", choices=checks, metavar="check", help="one of: %(choices)s")
+    sliced = command(_slice, "warehouse")
+    sliced.add_argument("cities", nargs="+")
+    for bound in ("--start", "--end"):
+        sliced.add_argument(bound, type=date.fromisoformat)
+    reports = [violations, sliced, command(_faults, "warehouse"), command(_dictionary, "warehouse")]
     named = command(_query, "data")
     named.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
-    for answering in (named, command(_sql, "warehouse", "statement")):
+    for answering in (*reports, named, command(_sql, "warehouse", "statement")):
         answering.add_argument("--output", help="write all rows to this new Parquet folder instead of showing a few")
-    command(_unused, "table").add_argument("--keep", type=int, default=30, help="how many versions stay readable")
+    command(_folders, "table")
     return parser

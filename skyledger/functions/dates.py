@@ -1,5 +1,6 @@
 """Times and calendars. Nothing here consults the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -7,6 +8,10 @@ from pyspark.sql import functions as F
 
 DAYS_IN_LEAP_YEAR = 366
 
+# A load looks back about a quarter, so it rewrites two or three quarters however old a table is. Earlier years had
+# settled before the first daily load and are kept whole, in fewer files. Stored tables depend on this value.
+FIRST_QUARTERED_YEAR = 2026
+
 
 def as_utc(moment: datetime) -> datetime:
     """``moment`` in UTC and without a zone. One that has no zone is taken to be in UTC already."""
@@ -22,6 +27,10 @@ def epoch_micros(moment: datetime) -> int:
     return (as_utc(moment) - datetime(1970, 1, 1)) // timedelta(microseconds=1)
 
 
+def from_epoch_micros(micros: int) -> datetime:
+    return datetime(1970, 1, 1) + timedelta(microseconds=micros)
+
+
 def utc_literal(moment: datetime) -> Column:
     """``moment`` as a zoneless timestamp. A plain literal would pass through the machine's own time zone."""
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
@@ -32,9 +41,13 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(20, 6)")
 
 
-def quarter_number(date: Column | str) -> Column:
-    """The quarter of a date as a sortable number: 20263 for the third quarter of 2026."""
-    return F.year(date) * 10 + F.quarter(date)
+def is_among(clock: str, moments: Iterable[datetime]) -> Column:
+    return F.col(clock).isin(*map(utc_literal, moments))
+
+
+def part_of(date: Column | str) -> Column:
+    """The part of a daily table that holds a date: 20263 for the third quarter of 2026, 20180 for all of 2018."""
+    return F.year(date) * 10 + F.when(F.year(date) >= FIRST_QUARTERED_YEAR, F.quarter(date)).otherwise(0)
 
 
 def calendar_day(date: Column | str) -> Column:

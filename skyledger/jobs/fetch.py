@@ -1,20 +1,30 @@
-"""The daily fetch: ask the service about every location and land what it says."""
+"""The daily fetch: ask the service about every location, land what it says, and load that into the raw table."""
 
 import logging
-from dataclasses import dataclass
+import time
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import as_utc, epoch_micros, utc_literal, utc_now
-from skyledger.sources.service import Service, send_requests
-from skyledger.sources.table import Table
+from skyledger.functions.dates import as_utc, epoch_micros, from_epoch_micros, utc_literal, utc_now
+from skyledger.jobs.ingest import ingest_runs
+from skyledger.jobs.ledger import COMMITTED, count_rows
+from skyledger.jobs.load import create_raw_table
+from skyledger.jobs.warehouse import Warehouse
+from skyledger.schemas import FETCH_ATTEMPTS
+from skyledger.sources.payloads import decode, is_loadable
+from skyledger.sources.service import Service, build_requests, send_requests
+from skyledger.sources.table import Log, Published, local_rows
 
 log = logging.getLogger(__name__)
 
-# A response id is the run's number followed by Spark's row id, which takes 33 bits plus those of the partition number.
-_CONNECTION_BITS = 12
+RETRY, FAILED = "retry", "failed"
+
+# A response id is made of the numbers of its run, its task and its row there.
+_TASK_BITS, _ROW_BITS = 24, 20
 
 
 @dataclass(frozen=True)
@@ -31,25 +41,78 @@ class FetchRun:
         return self.unfetched > 0
 
 
-def fetch_and_land(
-    landing: Table, requests: DataFrame, service: Service, started_at: datetime | None = None
-) -> FetchRun:
+@dataclass(frozen=True)
+class Clock:
+    now: Callable[[], datetime] = utc_now
+    sleep: Callable[[float], None] = time.sleep
+
+
+def fetch_and_land(landing: Log, requests: DataFrame, service: Service, started_at: datetime | None = None) -> FetchRun:
     """Send the requests and land every last answer, good or not, under one run time in whole seconds.
 
     A location that stays unfetched fails the run; its landed error later makes the ingest job refuse the run too.
     A run that has landed is not fetched a second time.
     """
-    if service.connections > 2**_CONNECTION_BITS:
-        raise ValueError(f"At most {2**_CONNECTION_BITS} connections are supported")
+    if service.requests_per_task > 2**_ROW_BITS // 2:
+        raise ValueError(f"At most {2**_ROW_BITS // 2} requests per task are supported")
     started_at = as_utc(started_at or utc_now()).replace(microsecond=0)
-    run, landed = epoch_micros(started_at), landing.current()
-    if run not in landed.parts:
-        new_id = F.monotonically_increasing_id() + ((landed.number + 1) << (33 + _CONNECTION_BITS))
-        stamps = {"response_id": F.coalesce("response_id", new_id), "ingested_at": utc_literal(started_at)}
-        landed = landing.append(send_requests(requests, service).withColumns(stamps), run)
+    task = F.spark_partition_id().cast("long") + ((len(landing.keys()) + 1) << _TASK_BITS)
+    new_id = F.shiftleft(task, _ROW_BITS) + F.monotonically_increasing_id() % 2**_ROW_BITS
+    stamps = {"response_id": F.coalesce("response_id", new_id), "ingested_at": utc_literal(started_at)}
+    landing.append(send_requests(requests, service).withColumns(stamps), epoch_micros(started_at))
 
-    responses = landed.read([run])
+    responses = landing.read([epoch_micros(started_at)])
     result = FetchRun(started_at, responses, *responses.agg(F.count("*"), F.count_if(~F.col("fetched"))).first())
     if result.failed:
         log.error("The fetch run of %s failed: %d of %d locations", started_at, result.unfetched, result.locations)
     return result
+
+
+def fetch_and_load(
+    warehouse: Warehouse,
+    locations: DataFrame,
+    service: Service,
+    build: Callable[[DataFrame], DataFrame] = build_requests,
+    clock: Clock = Clock(),
+    on_commit: Callable[[Published], object] | None = None,
+) -> bool:
+    """Do today's load, from the location list to the raw table. Returns whether it was committed.
+
+    An attempt fetches and validates everything before it touches the raw table. If any answer cannot be loaded, the
+    whole run is tried again, with the ``service``'s retries and delay. Every attempt goes into ``fetch_attempts``, from
+    which a restarted job carries on; a day that was committed, or has used up its attempts, is not fetched again.
+    """
+    create_raw_table(warehouse.raw)
+    today, attempts = clock.now().date(), warehouse.fetch_attempts
+    made = attempts.read(key for key in attempts.keys() if key.startswith(str(today))).orderBy("attempt").collect()
+    if any(attempt.status == COMMITTED for attempt in made):
+        return True
+    # A run that landed but has no entry yet was cut short, and is taken up as it is.
+    landed = (from_epoch_micros(int(key)) for key in warehouse.responses.keys())
+    unfinished = sorted(run for run in landed if run.date() == today and (not made or run > made[-1].started_at))[-1:]
+
+    for attempt in range(len(made) + 1, service.retries + 2):
+        if attempt > 1 and not unfinished:
+            clock.sleep(service.retry_delay_s)
+        started_at = unfinished.pop() if unfinished else clock.now()
+        run = fetch_and_land(warehouse.responses, build(locations), replace(service, retries=0), started_at)
+        outcome = _load_if_sound(warehouse, run, on_commit)
+        status = COMMITTED if not outcome["failed_requests"] else RETRY if attempt <= service.retries else FAILED
+        entry = {"run_date": today, "attempt": attempt, "started_at": started_at, "status": status} | outcome
+        attempts.append(local_rows(warehouse.spark, [entry], FETCH_ATTEMPTS), f"{today}_{attempt}")
+        if status == COMMITTED:
+            return True
+    log.error("The load of %s has failed in all its attempts", today)
+    return False
+
+
+def _load_if_sound(warehouse: Warehouse, run: FetchRun, on_commit: Callable[[Published], object] | None) -> dict:
+    failed, days = decode(run.responses).where(~is_loadable()).count(), None
+    if not failed:
+        ingest_runs(warehouse, run.responses, on_commit)
+        of_run = warehouse.run_counts.read(
+            key for key in warehouse.run_counts.keys() if key.startswith(f"{epoch_micros(run.started_at)}_")
+        )
+        days = of_run.where("grain = 'load'").select("day_rows", "forecast_rows").first()
+    raw_rows, (merged, forecasts) = count_rows(warehouse.raw.current()), days or (0, 0)
+    return {"failed_requests": failed, "merged_keys": merged, "forecast_keys": forecasts, "raw_rows": raw_rows}

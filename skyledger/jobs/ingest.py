@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalog import query
-from skyledger.functions.dates import epoch_micros
-from skyledger.jobs.load import commit, create_raw_table, is_among, ledger, not_in_ledger, refuse, seeded_warehouse
+from skyledger.functions.dates import epoch_micros, is_among
+from skyledger.jobs.ledger import COMMITTED, OUTCOME, Load, ledger, unrecorded
+from skyledger.jobs.load import commit, create_raw_table, seeded_warehouse
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.operators.top_rows import greatest_row
 from skyledger.plans.loads import count_loads
@@ -16,21 +17,28 @@ from skyledger.schemas import DAY_KEY, QUARANTINE, column_names
 from skyledger.sources.inputs import read_input
 from skyledger.sources.payloads import decode, flatten, is_loadable
 from skyledger.sources.scratch import materialize
-from skyledger.sources.table import Table, Version, Written
+from skyledger.sources.table import Log, Published, Table
+
+
+def unseen_runs(warehouse: Warehouse) -> DataFrame:
+    """The responses that the fetch job has landed and the ledger does not know. No file of another run is opened."""
+    known = ledger(warehouse.raw.current()).where("clock = 'ingested_at'").select("loaded_at").collect()
+    return warehouse.responses.read(set(warehouse.responses.keys()) - {str(epoch_micros(run)) for (run,) in known})
 
 
 def ingest_runs(
-    warehouse: Warehouse, responses: DataFrame, on_commit: Callable[[Version], object] | None = None
+    warehouse: Warehouse, responses: DataFrame, on_commit: Callable[[Published], object] | None = None
 ) -> bool:
-    """Load, in order, the runs that the raw table's ledger does not know yet. Returns whether none was refused.
+    """Load, in order, the runs that are new or have grown since they were recorded. Returns whether none was refused.
 
     One response that cannot be loaded refuses its whole run, and the ledger says why. For a run that is loaded, the
-    ledger has the rows merged and the table ``run_counts`` the days per city. Its ledger entry is the lasting signal
-    to other jobs; ``on_commit`` is told at once, with the raw table's new version.
+    ledger has the rows merged and the log ``run_counts`` the days per city. Its ledger entry is the lasting signal to
+    other jobs; ``on_commit`` is told at once, with the raw table's new state.
     """
-    raw = warehouse.raw
-    create_raw_table(raw)
-    decoded = materialize(decode_once(not_in_ledger(raw, responses, "ingested_at")).drop("body"), "responses")
+    raw, delivered = warehouse.raw, responses.select("ingested_at", "response_id").distinct()
+    if not (checksums := unrecorded(create_raw_table(raw), delivered, "ingested_at", "response_id")):
+        return True
+    decoded = materialize(decode_once(responses.where(is_among("ingested_at", checksums))).drop("body"), "responses")
     reasons = F.array_join(F.sort_array(F.collect_set(F.when(~is_loadable(), F.col("status")))), ",")
     days = F.zeroifnull(F.sum(F.when(is_loadable(), F.array_size("payload.dates"))))
     verdicts = sorted(decoded.groupBy("ingested_at").agg(reasons, days).collect())
@@ -40,26 +48,23 @@ def ingest_runs(
     last_answers = greatest_row(flatten(sound_runs), [*DAY_KEY, "ingested_at"], ["response_id", "day_index"])
     batches = raw.stage_each(last_answers, "ingested_at")
     for run, faults, rows in verdicts:
-        if faults:
-            refuse(raw, faults, rows, "ingested_at", run)
-            continue
-        batch = batches.get(run, Written(raw, []))
-        warehouse.run_counts.append(count_loads(batch.read(), "ingested_at"), epoch_micros(run))
-        version = commit(raw, batch, "ingested_at", run)
-        if on_commit:
-            on_commit(version)
+        if batch := batches.get(run):
+            counts = count_loads(batch.read(), "ingested_at")
+            warehouse.run_counts.append(counts, f"{epoch_micros(run)}_{checksums[run]}")
+        published = commit(raw, Load(rows, "ingested_at", run, checksums[run], faults or COMMITTED), batch)
+        if on_commit and not faults:
+            on_commit(published)
     return len(sound) == len(verdicts)
 
 
-def quarantine(table: Table, decoded: DataFrame) -> None:
+def quarantine(held: Log, decoded: DataFrame) -> None:
     """Set aside, once each, the responses that cannot be loaded, with their body and the reason."""
-    held = table.current()
     rejected = decoded.where(~is_loadable()).join(held.read(), "response_id", "left_anti")
     if not rejected.isEmpty():
-        table.append(rejected, held.number + 1)
+        held.append(rejected, len(held.keys()))
 
 
-def validate_responses(quarantined: Table, responses: DataFrame) -> DataFrame:
+def validate_responses(quarantined: Log, responses: DataFrame) -> DataFrame:
     """The status of every response and the number of days in a loadable one. The others are quarantined."""
     day_count = F.when(is_loadable(), F.array_size("payload.dates")).alias("day_count")
     verdicts = materialize(decode(responses).select(*column_names(QUARANTINE), day_count).distinct(), "verdicts")
@@ -87,5 +92,8 @@ def daily_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the ingest job made of each fetch run: why it was refused, or how many days it revised and added."""
-    return ledger(_ingested_input(spark, data_dir)).drop("clock").withColumnRenamed("loaded_at", "ingested_at")
+    """What the ingest job made of each fetch run: why it was refused, or how many days it revised and added.
+
+    ``batch_rows`` counts the days in the run's loadable responses, a day that came twice counting twice.
+    """
+    return ledger(_ingested_input(spark, data_dir).current()).select(F.col("loaded_at").alias("ingested_at"), *OUTCOME)

@@ -1,145 +1,92 @@
-"""Writing to the raw table: creating it, merging staged loads into it, and compacting it.
-
-The outcome of a load is published in the same step as its rows, as a note on the table's new version. These notes form
-the ledger from which a restarted job learns what is left to do.
-"""
+"""Writing to the raw table: creating it, merging staged loads into it, and compacting it."""
 
 import logging
-from datetime import datetime
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalog import query
-from skyledger.functions.dates import utc_literal
+from skyledger.functions.dates import is_among
+from skyledger.jobs.ledger import COMMITTED, OUTCOME, Load, ledger, load_no, record, unrecorded
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.operators.checks import require
 from skyledger.operators.upsert import upsert
 from skyledger.plans.loads import net_effect, read_loads
 from skyledger.plans.quality import RAW_KEY_CHECKS
 from skyledger.plans.staging import compact, weather_id
-from skyledger.schemas import DAY_KEY
+from skyledger.schemas import DAY_KEY, RAW, column_names
 from skyledger.sources.inputs import read_input
-from skyledger.sources.table import Table, Version, Written, swapped
+from skyledger.sources.table import Published, Table, Written
 
 log = logging.getLogger(__name__)
 
-COMMITTED = "committed"
-
-# ``clock`` names the column that ``loaded_at`` came from: ``arrived_at`` for a load, ``ingested_at`` for a fetch run.
-LEDGER = """
-    clock STRING, loaded_at TIMESTAMP_NTZ, status STRING,
-    batch_rows BIGINT, updated_keys BIGINT, inserted_keys BIGINT, raw_rows BIGINT"""
-
-upsert_days = partial(upsert, keys=DAY_KEY)
 
-
-def create_raw_table(raw: Table, rows: DataFrame | None = None) -> None:
+def create_raw_table(raw: Table, rows: DataFrame | None = None) -> Published:
     """Create the raw table, empty or from existing ``rows``, unless it exists."""
-    base = raw.current()
-    if base.number == 0:
-        raw.publish(base, [] if rows is None else raw.stage_whole(rows).folders)
+    if (existing := raw.current()).number:
+        return existing
+    return raw.publish({} if rows is None else raw.stage(rows).folders, load_no=0)
 
 
-def merge_loads(raw: Table, loads: DataFrame, **notes) -> Version:
+def merge_loads(raw: Table, loads: DataFrame) -> Published:
     """Merge any number of loads in one step, with the result of merging them in order."""
-    return raw.merge(raw.stage(net_effect(loads)), upsert_days, **notes)
+    return merge_days(raw, net_effect(loads))
+
+
+def merge_days(raw: Table, days: DataFrame) -> Published:
+    """Stage and commit rows of which no two are for the same day."""
+    return commit(raw, Load(), raw.stage(days))
 
 
 def commit_valid_loads(raw: Table, loads: DataFrame) -> bool:
-    """Commit, one by one, the loads that the ledger does not know yet. One with a null or repeated key is refused.
+    """Commit, one by one, the loads that are new or have grown. One with a null or repeated key is refused.
 
     Returns whether none was.
     """
-    create_raw_table(raw)
-    loads = not_in_ledger(raw, loads, "arrived_at")
+    checksums = unrecorded(create_raw_table(raw), loads, "arrived_at", *column_names(RAW))
     verdict = (
         F.when(F.bool_or(F.isnull("city") | F.isnull("weather_date")), "null_key")
         .when(F.max("count") > 1, "repeated_key")
         .otherwise(COMMITTED)
     )
-    per_key = loads.groupBy(*DAY_KEY, "arrived_at").count()
+    per_key = loads.where(is_among("arrived_at", checksums)).groupBy(*DAY_KEY, "arrived_at").count()
     verdicts = sorted(per_key.groupBy("arrived_at").agg(verdict, F.sum("count")).collect())
 
     valid = [arrived_at for arrived_at, status, _ in verdicts if status == COMMITTED]
     batches = raw.stage_each(loads.where(is_among("arrived_at", valid)), "arrived_at")
     for arrived_at, status, rows in verdicts:
-        if status == COMMITTED:
-            commit(raw, batches[arrived_at], "arrived_at", arrived_at)
-        else:
-            refuse(raw, status, rows, "arrived_at", arrived_at)
+        commit(raw, Load(rows, "arrived_at", arrived_at, checksums[arrived_at], status), batches.get(arrived_at))
     return len(valid) == len(verdicts)
 
 
-def commit(raw: Table, batch: Written, clock: str, loaded_at: datetime) -> Version:
-    """Upsert a staged batch that has one row per day, and enter it in the ledger."""
-    base = raw.current()
-    merged = raw.stage_merge(base, batch, upsert_days)
-    batch_rows, before, after = _count_each(batch.read(), base.read(batch.parts), merged.read())
-    inserted = after - before
-    entry = _entry(base, clock, loaded_at, COMMITTED, batch_rows, batch_rows - inserted, inserted)
-    version = raw.publish(base, swapped(base, merged, batch.parts), batch.folders, **entry)
-    log.info("Committed the load of %s: %d rows, %d of them new", loaded_at, batch_rows, inserted)
-    return version
-
-
-def refuse(raw: Table, status: str, batch_rows: int, clock: str, loaded_at: datetime) -> None:
-    """Enter a refused load in the ledger and leave the rows as they are."""
-    base = raw.current()
-    raw.publish(base, base.folders, [], **_entry(base, clock, loaded_at, status, batch_rows))
-    log.warning("Refused the load of %s: %s", loaded_at, status)
-
-
-def ledger(raw: Table) -> DataFrame:
-    """One row per load or fetch run that was committed or refused."""
-    return raw.notes(LEDGER).where(F.isnotnull("clock"))
+def commit(raw: Table, load: Load, batch: Written | None) -> Published:
+    """Upsert a load's staged batch, which has one row per day, and record it. A refused or empty load has no batch."""
+    stored, batch = raw.current(), batch or Written(raw, {})
+    if stored.parts & batch.parts:
+        counts = Observation()
+        merged = raw.stage(upsert(stored.read(batch.parts), batch.read(), DAY_KEY, counts))
+        updated, inserted = batch.read().count() - counts.get["inserted"], counts.get["inserted"]
+    else:
+        merged, updated, inserted = batch, 0, batch.read().count()
+    published = record(stored, load, batch, merged, updated, inserted)
+    if load.status == COMMITTED:
+        log.info("Committed load %d: %d days revised, %d added", load_no(published), updated, inserted)
+    else:
+        log.warning("Refused the load of %s: %s", load.loaded_at, load.status)
+    return published
 
 
-def not_in_ledger(raw: Table, rows: DataFrame, clock: str) -> DataFrame:
-    known = ledger(raw).where(F.col("clock") == clock).select("loaded_at").collect()
-    return rows.where(~is_among(clock, [entry.loaded_at for entry in known]))
+def compact_raw_table(raw: Table, rows: DataFrame | None = None) -> Published:
+    """Rewrite the raw table with one row per day, or create it so from the given ``rows``.
 
-
-def last_commit_time(raw: Table) -> datetime | None:
-    return ledger(raw).where(F.col("status") == COMMITTED).agg(F.max("loaded_at")).first()[0]
-
-
-def is_among(clock: str, moments: list[datetime]) -> Column:
-    return F.col(clock).isin(*map(utc_literal, moments))
-
-
-def compact_raw_table(raw: Table, rows: DataFrame | None = None) -> Version:
-    """Rewrite the raw table with one row per day, from its own rows or from the given ones.
-
-    The keys are verified on the written files before anyone can see them. Compacting a table's own rows counts as no
-    change to the tables derived from it.
+    The keys are verified on the written files before anyone can see them. Derived tables are not affected.
     """
-    base = raw.current()
-    compacted = raw.stage_whole(compact(base.read() if rows is None else rows))
+    stored = raw.current()
+    if rows is not None and stored.number:
+        raise FileExistsError(f"There is a raw table in {raw.path} already")
+    compacted = raw.stage(compact(stored.read() if rows is None else rows))
     require("compacted raw table", compacted.read().select(*DAY_KEY, weather_id()), RAW_KEY_CHECKS)
-    return raw.publish(base, compacted.folders, [] if rows is None else None)
-
-
-def _entry(
-    base: Version, clock: str, loaded_at: datetime, status: str, batch_rows: int, updated: int = 0, inserted: int = 0
-) -> dict:
-    rows_before = base.notes["raw_rows"] if "raw_rows" in base.notes else base.read().count()
-    return {
-        "clock": clock,
-        "loaded_at": loaded_at,
-        "status": status,
-        "batch_rows": batch_rows,
-        "updated_keys": updated,
-        "inserted_keys": inserted,
-        "raw_rows": rows_before + inserted,
-    }
-
-
-def _count_each(*tables: DataFrame) -> tuple[int, ...]:
-    """The row counts of several tables from one job."""
-    tagged = reduce(DataFrame.union, (table.select(F.lit(tag).alias("tag")) for tag, table in enumerate(tables)))
-    return tuple(tagged.agg(*[F.count_if(F.col("tag") == tag) for tag in range(len(tables))]).first())
+    return raw.publish(compacted.folders, **{"load_no": 0} | stored.notes | {"raw_rows": compacted.read().count()})
 
 
 def seeded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -160,7 +107,7 @@ def atomic_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit each valid staged load whole, refuse each invalid one whole, and report what every load did."""
     raw = seeded_warehouse(spark, data_dir).raw
     commit_valid_loads(raw, read_loads(spark, data_dir))
-    return ledger(raw).drop("clock").withColumnRenamed("loaded_at", "arrived_at")
+    return ledger(raw.current()).select(F.col("loaded_at").alias("arrived_at"), *OUTCOME)
 
 
 @query

@@ -6,10 +6,10 @@ from skyledger.catalog import query
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.plans.locations import merge_lists, parse_lists
 from skyledger.sources.inputs import read_input
-from skyledger.sources.table import Table, Version
+from skyledger.sources.table import Published, Table
 
 
-def update_registry(registry: Table, lists: DataFrame, configured: DataFrame | None = None) -> Version:
+def update_registry(registry: Table, lists: DataFrame, configured: DataFrame | None = None) -> Published:
     """Publish the registry with the submitted lists applied, starting from ``configured`` cities or from itself."""
     return registry.replace(merge_lists(registry.read() if configured is None else configured, lists))
 

@@ -13,7 +13,7 @@ WITH runs AS (
          (SELECT count(*) FROM new_keys WHERE new_keys.ingested_at = runs.ingested_at) AS inserted_keys
   FROM runs
 )
-SELECT ingested_at, outcome AS status, if(outcome = 'committed', merged_keys, ifnull(days, 0))::BIGINT AS batch_rows,
+SELECT ingested_at, outcome AS status, ifnull(days, 0)::BIGINT AS batch_rows,
        merged_keys - inserted_keys AS updated_keys, inserted_keys,
        ((SELECT count(*) FROM weather_daily) + sum(inserted_keys) OVER (ORDER BY ingested_at))::BIGINT AS raw_rows
 FROM effects

@@ -2,9 +2,9 @@
 
 from pyspark.sql import SparkSession
 
-from skyledger import schemas
+from skyledger import descriptions, schemas
 from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.table import Table
+from skyledger.sources.table import Log, Table
 
 
 class Warehouse:
@@ -14,25 +14,34 @@ class Warehouse:
         self.spark, self.root = spark, root
 
         self.locations = Table(spark, f"{root}/raw/locations", f"{schemas.LOCATIONS}, action STRING")
-        self.responses = Table(spark, f"{root}/raw/responses", f"{schemas.RESPONSES}, attempts INT, fetched BOOLEAN")
-        self.quarantine = Table(spark, f"{root}/raw/quarantine", schemas.QUARANTINE)
-        self.run_counts = Table(spark, f"{root}/raw/run_counts", schemas.RUN_COUNTS)
-        self.raw = Table(spark, f"{root}/raw/weather_daily", schemas.RAW, "weather_date", required=schemas.DAY_KEY)
-
-        self.metrics = self.derived("metrics", schemas.METRICS, "weather_date")
-        self.metrics_digests = self.derived("metrics_digests", schemas.METRICS_DIGEST)
-        self.summary = self.derived("summary", schemas.SUMMARY)
-        self.history = self.derived("history", schemas.HISTORY, "weather_date")
-        self.check_findings = self.derived("check_findings", schemas.CHECK_FINDINGS)
-        self.check_report = self.derived("check_report", schemas.CHECK_REPORT)
+        self.responses = Log(spark, f"{root}/raw/responses", f"{schemas.RESPONSES}, attempts INT, fetched BOOLEAN")
+        self.fetch_attempts = Log(spark, f"{root}/raw/fetch_attempts", schemas.FETCH_ATTEMPTS)
+        self.quarantine = Log(spark, f"{root}/raw/quarantine", schemas.QUARANTINE)
+        self.run_counts = Log(spark, f"{root}/raw/run_counts", schemas.RUN_COUNTS)
+        self.raw = Table(
+            spark, f"{root}/raw/weather_daily", schemas.RAW, "weather_date", schemas.DAY_KEY, descriptions.RAW
+        )
+
+        self.metrics = self.derived("metrics", schemas.METRICS, "weather_date", descriptions.METRICS)
+        self.settled_days = self.derived("settled_days", schemas.SETTLED_DAYS)
+        self.summary = self.derived("summary", schemas.SUMMARY, about=descriptions.SUMMARY)
+        self.history = self.derived("history", schemas.HISTORY, "weather_date", descriptions.HISTORY)
+        self.violations = self.derived("violations", schemas.VIOLATIONS)
+        self.faults = self.derived("faults", schemas.FAULTS)
+        self.check_report = self.log("check_report", schemas.CHECK_REPORT)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in shared working storage, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def derived(self, name: str, schema: str, dated_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/analytics/{name}", schema, dated_by)
+    def derived(
+        self, name: str, schema: str, dated_by: str | None = None, about: descriptions.Description | None = None
+    ) -> Table:
+        return Table(self.spark, f"{self.root}/analytics/{name}", schema, dated_by, about=about)
+
+    def log(self, name: str, schema: str) -> Log:
+        return Log(self.spark, f"{self.root}/analytics/{name}", schema)
 
     def checkpoint(self, stream: str) -> str:
         """The folder in which the named stream keeps its progress."""

@@ -2,25 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+# A stored key with about this many copies is hot. A sample finds such keys; missing one costs time, never rows.
+HOT_COPIES = 100_000
+MAX_HOT_KEYS = 1000
+_SAMPLED_COPIES = 20
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``stored`` after merging a ``batch`` that has one row per key.
+
+def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], counts: Observation | None = None) -> DataFrame:
+    """``stored`` after merging a ``batch`` that has one row per key. Keys are not null.
 
     Every stored row with a key of the batch takes all of the batch's values, nulls included. A new key adds one row and
-    nothing is deleted, so a key that ``stored`` repeats stays repeated.
+    nothing is deleted, so a key that ``stored`` repeats stays repeated. ``counts`` learns how many were ``inserted``.
 
-    A left join and an anti join stand in for the full outer join, which adaptive execution could not split on a key
-    with very many stored copies. Neither side is ever broadcast: both grow with the table, and sorted daily rows
-    compress so well that Spark would take millions of them for a small table.
+    One full outer join shuffles each side once. Adaptive execution cannot split such a join, so the copies of a hot key
+    are dealt into shards here, and the batch's row for it goes to each.
     """
     keys = list(keys)
     values = [column for column in stored.columns if column not in keys]
-    revisions, revision = batch.select(*keys, F.struct(*values).alias("_revision")), F.col("_revision")
-    updated = stored.join(revisions.hint("merge"), keys, "left").withColumns(
-        {column: F.when(revision.isNull(), F.col(column)).otherwise(revision[column]) for column in values}
-    )
-    inserted = batch.join(stored.select(*keys).distinct().hint("merge"), keys, "left_anti")
-    return updated.select(*stored.columns).unionByName(inserted.select(*stored.columns))
+    old, new = stored.withColumn("_stored", F.lit(True)), batch.select(*keys, F.struct(*values).alias("_revision"))
+
+    sample = stored.select(*keys).sample(min(1.0, _SAMPLED_COPIES / HOT_COPIES), seed=0).groupBy(*keys).count()
+    hot_keys = sample.where(F.col("count") >= _SAMPLED_COPIES).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
+    if len(hot_keys):
+        hot = stored.sparkSession.createDataFrame(hot_keys, sample.schema)
+        joined = _sharded_join(old, new, hot.select(*keys, F.ceil(F.col("count") / _SAMPLED_COPIES).alias("_shards")))
+    else:
+        joined = old.join(new, keys, "full")
+
+    if counts is not None:
+        joined = joined.observe(counts, F.count_if(F.isnull("_stored")).alias("inserted"))
+    revised = {column: f"IF(_revision IS NULL, `{column}`, _revision.`{column}`) AS `{column}`" for column in values}
+    return joined.selectExpr(*(revised.get(column, f"`{column}`") for column in stored.columns))
+
+
+def _sharded_join(old: DataFrame, new: DataFrame, hot: DataFrame) -> DataFrame:
+    keys, shards = hot.columns[:-1], F.coalesce("_shards", F.lit(1))
+    old, new = (side.join(F.broadcast(hot), keys, "left") for side in (old, new))
+    dealt = old.withColumn("_shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), shards)).drop("_shards")
+    copies = new.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    # A hot key is stored for certain, so a shard that got none of its rows inserts nothing.
+    return dealt.join(copies, [*keys, "_shard"], "full").where("_stored OR _shards IS NULL")

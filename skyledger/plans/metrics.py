@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog import query
 from skyledger.functions.rounding import NOISE, hundredths
+from skyledger.operators.prefilter import prefilter
 from skyledger.operators.rolling import Frame, Rolling
 from skyledger.operators.top_rows import top_rows
 from skyledger.plans.staging import WET_DAY_MM, clean, is_dry, read_staging, weather_id
 from skyledger.schemas import DAY_KEY, METRICS, column_names
+from skyledger.sources.scratch import materialize
 
 ROLLING = Rolling(
     "city",
@@ -82,21 +84,24 @@ def build_metrics(
     )
 
 
-def revise_metrics(settled: DataFrame, recent: DataFrame, recent_raw: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ``recent`` metrics rows after ``changes`` were merged into the raw table.
+def revise_metrics(
+    settled: DataFrame, recent: DataFrame, recent_raw: DataFrame, changes: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``recent`` metrics rows that ``changes`` to the raw table leave alone, the others, and what replaces those.
 
     ``recent`` and ``recent_raw`` are the stored metrics and the new raw rows from some date on that no change precedes;
     ``settled`` holds at least each city's last stored rows before it. A city is recomputed only from its first changed
-    date, and one without changes not at all.
+    date, and one without changes is not even cleaned.
     """
-    starts = changes.groupBy("city").agg(F.min("weather_date").alias("changed_from"))
+    starts = materialize(changes.groupBy("city").agg(F.min("weather_date").alias("changed_from")), "starts")
     is_affected = F.col("weather_date") >= F.col("changed_from")
-    kept = recent.join(starts, "city", "left").where(F.isnull("changed_from") | ~is_affected).select(*recent.columns)
-    affected = clean(recent_raw).join(starts, "city").where(is_affected).drop("changed_from")
+    stored = recent.join(starts, "city", "left")
+    kept = stored.where(F.isnull("changed_from") | ~is_affected).select(*recent.columns)
+    affected = clean(prefilter(recent_raw, starts, "city")).join(starts, "city").where(is_affected).drop("changed_from")
 
-    unaffected = settled.union(kept.select(*settled.columns))
+    unaffected = settled.union(kept.select(*settled.columns)).join(starts, "city", "left_semi")
     last_rows = top_rows(unaffected, ["city"], [F.desc("weather_date")], LEAD_IN_ROWS)
-    return kept.unionByName(build_metrics(affected, last_rows.join(starts, "city", "left_semi")))
+    return kept, stored.where(is_affected).select(*recent.columns), build_metrics(affected, last_rows)
 
 
 def anomaly_label(anomaly: Column, mild: float = MILD_ANOMALY, strong: float = STRONG_ANOMALY) -> Column:

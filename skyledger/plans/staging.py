@@ -8,6 +8,7 @@ calendar day.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import descriptions
 from skyledger.catalog import query
 from skyledger.operators.top_rows import greatest_row
 from skyledger.schemas import DAY_KEY, RAW, STAGING, column_names
@@ -70,8 +71,9 @@ def kept_row() -> Column:
 
 
 def publish_staging(raw: DataFrame) -> DataFrame:
-    """Register the cleaned raw table as the view ``staging`` and return it."""
-    clean(raw).createOrReplaceTempView(STAGING_VIEW)
+    """Register the cleaned raw table, with its descriptions, as the view ``staging`` and return it."""
+    staging = clean(raw)
+    staging.to(descriptions.STAGING.attached_to(staging.schema)).createOrReplaceTempView(STAGING_VIEW)
     return raw.sparkSession.table(STAGING_VIEW)
 
 

@@ -30,6 +30,10 @@ RUN_COUNTS = """
     ingested_at TIMESTAMP_NTZ, grain STRING, city STRING,
     day_rows BIGINT, forecast_rows BIGINT, first_date DATE, last_date DATE"""
 
+FETCH_ATTEMPTS = """
+    run_date DATE, attempt INT, started_at TIMESTAMP_NTZ, status STRING,
+    failed_requests BIGINT, merged_keys BIGINT, forecast_keys BIGINT, raw_rows BIGINT"""
+
 STAGING = """
     weather_id STRING, city STRING, latitude DOUBLE, longitude DOUBLE, weather_date DATE,
     temperature_max DOUBLE, temperature_min DOUBLE, temperature_mean DOUBLE,
@@ -45,7 +49,7 @@ METRICS = """
     temp_anomaly DOUBLE, temp_anomaly_zscore DOUBLE, temp_anomaly_label STRING,
     rainfall_7d_mm DOUBLE, rainfall_30d_mm DOUBLE, is_dry_day INT, dry_spell_length_days BIGINT"""
 
-METRICS_DIGEST = """
+SETTLED_DAYS = """
     city STRING, weather_date DATE, is_forecast BOOLEAN,
     temperature_max DOUBLE, temperature_min DOUBLE, temperature_mean DOUBLE, precipitation_mm DOUBLE,
     temp_ma_7d DOUBLE, temp_anomaly DOUBLE, temp_anomaly_label STRING, is_dry_day INT, dry_spell_length_days BIGINT"""
@@ -59,7 +63,13 @@ SUMMARY = """
 
 HISTORY = f"{STAGING}, scd_id STRING, updated_at TIMESTAMP_NTZ, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
 
-CHECK_FINDINGS = "dataset STRING, check_name STRING, part INT, offender STRING, failures BIGINT"
+FAULT_VALUES = "temperature_min DOUBLE, temperature_max DOUBLE, precipitation_mm DOUBLE, rainfall_7d_mm DOUBLE"
+
+VIOLATIONS = f"dataset STRING, check_name STRING, subject STRING, part INT, row_count BIGINT, {FAULT_VALUES}"
+
+FAULTS = f"""
+    dataset STRING, check_name STRING, subject STRING,
+    opened_at TIMESTAMP_NTZ, cleared_at TIMESTAMP_NTZ, blocked_loads BIGINT, {FAULT_VALUES}"""
 
 CHECK_REPORT = "dataset STRING, check_name STRING, failures BIGINT, passed BOOLEAN, checked_at TIMESTAMP_NTZ"
 

@@ -1,5 +1,6 @@
 """Small file operations on whatever file system Spark is configured for: HDFS, an object store or local disk."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,14 @@ class Folder:
         if self.holds(name) or not self._fs.rename(hidden, final):
             raise FileExistsError(final.toString())
 
+    def create_folder(self, name: str, fill: Callable[[str], object]) -> None:
+        """Unless the name is taken, let ``fill`` write a hidden folder, which then appears whole under that name."""
+        hidden, final = self._path_of(self._path, f"_{uuid4().hex}"), self._path_of(self._path, name)
+        if not self.holds(name):
+            fill(hidden.toString())
+            if self.holds(name) or not self._fs.rename(hidden, final):
+                raise FileExistsError(final.toString())
+
     def temporary_child(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
         child = self._path_of(self._path, f"{prefix}-{uuid4().hex}")

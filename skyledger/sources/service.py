@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
+from math import ceil
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -27,8 +28,6 @@ ANSWERS = """
     city STRING, latitude DOUBLE, longitude DOUBLE,
     attempts INT, fetched BOOLEAN, response_id BIGINT, http_status INT, body STRING"""
 
-_ANSWERS_PER_BATCH = 256
-
 
 @dataclass(frozen=True)
 class Request:
@@ -86,14 +85,19 @@ class Horizon:
 
 @dataclass(frozen=True)
 class Service:
-    """Where and how to ask. ``connections`` is the most requests in flight across the whole cluster."""
+    """Where and how to ask.
+
+    ``requests_per_second`` holds for the whole cluster, and None lifts it. ``requests_per_task`` is how much a lost
+    task has to fetch again. The default delay is meant to outlast a short outage.
+    """
 
     url: str
     transport: Callable[[Request], Answer] = http_get
     timeout_s: float = 30
     retries: int = 2
-    retry_delay_s: float = 2
-    connections: int = 8
+    retry_delay_s: float = 120
+    requests_per_second: float | None = 10
+    requests_per_task: int = 250
 
 
 def build_requests(locations: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
@@ -105,28 +109,40 @@ def build_requests(locations: DataFrame, horizon: Horizon = Horizon()) -> DataFr
 def send_requests(requests: DataFrame, service: Service) -> DataFrame:
     """Ask once per row, retrying failures, and return each row's last answer.
 
-    Every action on the result asks again, so write it before using it.
+    A task waits out the delay once for all its failures. The rate is shared among the tasks that the cluster's present
+    cores can run at once. Every action on the result asks again, so write it before using it.
     """
     schema = StructType.fromDDL(ANSWERS)
     arrow_schema = to_arrow_schema(schema)
+    tasks = max(1, ceil(requests.count() / service.requests_per_task))
+    at_once = min(tasks, requests.sparkSession.sparkContext.defaultParallelism)
+    interval_s = at_once / service.requests_per_second if service.requests_per_second else 0
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _ANSWERS_PER_BATCH):
-                rows = batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist([_ask(service, row) for row in rows], arrow_schema)
+            yield pa.RecordBatch.from_pylist(_ask_all(service, batch.to_pylist(), interval_s), arrow_schema)
 
-    return requests.repartition(service.connections, *LOCATION).mapInArrow(send_all, schema)
+    return requests.repartition(tasks, *LOCATION).mapInArrow(send_all, schema)
 
 
-def _ask(service: Service, row: dict) -> dict:
-    parameters = {name: row[name] for name in ("latitude", "longitude", *Horizon().parameters())}
+def _ask_all(service: Service, rows: list[dict], interval_s: float) -> list[dict]:
+    outcomes, waiting = {}, list(enumerate(rows))
     for attempt in range(1, service.retries + 2):
-        time.sleep(service.retry_delay_s * (attempt - 1))
-        try:
-            answer = service.transport(Request(service.url, parameters, service.timeout_s, attempt, row))
-        except (OSError, HTTPException) as error:
-            answer = Answer(None, repr(error))
-        if answer.succeeded:
-            break
-    return {name: row[name] for name in LOCATION} | {"attempts": attempt, "fetched": answer.succeeded} | vars(answer)
+        if waiting and attempt > 1:
+            time.sleep(service.retry_delay_s)
+        for number, row in waiting:
+            next_turn = time.monotonic() + interval_s
+            answer = _ask(service, row, attempt)
+            location = {name: row[name] for name in LOCATION}
+            outcomes[number] = location | {"attempts": attempt, "fetched": answer.succeeded} | vars(answer)
+            time.sleep(max(0.0, next_turn - time.monotonic()))
+        waiting = [(number, row) for number, row in waiting if not outcomes[number]["fetched"]]
+    return list(outcomes.values())
+
+
+def _ask(service: Service, row: dict, attempt: int) -> Answer:
+    parameters = {name: row[name] for name in ("latitude", "longitude", *Horizon().parameters())}
+    try:
+        return service.transport(Request(service.url, parameters, service.timeout_s, attempt, row))
+    except (OSError, HTTPException) as error:
+        return Answer(None, repr(error))

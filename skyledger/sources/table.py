@@ -1,214 +1,178 @@
-"""Parquet tables whose changes become visible all at once.
+"""Two ways of writing Parquet so that no reader ever meets half a result. One job writes at a time; any number may read.
 
-Overwriting a Parquet folder deletes it first, so a failed job loses the table and a reader can meet half of it. A
-``Table`` writes to a new folder every time and then publishes a small file that names the folders in force::
+Overwriting a folder deletes it first, so a failed job would lose the table. A ``Table`` is therefore written to a new
+folder, and then a small pointer file is switched to it. A ``Log`` only ever gains folders::
 
-    <path>/data/<id>/part=20263/*.parquet
-    <path>/versions/0000000007.json
+    <table>/data/<id>/part=20263/*.parquet      <log>/entry=<key>/*.parquet
+    <table>/pointer/0000000007.json
 
-A table with a date column has one part per quarter. A load looks back about a quarter, so it rewrites two or three
-parts however old the table is. One job writes a table at a time; any number may read it.
+Pointer files are numbered because few file systems can replace a file in one step. Only the last is ever read.
 """
 
 import json
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from urllib.parse import unquote
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from skyledger.functions.dates import quarter_number
+from skyledger.descriptions import Description
+from skyledger.functions.dates import part_of
 from skyledger.sources.files import Folder
 
-# Pairs of a part number and a folder, relative to the table, that holds rows of that part.
-Folders = list[tuple[int, str]]
-
-# Takes stored rows and a batch, and returns the rows that are to be stored instead.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Written:
-    """Rows that lie in a table's folders, published or not. They never change."""
+    """Rows in a table's folders, published or not; one folder for each part. They never change."""
 
     table: "Table"
-    folders: Folders
+    folders: dict[int, str]
 
     @property
     def parts(self) -> set[int]:
-        return {part for part, _ in self.folders}
+        return set(self.folders)
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given parts, or of all parts."""
-        wanted = self.parts if parts is None else set(parts)
-        paths = [f"{self.table.path}/{folder}" for part, folder in self.folders if part in wanted]
-        if not paths:
-            return self.table.spark.createDataFrame([], self.table.schema).limit(0)
-        return self.table.spark.read.schema(self.table.schema).parquet(*paths)
+        table, wanted = self.table, self.parts if parts is None else self.parts.intersection(parts)
+        return _read(table.spark, [f"{table.path}/{self.folders[part]}" for part in sorted(wanted)], table.schema)
 
 
 @dataclass(frozen=True)
-class Version(Written):
-    """A published state of a table. ``changes`` are the rows whose merge led to it, where those are known."""
+class Published(Written):
+    """What a pointer says: the folders in force, their schema with its descriptions, and the writer's notes."""
 
     number: int
+    schema: StructType
     notes: dict
-    changes: Folders | None
-
-    def changes_since(self, number: int | None) -> Written | None:
-        """All rows merged after version ``number``, or None if the table has changed in some other way too."""
-        if number is None:
-            return None
-        merged = []
-        for later in range(number + 1, self.number + 1):
-            changes = self.table.version(later).changes
-            if changes is None:
-                return None
-            merged += changes
-        return Written(self.table, merged)
 
 
 class Table:
-    """A table with a flat DDL ``schema``, split into quarters of the column ``dated_by`` if one is given.
+    """A table with a DDL schema, split into parts by the date column ``dated_by`` if one is given.
 
     A write fails on a null in a ``required`` column, which Parquet itself would accept.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None, required: Iterable[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        dated_by: str | None = None,
+        required: Iterable[str] = (),
+        about: Description | None = None,
     ):
-        self.spark, self.path, self.schema, self.dated_by, self.required = spark, path, schema, dated_by, required
-        self._versions = Folder(spark, f"{path}/versions")
-
-    def current(self) -> Version:
-        """The version in force. A table that was never written is empty and has version 0."""
-        # Versions are numbered without gaps, so the last one is found without listing years of them.
-        beyond = 1
-        while self._versions.holds(_file_of(beyond)):
-            beyond *= 2
-        last = bisect_left(range(1, beyond), True, key=lambda number: not self._versions.holds(_file_of(number)))
-        return self.version(last) if last else Version(self, [], 0, {}, None)
-
-    def version(self, number: int) -> Version:
-        return Version(self, number=number, **json.loads(self._versions.read_text(_file_of(number))))
+        self.spark, self.path, self.dated_by = spark, path, dated_by
+        self._ddl, self._required, self._about = schema, required, about
+
+    @cached_property
+    def schema(self) -> StructType:
+        plain = StructType.fromDDL(self._ddl)
+        return self._about.attached_to(plain) if self._about else plain
+
+    @cached_property
+    def _pointers(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/pointer")
+
+    def current(self) -> Published:
+        """The state in force. A table that was never written is empty and has the number 0."""
+        if not (names := self._pointers.names()):
+            return Published(self, {}, 0, self.schema, {})
+        pointer, number = json.loads(self._pointers.read_text(names[-1])), int(names[-1].removesuffix(".json"))
+        schema = StructType.fromJson(pointer["schema"])
+        return Published(self, dict(pointer["folders"]), number, schema, pointer["notes"])
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         return self.current().read(parts)
 
-    def notes(self, schema: str) -> DataFrame:
-        """The notes of every version, one row each."""
-        if not self._versions.holds(_file_of(1)):
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(f"notes STRUCT<{schema}>").json(f"{self.path}/versions").select("notes.*")
-
     def stage(self, rows: DataFrame) -> Written:
-        """Write ``rows``, cast by name to the table's schema, where no reader sees them yet."""
-        return self._written(self._write(self._typed(rows)))
+        """Write ``rows``, cast by name to the table's schema, where no reader sees them yet. Nothing is shuffled."""
+        return self._written(self._write(_typed(rows, self.schema, self._required).to(self.schema)))
 
     def stage_each(self, rows: DataFrame, moment: str) -> dict[datetime, Written]:
         """Stage one batch per value of the timestamp column ``moment`` in a single pass, earliest first."""
-        folder = self._write(self._typed(rows, f"CAST({moment} AS STRING) AS batch"), "batch")
+        folder = self._write(_typed(rows, self.schema, self._required, f"CAST({moment} AS STRING) AS batch"), "batch")
         batches = {
             datetime.fromisoformat(unquote(name.removeprefix("batch="))): self._written(f"{folder}/{name}")
             for name in Folder(self.spark, f"{self.path}/{folder}").names()
         }
         return dict(sorted(batches.items()))
 
-    def stage_whole(self, rows: DataFrame) -> Written:
-        """Stage rows of many quarters, gathered by month so that not every task writes a file for every quarter."""
-        if self.dated_by:
-            rows = rows.withColumn("month", F.trunc(self.dated_by, "month")).hint("rebalance", "month")
-        return self.stage(rows)
-
-    def stage_merge(self, base: Version, batch: Written, combine: Combine) -> Written:
-        """Stage the next content of the parts that a batch touches. Parts new to the table are taken as they are."""
-        shared = base.parts & batch.parts
-        if not shared:
-            return batch
-        return Written(self, swapped(batch, self.stage(combine(base.read(shared), batch.read(shared))), shared))
-
-    def publish(self, base: Version, folders: Folders, changes: Folders | None = None, **notes) -> Version:
-        """Put ``folders`` in force. Raises ``FileExistsError`` if another job has published since ``base``."""
-        content = json.dumps({"folders": folders, "changes": changes, "notes": notes}, default=datetime.isoformat)
-        self._versions.create_text(_file_of(base.number + 1), content)
-        return self.version(base.number + 1)
-
-    def replace(self, rows: DataFrame, parts: Iterable[int] | None = None, **notes) -> Version:
+    def publish(self, folders: dict[int, str], **notes) -> Published:
+        """Switch the pointer to ``folders``."""
+        pointer = {"folders": sorted(folders.items()), "schema": self.schema.jsonValue(), "notes": notes}
+        text = json.dumps(pointer, default=datetime.isoformat)
+        self._pointers.create_text(f"{self.current().number + 1:010d}.json", text)
+        return self.current()
+
+    def replace(self, rows: DataFrame, parts: Iterable[int] | None = None, **notes) -> Published:
         """Make ``rows`` the content of the given parts, or of the whole table."""
-        base = self.current()
-        if parts is None:
-            return self.publish(base, self.stage_whole(rows).folders, **notes)
-        return self.publish(base, swapped(base, self.stage(rows), set(parts)), **notes)
-
-    def merge(self, batch: Written, combine: Combine, **notes) -> Version:
-        """Merge a staged batch into the parts that it touches, as ``stage_merge`` describes, and publish them."""
-        base = self.current()
-        merged = self.stage_merge(base, batch, combine)
-        return self.publish(base, swapped(base, merged, batch.parts), batch.folders, **notes)
-
-    def append(self, rows: DataFrame, part: int, **notes) -> Version:
-        """Add ``rows`` to an undated table as the given part. Repeating the call replaces them, so retries are safe."""
-        base = self.current()
-        added = Written(self, [(part, folder) for _, folder in self.stage(rows).folders])
-        return self.publish(base, swapped(base, added, {part}), **notes)
-
-    def unused_folders(self, versions_to_keep: int) -> list[str]:
-        """The data folders that the last versions do not refer to. Removing them is left to the table's owner.
-
-        Ask while no job is writing, since a write in progress is not referred to yet either.
-        """
-        if versions_to_keep < 1:
-            raise ValueError("The current version must be kept")
-        last = self.current().number
-        kept = [self.version(number) for number in range(max(last - versions_to_keep, 0) + 1, last + 1)]
-        used = {folder for version in kept for _, folder in version.folders + (version.changes or [])}
-
-        def unused_below(parent: str) -> Iterator[str]:
-            for folder in (f"{parent}/{name}" for name in Folder(self.spark, f"{self.path}/{parent}").names()):
-                if any(other.startswith(f"{folder}/") for other in used):
-                    yield from unused_below(folder)
-                elif folder not in used:
-                    yield f"{self.path}/{folder}"
-
-        return list(unused_below("data"))
-
-    def _typed(self, rows: DataFrame, *extra: str) -> DataFrame:
-        columns = []
-        for name, data_type in map(str.split, self.schema.split(",")):
-            value = f"coalesce({name}, raise_error('{name} must not be null'))" if name in self.required else name
-            columns.append(f"CAST({value} AS {data_type}) AS {name}")
-        return rows.selectExpr(*columns, *extra)
+        staged, before = self.stage(rows), self.current()
+        parts = before.parts | staged.parts if parts is None else set(parts)
+        if stray := staged.parts - parts:
+            raise ValueError(f"Rows fall outside the parts being replaced: {sorted(stray)}")
+        return self.publish({part: before.folders[part] for part in before.parts - parts} | staged.folders, **notes)
 
     def _write(self, rows: DataFrame, *split_by: str) -> str:
         if self.dated_by:
-            rows, split_by = rows.withColumn("part", quarter_number(self.dated_by)), (*split_by, "part")
+            rows, split_by = rows.withColumn("part", part_of(self.dated_by)), (*split_by, "part")
         folder = f"data/{uuid4().hex}"
         rows.write.partitionBy(*split_by).parquet(f"{self.path}/{folder}")
         return folder
 
     def _written(self, folder: str) -> Written:
         if not self.dated_by:
-            return Written(self, [(0, folder)])
+            return Written(self, {0: folder})
         names = Folder(self.spark, f"{self.path}/{folder}").names()
-        return Written(self, [(int(name.removeprefix("part=")), f"{folder}/{name}") for name in names])
+        return Written(self, {int(name.removeprefix("part=")): f"{folder}/{name}" for name in names})
 
 
-def _file_of(version: int) -> str:
-    return f"{version:010d}.json"
+class Log:
+    """An ordinary partitioned Parquet table that grows by one ``entry`` at a time. Each is written once."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self._ddl = spark, path, schema
 
-def swapped(old: Written, new: Written, parts: set[int]) -> Folders:
-    """The folders of ``old`` with ``new`` in place of the given parts."""
-    if stray := new.parts - parts:
-        raise ValueError(f"Rows fall outside the parts being replaced: {sorted(stray)}")
-    return [(part, folder) for part, folder in old.folders if part not in parts] + new.folders
+    def keys(self) -> list[str]:
+        return [name.removeprefix("entry=") for name in Folder(self.spark, self.path).names()]
 
+    def read(self, keys: Iterable[object] | None = None) -> DataFrame:
+        """The rows of the given entries, or of all."""
+        paths = [f"{self.path}/entry={key}" for key in (self.keys() if keys is None else keys)]
+        return _read(self.spark, paths, StructType.fromDDL(self._ddl))
 
-def quarters_of(rows: DataFrame, *dates: Column | str) -> set[int]:
+    def append(self, rows: DataFrame, key: object) -> None:
+        """Add ``rows`` unless there is an entry with this key, so that a repeated step adds nothing."""
+        typed = _typed(rows, StructType.fromDDL(self._ddl))
+        Folder(self.spark, self.path).create_folder(f"entry={key}", typed.write.parquet)
+
+
+def local_rows(spark: SparkSession, rows: list[dict], schema: StructType | str) -> DataFrame:
+    """A few rows from the application's memory, without the Python tasks that a plain list would start."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def parts_of(rows: DataFrame, *dates: Column | str) -> set[int]:
     """The parts of a dated table that the given dates of ``rows`` fall into."""
-    quarters = rows.select(F.explode(F.array(*map(quarter_number, dates))).alias("part"))
-    return set(quarters.agg(F.collect_set("part")).first()[0])
+    parts = rows.select(F.explode(F.array(*map(part_of, dates))).alias("part"))
+    return set(parts.agg(F.collect_set("part")).first()[0])
+
+
+def _read(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else local_rows(spark, [], schema)
+
+
+def _typed(rows: DataFrame, schema: StructType, required: Iterable[str] = (), *extra: str) -> DataFrame:
+    columns = []
+    for name, field in zip(schema.names, schema):
+        value = f"coalesce({name}, raise_error('{name} must not be null'))" if name in required else name
+        columns.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {name}")
+    return rows.selectExpr(*columns, *extra)

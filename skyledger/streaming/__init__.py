@@ -2,6 +2,6 @@
 
 Every load revises days that are months old, and one revised day changes the 30 rows after it. No watermark could close
 a window or bound a state store without dropping valid rows, so these jobs keep their state in tables that are split by
-quarter and apply each micro-batch to the quarters that it touches. Every step gives the same result when it is
+date and apply each micro-batch to the parts that it touches. Every step gives the same result when it is
 repeated, which together with Spark's checkpoint makes the output exact across stops and restarts.
 """

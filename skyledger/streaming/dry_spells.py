@@ -4,36 +4,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.catalog import query
-from skyledger.functions.dates import quarter_number
+from skyledger.functions.dates import part_of
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.plans.staging import compact, is_dry, is_observed, is_usable, standardise
 from skyledger.schemas import RAW
 from skyledger.sources.inputs import stream_input
-from skyledger.sources.table import Table
+from skyledger.sources.table import Table, parts_of
 from skyledger.streaming.runner import run_stream
 
 DRY_SPELLS = """
     city STRING, latest_observed_date DATE, last_wet_date DATE, current_dry_spell_days BIGINT, spell_start_date DATE"""
 
-_TAILS = "city STRING, quarter INT, weather_date DATE, is_forecast BOOLEAN, precipitation_mm DOUBLE"
+_TAILS = "city STRING, part INT, weather_date DATE, is_forecast BOOLEAN, precipitation_mm DOUBLE"
 
 
 def watch_dry_spells(warehouse: Warehouse, raw_rows: DataFrame, every: str | None = None) -> Table:
     """Keep each city's current dry spell.
 
     A revision can turn the last wet day dry and so lengthen a spell by any amount. The best row of every day is
-    therefore remembered. But of each quarter only its tail, the few days since a last wet one, can bear on the current
-    spell, so the tails are stored as well and a micro-batch reads only the quarters that it touches.
+    therefore remembered. But of each part of that table only its tail, the few days since a last wet one, can bear on
+    the current spell, so the tails are stored as well and a micro-batch reads only the parts that it touches.
     """
     days = warehouse.derived("dry_spell_days", RAW, "weather_date")
     tails = warehouse.derived("dry_spell_tails", _TAILS)
     spells = warehouse.derived("dry_spells", DRY_SPELLS)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        arrivals = days.stage_whole(compact(batch.where(is_usable())))
-        touched = days.merge(arrivals, lambda stored, new: compact(stored.unionByName(new))).read(arrivals.parts)
-        untouched = tails.read().where(~F.col("quarter").isin(*arrivals.parts))
-        revised = _quarter_tails(standardise(touched)).select(*untouched.columns)
+        arrivals = batch.where(is_usable())
+        parts = parts_of(arrivals, "weather_date")
+        touched = days.replace(compact(days.read(parts).unionByName(arrivals)), parts).read(parts)
+        untouched = tails.read().where(~F.col("part").isin(*parts))
+        revised = _part_tails(standardise(touched)).select(*untouched.columns)
         spells.replace(find_current_spells(tails.replace(untouched.union(revised)).read()))
 
     run_stream(raw_rows, apply_batch, warehouse.checkpoint("dry_spells"), every)
@@ -55,8 +56,8 @@ def find_current_spells(days: DataFrame) -> DataFrame:
     )
 
 
-def _quarter_tails(days: DataFrame) -> DataFrame:
-    marked = _with_landmarks(days.withColumn("quarter", quarter_number("weather_date")), "city", "quarter")
+def _part_tails(days: DataFrame) -> DataFrame:
+    marked = _with_landmarks(days.withColumn("part", part_of("weather_date")), "city", "part")
     return marked.where("last_wet_date IS NULL OR weather_date >= last_wet_date")
 
 

@@ -19,7 +19,7 @@ from skyledger.plans.staging import is_dry, is_observed
 from skyledger.plans.verification import lead_days
 from skyledger.schemas import HISTORY
 from skyledger.sources.inputs import stream_input
-from skyledger.sources.table import Table
+from skyledger.sources.table import Log, Table
 from skyledger.streaming.runner import Arrivals, run_load_stream
 
 # A revision of the forecast mean by this many °C raises an alert.
@@ -34,8 +34,8 @@ class Feed:
     schema: str
     find: Callable[[DataFrame], DataFrame]
 
-    def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.derived(self.name, self.schema)
+    def table(self, warehouse: Warehouse) -> Log:
+        return warehouse.log(self.name, self.schema)
 
 
 def load_history(warehouse: Warehouse) -> Table:
@@ -47,12 +47,12 @@ def record_loads(warehouse: Warehouse, loads: DataFrame, *feeds: Feed, every: st
     history = load_history(warehouse)
 
     def apply_loads(new: Arrivals) -> None:
-        extended = history.replace(add_loads(history.read(new.parts), new.rows), new.parts, **new.notes)
+        extended = history.replace(add_loads(history.read(new.parts), new.rows), new.parts)
         is_new = F.col("valid_from") >= utc_literal(new.first)
         for feed in feeds:
             feed.table(warehouse).append(feed.find(extended.read(new.parts)).where(is_new), new.batch_id)
 
-    run_load_stream(loads, history, apply_loads, warehouse.checkpoint("load_history"), every)
+    run_load_stream(loads, apply_loads, warehouse.checkpoint("load_history"), every)
 
 
 def find_sharp_revisions(history: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ Loads must arrive whole and in order, one or several per micro-batch. One stream
 then calls its followers, each of which catches its own table up with the raw table.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +12,15 @@ from pyspark.sql import functions as F
 from skyledger.catalog import query
 from skyledger.functions.dates import utc_now
 from skyledger.functions.rounding import hundredths
+from skyledger.jobs.cycle import Follower
+from skyledger.jobs.ledger import load_no
 from skyledger.jobs.load import merge_loads, seeded_warehouse
 from skyledger.jobs.refresh import backlog, refresh, refresh_metrics
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.plans.metrics import MUCH_COOLER, MUCH_WARMER
 from skyledger.plans.staging import clean, is_dry
 from skyledger.sources.inputs import stream_input
-from skyledger.sources.table import Table, quarters_of
+from skyledger.sources.table import Table, parts_of
 from skyledger.streaming.runner import Arrivals, run_load_stream
 
 ANOMALY_WATCH = """
@@ -32,19 +33,16 @@ WEEKLY_TOTALS = """
 
 _WEEK = ["city", "week_start"]
 
-# Called after each merge with the warehouse and the arrival time of the last load.
-Follower = Callable[[Warehouse, datetime], object]
-
 
 def follow_loads(warehouse: Warehouse, loads: DataFrame, *followers: Follower, every: str | None = None) -> None:
     """Merge each micro-batch of loads into the raw table and then run the ``followers`` in order."""
 
     def apply_loads(new: Arrivals) -> None:
-        merge_loads(warehouse.raw, new.rows, **new.notes)
+        merge_loads(warehouse.raw, new.rows)
         for follower in followers:
             follower(warehouse, new.last)
 
-    run_load_stream(loads, warehouse.raw, apply_loads, warehouse.checkpoint("loads"), every)
+    run_load_stream(loads, apply_loads, warehouse.checkpoint("loads"), every)
 
 
 def anomaly_watch(warehouse: Warehouse) -> Table:
@@ -54,11 +52,11 @@ def anomaly_watch(warehouse: Warehouse) -> Table:
 def refresh_anomaly_watch(warehouse: Warehouse, at: datetime) -> None:
     """Keep the list of forecast days that are much warmer or cooler than normal, dropping those that no longer are."""
     raw, watch = warehouse.raw.current(), anomaly_watch(warehouse)
-    refresh_metrics(warehouse, raw)
+    refresh_metrics(warehouse, raw, at)
     if unseen := backlog(watch, raw):
         is_extreme = F.col("is_forecast") & F.col("temp_anomaly_label").isin(MUCH_WARMER, MUCH_COOLER)
-        extreme = warehouse.metrics.read(unseen.parts).where(is_extreme)
-        watch.replace(extreme, unseen.parts, raw_version=raw.number, refreshed_at=at)
+        extreme = warehouse.metrics.read(unseen.reach).where(is_extreme)
+        watch.replace(extreme, unseen.reach, load_no=load_no(raw), refreshed_at=at)
 
 
 def weekly_totals(warehouse: Warehouse) -> Table:
@@ -73,11 +71,11 @@ def refresh_weekly_totals(warehouse: Warehouse, at: datetime) -> None:
     if unseen.changes is None:
         parts, totals = None, _sum_weeks(raw.read())
     else:
-        weeks = _with_week(unseen.changes.read()).select(*_WEEK).distinct()
-        parts = quarters_of(weeks, "week_start", F.date_add("week_start", 6))
+        weeks = _with_week(unseen.changes).select(*_WEEK).distinct()
+        parts = parts_of(weeks, "week_start", F.date_add("week_start", 6))
         revised = _sum_weeks(raw.read(parts)).join(weeks, _WEEK, "left_semi")
         totals = weekly.read(parts).join(weeks, _WEEK, "left_anti").unionByName(revised)
-    weekly.replace(totals, parts, raw_version=raw.number, refreshed_at=at)
+    weekly.replace(totals, parts, load_no=load_no(raw), refreshed_at=at)
 
 
 def _with_week(days: DataFrame) -> DataFrame:

@@ -1,54 +1,57 @@
 """Streams of landed responses, which may come in any order and any number of times."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalog import query
 from skyledger.jobs.ingest import quarantine
-from skyledger.jobs.load import create_raw_table, upsert_days
+from skyledger.jobs.load import create_raw_table, merge_days
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.operators.top_rows import greatest_row
 from skyledger.plans.responses import decode_once
-from skyledger.schemas import DAY_KEY, RAW
+from skyledger.schemas import DAY_KEY
 from skyledger.sources.inputs import stream_input
 from skyledger.sources.payloads import decode, flatten, is_loadable
-from skyledger.sources.table import Table
+from skyledger.sources.table import Table, parts_of
 from skyledger.streaming.runner import run_stream
 
 RUN_HEALTH = """
     ingested_at TIMESTAMP_NTZ, responses BIGINT, http_errors BIGINT, bad_payloads BIGINT,
     failure_share DOUBLE, alert BOOLEAN"""
 
-# Stored with each raw row, so that a late response can be told from a newer one. Other readers ignore the last two.
+_LAST_ANSWERS = "city STRING, weather_date DATE, ingested_at TIMESTAMP_NTZ, response_id BIGINT, day_index INT"
 _RECENCY = ["ingested_at", "response_id", "day_index"]
 
 
 def ingest_responses(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> Table:
-    """Keep the newest answer for every day in the raw table. A bad response is quarantined and fails nothing else."""
-    raw = warehouse.raw
+    """Keep the newest answer for every day in the raw table. A bad response is quarantined and fails nothing else.
+
+    Which answer that was is kept in a table of the stream's own, so other jobs may rewrite the raw table in between.
+    """
+    raw, last_answers = warehouse.raw, warehouse.derived("last_answers", _LAST_ANSWERS, "weather_date")
     create_raw_table(raw)
-    traced = Table(raw.spark, raw.path, f"{RAW}, response_id BIGINT, day_index INT", raw.dated_by, raw.required)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         decoded = decode_once(batch).persist()
+        answers = greatest_row(flatten(decoded), DAY_KEY, _RECENCY).persist()
         try:
-            traced.merge(traced.stage(greatest_row(flatten(decoded), DAY_KEY, _RECENCY)), _upsert_newer)
+            parts = parts_of(answers, "weather_date")
+            known = last_answers.read(parts)
+            merge_days(raw, _newer(answers, known.unionByName(raw.read(parts), allowMissingColumns=True)))
+            last_answers.replace(greatest_row(known.union(answers.select(*known.columns)), DAY_KEY, _RECENCY), parts)
             quarantine(warehouse.quarantine, decoded)
         finally:
+            answers.unpersist()
             decoded.unpersist()
 
     run_stream(responses, apply_batch, warehouse.checkpoint("ingest"), every)
     return raw
 
 
-def _upsert_newer(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _newer(answers: DataFrame, known: DataFrame) -> DataFrame:
     recency = F.struct(*_RECENCY)
-    newest_stored = stored.groupBy(*DAY_KEY).agg(F.max(recency).alias("to_beat"))
-    newer = batch.join(newest_stored, DAY_KEY, "left").where(F.isnull("to_beat") | (recency > F.col("to_beat")))
-    return upsert_days(stored, newer)
+    newest_known = known.groupBy(*DAY_KEY).agg(F.max(recency).alias("to_beat"))
+    return answers.join(newest_known, DAY_KEY, "left").where(F.isnull("to_beat") | (recency > F.col("to_beat")))
 
 
 def watch_fetch_runs(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> Table:
@@ -57,7 +60,7 @@ def watch_fetch_runs(warehouse: Warehouse, responses: DataFrame, every: str | No
     The ids already counted live in Spark's state store. A copy may come at any time, so none expires.
     """
     health = warehouse.derived("run_health", RUN_HEALTH)
-    verdicts = _without_nearby_copies(decode(responses).select("response_id", "ingested_at", "status"))
+    verdicts = decode(responses).select("response_id", "ingested_at", "status")
     failures, http_errors = F.count_if(~is_loadable()), F.count_if(F.col("status") == "http_error")
     runs = (
         verdicts.dropDuplicates(["response_id"])
@@ -75,16 +78,6 @@ def watch_fetch_runs(warehouse: Warehouse, responses: DataFrame, every: str | No
     return health
 
 
-def _without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Thin out equal rows within each task. Streaming deduplication would send every copy to the same reducer."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin, rows.schema)
-
-
 @query
 def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table that the stream of landed responses builds from nothing."""

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import quarter_number
-from skyledger.sources.table import Table
+from skyledger.functions.dates import part_of
+from skyledger.sources.files import Folder
 
 
 def run_stream(
@@ -30,7 +30,7 @@ def run_stream(
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A micro-batch of one or more whole loads, with the quarters that they touch."""
+    """A micro-batch of one or more whole loads, with the parts that they touch."""
 
     rows: DataFrame
     batch_id: int
@@ -38,27 +38,26 @@ class Arrivals:
     first: datetime
     last: datetime
 
-    @property
-    def notes(self) -> dict:
-        return {"batch_id": self.batch_id, "arrived_through": self.last}
-
 
 def run_load_stream(
-    loads: DataFrame, target: Table, apply_loads: Callable[[Arrivals], None], checkpoint: str, every: str | None = None
+    loads: DataFrame, apply_loads: Callable[[Arrivals], None], checkpoint: str, every: str | None = None
 ) -> None:
-    """Run a stream of loads, which must publish ``target`` with each micro-batch's ``notes``.
+    """Run a stream of loads.
 
-    A load that is split over micro-batches or comes out of order would give wrong results, so it stops the stream.
+    A load that is split over micro-batches or comes out of order would give wrong results, so it stops the stream. The
+    last arrival of each micro-batch is kept with the checkpoint, where no other job's write can hide it.
     """
+    reached = Folder(loads.sparkSession, f"{checkpoint}/arrivals")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        extent = batch.agg(F.collect_set(quarter_number("weather_date")), F.min("arrived_at"), F.max("arrived_at"))
-        arrivals, done = Arrivals(batch, batch_id, *extent.first()), target.current().notes
-        if not arrivals.parts:
-            return
-        follows_another = done.get("batch_id") not in (None, batch_id)
-        if follows_another and arrivals.first <= datetime.fromisoformat(done["arrived_through"]):
-            raise ValueError(f"The load of {arrivals.first} is split or out of order")
-        apply_loads(arrivals)
+        extent = batch.agg(F.collect_set(part_of("weather_date")), F.min("arrived_at"), F.max("arrived_at"))
+        arrivals = Arrivals(batch, batch_id, *extent.first())
+        before = datetime.fromisoformat(reached.read_text(str(batch_id - 1))) if batch_id else datetime.min
+        if arrivals.parts:
+            if arrivals.first <= before:
+                raise ValueError(f"The load of {arrivals.first} is split or out of order")
+            apply_loads(arrivals)
+        if not reached.holds(str(batch_id)):
+            reached.create_text(str(batch_id), (arrivals.last or before).isoformat())
 
     run_stream(loads, apply_batch, checkpoint, every)

@@ -6,7 +6,7 @@ import pytest
 
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.session import local_session
-from skyledger.sources.table import Table
+from skyledger.sources.table import Log, Table
 from tests.odd_tables import odd_tables
 from tests.rows import write_inputs
 from tests.stops import Stopped
@@ -54,16 +54,20 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
     """Call with a table's name to stop the job once, just before it publishes that table for the ``nth`` time."""
-    publish, countdowns = Table.publish, {}
+    countdowns = {}
 
-    def publish_or_stop(table, *args, **notes):
-        name = table.path.rsplit("/", 1)[-1]
-        countdowns[name] = countdowns.get(name, 0) - 1
-        if countdowns[name] == 0:
-            raise Stopped(name)
-        return publish(table, *args, **notes)
+    def or_stop(publish):
+        def publish_or_stop(table, *args, **notes):
+            name = table.path.rsplit("/", 1)[-1]
+            countdowns[name] = countdowns.get(name, 0) - 1
+            if countdowns[name] == 0:
+                raise Stopped(name)
+            return publish(table, *args, **notes)
 
-    monkeypatch.setattr(Table, "publish", publish_or_stop)
+        return publish_or_stop
+
+    monkeypatch.setattr(Table, "publish", or_stop(Table.publish))
+    monkeypatch.setattr(Log, "append", or_stop(Log.append))
     return lambda name, nth=1: countdowns.update({name: nth})
 
 

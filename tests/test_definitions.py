@@ -17,6 +17,6 @@ def test_query_matches_its_definition(spark, request, name, tables):
     assert compared or tables != "odd_dir", "the odd tables should give every query something to find"
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - {*DEFINED, "data_dictionary_job"}))
 def test_query_without_a_definition_gives_nothing_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -1,15 +1,18 @@
 """What the batch jobs promise about stops, reruns and bad input."""
 
 import csv
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from skyledger import schemas
+from skyledger.functions.dates import epoch_micros
 from skyledger.jobs import load as load_jobs
 from skyledger.jobs.cycle import cycle_through_loads, ingest_and_refresh
-from skyledger.jobs.ingest import ingest_runs, validate_responses
-from skyledger.jobs.load import commit_valid_loads, compact_raw_table, create_raw_table, ledger, merge_loads
+from skyledger.jobs.ingest import ingest_runs, unseen_runs, validate_responses
+from skyledger.jobs.ledger import OUTCOME, ledger, load_no
+from skyledger.jobs.load import commit_valid_loads, compact_raw_table, create_raw_table, merge_loads
 from skyledger.jobs.refresh import describe_datasets, latest_report, refresh, refresh_metrics, transform
 from skyledger.jobs.serve import export_metrics, run_sql
 from skyledger.jobs.snapshot import backfill_history, take_snapshot
@@ -42,7 +45,7 @@ def test_loads_commit_whole_and_once_across_a_stop(warehouse, stop_before_publis
 
     for _ in range(2):
         commit_valid_loads(raw, loads)
-        assert listed(ledger(raw).drop("clock")) == [
+        assert listed(ledger(raw.current()), "loaded_at", *OUTCOME) == [
             (at(1, 7), "committed", 2, 1, 1, 3),
             (at(2, 7), "repeated_key", 2, 0, 0, 3),
             (at(3, 7), "null_key", 3, 0, 0, 3),
@@ -55,7 +58,7 @@ def test_loads_a_microsecond_apart_are_told_apart(warehouse):
     arrivals = [at(1).replace(microsecond=micros) for micros in (1, 2)]
     for known in (1, 2, 2):
         commit_valid_loads(warehouse.raw, loads_of([raw_row(1, arrived_at=moment) for moment in arrivals[:known]]))
-    assert listed(ledger(warehouse.raw), "loaded_at", "inserted_keys") == list(zip(arrivals, (1, 0)))
+    assert listed(ledger(warehouse.raw.current()), "loaded_at", "inserted_keys") == list(zip(arrivals, (1, 0)))
 
 
 def three_runs():
@@ -75,7 +78,7 @@ def test_ingest_refuses_a_run_whole_reports_and_signals(warehouse, stop_before_p
         ingest_runs(warehouse, three_runs(), signals.append)
 
     assert [version.notes["raw_rows"] for version in signals] == [3, 4]
-    outcomes = listed(ledger(warehouse.raw), "loaded_at", "status")
+    outcomes = listed(ledger(warehouse.raw.current()), "loaded_at", "status")
     assert outcomes == [(at(1), "committed"), (at(2), "bad_json"), (at(3), "committed")]
     assert listed(warehouse.run_counts.read(), "ingested_at", "city", "day_rows") == [
         (at(1), None, 3),
@@ -101,6 +104,65 @@ def test_a_day_without_data_does_not_shut_older_runs_out_of_history(warehouse):
     assert bag(warehouse.history.read(), "valid_from") == {(at(3),): 4}
 
 
+@pytest.mark.parametrize("second_listing", ["AB", "B"])
+@pytest.mark.parametrize("job", ["ingest", "load", "cycle"])
+def test_a_load_that_lands_in_two_parts_loses_no_row(warehouse, job, second_listing):
+    for cities in ("A", second_listing, second_listing):
+        loads = loads_of(load(1, *(raw_row(1, city=city) for city in cities)))
+        responses = frame([response(ord(city), body([on(1)]), city=city) for city in cities], schemas.RESPONSES)
+        if job == "ingest":
+            assert ingest_and_refresh(warehouse, responses)
+        else:
+            assert cycle_through_loads(warehouse, loads) if job == "cycle" else commit_valid_loads(warehouse.raw, loads)
+    assert listed(warehouse.raw.read(), "city") == [("A",), ("B",)]
+    assert ledger(warehouse.raw.current()).count() == 2
+    assert job == "load" or listed(warehouse.history.read(), "city") == [("A",), ("B",)]
+
+
+def test_a_late_older_run_reaches_history(warehouse):
+    for run in (5, 3, 6):
+        answer = response(run, body([on(1)], temperature_2m_mean=[run]), run)
+        assert ingest_and_refresh(warehouse, frame([answer], schemas.RESPONSES))
+    assert [mean for _, mean in listed(warehouse.history.read(), "valid_from", "temperature_mean")] == [5, 3, 6]
+
+
+def test_an_ingest_opens_no_file_of_an_earlier_run(warehouse):
+    for run in (1, 2):
+        warehouse.responses.append(
+            frame([response(run, body([on(run)]), run)], f"{schemas.RESPONSES}, attempts INT, fetched BOOLEAN"),
+            epoch_micros(at(run)),
+        )
+        assert all(str(epoch_micros(at(run))) in path for path in unseen_runs(warehouse).inputFiles())
+        assert ingest_runs(warehouse, unseen_runs(warehouse))
+    assert not unseen_runs(warehouse).inputFiles() and warehouse.raw.read().count() == 2
+
+
+def test_the_days_of_a_run_are_counted_alike_whether_or_not_it_is_refused(warehouse):
+    rows = [response(run, body([on(1), on(1)]), run) for run in (1, 2)] + [response(3, None, 2)]
+    ingest_runs(warehouse, frame(rows, schemas.RESPONSES))
+    assert listed(ledger(warehouse.raw.current()), *OUTCOME) == [("bad_json", 2, 0, 0, 1), ("committed", 2, 0, 1, 1)]
+
+
+def test_an_old_correction_rewrites_only_the_parts_that_it_changes(warehouse):
+    def rewritten(arrival: int, correction: dict) -> list[set[int]]:
+        before = [table.current() for table in (warehouse.metrics, warehouse.history)]
+        assert cycle_through_loads(warehouse, loads_of(load(arrival, correction)))
+        assert bag(warehouse.metrics.read()) == bag(build_metrics(clean(warehouse.raw.read())))
+        return [{part for part, _ in old.folders.items() ^ old.table.current().folders.items()} for old in before]
+
+    rows = [raw_row(day, rain=rain, city=city) for day in range(-700, 200, 3) for city, rain in (("A", 2.0), ("Dry", 0.0))]
+    create_raw_table(warehouse.raw, frame(rows))
+    refresh(warehouse, at(200))
+    assert rewritten(201, raw_row(-700, 30.0)) == [{20240}, {20240}]
+    assert rewritten(202, raw_row(-700, rain=5.0, city="Dry")) == [warehouse.metrics.current().parts, {20240}]
+
+
+def test_a_full_refresh_leaves_nothing_for_the_next(warehouse):
+    create_raw_table(warehouse.raw, frame([raw_row(1)]))
+    folders = [refresh(warehouse, at(day), full=day == 2) and warehouse.metrics.current().folders for day in (1, 2, 3)]
+    assert folders[0] != folders[1] == folders[2] and warehouse.history.read().count() == 1
+
+
 def test_a_bad_response_is_quarantined_once_with_its_body(warehouse):
     for _ in range(2):
         assert validate_responses(warehouse.quarantine, three_runs()).count() == 5
@@ -141,7 +203,7 @@ def test_the_daily_cycle_survives_a_stop_before_each_table(warehouse, stop_befor
         load(102, raw_row(1, 12.0), raw_row(101, rain=-1.0)),
         load(103, raw_row(101, 13.0)),
     )
-    for table in ("metrics", "summary", "check_findings", "check_report", "history", "weather_daily", "summary"):
+    for table in ("metrics", "summary", "violations", "check_report", "history", "weather_daily", "summary"):
         stop_before_publishing(table)
         with pytest.raises(Stopped):
             cycle_through_loads(warehouse, loads)
@@ -169,16 +231,16 @@ def test_refreshes_equal_rebuilds_as_quarters_settle_and_are_reopened(warehouse)
     rows += [raw_row(day, day % 5, city="Resumed") for day in range(-80, -20)] + [raw_row(-50, city="Ended")]
     create_raw_table(warehouse.raw, frame(rows))
     refresh(warehouse, at(200))
-    digests_written = []
-    for arrival, day in enumerate([95, 96, 185, 2], 201):
+    settled_before = []
+    for arrival, day in enumerate([95, 280, 185, 2, -50], 201):
         revisions = raw_row(day, 30.0, 5.0), raw_row(day, city="Resumed", is_forecast=True)
         merge_loads(warehouse.raw, loads_of(load(arrival, *revisions)))
         refresh(warehouse, at(arrival))
         rebuilt = build_metrics(clean(warehouse.raw.read()))
         assert bag(warehouse.metrics.read()) == bag(rebuilt)
         assert bag(warehouse.summary.read()) == bag(build_summary(rebuilt))
-        digests_written.append(warehouse.metrics_digests.current().number)
-    assert digests_written == [1, 1, 2, 3]
+        settled_before.append(warehouse.settled_days.current().notes["before"])
+    assert settled_before == [20261, 20261, 20262, 20261, 20250]
 
 
 def test_a_fault_in_an_untouched_quarter_keeps_failing(warehouse):
@@ -204,7 +266,11 @@ def test_history_never_moves_backwards_or_doubles(warehouse):
     loads = loads_of(load(1, raw_row(1, 1.0)), load(2, raw_row(1, 2.0)))
     first = bag(backfill_history(warehouse.history, loads).read())
     assert bag(backfill_history(warehouse.history, loads).read()) == first
-    assert bag(take_snapshot(warehouse.history, clean(frame([raw_row(1, 3.0), raw_row(2)])), at(2, 7)).read()) == first
+    just_after = at(2, 7) + timedelta(microseconds=1)
+    for _ in range(2):
+        history = take_snapshot(warehouse.history, clean(frame([raw_row(1, 3.0)])), at(1)).read()
+        versions = listed(history, "temperature_mean", "valid_from", "valid_to")
+        assert versions == [(1.0, at(1, 7), at(2, 7)), (2.0, at(2, 7), just_after), (3.0, just_after, None)]
 
 
 def test_compaction_is_verified_before_it_is_published(warehouse, monkeypatch):
@@ -215,7 +281,7 @@ def test_compaction_is_verified_before_it_is_published(warehouse, monkeypatch):
     assert warehouse.raw.read().count() == 2
     compacted = compact_raw_table(warehouse.raw)
     assert listed(compacted.read(), "temperature_mean") == [(11.0,)]
-    assert compacted.changes_since(1).parts == set()
+    assert load_no(compacted) == 0
 
 
 def test_the_extract_is_ordered_within_and_across_files(spark, odd_dir, tmp_path, without_coalescing):

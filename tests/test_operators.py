@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.operators import nearest_vectors as vector_search
 from skyledger.operators.checks import ChecksFailed, accepted, findings, not_null, report, require, unique
 from skyledger.operators.components import connected_components
 from skyledger.operators.nearest_places import nearest_places
@@ -37,6 +38,18 @@ def test_upsert_overwrites_with_nulls_keeps_stored_repeats_and_can_be_repeated(s
     assert bag(upsert(once, batch, ["day"])) == bag(once)
 
 
+def test_upsert_shuffles_each_side_once_and_spreads_a_key_with_very_many_copies(spark, monkeypatch, without_coalescing):
+    stored = spark.range(3000).selectExpr("int(IF(id < 2700, -1, id)) AS day", "int(id) AS mean")
+    batch = table("day INT, mean INT", (-1, 7), (2700, None), (5000, 1))
+    expected = Counter([(-1, 7)] * 2700 + [(2700, None), (5000, 1)] + [(n, n) for n in range(2701, 3000)])
+    assert upsert(stored, batch, ["day"])._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+    monkeypatch.setattr("skyledger.operators.upsert.HOT_COPIES", 50)
+    merged = upsert(stored, batch, ["day"])
+    assert bag(merged) == expected
+    assert max(bag(merged.withColumn("task", F.spark_partition_id()), "task").values()) < 1500
+
+
 def test_only_tracked_changes_open_versions(spark):
     snapshots = [
         [raw_row(9, 10.0, is_forecast=True, precipitation_hours=1.0)],
@@ -73,7 +86,7 @@ def test_checks_list_their_violations_and_pass_over_nulls(spark):
 
 def test_an_unaccepted_value_counts_once_across_parts(spark):
     checks, rows = [accepted("x", "a")], table("x STRING, p INT", ("b", 1), ("b", 2), ("c", 2))
-    assert listed(report(findings("t", rows, checks, F.col("p")), {"t": checks}), "failures") == [(2,)]
+    assert listed(report(findings("t", rows, checks, "x", within=["p"]), {"t": checks}), "failures") == [(2,)]
     with pytest.raises(ChecksFailed, match=r"accepted_x \(2\)"):
         require("t", rows, checks)
 
@@ -155,6 +168,22 @@ def test_nearest_vectors_stay_close_to_exact_through_several_splits_and_many_cop
     assert (found["distance"] <= 1.1 * fifth[found["name"]]).mean() >= 0.95
 
 
+@pytest.mark.parametrize("shape", ["cloud", "star"])
+def test_nearest_vectors_keep_their_recall_at_any_depth_and_end_around_hubs(spark, monkeypatch, shape):
+    random, split, depths = np.random.default_rng(5), vector_search._split, []
+    monkeypatch.setattr(vector_search, "_MAX_PIVOTS", 10)
+    monkeypatch.setattr(vector_search, "_split", lambda *arguments: depths.append(1) or split(*arguments))
+    vectors = random.normal(size=(4000, 6)) @ random.normal(size=(6, 30))
+    if shape == "star":
+        vectors = np.diag(random.uniform(1, 1.1, 400))
+    points = table("name STRING, vector ARRAY<DOUBLE>", *[(str(n), list(v)) for n, v in enumerate(vectors)])
+    found = nearest_vectors(points, 5, cell_size=100).toArrow().to_pandas().astype({"name": int})
+
+    assert len(depths) >= 4 if shape == "cloud" else len(depths) <= 4
+    fifth = np.array([np.partition(np.linalg.norm(vectors - vector, axis=1), 5)[5] for vector in vectors])
+    assert (found["distance"] <= 1.1 * fifth[found["name"]]).mean() >= 0.95
+
+
 @pytest.mark.parametrize("points", [1, 3, 6])
 def test_nearest_vectors_return_all_others_when_there_are_few(spark, points):
     rows = table("name STRING, vector ARRAY<DOUBLE>", *[(str(n), [n, 0.0]) for n in range(points)])

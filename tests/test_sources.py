@@ -3,6 +3,7 @@
 import io
 import json
 import tempfile
+import time
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -11,12 +12,13 @@ from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.jobs.fetch import fetch_and_land
-from skyledger.jobs.load import upsert_days
+from skyledger.jobs.load import merge_days
 from skyledger.plans.locations import parse_lists
 from skyledger.sources import service
 from skyledger.sources.csv_extract import CsvExtract
@@ -135,6 +137,19 @@ def test_fetch_retries_lands_once_and_reports_failure(spark, warehouse, tmp_path
     assert len(bag(warehouse.responses.read(), "response_id")) == 6
 
 
+def test_task_size_and_request_rate_are_set_apart(spark):
+    def clocked(request):
+        """A made-up service that tells which task asked, and when."""
+        return Answer(200, json.dumps([TaskContext.get().partitionId(), time.time()]))
+
+    requests = build_requests(spark.range(60).selectExpr("string(id) AS city", "1D AS latitude", "2D AS longitude"))
+    for rate in (None, 40):
+        made_up = Service("test:", clocked, requests_per_second=rate, requests_per_task=5)
+        tasks, times = zip(*(json.loads(row.body) for row in service.send_requests(requests, made_up).collect()))
+        assert max(tasks) == 11 and max(map(tasks.count, tasks)) <= 12
+    assert max(times) - min(times) >= (60 - spark.sparkContext.defaultParallelism) / 40
+
+
 def test_http_transport_sends_the_parameters_and_returns_refusals(monkeypatch):
     def made_up_urlopen(url, timeout):
         content = io.BytesIO(f"{url} {timeout}".encode())
@@ -149,32 +164,35 @@ def test_http_transport_sends_the_parameters_and_returns_refusals(monkeypatch):
     assert service.http_get(limited) == Answer(429, "https://weather.invalid/?limited&daily=a%2Cb 30")
 
 
-def test_a_merge_rewrites_only_the_quarters_that_it_touches(warehouse):
+def test_a_merge_rewrites_only_the_parts_that_it_touches(warehouse):
     raw = warehouse.raw
-    first = raw.replace(frame([raw_row(1), raw_row(100)]))
-    second = raw.merge(raw.stage(frame([raw_row(100, 5.0), raw_row(200)])), upsert_days)
-    assert [part for part, folder in second.folders if [part, folder] in first.folders] == [20261]
-    assert listed(raw.read(), "weather_date", "temperature_mean") == [(on(1), 10.0), (on(100), 5.0), (on(200), 10.0)]
-    assert listed(first.read(), "temperature_mean") == [(10.0,), (10.0,)]
-    assert second.changes_since(first.number).parts == {20262, 20263}
-    assert second.changes_since(0) is None
-    assert raw.unused_folders(1) == [f"{raw.path}/{dict(first.folders)[20262]}"]
-    assert raw.unused_folders(2) == []
-
-
-def test_a_failed_or_overtaken_write_leaves_the_table_as_it_was(warehouse):
+    first = raw.replace(frame([raw_row(-700), raw_row(-500), raw_row(1), raw_row(100)]))
+    second = merge_days(raw, frame([raw_row(100, 5.0), raw_row(200)]))
+    assert {part for part, _ in first.folders.items() & second.folders.items()} == {20240, 20261}
+    recent = raw.read(raw.current().parts - {20240})
+    assert listed(recent, "weather_date", "temperature_mean") == [(on(1), 10.0), (on(100), 5.0), (on(200), 10.0)]
+    assert bag(first.read(), "temperature_mean") == {(10.0,): 4}
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(warehouse):
     raw = warehouse.raw
-    stale = raw.current()
     raw.replace(frame([raw_row(1)]))
     with pytest.raises(PySparkException, match="city must not be null"):
         raw.replace(frame([raw_row(2), raw_row(3, city=None)]))
     with pytest.raises(ValueError, match="outside the parts"):
         raw.replace(frame([raw_row(200)]), parts=[20261])
-    with pytest.raises(FileExistsError):
-        raw.publish(stale, raw.stage(frame([raw_row(4)])).folders)
     assert listed(raw.read(), "weather_date") == [(on(1),)]
 
 
+def test_a_log_is_a_plain_table_whose_entries_appear_whole_and_once(spark, warehouse):
+    numbers = warehouse.log("numbers", "id BIGINT")
+    with pytest.raises(PySparkException, match="stop"):
+        numbers.append(spark.range(9).selectExpr("IF(id < 8, id, raise_error('stop')) AS id"), "a")
+    for count, key in ((2, "a"), (5, "a"), (1, "b")):
+        numbers.append(spark.range(count), key)
+    assert listed(numbers.read()) == listed(spark.read.parquet(numbers.path), "id") == [(0,), (0,), (1,)]
+
+
 def test_batches_are_staged_in_order_of_their_exact_time(warehouse):
     moments = [datetime(2026, 9, 27, 2, 30, 0, micros) for micros in (120_000, 0, 7)]
     loads = frame([raw_row(1, arrived_at=moment) for moment in moments], schemas.LOADS)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.catalog import definition
-from skyledger.jobs.load import create_raw_table
+from skyledger.jobs.load import compact_raw_table, create_raw_table
 from skyledger.jobs.refresh import refresh
 from skyledger.sources.inputs import INPUT_SCHEMAS, read_input, stream_files
 from skyledger.streaming.dry_spells import watch_dry_spells
@@ -25,7 +25,7 @@ from skyledger.streaming.responses import ingest_responses, watch_fetch_runs
 from tests.brute_force import defined
 from tests.compare import assert_matches_sql, bag, listed
 from tests.odd_tables import odd_tables
-from tests.rows import arrow_table, at, load, on, raw_row
+from tests.rows import arrow_table, at, body, load, on, raw_row, response
 
 
 class Landing:
@@ -134,3 +134,18 @@ def test_a_split_or_late_load_stops_the_stream(spark, warehouse, tmp_path, job,
     stream = Landing(spark, tmp_path, "weather_loads").land(load(95, raw_row(90)), load(second_arrival, raw_row(91)))
     with pytest.raises(StreamingQueryException, match="split or out of order"):
         job(warehouse, stream)
+
+
+def test_a_compaction_does_not_let_a_late_load_through(spark, warehouse, tmp_path):
+    landing = Landing(spark, tmp_path, "weather_loads")
+    follow_loads(warehouse, landing.land(load(95, raw_row(90)), []))
+    compact_raw_table(warehouse.raw)
+    with pytest.raises(StreamingQueryException, match="split or out of order"):
+        follow_loads(warehouse, landing.land(load(94, raw_row(91))))
+
+
+def test_a_response_delivered_again_after_a_compaction_changes_nothing(spark, warehouse, tmp_path):
+    first, second = (response(n, body([on(1)], temperature_2m_mean=[n])) for n in (1, 2))
+    landing = Landing(spark, tmp_path, "api_responses")
+    compact_raw_table(ingest_responses(warehouse, landing.land([first, second])))
+    assert listed(ingest_responses(warehouse, landing.land([first])).read(), "temperature_mean") == [(2.0,)]
