@@ -13,10 +13,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+# Spark's default is 64 MB, which the JVM and each Python worker hold several times over, all outside the heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers find this package where the application found it, as in a checkout that is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package even in a checkout that is not installed, and keep their batches small.
+
+    A batch size that the session has set itself is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if root not in folders:
@@ -26,7 +33,7 @@ def share_package(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

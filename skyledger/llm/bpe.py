@@ -31,7 +31,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, also_decode: boo
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
 
     def encode(texts: list[str]) -> Iterator[tuple]:
-        codec = _codec(definition.value)
+        codec = codec_of(definition.value)
         for ids in map(codec.encode, texts):
             yield len(ids) // ID_TYPE.itemsize, ids, codec.decode(ids) if also_decode else None
 
@@ -44,7 +44,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = broadcast_tokenizer(encoded.sparkSession, tokenizer_path)
 
     def decode(rows: list[bytes]) -> Iterator[tuple]:
-        return zip(map(_codec(definition.value).decode, rows))
+        return zip(map(codec_of(definition.value).decode, rows))
 
     return map_texts(encoded.select(doc_id(), F.coalesce("ids", F.lit(b"")).alias("text")), decode, "decoded STRING")
 
@@ -120,6 +120,6 @@ class Codec:
 
 
 @lru_cache(maxsize=1)
-def _codec(definition: str) -> Codec:
+def codec_of(definition: str) -> Codec:
     """One codec per Python worker, so that what it remembers serves task after task."""
     return Codec(Vocabulary(definition))

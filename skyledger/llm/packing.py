@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts
-from skyledger.llm.bpe import ID_TYPE, Codec
+from skyledger.llm.bpe import ID_TYPE, codec_of
 from skyledger.llm.columns import texts_of
 from skyledger.llm.joins import shuffle_partitions
 from skyledger.llm.packing_plan import Pattern, plan_sequences
@@ -35,8 +35,8 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id:
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
 
     def cut(texts: list[str]) -> Iterator[tuple]:
-        for ids in map(_encoder(definition.value), texts):
-            ids = np.append(ids, np.uint32(end_id)).astype(ID_TYPE, copy=False)
+        for text in texts:
+            ids = np.append(fast_ids(definition.value, text), np.uint32(end_id)).astype(ID_TYPE, copy=False)
             bounds = pairwise([0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)])
             yield ([(piece, start, end - start, ids[start:end].tobytes()) for piece, (start, end) in enumerate(bounds)],)
 
@@ -109,28 +109,22 @@ def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     return spark.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, columns))))
 
 
-class FastEncoder:
+def fast_ids(definition: str, text: str) -> np.ndarray:
     """The ids of ``bpe.Codec``, several times faster through tiktoken wherever that can express the tokenizer."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._general, self._compiled = Codec(vocabulary), None
-        if vocabulary.is_plain:
-            made = {merged for _, _, merged in vocabulary.merges}
-            ranks = {
-                bytes(map(BYTE_OF_LETTER.get, token)): number
-                for token, number in vocabulary.ids.items()
-                if len(token) == 1 or number in made
-            }
-            self._compiled = tiktoken.Encoding(
-                "packing", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens=vocabulary.special_ids
-            )
-
-    def __call__(self, text: str) -> np.ndarray:
-        if self._compiled and len(text) <= _MAX_COMPILED_CHARS:
-            return self._compiled.encode_to_numpy(text, allowed_special="all")
-        return np.frombuffer(self._general.encode(text), ID_TYPE)
+    if len(text) <= _MAX_COMPILED_CHARS and (compiled := _compiled(definition)):
+        return compiled.encode_to_numpy(text, allowed_special="all")
+    return np.frombuffer(codec_of(definition).encode(text), ID_TYPE)
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> FastEncoder:
-    return FastEncoder(Vocabulary(definition))
+def _compiled(definition: str) -> tiktoken.Encoding | None:
+    vocabulary = Vocabulary(definition)
+    if not vocabulary.is_plain:
+        return None
+    made = {merged for _, _, merged in vocabulary.merges}
+    ranks = {
+        bytes(map(BYTE_OF_LETTER.get, token)): number
+        for token, number in vocabulary.ids.items()
+        if len(token) == 1 or number in made
+    }
+    return tiktoken.Encoding("own", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens=vocabulary.special_ids)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from skyledger.llm.anchors import SampledText, Sampling, Stretches
-from skyledger.llm.batches import run_bounds, share_package
+from skyledger.llm.batches import run_bounds, prepare_workers
 from skyledger.llm.columns import bytes_of
 from skyledger.llm.joins import shuffle_partitions
 from skyledger.llm.parcels import Parcels, equal_pairs
@@ -78,7 +78,7 @@ def find_repeats(documents: DataFrame, min_length: int = 50, chunk_bytes: int =
 def _search(
     documents: DataFrame, sampling: Sampling, chunk_bytes: int, crowd: int, finish: Callable, schema: str
 ) -> DataFrame:
-    share_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = bytes_of(documents)
     total_bytes = texts.agg(F.sum(F.length("text") + sampling.window)).first()[0] or 1
     layout = _Layout(sampling, ceil(total_bytes / chunk_bytes), crowd)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import share_package
+from skyledger.llm.batches import prepare_workers
 from skyledger.llm.joins import shuffle_partitions
 from skyledger.operators.top_rows import top_rows
 
@@ -43,7 +43,7 @@ def top_inner_products(
     queries count once, and different queries with one id share a ranking. Other columns are ignored, and an empty side
     gives no rows. Scores are exact; one that exceeds 64 bits raises an error.
     """
-    share_package(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     queries, candidates = _usable(queries).distinct(), _usable(candidates)
     rows, columns = max(1, ceil(queries.count() / query_block)), max(1, ceil(candidates.count() / candidate_block))
     # A cell is far more work than its bytes suggest, so adaptive execution must not merge the tasks.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm.bpe import Codec, Merger, decode_documents, encode_documents
-from skyledger.llm.packing import FastEncoder
+from skyledger.llm.packing import fast_ids
 from skyledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from skyledger.llm.token_counts import PrefixCounter, count_tokens, longest_prefix_within, prefix_tables
 from skyledger.llm.vocabulary import Memo, Vocabulary, tokenizer_file
@@ -33,9 +33,14 @@ def library(name: str) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file(name))
 
 
+@cache
+def definition_of(name: str) -> str:
+    return Path(tokenizer_file(name)).read_text(encoding="utf-8")
+
+
 @cache
 def own(kind: type, name: str):
-    return kind(Vocabulary(Path(tokenizer_file(name)).read_text(encoding="utf-8")))
+    return kind(Vocabulary(definition_of(name)))
 
 
 def ids_of(text: str | None, name: str = BYTE_TOKENIZER) -> list[int]:
@@ -72,7 +77,7 @@ def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark):
 @given(text=TEXTS)
 def test_any_text_gets_the_ids_of_the_library(name, text):
     assert np.frombuffer(own(Codec, name).encode(text), "<u4").tolist() == ids_of(text, name)
-    assert own(FastEncoder, name)(text).tolist() == ids_of(text, name)
+    assert fast_ids(definition_of(name), text).tolist() == ids_of(text, name)
 
 
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
@@ -113,7 +118,7 @@ def test_no_rows(spark):
 
 
 def test_a_tokenizer_that_would_be_misread_is_refused(spark, tmp_path):
-    definition = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_text(encoding="utf-8"))
+    definition = json.loads(definition_of(BYTE_TOKENIZER))
     definition["pre_tokenizer"]["add_prefix_space"] = True
     (tmp_path / "spaced.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="white space"):
