@@ -62,10 +62,11 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+    rows: DataFrame, home: str, key: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
 ) -> DataFrame:
     """Apply ``function`` to batches of whole groups, sorted by the integer ``key``. Groups must be of bounded size.
 
+    Rows are dealt out by ``home``, which must be the same throughout a group.
     Unlike ``applyInArrow`` this pays for a call per batch, not per group, which matters where most groups are tiny.
     """
 
@@ -79,7 +80,7 @@ def map_groups(
                 yield function(batch.slice(0, last_group))
         yield from map(function, unfinished)
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key), apply, schema)
+    return map_batches(rows.repartition(home).sortWithinPartitions(key), apply, schema)
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:

@@ -32,19 +32,12 @@ def salted_join(rows: DataFrame, groups: DataFrame, sizes: DataFrame, spread_by:
     return dealt.drop("_shards").join(copies.drop("_shards"), [key, "_shard"], how).drop("_shard")
 
 
-def only_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` occurs in ``ids``."""
-    return _filter_by_ids(documents, ids, "left_semi")
-
-
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is null or does not occur in ``ids``."""
-    return _filter_by_ids(documents, ids, "left_anti")
+    """The documents whose ``doc_id`` is null or does not occur in ``ids``.
 
-
-def _filter_by_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The ids are counted. Up to ``MAX_BROADCAST_IDS`` travel to the texts; beyond that both sides are shuffled."""
-    listed = materialize(ids.select(F.col("doc_id").alias("listed_id")).distinct(), "ids")
+    The ids are counted. Up to ``MAX_BROADCAST_IDS`` travel to the documents; beyond that both sides are shuffled.
+    """
+    listed = materialize(ids.select(F.col("doc_id").alias("listed_id")), "ids")
     if listed.count() <= MAX_BROADCAST_IDS:
         listed = F.broadcast(listed)
-    return documents.join(listed, documents["doc_id"] == listed["listed_id"], how)
+    return documents.join(listed, documents["doc_id"] == listed["listed_id"], "left_anti")

@@ -16,12 +16,15 @@ from skyledger.llm import tiles
 from skyledger.llm.batches import map_groups, map_texts
 from skyledger.llm.columns import bytes_of
 from skyledger.llm.components import rename_components, smallest_reachable
-from skyledger.llm.joins import only_ids, salted_join, without_ids
+from skyledger.llm.joins import salted_join, without_ids
 from skyledger.llm.odd_sketch import Scheme, shingle_set
+from skyledger.operators.prefilter import prefilter
 from skyledger.sources.scratch import materialize
 
 # In a block, a long document takes one more place for each so many shingles.
 SHINGLES_PER_PLACE = 2048
+# Buckets of up to so many places travel with the others that have the same first document, their leader.
+SMALL_BUCKET = 16
 
 
 def find_near_duplicates(
@@ -44,18 +47,20 @@ def find_near_duplicates(
     # Documents with equal sets are linked to the first of them, which alone goes on.
     equal_sets = linkable.groupBy("set_digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     equal_sets = materialize(equal_sets.where("copies > 1"), "equal-sets")
-    linkable = salted_join(linkable, equal_sets.drop("copies"), equal_sets.drop("first"), "doc_id", "left")
-    copies = linkable.where("first < doc_id").selectExpr("first AS a", "doc_id AS b")
-    distinct = materialize(linkable.where("first IS NULL OR first = doc_id").drop("first", "set_digest"), "distinct")
+    named = linkable.select("doc_id", "set_digest")
+    named = salted_join(named, equal_sets.drop("copies"), equal_sets.drop("first"), "doc_id", "left")
+    copies = named.where("first < doc_id").selectExpr("first AS a", "doc_id AS b")
+    only_copies = named.groupBy("doc_id").agg(F.expr("count_if(first < doc_id) = count(*) AS copy")).where("copy")
 
     def links_within(tiled: DataFrame) -> DataFrame:
-        members = tiled.select("tile", "band", "side", "doc_id", "component_id").join(distinct, "doc_id")
-        suspects = map_groups(members, "tile", partial(tiles.screen, scheme=scheme), members.schema)
+        tiled = tiled.select("home", "tile", "band", "side", "doc_id", "component_id")
+        members = tiled.join(prefilter(linkable.drop("set_digest"), tiled, "doc_id"), "doc_id")
+        suspects = map_groups(members, "home", "tile", partial(tiles.screen, scheme=scheme), members.schema)
         suspects = materialize(suspects, "suspects")
-        with_text = suspects.join(only_ids(texts, suspects), "doc_id")
-        return map_groups(with_text, "tile", partial(tiles.confirm, scheme=scheme), "a BIGINT, b BIGINT")
+        with_text = suspects.join(prefilter(texts, suspects, "doc_id"), "doc_id")
+        return map_groups(with_text, "home", "tile", partial(tiles.confirm, scheme=scheme), "a BIGINT, b BIGINT")
 
-    members = materialize(_bucket_members(distinct, block_size), "buckets")
+    members = materialize(_bucket_members(without_ids(linkable, only_copies), block_size), "buckets")
     components = smallest_reachable(copies.unionByName(links_within(_random_tiles(members))))
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
@@ -84,18 +89,25 @@ def _bucket_members(sketches: DataFrame, block_size: int) -> DataFrame:
     """A row per document and band in which it is not alone, with the number of ``blocks`` that the bucket needs."""
     places = (1 + F.floor(F.col("n_shingles") / SHINGLES_PER_PLACE)).alias("places")
     entries = sketches.select("doc_id", places, F.posexplode("bands").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("places").alias("places"))
-    shared = buckets.where("size > 1").select("bucket", "size", _blocks(F.col("places"), block_size).alias("blocks"))
-    shared = materialize(shared, "bucket-sizes")
-    return salted_join(entries, shared.drop("size"), shared.drop("blocks"), "doc_id")
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.when(F.sum("places") <= SMALL_BUCKET, F.min("doc_id")).alias("leader"),
+        _blocks(F.sum("places"), block_size).alias("blocks"),
+    )
+    shared = materialize(buckets.where("size > 1"), "bucket-sizes")
+    return salted_join(prefilter(entries, shared, "bucket"), shared.drop("size"), shared.select("bucket", "size"), "doc_id")
 
 
 def _random_tiles(members: DataFrame) -> DataFrame:
-    """A bucket of one block is one tile. In a larger one each member joins two random tiles, which ties them together."""
+    """A bucket of one block is one tile. In a larger one each member joins two random tiles, which ties them together.
+
+    Near copies meet in many bands, under the same leader. Those tiles get one ``home``, so that a document's repeated
+    sketch and text lie side by side in the shuffle, where they compress to almost nothing.
+    """
     choices = F.array_distinct(F.array(*(_random_block(F.col("blocks"), seed) for seed in (1, 2))))
-    return members.withColumn("block", F.explode(choices)).withColumns(
-        {"tile": F.xxhash64("bucket", "block"), "side": F.lit(0), "component_id": F.col("doc_id")}
-    )
+    places = {"tile": F.xxhash64("bucket", "block"), "side": F.lit(0), "component_id": F.col("doc_id")}
+    tiled = members.withColumn("block", F.explode(choices)).withColumns(places)
+    return tiled.withColumn("home", F.coalesce("leader", "tile"))
 
 
 def _remaining_tiles(members: DataFrame, block_size: int) -> DataFrame:
@@ -118,7 +130,8 @@ def _remaining_tiles(members: DataFrame, block_size: int) -> DataFrame:
     partners = F.sequence(F.when(in_main, main_blocks).otherwise(0), blocks - 1)
     paired = laid_out.withColumn("block", block).withColumn("partner", F.explode(partners))
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    return paired.withColumns({"tile": tile, "side": F.signum(F.col("block") - F.col("partner")).cast("int")})
+    side = F.signum(F.col("block") - F.col("partner")).cast("int")
+    return paired.withColumns({"home": tile, "tile": tile, "side": side})
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
