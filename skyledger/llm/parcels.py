@@ -9,37 +9,47 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from skyledger.llm.batches import run_bounds
 
+# Spark's own shuffle compression leaves text at nearly its full size. Parcels of so many records repay a stronger one.
+_WORTH_COMPRESSING = 32
+
 
 class Parcels:
     """A kind of record, given as the NumPy type of each field."""
 
     def __init__(self, **fields: np.dtype | str):
         self._fields = {name: np.dtype(kind) for name, kind in fields.items()}
-        self.schema = ", ".join(["address INT", "sender INT", *(f"`{name}` BINARY" for name in fields)])
+        self.schema = ", ".join(["address INT", "sender INT", "compressed BOOLEAN", *(f"`{name}` BINARY" for name in fields)])
 
     def pack(self, sender: int, addresses: np.ndarray, records: Mapping[str, np.ndarray]) -> pa.Table:
         """A row per address, in which the records keep their order."""
         order = np.argsort(addresses, kind="stable")
         bounds = run_bounds(addresses[order])
+        count, compress = len(bounds) - 1, ZstdCompressor(level=3).compress
+        compressed = len(order) >= _WORTH_COMPRESSING * count
         columns = {
             "address": addresses[order[bounds[:-1]]].astype(np.int32),
-            "sender": np.full(len(bounds) - 1, sender, np.int32),
+            "sender": np.full(count, sender, np.int32),
+            "compressed": np.full(count, compressed),
         }
         for name, kind in self._fields.items():
             offsets = pa.array(bounds * kind.itemsize, pa.int32()).buffers()[1]
             data = pa.py_buffer(records[name][order].astype(kind, copy=False).tobytes())
-            columns[name] = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
+            values = pa.Array.from_buffers(pa.binary(), count, [None, offsets, data])
+            columns[name] = pa.array(map(compress, values.to_pylist()), pa.binary()) if compressed else values
         return pa.table(columns)
 
     def unpack(self, rows: pa.Table) -> dict[str, np.ndarray]:
         """The records of this kind in order of ``sender``, each with its ``place`` in the sender's parcel."""
-        first_name, first_kind = next(iter(self._fields.items()))
-        rows = rows.filter(pc.is_valid(rows[first_name])).sort_by("sender")
-        sizes = pc.binary_length(rows[first_name]).to_numpy() // first_kind.itemsize
-        records = {name: np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in self._fields.items()}
+        rows = rows.filter(pc.is_valid(rows[next(iter(self._fields))])).sort_by("sender")
+        decompress, compressed, records = ZstdDecompressor().decompress, rows["compressed"].to_pylist(), {}
+        for name, kind in self._fields.items():
+            values = [decompress(value) if packed else value for value, packed in zip(rows[name].to_pylist(), compressed)]
+            records[name] = np.frombuffer(b"".join(values), kind)
+        sizes = np.fromiter(map(len, values), np.int64) // kind.itemsize
         return records | {"sender": np.repeat(rows["sender"].to_numpy(), sizes), "place": count_up(sizes)}
 
 
