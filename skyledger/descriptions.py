@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import StructField, StructType
 
-# Keys in a column's metadata. Spark shows the first in DESCRIBE; a Parquet folder has no place of its own for the other.
+# Keys in a column's metadata. Spark shows the first in DESCRIBE; a Parquet folder has no other place for the second.
 COLUMN_COMMENT, TABLE_COMMENT = "comment", "table_comment"
 
 _COLUMNS = {
@@ -25,7 +25,7 @@ _COLUMNS = {
     "ingested_at": "The start of the run that fetched the row, in UTC.",
     "data_type": "Forecast or Observed, for the legend of a chart.",
     "diurnal_range": "The highest minus the lowest temperature, in °C.",
-    **{f"temp_ma_{n}d": f"The average of the mean temperature over this and {n - 1} earlier rows, in °C." for n in (3, 7, 30)},
+    **{f"temp_ma_{n}d": f"The average daily mean of this and {n - 1} earlier rows, in °C." for n in (3, 7, 30)},
     "temp_anomaly": "The mean temperature minus its average over up to 30 earlier rows, in °C. Null below 14 of them.",
     "temp_anomaly_zscore": "The anomaly in standard deviations of those earlier rows. Null if they are all equal.",
     "temp_anomaly_label": "Warmer or cooler than normal from an anomaly of 1 °C, and much so from 3 °C.",

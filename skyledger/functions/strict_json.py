@@ -53,7 +53,8 @@ def parse_objects(text: Column, fields: Sequence[str]) -> Column:
         lambda element: F.struct(*[F.try_variant_get(element, f"$.{name}", "variant").alias(name) for name in fields]),
     )
     # A variant cannot hold an object that repeats a field. Such an array is read element by element, and the last wins.
-    texts = _only_if(F.from_json(sealed, "ARRAY<ARRAY<STRING>>", _OPTIONS), lambda pair: F.get(pair, 1) == F.lit([_SEAL]))
+    as_texts = F.from_json(sealed, "ARRAY<ARRAY<STRING>>", _OPTIONS)
+    texts = _only_if(as_texts, lambda pair: F.get(pair, 1) == F.lit([_SEAL]))
     schema = ", ".join(f"{name} VARIANT" for name in fields)
     return F.coalesce(objects, F.transform(texts[0], lambda element: F.from_json(element, schema)))
 

@@ -70,6 +70,6 @@ def serve_while_loading(warehouse: Warehouse, loads: DataFrame, filters: DataFra
 
 @query
 def dashboard_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every dashboard selection showed, from the metrics table as it stood then, while staged loads kept coming."""
+    """What every dashboard selection showed, from the metrics table as it stood then, while loads kept coming."""
     filters = read_input(spark, data_dir, "dashboard_filters")
     return serve_while_loading(seeded_warehouse(spark, data_dir), read_loads(spark, data_dir), filters)

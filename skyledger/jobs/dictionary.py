@@ -54,7 +54,8 @@ def _entries(dataset: str, schema: StructType) -> list[dict]:
 
 
 def _count_nulls(dataset: str, rows: DataFrame) -> DataFrame:
-    counts = rows.agg(F.count("*").alias("row_count"), *(F.count_if(F.isnull(name)).alias(name) for name in rows.columns))
+    nulls = [F.count_if(F.isnull(name)).alias(name) for name in rows.columns]
+    counts = rows.agg(F.count("*").alias("row_count"), *nulls)
     return counts.unpivot("row_count", None, "column_name", "null_rows").withColumn("dataset", F.lit(dataset))
 
 

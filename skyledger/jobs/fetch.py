@@ -96,7 +96,7 @@ def fetch_and_load(
             clock.sleep(service.retry_delay_s)
         started_at = unfinished.pop() if unfinished else clock.now()
         run = fetch_and_land(warehouse.responses, build(locations), replace(service, retries=0), started_at)
-        outcome = _load_if_sound(warehouse, run, on_commit)
+        outcome = _load_or_refuse(warehouse, run, on_commit)
         status = COMMITTED if not outcome["failed_requests"] else RETRY if attempt <= service.retries else FAILED
         entry = {"run_date": today, "attempt": attempt, "started_at": started_at, "status": status} | outcome
         attempts.append(local_rows(warehouse.spark, [entry], FETCH_ATTEMPTS), f"{today}_{attempt}")
@@ -106,13 +106,13 @@ def fetch_and_load(
     return False
 
 
-def _load_if_sound(warehouse: Warehouse, run: FetchRun, on_commit: Callable[[Published], object] | None) -> dict:
-    failed, days = decode(run.responses).where(~is_loadable()).count(), None
-    if not failed:
-        ingest_runs(warehouse, run.responses, on_commit)
-        of_run = warehouse.run_counts.read(
-            key for key in warehouse.run_counts.keys() if key.startswith(f"{epoch_micros(run.started_at)}_")
-        )
-        days = of_run.where("grain = 'load'").select("day_rows", "forecast_rows").first()
-    raw_rows, (merged, forecasts) = count_rows(warehouse.raw.current()), days or (0, 0)
-    return {"failed_requests": failed, "merged_keys": merged, "forecast_keys": forecasts, "raw_rows": raw_rows}
+def _load_or_refuse(warehouse: Warehouse, run: FetchRun, on_commit: Callable[[Published], object] | None) -> dict:
+    ingest_runs(warehouse, run.responses, on_commit)
+    of_run = [key for key in warehouse.run_counts.keys() if key.startswith(f"{epoch_micros(run.started_at)}_")]
+    total = warehouse.run_counts.read(of_run).where("grain = 'load'").first()
+    return {
+        "failed_requests": decode(run.responses).where(~is_loadable()).count(),
+        "merged_keys": total.day_rows if total else 0,
+        "forecast_keys": total.forecast_rows if total else 0,
+        "raw_rows": count_rows(warehouse.raw.current()),
+    }

@@ -46,7 +46,8 @@ def track_faults(faults: DataFrame, violations: DataFrame, at: datetime | None)
     """``faults`` after one more publication: open ones go on or are cleared, and new violations open others."""
     moment = utc_literal(at) if at else F.lit(None).cast("timestamp_ntz")
     standing = faults.where("cleared_at IS NULL").withColumn("fails_now", F.lit(False))
-    seen = violations.withColumns({"opened_at": moment, "blocked_loads": F.lit(int(bool(at))), "fails_now": F.lit(True)})
+    blocked = F.lit(0 if at is None else 1)
+    seen = violations.withColumns({"opened_at": moment, "blocked_loads": blocked, "fails_now": F.lit(True)})
     opening = F.min_by(F.struct("opened_at", *column_names(FAULT_VALUES)), "fails_now").alias("opening")
     cleared_at = F.when(~F.bool_or("fails_now"), moment).alias("cleared_at")
     tracked = (

@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.spread_join import spread_join
 from skyledger.operators.top_rows import top_rows
 from skyledger.sources.scratch import materialize
 
@@ -73,7 +74,9 @@ def _split(members: DataFrame, joins: int, cell_size: int) -> DataFrame:
     pivots = drawn.groupBy("cell").agg(F.sort_array(F.collect_list("vector")).alias("pivots"))
 
     shards = members.withColumn("shard", F.pmod("lot", F.ceil(F.col("size") / _POINTS_PER_SHARD)))
-    shard_pivots = shards.select("cell", "shard").distinct().join(pivots, "cell").toDF("of_cell", "of_shard", "pivots")
+    # At the first split all shards ask for the same cell's pivots.
+    shard_pivots = spread_join(shards.select("cell", "shard").distinct(), pivots, "cell")
+    shard_pivots = shard_pivots.toDF("of_cell", "of_shard", "pivots")
 
     def assign(shard: pd.DataFrame, its_pivots: pd.DataFrame) -> pd.DataFrame:
         return _assign(shard, np.stack(its_pivots["pivots"].iloc[0]), joins, shard["size"].iloc[0] > cell_size)

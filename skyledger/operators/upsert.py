@@ -40,8 +40,9 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], counts: Obs
 
 def _sharded_join(old: DataFrame, new: DataFrame, hot: DataFrame) -> DataFrame:
     keys, shards = hot.columns[:-1], F.coalesce("_shards", F.lit(1))
+    shard = F.pmod(F.xxhash64(F.spark_partition_id(), *old.columns), shards)
     old, new = (side.join(F.broadcast(hot), keys, "left") for side in (old, new))
-    dealt = old.withColumn("_shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), shards)).drop("_shards")
+    dealt = old.withColumn("_shard", shard).drop("_shards")
     copies = new.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     # A hot key is stored for certain, so a shard that got none of its rows inserts nothing.
     return dealt.join(copies, [*keys, "_shard"], "full").where("_stored OR _shards IS NULL")

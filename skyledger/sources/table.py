@@ -1,4 +1,4 @@
-"""Two ways of writing Parquet so that no reader ever meets half a result. One job writes at a time; any number may read.
+"""Two ways of writing Parquet so that no reader ever meets half a result. One job writes at a time.
 
 Overwriting a folder deletes it first, so a failed job would lose the table. A ``Table`` is therefore written to a new
 folder, and then a small pointer file is switched to it. A ``Log`` only ever gains folders::
@@ -70,7 +70,7 @@ class Table:
         about: Description | None = None,
     ):
         self.spark, self.path, self.dated_by = spark, path, dated_by
-        self._ddl, self._required, self._about = schema, required, about
+        self._ddl, self._required, self._about, self._number = schema, required, about, 0
 
     @cached_property
     def schema(self) -> StructType:
@@ -83,9 +83,14 @@ class Table:
 
     def current(self) -> Published:
         """The state in force. A table that was never written is empty and has the number 0."""
-        if not (names := self._pointers.names()):
+        # A stream asks again and again, so the folder is listed only if the pointer seen last is not there.
+        if not self._pointers.holds(_pointer_file(number := self._number)):
+            number = max((int(name.removesuffix(".json")) for name in self._pointers.names()), default=0)
+        while self._pointers.holds(_pointer_file(number + 1)):
+            number += 1
+        if not number:
             return Published(self, {}, 0, self.schema, {})
-        pointer, number = json.loads(self._pointers.read_text(names[-1])), int(names[-1].removesuffix(".json"))
+        self._number, pointer = number, json.loads(self._pointers.read_text(_pointer_file(number)))
         schema = StructType.fromJson(pointer["schema"])
         return Published(self, dict(pointer["folders"]), number, schema, pointer["notes"])
 
@@ -109,7 +114,7 @@ class Table:
         """Switch the pointer to ``folders``."""
         pointer = {"folders": sorted(folders.items()), "schema": self.schema.jsonValue(), "notes": notes}
         text = json.dumps(pointer, default=datetime.isoformat)
-        self._pointers.create_text(f"{self.current().number + 1:010d}.json", text)
+        self._pointers.create_text(_pointer_file(self.current().number + 1), text)
         return self.current()
 
     def replace(self, rows: DataFrame, parts: Iterable[int] | None = None, **notes) -> Published:
@@ -166,6 +171,10 @@ def parts_of(rows: DataFrame, *dates: Column | str) -> set[int]:
     return set(parts.agg(F.collect_set("part")).first()[0])
 
 
+def _pointer_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _read(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else local_rows(spark, [], schema)
 

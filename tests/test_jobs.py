@@ -150,7 +150,8 @@ def test_an_old_correction_rewrites_only_the_parts_that_it_changes(warehouse):
         assert bag(warehouse.metrics.read()) == bag(build_metrics(clean(warehouse.raw.read())))
         return [{part for part, _ in old.folders.items() ^ old.table.current().folders.items()} for old in before]
 
-    rows = [raw_row(day, rain=rain, city=city) for day in range(-700, 200, 3) for city, rain in (("A", 2.0), ("Dry", 0.0))]
+    climates = {"A": 2.0, "Dry": 0.0}
+    rows = [raw_row(day, rain=rain, city=city) for day in range(-700, 200, 3) for city, rain in climates.items()]
     create_raw_table(warehouse.raw, frame(rows))
     refresh(warehouse, at(200))
     assert rewritten(201, raw_row(-700, 30.0)) == [{20240}, {20240}]

@@ -31,7 +31,8 @@ def test_a_day_is_retried_whole_logged_once_and_reported_when_it_fails(warehouse
 
     def with_outage(locations):
         """The made-up service is down for city B, except in the fifth minute of the first day."""
-        return build_requests(locations).selectExpr("*", f"city = 'B' AND {now != at(1) + timedelta(minutes=4)} AS down")
+        is_down = now != at(1) + timedelta(minutes=4)
+        return build_requests(locations).selectExpr("*", f"city = 'B' AND {is_down} AS down")
 
     def run_day() -> bool:
         service = Service("test:", lambda request: Answer(200, "<html>" if request.row["down"] else good))
@@ -84,7 +85,8 @@ def test_a_fault_is_followed_from_the_load_that_brings_it_to_the_one_that_clears
         ("staging", "min_not_above_max", "A|2026-01-01", at(5, 7), None, 1, 7.0, 4.0, None, None),
     ]
     assert warehouse.check_report.read().count() == 5 * 15
-    failing = [c.name for name, checks in SUITE.items() for c in checks if list_violations(warehouse, name, c.name).count()]
+    checks = [(dataset, check.name) for dataset in SUITE for check in SUITE[dataset]]
+    failing = [name for dataset, name in checks if list_violations(warehouse, dataset, name).count()]
     assert failing == ["min_not_above_max", "valid_range"]
 
 
@@ -92,7 +94,7 @@ def test_a_selection_sees_the_publication_in_force_when_it_was_viewed(warehouse,
     create_raw_table(warehouse.raw, frame([raw_row(1, 2.0), raw_row(2, 4.0), raw_row(2, city="B")]))
     loads = loads_of(load(3, raw_row(1, 8.0)), load(4, raw_row(2, None)), load(5, raw_row(2, 0.0)))
     views = [at(3), at(3, 7), at(4, 7), None]
-    selections = [{"filter_id": n, "cities": ["A"], "start_date": on(2), "viewed_at": view} for n, view in enumerate(views)]
+    selections = [{"filter_id": n, "cities": ["A"], "start_date": on(2), "viewed_at": t} for n, t in enumerate(views)]
     filters = frame(selections, schemas.DASHBOARD_FILTERS)
     stop_before_publishing("metrics", nth=3)
     with pytest.raises(Stopped):
@@ -119,7 +121,8 @@ def test_change_extracts_add_up_to_the_metrics_table(warehouse, tmp_path):
         [("A|2026-04-10", "delete"), ("A|2026-04-11", "update"), ("A|2026-04-12", "insert")]
     )
     followed = {row.weather_id: row for row in first + second}
-    assert Counter(row[:-1] for row in followed.values() if row.change_type != "delete") == bag(warehouse.metrics.read())
+    remaining = Counter(row[:-1] for row in followed.values() if row.change_type != "delete")
+    assert remaining == bag(warehouse.metrics.read())
     assert export().current_folder().endswith("000002")
 
 

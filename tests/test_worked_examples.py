@@ -33,7 +33,7 @@ def place(city: str | None, latitude: float | None = 0.0, longitude: float = 0.0
     return {"city": city, "latitude": latitude, "longitude": longitude, "region_name": region}
 
 
-def selection(number: int, cities: list | None, start: int | None = None, end: int | None = None, viewed_at=None) -> dict:
+def selection(number: int, cities: list | None, start=None, end=None, viewed_at=None) -> dict:
     dates = {"start_date": start and on(start), "end_date": end and on(end)}
     return {"filter_id": number, "cities": cities, "viewed_at": viewed_at} | dates
 
@@ -65,7 +65,8 @@ def test_the_current_version_outlives_an_unusable_row(check):
 
 
 def test_the_revision_trail_can_become_observed_twice(check):
-    some, every = "temperature_mean,precipitation_mm", "temperature_mean,precipitation_mm,wind_speed_max_kmh,is_forecast"
+    some = "temperature_mean,precipitation_mm"
+    every = f"{some},wind_speed_max_kmh,is_forecast"
     expected = [(1, None, None, None, False), (2, 3, 1, some, False), (3, -1, 1, every, True)]
     expected += [(4, 1, -1, every, False), (5, -2, 1, every, True)]
     columns = "version_no mean_change rain_change changed_columns became_observed"
@@ -137,7 +138,8 @@ def test_a_city_is_stale_from_twenty_five_whole_hours(check):
     rows = series("Now", [1.0] * 3, first=8, is_forecast=True, ingested_at=at(10))
     rows += [raw_row(1, city="Fresh", ingested_at=at(9, 5) + timedelta(seconds=1))]
     rows += [raw_row(1, None, city="Stale", ingested_at=at(9, 5))]
-    expected = [("Now", 0, "fresh", 2), ("Fresh", 24, "fresh", 0), ("Stale", 25, "stale", 0), ("Listed", None, "never", 0)]
+    expected = [("Now", 0, "fresh", 2), ("Fresh", 24, "fresh", 0), ("Stale", 25, "stale", 0)]
+    expected += [("Listed", None, "never", 0)]
     tables = {"weather_daily": rows, "locations": [place("Listed"), place(None)]}
     check("source_freshness", expected, "city age_hours status overdue_forecasts", **tables)
 
@@ -158,7 +160,8 @@ def test_gaps_lie_between_usable_days(check):
 
 def test_seven_missing_days_are_interpolated_and_eight_are_not(check):
     expected = [(on(1), 0, "given"), (on(9), 1, "given"), (on(18), 1.01, "given")]
-    expected += [(on(day), mean, "interpolated") for day, mean in enumerate([0.13, 0.25, 0.38, 0.5, 0.63, 0.75, 0.88], 2)]
+    eighths = [0.13, 0.25, 0.38, 0.5, 0.63, 0.75, 0.88]
+    expected += [(on(day), mean, "interpolated") for day, mean in enumerate(eighths, 2)]
     expected += [(on(day), None, "missing") for day in range(10, 18)]
     check("gap_filled_series", expected, "weather_date temperature_mean origin", weather_daily=GAPS)
 
@@ -181,18 +184,21 @@ NEW_YEARS = series("A", [9.0] * 10, first=-369) + series("A", [11.0] * 10, [1.0]
 
 
 def test_normals_pool_days_across_the_end_of_a_leap_year(check):
-    check("climate_normals", [("A", day, 20, 10, 1.03, 0.5) for day in (364, 365, 366, 1, 2, 3)], weather_daily=NEW_YEARS)
+    expected = [("A", day, 20, 10, 1.03, 0.5) for day in (364, 365, 366, 1, 2, 3)]
+    check("climate_normals", expected, weather_daily=NEW_YEARS)
 
 
 def test_a_departure_uses_the_rounded_normal_and_is_null_without_one(check):
     expected = [(on(3), 10, 1, 0.97, 0.5), (on(4), None, None, None, None)]
     columns = "weather_date normal_temp temp_departure departure_zscore rain_departure_mm"
-    check("departure_from_normal", expected, columns, "weather_date IN ('2026-01-03', '2026-01-04')", weather_daily=NEW_YEARS)
+    days = "weather_date IN ('2026-01-03', '2026-01-04')"
+    check("departure_from_normal", expected, columns, days, weather_daily=NEW_YEARS)
 
 
 def test_a_record_needs_thirty_earlier_values_of_its_month_and_no_tie(check):
     rains = [0.0, 5.0, *[0.0] * 27, 6.0, 6.0]
-    rows = series("A", [1.0] * 31, rains, first=-364) + [raw_row(1, rain=7.0, temperature_max=40.0), raw_row(32, rain=9.0)]
+    rows = series("A", [1.0] * 31, rains, first=-364)
+    rows += [raw_row(1, rain=7.0, temperature_max=40.0), raw_row(32, rain=9.0)]
     check("record_days", [("A", on(1), "rain", 7, 6, date(2025, 1, 30))], weather_daily=rows)
 
 
@@ -200,7 +206,8 @@ def test_a_chart_takes_its_values_from_the_whole_series(check):
     rows = series("A", [1.0, 2.0, 3.0], [2.0, 0.0, 0.5]) + [raw_row(9, 10.0, 0.25, is_forecast=True), raw_row(10)]
     values = {"temperature_mean": 10, "temp_ma_3d": 5, "temp_ma_7d": 4, "temp_ma_30d": 4}
     values |= {"rainfall_7d_mm": 2.75, "rainfall_30d_mm": 2.75, "dry_spell_length_days": 3}
-    filters = [selection(1, ["A", "A", None, "a"], 9, 9), selection(2, ["A"], 9, 1), selection(3, []), selection(4, None)]
+    filters = [selection(1, ["A", "A", None, "a"], 9, 9), selection(2, ["A"], 9, 1)]
+    filters += [selection(3, []), selection(4, None)]
     expected = [(1, "A", on(9), metric, "Forecast", value) for metric, value in values.items()]
     check("dashboard_series", expected, weather_daily=rows, dashboard_filters=filters)
 
@@ -244,7 +251,8 @@ def test_the_leaderboard_keeps_ten_a_side_and_breaks_ties_by_name(check):
 
 
 def test_a_baseline_holds_up_to_thirty_earlier_rows(check):
-    expected = [(on(1), 0, None, None), (on(2), 1, 31, None), (on(3), 2, 16, 21.21), (on(31), 30, 2, 5.48), (on(32), 30, 1, 0)]
+    expected = [(on(1), 0, None, None), (on(2), 1, 31, None), (on(3), 2, 16, 21.21)]
+    expected += [(on(31), 30, 2, 5.48), (on(32), 30, 1, 0)]
     columns, days = "weather_date baseline_days temp_baseline_30d temp_stddev_30d", "baseline_days IN (0, 1, 2, 30)"
     check("anomaly_baseline", expected, columns, days, weather_daily=series("A", [31.0] + [1.0] * 31))
 
@@ -252,7 +260,8 @@ def test_a_baseline_holds_up_to_thirty_earlier_rows(check):
 def test_an_outlook_takes_the_first_of_equal_days_and_a_spell_that_began_before(check):
     rows = series("A", [0.0, 0.0]) + [raw_row(1, city="B", is_forecast=True)]
     rows += series("A", [1.0, 2.0, 2.0], [0.99, 1.0, 2.0], first=3, is_forecast=True, temperature_max=9.0)
-    expected = [("A", 3, on(3), on(5), 1.67, 3.99, 9, on(3), on(4), 3), ("B", 1, on(1), on(1), 10, 0, None, None, None, 1)]
+    expected = [("A", 3, on(3), on(5), 1.67, 3.99, 9, on(3), on(4), 3)]
+    expected += [("B", 1, on(1), on(1), 10, 0, None, None, None, 1)]
     check("forecast_outlook", expected, weather_daily=rows)
 
 
@@ -299,7 +308,8 @@ def test_only_a_null_key_fails_a_load(check):
 
 def test_a_move_is_a_kilometre_from_the_previous_load(check):
     # A hundredth of a degree of latitude is 1,112 m.
-    loads = [row for day, north in enumerate([0, 0.008, 0.016, 0.026], 1) for row in load(day, raw_row(1, latitude=north))]
+    latitudes = [0, 0.008, 0.016, 0.026]
+    loads = [row for day, north in enumerate(latitudes, 1) for row in load(day, raw_row(1, latitude=north))]
     check("location_moves", [(at(4, 7), 0.016, 1112)], "arrived_at from_latitude distance_m", weather_loads=loads)
 
 
@@ -311,7 +321,8 @@ def test_the_last_valid_submission_moves_or_adds_a_city(check):
     lists += [submitted(3, 1, ("B", 6), ("b", 0), ("C", 0))]
     listing = [place("A", region="North"), place("B", 5.0, region="South"), place("B", 6.0), place("C", None)]
     expected = [("A", 4, "North", "moved"), ("B", 6, None, "kept"), ("b", 0, None, "added"), ("C", 0, None, "moved")]
-    check("location_registry_merge", expected, "city latitude region_name action", locations=listing, location_lists=lists)
+    columns = "city latitude region_name action"
+    check("location_registry_merge", expected, columns, locations=listing, location_lists=lists)
 
 
 def test_the_audit_finds_each_problem_of_a_city_list(check):
@@ -319,7 +330,7 @@ def test_the_audit_finds_each_problem_of_a_city_list(check):
     listing = [place(None, 90, 180), place("A", 90, 180), place("A", 90, 180, "North"), place("A", 91), place("Z", 91)]
     listing += [place("B"), place("C"), place("D"), place(composed, 1), place(decomposed, 2), place("Ser", 3)]
     expected = [(None, 90, "no_city", None), ("A", 90, "repeated", None), ("A", 90, "several_sites", None)]
-    expected += [("A", 91, "several_sites", None), ("A", 91, "bad_coordinates", None), ("Z", 91, "bad_coordinates", None)]
+    expected += [("A", 91, "several_sites", None), *((city, 91, "bad_coordinates", None) for city in "AZ")]
     expected += [("B", 0, "shared_site", "C"), ("C", 0, "shared_site", "B"), ("D", 0, "shared_site", "B")]
     expected += [(composed, 1, "lookalike_name", decomposed), (decomposed, 2, "lookalike_name", composed)]
     check("location_audit", expected, "city latitude problem other_city", locations=listing)
@@ -340,7 +351,8 @@ def test_a_stream_keeps_the_newest_answer_of_a_day_and_passes_over_bad_ones(chec
 
 
 def test_run_health_counts_a_repeated_response_once(check):
-    check("stream_fetch_failure_alerts", [(at(1), 1, 0, 0, 0, False), (at(2), 4, 1, 1, 0.5, True)], api_responses=ANSWERS)
+    expected = [(at(1), 1, 0, 0, 0, False), (at(2), 4, 1, 1, 0.5, True)]
+    check("stream_fetch_failure_alerts", expected, api_responses=ANSWERS)
 
 
 def test_a_revised_baseline_takes_a_day_off_the_watch_list(check):
@@ -351,5 +363,7 @@ def test_a_revised_baseline_takes_a_day_off_the_watch_list(check):
 
 def test_a_current_dry_spell_crosses_the_year_and_ignores_later_forecasts(check):
     rows = [raw_row(-40, rain=1.0), raw_row(-1, is_forecast=None), raw_row(2), raw_row(3, rain=9.0, is_forecast=True)]
-    rows += [raw_row(2, rain=5.0, ingested_at=None), raw_row(1, rain=1.0, city="Wet"), raw_row(1, city="C", is_forecast=True)]
-    check("stream_dry_spell_watch", [("A", on(2), on(-40), 2, on(-1)), ("Wet", on(1), on(1), 0, None)], weather_daily=rows)
+    rows += [raw_row(2, rain=5.0, ingested_at=None), raw_row(1, rain=1.0, city="Wet")]
+    rows += [raw_row(1, city="C", is_forecast=True)]
+    expected = [("A", on(2), on(-40), 2, on(-1)), ("Wet", on(1), on(1), 0, None)]
+    check("stream_dry_spell_watch", expected, weather_daily=rows)
