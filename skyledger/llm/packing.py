@@ -35,8 +35,8 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id:
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
 
     def cut(texts: list[str]) -> Iterator[tuple]:
-        for text in texts:
-            ids = np.append(fast_ids(definition.value, text), np.uint32(end_id)).astype(ID_TYPE, copy=False)
+        for ids in fast_ids(definition.value, texts):
+            ids = np.append(ids, np.uint32(end_id)).astype(ID_TYPE, copy=False)
             bounds = pairwise([0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)])
             yield ([(piece, start, end - start, ids[start:end].tobytes()) for piece, (start, end) in enumerate(bounds)],)
 
@@ -109,11 +109,14 @@ def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     return spark.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, columns))))
 
 
-def fast_ids(definition: str, text: str) -> np.ndarray:
+def fast_ids(definition: str, texts: list[str]) -> Iterator[np.ndarray]:
     """The ids of ``bpe.Codec``, several times faster through tiktoken wherever that can express the tokenizer."""
-    if len(text) <= _MAX_COMPILED_CHARS and (compiled := _compiled(definition)):
-        return compiled.encode_to_numpy(text, allowed_special="all")
-    return np.frombuffer(codec_of(definition).encode(text), ID_TYPE)
+    compiled = _compiled(definition)
+    for text in texts:
+        if compiled and len(text) <= _MAX_COMPILED_CHARS:
+            yield compiled.encode_to_numpy(text, allowed_special="all")
+        else:
+            yield np.frombuffer(codec_of(definition).encode(text), ID_TYPE)
 
 
 @lru_cache(maxsize=1)

@@ -77,7 +77,7 @@ def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark):
 @given(text=TEXTS)
 def test_any_text_gets_the_ids_of_the_library(name, text):
     assert np.frombuffer(own(Codec, name).encode(text), "<u4").tolist() == ids_of(text, name)
-    assert fast_ids(definition_of(name), text).tolist() == ids_of(text, name)
+    assert next(fast_ids(definition_of(name), [text])).tolist() == ids_of(text, name)
 
 
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
