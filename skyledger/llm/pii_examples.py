@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.columns import texts_of
 from skyledger.llm.pii_candidates import CUES, OTHER_CUES, iban_remainder
 from skyledger.llm.pii_rules import KINDS, Span, digits_of, luhn_sum
+from skyledger.llm.samples import draw
 
 Example = tuple[str, list[Span]]
 
@@ -44,9 +45,9 @@ _PASSAGE_CHARS = 120
 def planted_examples(documents: DataFrame, count: int = 8_000, seed: int = 0) -> list[Example]:
     """``count`` short texts with their true spans. At most ``count`` passages of 120 characters are collected."""
     middle = F.substring("text", (F.length("text") / 2).cast("int"), _PASSAGE_CHARS).alias("passage")
-    drawn = texts_of(documents).select(F.xxhash64("doc_id").alias("order"), middle).orderBy("order", "passage")
+    drawn = draw(texts_of(documents).select("doc_id", middle), count, documents.count())
     # A passage may hold real personal data, which must not pass for a counter-example.
-    passages = [re.sub("[0-9@]", "", row.passage) for row in drawn.take(count)] or [""]
+    passages = [re.sub("[0-9@]", "", row.passage) for row in drawn.collect()] or [""]
     random = Random(seed)
     return [_example(passages[number % len(passages)], random) for number in range(count)]
 

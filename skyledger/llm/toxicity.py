@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import map_texts
 from skyledger.llm.boosting import sigmoid
 from skyledger.llm.columns import doc_id, texts_of, whole_text
+from skyledger.llm.samples import draw
 from skyledger.llm.toxicity_grammar import COMMON_ABUSE, SYMBOL_OF_WORD, THREAT_TERM, WORD, Matcher
 from skyledger.sources.scratch import materialize
 
@@ -69,9 +70,9 @@ def fit_toxicity_model(
     """
     labels = labels.select(doc_id(), F.col("toxic").cast("int")).where("toxic IN (0, 1) AND doc_id IS NOT NULL")
     labels = materialize(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
-    clean, toxic = (labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1))
-    drawn = clean.limit(examples_per_class).unionByName(toxic.limit(examples_per_class))
-    examples = texts_of(documents).join(F.broadcast(drawn), "doc_id")
+    labelled = Counter(dict(labels.groupBy("toxic").count().collect()))
+    clean, toxic = (draw(labels.where(F.col("toxic") == label), examples_per_class, labelled[label]) for label in (0, 1))
+    examples = texts_of(documents).join(F.broadcast(clean.unionByName(toxic)), "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = materialize(examples.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
 
@@ -82,8 +83,7 @@ def fit_toxicity_model(
     *weights, allowance, bias = _fit_weights(examples, terms).tolist()
 
     # Undo the change in base rate that drawing the classes separately has made.
-    drawn_share = {label: min(1, examples_per_class / size) for label, size in labels.groupBy("toxic").count().collect()}
-    bias += log(drawn_share[0] / drawn_share[1])
+    bias += log(min(1, examples_per_class / labelled[0]) / min(1, examples_per_class / labelled[1]))
     return ToxicityModel({term: weight for term, weight in zip(terms, weights) if weight > 0}, bias, allowance)
 
 
