@@ -24,12 +24,12 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
     """Patterns that use every piece once: first those that are exactly full, then the rest by best fit.
 
     From the longest piece down, the gap beside it is looked up among the sums of the pieces still available. Gaps that
-    one piece fills go first, since that never costs a sequence; then those that take two or three.
+    one piece fills go first, since that never costs a sequence; then those that take two, then three.
     """
     stock, patterns = _Stock(histogram, capacity), []
-    for most in (1, MAX_COMPLEMENT):
+    for most in range(1, MAX_COMPLEMENT + 1):
         for length in sorted(histogram, reverse=True):
-            while stock.counts[length] and (pieces := stock.completed(length, most)):
+            while stock.counts[length] and (pieces := stock.completed(length, most, may_narrow=most > 1)):
                 repeats = int(min(stock.counts[part] // times for part, times in pieces.items()))
                 for part, times in pieces.items():
                     stock.add(part, -times * repeats)
@@ -79,13 +79,21 @@ class _Stock:
             self._apply_factor(length, before, range(1, MAX_COMPLEMENT + 1), -1)
             self._apply_factor(length, after, range(MAX_COMPLEMENT, 0, -1), 1)
 
-    def completed(self, length: int, most: int) -> Counter | None:
-        """A piece of this length and the fewest others, ``most`` at most, that fill a sequence exactly."""
-        gap = self._capacity - length
-        self.add(length, -1)
-        size = next((size for size in range(most + 1) if self._ways[size, gap]), None)
-        pieces = None if size is None else Counter([length, *self._combination(gap, size)])
-        self.add(length, 1)
+    def completed(self, length: int, most: int, may_narrow: bool = False) -> Counter | None:
+        """A piece of this length and the fewest others, ``most`` at most, that fill a sequence exactly.
+
+        A gap for which there are none may first be narrowed by the longest pieces that fit, one after the other.
+        """
+        gap, opening, following, size = self._capacity, [], [length], None
+        while following and size is None:
+            opening.append(following[-1])
+            self.add(opening[-1], -1)
+            gap -= opening[-1]
+            size = next((size for size in range(most + 1) if self._ways[size, gap]), None)
+            following = np.flatnonzero(self.counts[: gap + 1])[-1:].tolist() if may_narrow else []
+        pieces = None if size is None else Counter(opening + self._combination(gap, size))
+        for taken in opening:
+            self.add(taken, 1)
         return pieces
 
     def _combination(self, gap: int, size: int) -> list[int] | None:

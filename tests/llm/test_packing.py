@@ -85,6 +85,12 @@ def test_exact_complements_save_what_best_fit_wastes():
     assert (sequences_in(plan_sequences(histogram, 100)), sequences_in(best_fit(histogram, 100))) == (900, 1100)
 
 
+def test_pieces_too_short_to_fill_a_gap_in_threes_are_packed_tightly_too():
+    lengths = Random(1).choices(range(150, 500), k=5000)
+    planned, by_best_fit = (sequences_in(method(Counter(lengths), 2048)) for method in (plan_sequences, best_fit))
+    assert planned <= ceil(sum(lengths) / 2048) + 1 < by_best_fit
+
+
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 4) | st.integers(1, 10**12)))
 def test_a_plan_uses_every_piece_once_and_its_size_does_not_depend_on_the_counts(histogram):
     patterns, used = plan_sequences(histogram, 40), Counter()
