@@ -17,6 +17,7 @@ from skyledger.llm.columns import whole_text
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 FEATURE_BITS = 16
+PHRASE_GRAMS, FOREIGN_SHARE = 32, 0.1
 
 _GRAM = np.dtype("<u4")
 _PADDING = b" " * (_GRAM.itemsize - 1)
@@ -31,14 +32,19 @@ class LanguageModel(NamedTuple):
     log_probabilities: np.ndarray
 
     def likelihoods(self, text: str) -> np.ndarray | None:
-        """The likelihood of the whole text in each language, scaled to sum to 1. None for a text without letters."""
+        """The likelihood of the whole text in each language, scaled to sum to 1. None for a text without letters.
+
+        Any phrase may be foreign, like a quotation or an advertisement. That bounds what one phrase can prove, so a
+        short or mixed text leaves room for other evidence.
+        """
         features = _features(text)
         if not len(features):
             return None
+        logs = self.log_probabilities.take(features, axis=0)
         # Every byte is part of several n-grams, but is evidence only once.
-        logs = self.log_probabilities.take(features, axis=0).sum(axis=0, dtype=float) / _GRAM.itemsize
-        relative = np.exp(logs - logs.max())
-        return relative / relative.sum()
+        phrases = _normalized(np.add.reduceat(logs, np.arange(0, len(logs), PHRASE_GRAMS)) / _GRAM.itemsize)
+        doubted = (1 - FOREIGN_SHARE) * phrases + FOREIGN_SHARE / len(self.languages)
+        return _normalized(np.log(doubted).sum(axis=0, dtype=float))
 
 
 def language_code(tag: Column | str) -> Column:
@@ -62,6 +68,11 @@ def fit_language_model(documents: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
+def _normalized(logs: np.ndarray) -> np.ndarray:
+    relative = np.exp(logs - logs.max(axis=-1, keepdims=True))
+    return relative / relative.sum(axis=-1, keepdims=True)
+
+
 def _features(text: str) -> np.ndarray:
     letters = _PADDING + text.lower().encode().translate(_LETTERS_ONLY) + _PADDING
     grams = np.ndarray(len(letters) - len(_PADDING), _GRAM, letters, strides=(1,)).copy()

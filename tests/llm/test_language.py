@@ -50,6 +50,7 @@ def found(spark, model):
         (7, None, None),
         (8, "http://other.info/", page("", "xx")),
         (9, "http://" + "x" * 5000, page("hotel " * 50 + "ch&acirc;teau " * 100_000 + "<script" * 9000)),
+        (11, None, page(sentence("de", 9) + " " + sentence("en", 5), "en")),
         (None, "::not an address::", page(sentence("de"))),
         *[(10, "http://twice.co.uk/", page("?"))] * 2,
     ]
@@ -67,6 +68,10 @@ def test_the_host_decides_an_ambiguous_text(found):
     assert (found[2].lang, found[2].host) == ("de", "www.blatt.org") and found[2].text_lang != "de"
 
 
+def test_the_declaration_decides_a_short_mixed_text(found):
+    assert (found[11].lang, found[11].text_lang) == ("en", "de")
+
+
 def test_a_new_host_takes_after_its_domain_then_its_suffix(found):
     assert [found[page_id].lang for page_id in (3, 4, 6, 10)] == ["de", "fr", "en", "en"]
     assert found[3].text_lang is None
