@@ -88,7 +88,7 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary, self._merge = vocabulary, Merger(vocabulary.merges)
-        self._chunks, self._words = Memo(self._encode_chunk), Memo(self._encode_word)
+        self._chunks = Memo(self._encode_chunk)
         tokens = vocabulary.ids | vocabulary.special_ids
         self._strings = np.full(max(tokens.values()) + 1, "", object)
         self._strings[list(tokens.values())] = list(tokens)
@@ -111,11 +111,9 @@ class Codec:
         return "".join(strings).translate(self._to_bytes).encode("latin-1", "replace").decode(errors="replace")
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self._words.__getitem__, self._vocabulary.words(chunk)))
-
-    def _encode_word(self, word: str) -> bytes:
-        id_of = self._vocabulary.ids.__getitem__
-        ids = self._merge([*map(id_of, word[:-1]), id_of(word[-1] + self._vocabulary.word_end)])
+        ids, id_of = [], self._vocabulary.ids.__getitem__
+        for word in self._vocabulary.words(chunk):
+            ids += self._merge([*map(id_of, word[:-1]), id_of(word[-1] + self._vocabulary.word_end)])
         return struct.pack(f"<{len(ids)}I", *ids)
 
 

@@ -80,8 +80,7 @@ class PrefixCounter:
         for token in vocabulary.ids:
             self._tokens.add_word(token, token)
         self._tokens.make_automaton()
-        self._chunks, self._words = Memo(self._chunk_steps), Memo(self._word_steps)
-        self._stay_apart = Memo(self._encode_as_themselves)
+        self._chunks, self._stay_apart = Memo(self._chunk_steps), Memo(self._encode_as_themselves)
 
     def __call__(self, text: str) -> np.ndarray:
         steps = array(_STEP, [0])
@@ -94,7 +93,7 @@ class PrefixCounter:
         return np.cumsum(steps, dtype=np.int32)
 
     def _chunk_steps(self, chunk: str) -> bytes:
-        by_words = b"".join(map(self._words.__getitem__, self._vocabulary.words(chunk)))
+        by_words = b"".join(map(self._word_steps, self._vocabulary.words(chunk)))
         spaces = LEADING_SPACE.match(chunk).end()
         if not 1 < spaces < len(chunk):
             return by_words

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 _SPACE = r"\t-\r \x85\xa0  -     　"
 LEADING_SPACE = re.compile(f"[{_SPACE}]*")
 # No word reaches from one chunk into the next, so chunks can be encoded, and remembered, one by one.
-CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+CHUNK = re.compile(rf"[{_SPACE}]*+(?:[^\W\d_]++(?=[ .,])|[^{_SPACE}]+)|[{_SPACE}]+")
 
 # Vocabulary strings spell these bytes as themselves, and the others as U+0100, U+0101 and so on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -99,7 +99,7 @@ class Memo(dict):
 
     MAX_KEY_LENGTH = 64
 
-    def __init__(self, compute: Callable, capacity: int = 340_000):
+    def __init__(self, compute: Callable, capacity: int = 690_000):
         self._compute, self._capacity = compute, capacity
 
     def __missing__(self, key: Sized):
