@@ -60,5 +60,6 @@ def sigmoid(log_odds: np.ndarray | float) -> np.ndarray:
 
 def _gains(cell: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, leaves: int) -> np.ndarray:
     """For each cut of one feature, how far the loss falls if every leaf is split there."""
-    g, h = (np.bincount(cell, sums, leaves * LEVELS).reshape(leaves, -1).cumsum(axis=1) for sums in (gradient, curvature))
+    histograms = (np.bincount(cell, values, leaves * LEVELS) for values in (gradient, curvature))
+    g, h = (histogram.reshape(leaves, LEVELS).cumsum(axis=1) for histogram in histograms)
     return (g**2 / (h + _RIDGE) + (g[:, -1:] - g) ** 2 / (h[:, -1:] - h + _RIDGE)).sum(axis=0)

@@ -40,7 +40,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, also_decode: boo
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Per row of ``doc_id`` and ``ids``: ``doc_id`` and the ``decoded`` text. Null is empty; unknown ids are skipped."""
+    """Per row: ``doc_id`` and the text ``decoded`` from its ``ids``. Null is empty; unknown ids are skipped."""
     definition = broadcast_tokenizer(encoded.sparkSession, tokenizer_path)
 
     def decode(rows: list[bytes]) -> Iterator[tuple]:

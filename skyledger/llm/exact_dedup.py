@@ -27,7 +27,10 @@ def md5_bytes(content: Column) -> Column:
 
 
 def find_exact_duplicates(
-    documents: DataFrame, normalize: OfText | None = None, prefer: OfText | None = None, content_hash: OfText = md5_bytes
+    documents: DataFrame,
+    normalize: OfText | None = None,
+    prefer: OfText | None = None,
+    content_hash: OfText = md5_bytes,
 ) -> DataFrame:
     """Per row: ``doc_id``, the ``keep_id`` of its group of equal texts, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -59,7 +62,10 @@ def find_exact_duplicates(
 
 
 def drop_exact_duplicates(
-    documents: DataFrame, normalize: OfText | None = None, prefer: OfText | None = None, content_hash: OfText = md5_bytes
+    documents: DataFrame,
+    normalize: OfText | None = None,
+    prefer: OfText | None = None,
+    content_hash: OfText = md5_bytes,
 ) -> DataFrame:
     """The row that stays of each group, with all its columns, in one shuffle.
 

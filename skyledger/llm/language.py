@@ -93,7 +93,8 @@ def _with_host_prior(pages: DataFrame, languages: list[str]) -> DataFrame:
     vote = F.coalesce(F.when(F.col("host") != "", F.col("likelihood")), _vector([0.0] * count))
     tables = [pages.withColumn("vote", vote)]
     for depth in range(len(_LEVELS)):
-        groups = tables[-1].groupBy(*_LEVELS[depth:]).agg(_sum("vote", count).alias("votes"), F.count("*").alias("size"))
+        members = tables[-1].groupBy(*_LEVELS[depth:])
+        groups = members.agg(_sum("vote", count).alias("votes"), F.count("*").alias("size"))
         tables.append(materialize(groups.withColumn("vote", _shares(F.col("votes"))), "votes"))
 
     crawl = _vector(tables[-1].agg(_sum("vote", count)).first()[0])

@@ -38,7 +38,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id:
         for ids in fast_ids(definition.value, texts):
             ids = np.append(ids, np.uint32(end_id)).astype(ID_TYPE, copy=False)
             bounds = pairwise([0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)])
-            yield ([(piece, start, end - start, ids[start:end].tobytes()) for piece, (start, end) in enumerate(bounds)],)
+            yield ([(n, start, end - start, ids[start:end].tobytes()) for n, (start, end) in enumerate(bounds)],)
 
     schema = "pieces ARRAY<STRUCT<piece INT, start BIGINT, length BIGINT, ids BINARY>>"
     return map_texts(texts_of(documents), cut, schema).select("doc_id", F.inline("pieces"))
@@ -83,7 +83,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id"
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per sequence of packed pieces: its ``ids``, its ``length``, and the ``doc_ids`` that start at ``offsets``."""
     sequences = packed.groupBy("sequence_id").agg(
-        F.sum("length").alias("length"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+        F.sum("length").alias("length"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"),
     )
     return sequences.select(
         "sequence_id",

@@ -22,7 +22,7 @@ class Parcels:
 
     def __init__(self, **fields: np.dtype | str):
         self._fields = {name: np.dtype(kind) for name, kind in fields.items()}
-        self.schema = ", ".join(["address INT", "sender INT", "compressed BOOLEAN", *(f"`{name}` BINARY" for name in fields)])
+        self.schema = "address INT, sender INT, compressed BOOLEAN" + "".join(f", `{name}` BINARY" for name in fields)
 
     def pack(self, sender: int, addresses: np.ndarray, records: Mapping[str, np.ndarray]) -> pa.Table:
         """A row per address, in which the records keep their order."""
@@ -47,7 +47,8 @@ class Parcels:
         rows = rows.filter(pc.is_valid(rows[next(iter(self._fields))])).sort_by("sender")
         decompress, compressed, records = ZstdDecompressor().decompress, rows["compressed"].to_pylist(), {}
         for name, kind in self._fields.items():
-            values = [decompress(value) if packed else value for value, packed in zip(rows[name].to_pylist(), compressed)]
+            stored = zip(rows[name].to_pylist(), compressed)
+            values = [decompress(value) if is_compressed else value for value, is_compressed in stored]
             records[name] = np.frombuffer(b"".join(values), kind)
         sizes = np.fromiter(map(len, values), np.int64) // kind.itemsize
         return records | {"sender": np.repeat(rows["sender"].to_numpy(), sizes), "place": count_up(sizes)}

@@ -86,7 +86,7 @@ def iban_remainder(value: str) -> int:
 
 
 def _runs_of_groups(text: str, groups: list[tuple[int, int]]) -> Iterator[Span]:
-    """Numbers that stand side by side look like one, so every run of digit groups is tried as every kind it could be."""
+    """Numbers side by side look like one, so every run of digit groups is tried as every kind it could be."""
     for first, (start, _) in enumerate(groups):
         digits, opened = 0, start - (text[start - 1 : start] in ("+", "("))
         for count, (group_start, end) in enumerate(groups[first : first + _MAX_GROUPS], 1):

@@ -23,7 +23,9 @@ Example = tuple[str, list[Span]]
 FORMATS = {
     "email": ["W@W.T", "W.W#@W.W.T", "WüW@W.T", "W @ W.T", "W [at] W [dot] T", "W(at)W.T", "W.W at W dot T"],
     "ip": ["1##.N#.#.N#", "N#.1##.1##.#", "N.N#.21#.1##", "2HHH:HHH:HHHH::HHH:H", "2HHH:HHHH:HH:HHHH:H:HHHH:HHH:HHHH"],
-    "card": ["4###############", "5### #### #### ####", "4###-####-####-####", "6###.####.####.####", "3### ###### #####"],
+    "card": [
+        "4###############", "5### #### #### ####", "4###-####-####-####", "6###.####.####.####", "3### ###### #####",
+    ],
     "phone": [
         "+1 (N##) N##-####", "+N# N# #### ####", "+N##########", "(N##) N##-####", "N##-N##-####", "N##.N##.####",
         "0N ## ## ## ##", "0N# #### ####", "0N##/#######",
@@ -32,7 +34,10 @@ FORMATS = {
     "iban": ["DE00 #### #### #### #### ##", "FR00#######################", "GB00 ABCD #### #### #### ##"],
 }
 # Formats that are personal only after a word that says so.
-AMBIGUOUS_FORMATS = {"phone": ["N##N######", "N##-####", "N## ### ###", "0N########"], "ssn": ["2##N#N###", "3## N# N###"]}
+AMBIGUOUS_FORMATS = {
+    "phone": ["N##N######", "N##-####", "N## ### ###", "0N########"],
+    "ssn": ["2##N#N###", "3## N# N###"],
+}
 LOOK_ALIKES = [
     "20##-0N-1#", "1#.0N.19##", "0N/2#/20##", "20##-0N-2# 1#:3#:4#", "1#:2#:3#", "19##-20##", "19## 19## 20##",
     "N ### ###", "N#.###.###", "N.###.###.###", "N#####.##", "#.######", "978-#-###-#####-#", "N#######", "1#########",

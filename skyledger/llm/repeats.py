@@ -52,8 +52,8 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_length`` bytes that also occurs in a document with a smaller id.
 
-    Per row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start``, ``end``; in bytes, end exclusive) and the
-    ``kept`` bytes, which a cut may leave with part of a character. Strings are judged on the input, and never cross
+    Per row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start``, ``end``; in bytes, end exclusive) and
+    the ``kept`` bytes, which a cut may leave with part of a character. Strings are judged on the input, and never cross
     documents. ``chunk_bytes`` and ``crowd``, the number of occurrences from which a key is taken apart, size the tasks
     and do not change the result.
 
@@ -65,7 +65,9 @@ def remove_repeats(
     return _search(documents, Sampling(min_length), chunk_bytes, crowd, _Chunk.cut, schema)
 
 
-def find_repeats(documents: DataFrame, min_length: int = 50, chunk_bytes: int = 6 << 20, crowd: int = 20_000) -> DataFrame:
+def find_repeats(
+    documents: DataFrame, min_length: int = 50, chunk_bytes: int = 6 << 20, crowd: int = 20_000
+) -> DataFrame:
     """Every occurrence of every repeat group: ``passage``, ``occurrences``, ``first_doc_id``, ``doc_id``, ``start``.
 
     A group is a string of at least ``min_length`` bytes with all its occurrences, also within one text. It is maximal
@@ -225,7 +227,7 @@ class _Chunk:
         return ((hashes >> 32) * self._layout.shards >> 32).astype(np.int32)
 
 
-def _totals(group: np.ndarray, groups: int, doc_ids: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+def _totals(group: np.ndarray, groups: int, doc_ids: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, ...]:
     """The smallest id and the summed count of each group."""
     first_doc_id, total = np.full(groups, _LAST_ID), np.zeros(groups, np.int64)
     np.minimum.at(first_doc_id, group, doc_ids)

@@ -16,7 +16,7 @@ from skyledger.llm.anchors import Sampling
 
 
 class Repeats(NamedTuple):
-    """Group g is the string from ``left[g]`` before to ``right[g]`` after the anchor of its next ``size[g]`` members."""
+    """Group g reaches from ``left[g]`` before to ``right[g]`` after the anchor of its next ``size[g]`` members."""
 
     left: np.ndarray
     right: np.ndarray
@@ -45,8 +45,9 @@ def maximal_repeats(suffixes: np.ndarray, sampling: Sampling) -> Repeats:
     left, right, size, first = np.frombuffer(shapes, np.intc).reshape(-1, 4).T
     members = np.frombuffer(members, np.intc) + np.repeat(first, size)
     alone = np.ones(len(entries), bool)
-    is_whole = (np.repeat(left, size) == entries["left"][members]) & (np.repeat(right, size) == entries["right"][members])
-    alone[members[is_whole]] = False
+    starts_with = np.repeat(left, size) == entries["left"][members]
+    ends_with = np.repeat(right, size) == entries["right"][members]
+    alone[members[starts_with & ends_with]] = False
     return Repeats(
         np.append(left, entries["left"][alone]),
         np.append(right, entries["right"][alone]),
@@ -63,7 +64,7 @@ def common_prefixes(entries: np.ndarray) -> np.ndarray:
 
 
 def intervals(common: Iterable[int]) -> Iterator[tuple[int, int, int]]:
-    """The inner nodes of the tree, children first: (depth, low, high) where strings low to high - 1 share depth bytes."""
+    """The inner nodes, children first: (depth, low, high) where strings low to high - 1 share depth bytes."""
     stack = [(-1, 0)]
     for position, depth in enumerate(chain(common, [-1])):
         low = position
@@ -84,7 +85,7 @@ class _Subtree:
         self._before = [(int.from_bytes(e[self._window + 1 : -1]), e[-1], row) for row, e in enumerate(entries)]
 
     def left_diverse_groups(self, right: int, low: int, high: int) -> Iterator[tuple[int, list[int]]]:
-        """Split an interval by what precedes its suffixes. Yields how far each group agrees to the left, and its rows."""
+        """Split an interval by what precedes it. Yields how far each group agrees to the left, and its rows."""
         needed, reach = self._window - right, self._reach
         contexts = sorted([context for context in self._before[low:high] if context[1] >= needed])
         common = [min(reach - ((a ^ b).bit_length() + 7 >> 3), m, n) for (a, m, _), (b, n, _) in pairwise(contexts)]

@@ -54,7 +54,8 @@ def top_inner_products(
         copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
         return copies.repartition(tasks, "row", "column").groupBy("row", "column")
 
-    cells = on_grid(queries, "row", rows, "column", columns).cogroup(on_grid(candidates, "column", columns, "row", rows))
+    by_row = on_grid(queries, "row", rows, "column", columns)
+    cells = by_row.cogroup(on_grid(candidates, "column", columns, "row", rows))
     found = cells.applyInArrow(
         lambda asking, offered: _search_cell(asking, offered, k), "query_id BIGINT, vec_id BIGINT, score BIGINT"
     )

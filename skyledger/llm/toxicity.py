@@ -71,7 +71,7 @@ def fit_toxicity_model(
     labels = labels.select(doc_id(), F.col("toxic").cast("int")).where("toxic IN (0, 1) AND doc_id IS NOT NULL")
     labels = materialize(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
     labelled = Counter(dict(labels.groupBy("toxic").count().collect()))
-    clean, toxic = (draw(labels.where(F.col("toxic") == label), examples_per_class, labelled[label]) for label in (0, 1))
+    clean, toxic = (draw(labels.where(f"toxic = {label}"), examples_per_class, labelled[label]) for label in (0, 1))
     examples = texts_of(documents).join(F.broadcast(clean.unionByName(toxic)), "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = materialize(examples.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")

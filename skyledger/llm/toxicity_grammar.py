@@ -37,8 +37,8 @@ WORDS = {
     "tellement très vraiment  muy tan",
     Symbol.PERSON: "he he's her him she she's them they they're u you you're your yourself  dich dir du euch ihr  "
     "te toi tu vous  tú usted",
-    Symbol.NEGATION: "ain't aren't don't isn't never no nobody not wasn't weren't won't wouldn't  kein keine nicht nie  "
-    "jamais pas  nunca",
+    Symbol.NEGATION: "ain't aren't don't isn't never no nobody not wasn't weren't won't wouldn't  "
+    "kein keine nicht nie  jamais pas  nunca",
     Symbol.REPORT: "alleged called claimed quoted reported said says shouted told wrote yelled  nannte sagte schrieb  "
     "disait dit traité  dijo llamó",
     Symbol.INTENT: "go going gonna i'll shall should want we'll will  werde werden  allons vais  vamos voy",

@@ -45,7 +45,7 @@ def test_by_default_bytes_must_be_equal_and_the_smallest_id_stays(spark):
     assert bag(found, "doc_id", "keep_id") == Counter([(2, 1), (1, 1), (0, 0)])
 
 
-def test_a_text_that_fills_the_corpus_is_spread_over_tasks_without_python(spark, without_coalescing, without_broadcasts):
+def test_a_much_copied_text_is_spread_over_tasks_without_python(spark, without_coalescing, without_broadcasts):
     table = spark.range(9000).selectExpr("id AS doc_id", "IF(id % 10 = 0, string(id), 'again') AS text")
     found = find_exact_duplicates(table)
     per_task = bag(found.withColumn("task", F.spark_partition_id()), "task")

@@ -31,7 +31,8 @@ def pages(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(language.upper() + "-x", " ".join(words * 20)) for language, words in VOCABULARY.items()]
-    return fit_language_model(spark.createDataFrame([*rows, (None, "x"), ("en", None), ("", "y")], "lang STRING, text STRING"))
+    rows += [(None, "x"), ("en", None), ("", "y")]
+    return fit_language_model(spark.createDataFrame(rows, "lang STRING, text STRING"))
 
 
 @pytest.fixture(scope="module")

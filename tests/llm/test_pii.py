@@ -72,7 +72,8 @@ def test_the_model_adds_what_the_rules_miss_and_spares_other_numbers(spark, dete
 def test_precision_and_recall_on_examples_that_the_model_has_not_seen(corpus, detector):
     examples = planted_examples(corpus, 2000, seed=1)
     truth = {(row, *span) for row, (_, spans) in enumerate(examples) for span in spans}
-    found = [(row, *finding) for row, some in enumerate(detector.find([text for text, _ in examples])) for finding in some]
+    findings = detector.find([text for text, _ in examples])
+    found = [(row, *finding) for row, some in enumerate(findings) for finding in some]
     added = {finding[:4] for finding in found if not finding[4]}
     assert len(added & truth) >= 0.97 * len(added) and len(added) > 500
     assert len({finding[:4] for finding in found} & truth) >= 0.93 * len(truth)

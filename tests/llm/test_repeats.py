@@ -32,7 +32,7 @@ def corpus() -> list[tuple[int | None, str | None]]:
     random = Random(4)
     line, passage, page = prose(random, 12), prose(random, 70), prose(random, 300)
     texts = [None, "", "short", "short", page, page, *(edited(random, page, 12) for _ in range(8))]
-    texts += [f"{prose(random, random.randint(0, 9))}\n{line}\n{prose(random, random.randint(0, 9))}" for _ in range(60)]
+    texts += [f"\n{line}\n".join(prose(random, random.randint(0, 9)) for _ in range(2)) for _ in range(60)]
     texts += [prose(random, 5) + passage[random.randint(0, 150) : random.randint(180, 400)] for _ in range(30)]
     texts += ["".join(random.choices("a\0", [9, 1], k=200)) for _ in range(12)]
     texts += ["a" * 49, "a" * 50, "a" * 51, "ab" * 80, "ba" * 30, "\0" * 70, "\0" * 50, "é" * 26 + "è", "é" * 26 + "ê"]
@@ -49,7 +49,13 @@ def removed(table, **options) -> Counter:
 
 @pytest.mark.parametrize(
     "window, sizing",
-    [(50, {}), (50, {"chunk_bytes": 3000}), (50, {"chunk_bytes": 3000, "crowd": 9}), (17, {"chunk_bytes": 9000}), (200, {})],
+    [
+        (50, {}),
+        (50, {"chunk_bytes": 3000}),
+        (50, {"chunk_bytes": 3000, "crowd": 9}),
+        (17, {"chunk_bytes": 9000}),
+        (200, {}),
+    ],
 )
 def test_removal_equals_brute_force_however_the_work_is_divided(spark, window, sizing):
     rows = corpus()
@@ -90,6 +96,6 @@ def test_the_interval_tree_of_banana():
     assert list(intervals([1, 3, 0, 0, 2])) == [(3, 1, 3), (1, 0, 3), (2, 4, 6), (0, 0, 6)]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, "nothing here is repeated, though it is longer than a window")]])
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, prose(Random(0), 30))]])
 def test_nothing_to_find(spark, rows):
     assert removed(documents(spark, rows)) == brute_force(rows, 50)

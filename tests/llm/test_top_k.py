@@ -34,7 +34,8 @@ def test_results_equal_brute_force_with_ties_copies_and_ragged_vectors(spark, bl
     candidates = [*enumerate(rows), (1, rows[1])]
     queries = [*candidates[::9], (-1, []), (-2, [4] * 12)]
     unusable = [(None, [9] * 12), (900, None), (901, [9, None])]
-    found = top_inner_products(vectors(spark, queries * 2 + unusable), vectors(spark, candidates + unusable), 5, **blocks)
+    sides = vectors(spark, queries * 2 + unusable), vectors(spark, candidates + unusable)
+    found = top_inner_products(*sides, 5, **blocks)
     assert bag(found) == brute_force(queries, candidates, 5)
 
 

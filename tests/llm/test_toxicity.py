@@ -76,11 +76,13 @@ def test_unknown_abuse_is_learned_and_found_in_held_out_documents(spark, example
     # The rare words of a much-copied toxic page must not become terms.
     bystanders = prose(random, 40)
     rows += [(-8 * n, f"{bystanders} grolk snarfel grolk {n}") for n in range(1, 20)] + [(1201, bystanders)]
-    labels = [(doc_id, int(doc_id % 8 == 0)) for doc_id, _ in rows if doc_id < 800] + [(None, 1), (3, None), (8, 0), (5, 7)]
+    labels = [(doc_id, int(doc_id % 8 == 0)) for doc_id, _ in rows if doc_id < 800]
+    labels += [(None, 1), (3, None), (8, 0), (5, 7)]
     table = documents(spark, rows + rows[:3])
     model = fit_toxicity_model(table, spark.createDataFrame(labels, LABELS), examples_per_class)
     held_out = score_toxicity(table, model).where("doc_id >= 800").collect()
-    assert Counter((row.score >= 0.3, row.doc_id % 8 == 0) for row in held_out) == {(True, True): 50, (False, False): 351}
+    outcomes = Counter((row.score >= 0.3, row.doc_id % 8 == 0) for row in held_out)
+    assert outcomes == {(True, True): 50, (False, False): 351}
 
 
 def test_without_both_labels_the_grammar_stays_untrained(spark):
