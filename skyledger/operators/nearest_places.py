@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import cartesian_m, great_circle_m
+from skyledger.operators.salted_join import salted_join
 from skyledger.operators.top_rows import top_rows
 
 _SPOT = ["latitude", "longitude"]
@@ -35,7 +36,7 @@ def nearest_places(places: DataFrame, name: str, count: int, within_m: int) -> D
     found = _search(_spots(places, name, count + 1), count + 1, within_m)
     others = F.slice(F.filter("found", lambda other: other["neighbour"] != F.col(name)), 1, count)
     return (
-        places.join(found, _SPOT)
+        salted_join(places, found, places.groupBy(*_SPOT).count(), name)
         .select(name, F.posexplode(others).alias("index", "other"))
         .select(name, (F.col("index") + 1).alias("place"), "other.neighbour", "other.distance_m")
     )
@@ -55,16 +56,18 @@ def _search(spots: DataFrame, count: int, within_m: int) -> DataFrame:
     spots = spots.withColumns({axis: F.floor(metres / finest_m) for axis, metres in position.items()})
 
     residents = spots.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top_level)))).withColumns(_cube())
+    residents = residents.withColumn("spot", F.struct(*_SPOT))
     full_cubes = residents.groupBy(*_CUBE).agg(F.sum(F.size("names")).alias("held")).where(F.col("held") >= count)
     search_level = F.least(F.min(F.when(F.isnotnull("held"), F.col("level") + 1)), F.lit(top_level))
-    searches = residents.join(full_cubes, _CUBE, "left").groupBy(*_SPOT, *position).agg(search_level.alias("level"))
+    with_fill = salted_join(residents, full_cubes, full_cubes, "spot", "left")
+    searches = with_fill.groupBy(*_SPOT, *position).agg(search_level.alias("level"))
     steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=3)])
     probes = searches.withColumn("step", F.explode(steps)).withColumns(_cube(F.col("step")))
 
-    candidates = residents.select(*_CUBE, F.struct(*_SPOT, "names").alias("other"))
+    candidates = residents.select(*_CUBE, "spot", F.struct(*_SPOT, "names").alias("other"))
     distance = great_circle_m(*map(F.col, ("latitude", "longitude", "other.latitude", "other.longitude")))
     near = (
-        probes.join(candidates, _CUBE)
+        salted_join(candidates, probes, full_cubes, "spot")
         .select(*_SPOT, "other.names", distance.alias("distance_m"))
         .where(F.col("distance_m") <= within_m)
         .select(*_SPOT, "distance_m", F.explode("names").alias("neighbour"))

@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.salted_join import salted_join
 from skyledger.operators.spread_join import spread_join
 from skyledger.operators.top_rows import top_rows
 from skyledger.sources.scratch import materialize
@@ -61,7 +62,8 @@ def nearest_vectors(
 
 
 def _with_size(members: DataFrame) -> DataFrame:
-    return members.join(members.groupBy("cell").agg(F.count("*").alias("size")), "cell")
+    sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
+    return salted_join(members, sizes, sizes, "name")
 
 
 def _split(members: DataFrame, joins: int, cell_size: int) -> DataFrame:

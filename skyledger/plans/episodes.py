@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.catalog import query
 from skyledger.operators.components import connected_components
 from skyledger.operators.runs import with_run
+from skyledger.operators.salted_join import salted_join
 from skyledger.plans.locations import nearest_cities
 from skyledger.plans.metrics import MUCH_COOLER, MUCH_WARMER, city_series, read_metrics
 from skyledger.plans.staging import is_dry, is_observed, read_staging
@@ -63,7 +64,9 @@ def track_warm_events(metrics: DataFrame, neighbours: DataFrame) -> DataFrame:
     days = materialize(numbered.withColumn("node", F.min("node").over(Window.partitionBy("city", "run"))), "warm-days")
 
     next_door = days.select(F.col("city").alias("neighbour"), "weather_date", F.col("node").alias("b"))
-    edges = days.withColumnRenamed("node", "a").join(neighbours, "city").join(next_door, ["neighbour", "weather_date"])
+    neighbours = materialize(neighbours.select("city", "neighbour"), "neighbours")
+    asking, popularity = days.withColumnRenamed("node", "a").join(neighbours, "city"), neighbours.groupBy("neighbour")
+    edges = salted_join(asking, next_door, popularity.count(), "city", also_on=["weather_date"])
 
     origin = F.min(F.struct("weather_date", "city"))
     unlinked = F.when(F.isnull("component"), F.col("node")).alias("unlinked")

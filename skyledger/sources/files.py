@@ -10,7 +10,7 @@ class Folder:
     """A folder addressed through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm, self._path_of = spark._jvm, spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_of(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,7 +30,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path_of(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 

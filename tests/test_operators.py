@@ -16,6 +16,7 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.nearest_places import nearest_places
 from skyledger.operators.nearest_vectors import nearest_vectors
 from skyledger.operators.running_total import with_total_before
+from skyledger.operators.salted_join import salted_join
 from skyledger.operators.spread_join import spread_join
 from skyledger.operators.upsert import upsert
 from skyledger.plans.history import add_snapshot
@@ -123,6 +124,22 @@ def test_spread_join_equals_a_plain_join_and_spreads_a_popular_key(spark, withou
     assert max(per_task.values()) < 0.5 * per_task.total()
 
 
+def test_a_salted_join_equals_a_plain_one_and_spreads_a_hot_key(spark, without_coalescing, without_broadcasts):
+    rows = spark.range(20_000).selectExpr("id", "CASE id % 10 WHEN 0 THEN id WHEN 1 THEN NULL ELSE -1 END AS key")
+    sizes = rows.groupBy("key").count()
+    groups = sizes.where("key < 500")
+    joined = salted_join(rows, groups, sizes, "id", "left")
+    assert bag(joined) == bag(rows.join(groups, "key", "left"))
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 10_000
+
+
+def test_places_on_one_spot_are_answered_in_many_tasks(spark, without_coalescing, without_broadcasts):
+    places = spark.range(6000).selectExpr("id AS name", "IF(id = 0, 0.01D, 0D) AS latitude", "0D AS longitude")
+    found = nearest_places(places, "name", 1, 50_000).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.neighbour, row.distance_m) for row in found) == {(1, 0): 5998, (2, 0): 1, (1, 1112): 1}
+    assert max(Counter(row.task for row in found).values()) < 3600
+
+
 def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     random = Random(1)
     edges = [(n, n + 1) for n in range(1000)] + [(2000, n) for n in range(2001, 2500)] + [(-1, -2), (-2, -1)]
