@@ -50,7 +50,7 @@ class Scheme:
         if not 0.1 <= threshold < 1:
             raise ValueError("The threshold must be at least 0.1 and below 1.")
         self.shingle_width = shingle_width
-        self._numerator, self._denominator = Fraction(str(threshold)).as_integer_ratio()
+        self._numerator, self._denominator = Fraction(threshold).limit_denominator().as_integer_ratio()
 
         bands_for = {rows: ceil(log(MISS_PROBABILITY) / log(1 - threshold**rows)) for rows in range(1, 16)}
         self.rows_per_band = max(rows for rows, bands in bands_for.items() if rows * bands <= SAMPLES)

@@ -12,10 +12,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # The characters with the Unicode property White_Space, as the inside of a character class.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Letters that stay letters when normalized. Others may end in a mark, which would join the punctuation after it.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 LEADING_SPACE = re.compile(f"[{_SPACE}]*")
 # No word reaches from one chunk into the next, so chunks can be encoded, and remembered, one by one.
-CHUNK = re.compile(rf"[{_SPACE}]*+(?:[^\W\d_]++(?=[ .,])|[^{_SPACE}]+)|[{_SPACE}]+")
+CHUNK = re.compile(f"[{_SPACE}]*+(?:[{_LATIN}]++(?=[ .,])|[^{_SPACE}]+)|[{_SPACE}]+")
 
 # Vocabulary strings spell these bytes as themselves, and the others as U+0100, U+0101 and so on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -19,9 +19,9 @@ AWKWARD_TEXTS = [
     " \t\n\v\f\r",
     "We're here, they've gone; I'll stay. 'Tis 're' and ''ll!",
     "two  spaces,\n\n\nblank lines \n and a tail   ",
-    "no-break \xa0 space  em　ideographic\x85next\x1c\x1d files\x00nul",
-    "Café café ΟΔΟΣ İstanbul STRASSE ǅ ﬁ ①½ 12345",
-    "日本語のテキスト、한국어 🙂👩‍👩‍👧 عربى",
+    "no-break \xa0 space  em\u3000ideographic\x85next\x1c\x1d files\x00nul",
+    "Café café ΟΔΟΣ İstanbul İ. \u0958, STRASSE ǅ ﬁ ①½ 12345",
+    "日本語のテキスト、한국어 🙂👩\u200d👩\u200d👧 عربى",
     "a<|endoftext|>b <|endoftext|> <|startoftext|><|ENDOFTEXT|><|endoftext| <|endoftext|><|endoftext|>",
     "a" * 301 + " " + "ab" * 90 + "!" * 77,
 ]

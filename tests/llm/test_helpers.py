@@ -41,7 +41,7 @@ def test_a_group_that_spans_batches_arrives_whole(spark):
 def test_bytes_that_are_no_text_reach_python_as_replacement_characters(spark):
     # The text is made up for the test and corrupted on purpose.
     broken = spark.range(1).selectExpr("id AS doc_id", "CAST(X'61FF62' AS STRING) AS text")
-    assert listed(map_texts(texts_of(broken), zip, "seen STRING")) == [(0, "a�b")]
+    assert listed(map_texts(texts_of(broken), zip, "seen STRING")) == [(0, "a\ufffdb")]
 
 
 @pytest.mark.parametrize("count", [0, 5, 5000])

@@ -24,7 +24,7 @@ from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_odd_ids
 BOTH = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 ROWS = with_odd_ids(AWKWARD_TEXTS)
 LONG_ROWS = [(100, prose(Random(0), 30_000)), (101, "ab" * 40_000), (102, " " * 50_000 + "x")]
-FRAGMENTS = [" ", "  ", "\n", "\xa0", "'", "re", "ll", "s", "the", "ING", "7", "!", "é", "́", "Σ", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\xa0", "'", "re", "ll", "s", "the", "ING", "7", ".", "é", "\u0301", "Σ", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=14).map("".join)
 
 
@@ -69,7 +69,7 @@ def test_a_byte_level_round_trip_gives_the_text_back(spark):
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark):
     ids = [ids_of("🙂")[0], 4_000_000, *ids_of("ok")]
     table = spark.createDataFrame([(1, np.array(ids, "<u4").tobytes()), (2, None)], "doc_id BIGINT, ids BINARY")
-    assert bag(decode_documents(table, tokenizer_file(BYTE_TOKENIZER))) == Counter([(1, "�ok"), (2, "")])
+    assert bag(decode_documents(table, tokenizer_file(BYTE_TOKENIZER))) == Counter([(1, "\ufffdok"), (2, "")])
 
 
 @BOTH
