@@ -2,17 +2,19 @@
 
 No pair of documents is ever a row. A bucket is compared inside a task, which returns only enough links to connect what
 it found. A bucket too large for one task is handled in two passes. The first compares it in overlapping random tiles,
-at linear cost, which already connects a family of near copies. The second compares exactly what is still open: every
-member outside the bucket's largest component with every other member. So no bucket is capped and no candidate is lost.
+at linear cost, which already connects a family of near copies. The second takes what is still open. It drops the
+members that provably cannot be linked, such as pages that merely share a template, and compares every member outside
+the bucket's largest component with every other. So no bucket is capped and no candidate is lost.
 """
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from skyledger.llm import tiles
+from skyledger.llm import buckets, tiles
 from skyledger.llm.batches import map_groups, map_texts
 from skyledger.llm.columns import bytes_of
 from skyledger.llm.components import rename_components, smallest_reachable
@@ -21,11 +23,6 @@ from skyledger.llm.odd_sketch import Scheme, shingle_set
 from skyledger.operators.prefilter import prefilter
 from skyledger.sources.scratch import materialize
 
-# In a block, a long document takes one more place for each so many shingles.
-SHINGLES_PER_PLACE = 2048
-# Buckets of up to so many places travel with the others that have the same first document, their leader.
-SMALL_BUCKET = 16
-
 
 def find_near_duplicates(
     documents: DataFrame, threshold: float = 0.75, shingle_width: int = 5, block_size: int = 256
@@ -43,28 +40,21 @@ def find_near_duplicates(
     scheme, texts = Scheme(threshold, shingle_width), bytes_of(documents)
     sketches = materialize(_sketched(texts, scheme), "sketches")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    copies, only_copies = _equal_sets(linkable.select("doc_id", "set_digest"))
 
-    # Documents with equal sets are linked to the first of them, which alone goes on.
-    equal_sets = linkable.groupBy("set_digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    equal_sets = materialize(equal_sets.where("copies > 1"), "equal-sets")
-    named = linkable.select("doc_id", "set_digest")
-    named = salted_join(named, equal_sets.drop("copies"), equal_sets.drop("first"), "doc_id", "left")
-    copies = named.where("first < doc_id").selectExpr("first AS a", "doc_id AS b")
-    only_copies = named.groupBy("doc_id").agg(F.expr("count_if(first < doc_id) = count(*) AS copy")).where("copy")
-
-    def links_within(tiled: DataFrame) -> DataFrame:
-        tiled = tiled.select("home", "tile", "band", "side", "doc_id", "component_id")
-        members = tiled.join(prefilter(linkable.drop("set_digest"), tiled, "doc_id"), "doc_id")
-        suspects = map_groups(members, "home", "tile", partial(tiles.screen, scheme=scheme), members.schema)
+    def links_among(members: DataFrame, lay_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        tiled = lay_out(members).select("home", "tile", "band", "side", "doc_id", "component_id")
+        tiled = tiled.join(prefilter(linkable.drop("set_digest"), members, "doc_id"), "doc_id")
+        suspects = map_groups(tiled, "home", "tile", partial(tiles.screen, scheme=scheme), tiled.schema)
         suspects = materialize(suspects, "suspects")
         with_text = suspects.join(prefilter(texts, suspects, "doc_id"), "doc_id")
         return map_groups(with_text, "home", "tile", partial(tiles.confirm, scheme=scheme), "a BIGINT, b BIGINT")
 
-    members = materialize(_bucket_members(without_ids(linkable, only_copies), block_size), "buckets")
-    components = smallest_reachable(copies.unionByName(links_within(_random_tiles(members))))
-    crowded = members.where("blocks > 1")
-    if not crowded.isEmpty():
-        merged = smallest_reachable(links_within(_remaining_tiles(_with_components(crowded, components), block_size)))
+    members = materialize(buckets.members_of(without_ids(linkable, only_copies), block_size), "buckets")
+    components = smallest_reachable(copies.unionByName(links_among(members, buckets.random_tiles)))
+    if not (crowded := members.where("blocks > 1")).isEmpty():
+        hopeful = materialize(_with_components(buckets.with_a_chance(crowded, texts, scheme), components), "hopeful")
+        merged = smallest_reachable(links_among(hopeful, partial(buckets.remaining_tiles, block_size=block_size)))
         components = rename_components(components, merged).unionByName(merged).distinct()
 
     found = _with_components(sketches.select("doc_id", "n_shingles"), components)
@@ -85,62 +75,14 @@ def _sketched(texts: DataFrame, scheme: Scheme) -> DataFrame:
     return map_texts(texts, partial(map, sketch), schema)
 
 
-def _bucket_members(sketches: DataFrame, block_size: int) -> DataFrame:
-    """A row per document and band in which it is not alone, with the number of ``blocks`` that the bucket needs."""
-    places = (1 + F.floor(F.col("n_shingles") / SHINGLES_PER_PLACE)).alias("places")
-    entries = sketches.select("doc_id", places, F.posexplode("bands").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.when(F.sum("places") <= SMALL_BUCKET, F.min("doc_id")).alias("leader"),
-        _blocks(F.sum("places"), block_size).alias("blocks"),
-    )
-    shared = materialize(buckets.where("size > 1"), "bucket-sizes")
-    return salted_join(prefilter(entries, shared, "bucket"), shared.drop("size"), shared.select("bucket", "size"), "doc_id")
-
-
-def _random_tiles(members: DataFrame) -> DataFrame:
-    """A bucket of one block is one tile. In a larger one each member joins two random tiles, which ties them together.
-
-    Near copies meet in many bands, under the same leader. Those tiles get one ``home``, so that a document's repeated
-    sketch and text lie side by side in the shuffle, where they compress to almost nothing.
-    """
-    choices = F.array_distinct(F.array(*(_random_block(F.col("blocks"), seed) for seed in (1, 2))))
-    places = {"tile": F.xxhash64("bucket", "block"), "side": F.lit(0), "component_id": F.col("doc_id")}
-    tiled = members.withColumn("block", F.explode(choices)).withColumns(places)
-    return tiled.withColumn("home", F.coalesce("leader", "tile"))
-
-
-def _remaining_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """A tile for every two blocks of a bucket, unless both belong to its largest component, whose blocks come first."""
-    parts = members.groupBy("bucket", "component_id").agg(F.sum("places").alias("places"))
-    main_blocks = _blocks(F.max("places"), block_size)
-    layout = parts.groupBy("bucket").agg(
-        F.max_by("component_id", F.struct("places", "component_id")).alias("main"),
-        F.sum("places").alias("size"),
-        main_blocks.alias("main_blocks"),
-        (main_blocks + _blocks(F.sum("places") - F.max("places"), block_size)).alias("blocks"),
-    )
-    layout = materialize(layout, "layout")
-    laid_out = salted_join(
-        members.drop("blocks"), layout.where("blocks > main_blocks"), layout.select("bucket", "size"), "doc_id"
-    )
-
-    in_main, main_blocks, blocks = F.col("component_id") == F.col("main"), F.col("main_blocks"), F.col("blocks")
-    block = F.when(in_main, _random_block(main_blocks)).otherwise(main_blocks + _random_block(blocks - main_blocks))
-    partners = F.sequence(F.when(in_main, main_blocks).otherwise(0), blocks - 1)
-    paired = laid_out.withColumn("block", block).withColumn("partner", F.explode(partners))
-    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    side = F.signum(F.col("block") - F.col("partner")).cast("int")
-    return paired.withColumns({"home": tile, "tile": tile, "side": side})
+def _equal_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links from each document to the first with the same set, and the ids that therefore need no further search."""
+    groups = sets.groupBy("set_digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    groups = materialize(groups.where("copies > 1"), "equal-sets")
+    named = salted_join(sets, groups.drop("copies"), groups.drop("first"), "doc_id", "left")
+    only_copies = named.groupBy("doc_id").agg(F.expr("count_if(first < doc_id) = count(*) AS copy")).where("copy")
+    return named.where("first < doc_id").selectExpr("first AS a", "doc_id AS b"), only_copies
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-
-
-def _blocks(places: Column, block_size: int) -> Column:
-    return F.ceil(places / block_size)
-
-
-def _random_block(blocks: Column, seed: int = 0) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "bucket", F.lit(seed)), blocks)
