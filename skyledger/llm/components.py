@@ -1,5 +1,7 @@
 """Connected components named after their smallest document."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,16 +9,19 @@ from skyledger.llm.joins import salted_join
 from skyledger.operators.components import connected_components
 from skyledger.sources.scratch import materialize
 
+# The graph shrinks fast, and later steps would otherwise spend their time on starting tasks and writing empty files.
+LINKS_PER_TASK = 250_000
+
 
-def smallest_reachable(links: DataFrame, direct_steps: int = 5) -> DataFrame:
+def smallest_reachable(links: DataFrame, direct_steps: int = 5, tasks: int | None = None) -> DataFrame:
     """The ``component_id`` of every ``doc_id`` that a link (``a``, ``b``) joins to another: the smallest id reachable.
 
     Groups of copies are nearly stars, which a few steps of merging each node into its smallest neighbour collapse. Long
     chains would take a step per node, so what remains after ``direct_steps`` goes to randomised contraction.
     """
     ordered = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = materialize(ordered.distinct(), "links")
-    if links.isEmpty():
+    links = materialize(ordered.distinct().coalesce(tasks) if tasks else ordered.distinct(), "links")
+    if not (tasks := ceil(links.count() / LINKS_PER_TASK)):
         return links.limit(0).toDF("doc_id", "component_id")
     if not direct_steps:
         members = materialize(connected_components(links), "members")
@@ -25,11 +30,12 @@ def smallest_reachable(links: DataFrame, direct_steps: int = 5) -> DataFrame:
         return named.select(F.col("node").alias("doc_id"), "component_id")
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a")
-    merges = materialize(ends.groupBy("node").agg(F.min("a").alias("into"), F.count("*").alias("degree")), "merges")
+    merges = ends.groupBy("node").agg(F.min("a").alias("into"), F.count("*").alias("degree"))
+    merges = materialize(merges.coalesce(tasks), "merges")
     for end, other in (("a", "b"), ("b", "a")):
         at_end = merges.withColumnRenamed("node", end)
         links = salted_join(links, at_end.select(end, F.col("into").alias(f"new_{end}")), at_end.drop("into"), other)
-    merged = smallest_reachable(links.selectExpr("new_a AS a", "new_b AS b"), direct_steps - 1)
+    merged = smallest_reachable(links.selectExpr("new_a AS a", "new_b AS b"), direct_steps - 1, tasks)
     return rename_components(merges.selectExpr("node AS doc_id", "into AS component_id"), merged)
 
 
@@ -39,4 +45,5 @@ def rename_components(members: DataFrame, merged: DataFrame) -> DataFrame:
         return members
     names = merged.selectExpr("doc_id AS component_id", "component_id AS larger")
     moved = salted_join(members, names, members.groupBy("component_id").count(), "doc_id", "left")
-    return materialize(moved.select("doc_id", F.coalesce("larger", "component_id").alias("component_id")), "members")
+    moved = moved.select("doc_id", F.coalesce("larger", "component_id").alias("component_id"))
+    return materialize(moved.coalesce(1 + members.count() // LINKS_PER_TASK), "members")
