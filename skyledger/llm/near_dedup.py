@@ -18,9 +18,10 @@ from skyledger.llm import buckets, tiles
 from skyledger.llm.batches import map_groups, map_texts
 from skyledger.llm.columns import bytes_of
 from skyledger.llm.components import rename_components, smallest_reachable
-from skyledger.llm.joins import salted_join, without_ids
+from skyledger.llm.ids import without_ids
 from skyledger.llm.odd_sketch import Scheme, shingle_set
 from skyledger.operators.prefilter import prefilter
+from skyledger.operators.salted_join import salted_join
 from skyledger.sources.scratch import materialize
 
 

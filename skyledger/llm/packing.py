@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import map_texts
 from skyledger.llm.bpe import ID_TYPE, codec_of
 from skyledger.llm.columns import texts_of
-from skyledger.llm.joins import shuffle_partitions
 from skyledger.llm.packing_plan import Pattern, plan_sequences
 from skyledger.llm.vocabulary import BYTE_OF_LETTER, Vocabulary, broadcast_tokenizer
+from skyledger.operators.salted_join import shuffle_partitions
 from skyledger.sources.scratch import materialize
 
 # How a byte-level tokenizer cuts text into words.

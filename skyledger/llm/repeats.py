@@ -25,9 +25,9 @@ from xxhash import xxh3_64_intdigest
 from skyledger.llm.anchors import SampledText, Sampling, Stretches
 from skyledger.llm.batches import run_bounds, prepare_workers
 from skyledger.llm.columns import bytes_of
-from skyledger.llm.joins import shuffle_partitions
 from skyledger.llm.parcels import Parcels, equal_pairs
 from skyledger.llm.suffix_array import maximal_repeats
+from skyledger.operators.salted_join import shuffle_partitions
 
 _UNIQUE, _REPEATED, _CROWDED = range(3)
 _LAST_ID = np.iinfo(np.int64).max

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import prepare_workers
-from skyledger.llm.joins import shuffle_partitions
+from skyledger.operators.salted_join import shuffle_partitions
 from skyledger.operators.top_rows import top_rows
 
 # The shares of the lists after which the bounds are examined.

@@ -1,27 +1,16 @@
-"""The joins, samples and batches that the corpus operators share."""
+"""The samples, batches and parcels that the corpus operators share."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_groups, map_texts
 from skyledger.llm.columns import texts_of
-from skyledger.llm.joins import salted_join
 from skyledger.llm.parcels import Parcels
 from skyledger.llm.samples import draw
 from tests.compare import bag, listed
 
 
-def test_a_salted_join_equals_a_plain_one_and_spreads_a_hot_key(spark, without_coalescing, without_broadcasts):
-    rows = spark.range(20_000).selectExpr("id", "CASE id % 10 WHEN 0 THEN id WHEN 1 THEN NULL ELSE -1 END AS key")
-    sizes = rows.groupBy("key").count()
-    groups = sizes.where("key < 500")
-    joined = salted_join(rows, groups, sizes, "id", "left")
-    assert bag(joined) == bag(rows.join(groups, "key", "left"))
-    assert max(bag(joined.select(F.spark_partition_id())).values()) < 10_000
-
-
 def test_a_sample_is_bounded_and_the_same_however_the_table_is_partitioned(spark):
     rows = spark.range(5000).toDF("doc_id")
     sample = listed(draw(rows, 200, 5000))
