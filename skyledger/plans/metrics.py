@@ -1,5 +1,7 @@
 """The daily fact table: moving averages, temperature anomaly, rolling rainfall and dry spells."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -84,10 +86,20 @@ def build_metrics(
     )
 
 
-def revise_metrics(
-    settled: DataFrame, recent: DataFrame, recent_raw: DataFrame, changes: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The ``recent`` metrics rows that ``changes`` to the raw table leave alone, the others, and what replaces those.
+class Revision(NamedTuple):
+    """The stored metrics rows that a change leaves alone, the others, and what replaces those."""
+
+    kept: DataFrame
+    outdated: DataFrame
+    revised: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.kept.unionByName(self.revised)
+
+
+def revise_metrics(settled: DataFrame, recent: DataFrame, recent_raw: DataFrame, changes: DataFrame) -> Revision:
+    """The ``recent`` metrics rows after ``changes`` were merged into the raw table.
 
     ``recent`` and ``recent_raw`` are the stored metrics and the new raw rows from some date on that no change precedes;
     ``settled`` holds at least each city's last stored rows before it. A city is recomputed only from its first changed
@@ -101,7 +113,7 @@ def revise_metrics(
 
     unaffected = settled.union(kept.select(*settled.columns)).join(starts, "city", "left_semi")
     last_rows = top_rows(unaffected, ["city"], [F.desc("weather_date")], LEAD_IN_ROWS)
-    return kept, stored.where(is_affected).select(*recent.columns), build_metrics(affected, last_rows)
+    return Revision(kept, stored.where(is_affected).select(*recent.columns), build_metrics(affected, last_rows))
 
 
 def anomaly_label(anomaly: Column, mild: float = MILD_ANOMALY, strong: float = STRONG_ANOMALY) -> Column:

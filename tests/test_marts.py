@@ -123,12 +123,12 @@ def test_revised_metrics_equal_a_rebuild_across_a_long_gap_and_dry_spell(spark,
     after.append(change)
     stored, is_recent = metrics_of(before), F.col("weather_date") >= on(182)
     settled = stored.where(~is_recent)
-    revised = revise_metrics(settled, stored.where(is_recent), frame(after).where(is_recent), frame([change]))
+    revised = revise_metrics(settled, stored.where(is_recent), frame(after).where(is_recent), frame([change])).rows
     assert bag(settled.union(revised)) == bag(metrics_of(after))
 
 
 def test_revising_leaves_other_cities_and_earlier_days_as_stored(spark):
     rows = [raw_row(day, city=city) for city in "AB" for day in range(1, 5)]
     marked = metrics_of(rows).withColumn("data_type", F.lit("as stored"))
-    revised = revise_metrics(marked.limit(0), marked, frame(rows), frame([raw_row(3)]))
+    revised = revise_metrics(marked.limit(0), marked, frame(rows), frame([raw_row(3)])).rows
     assert listed(revised.where("data_type <> 'as stored'"), "city", "weather_date") == [("A", on(3)), ("A", on(4))]
