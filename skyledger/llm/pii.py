@@ -17,7 +17,7 @@ from skyledger.llm.boosting import Forest, fit_calibration, fit_forest, sigmoid
 from skyledger.llm.columns import texts_of, whole_text
 from skyledger.llm.pii_candidates import describe, propose
 from skyledger.llm.pii_examples import Example
-from skyledger.llm.pii_rules import KINDS, Span, certain_spans
+from skyledger.llm.pii_rules import KINDS, certain_spans
 
 _CANDIDATES_AT_ONCE = 20_000
 
