@@ -22,6 +22,8 @@ from skyledger.sources.scratch import materialize
 _WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern engine of tiktoken overflows its stack on a run of about a million characters.
 _MAX_COMPILED_CHARS = 500_000
+# Shards fall to tasks at random. With several for each, the shards of a common length even out.
+_SHARDS_PER_TASK = 16
 _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -59,7 +61,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id"
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
     rows = pieces.select(
         length.alias("length"),
-        F.pmod(F.xxhash64(*key), F.lit(shuffle_partitions(pieces))).alias("shard"),
+        F.pmod(F.xxhash64(*key), F.lit(_SHARDS_PER_TASK * shuffle_partitions(pieces))).alias("shard"),
         F.struct("*").alias("row"),
     )
     histogram = dict(rows.groupBy("length").count().collect())
