@@ -22,8 +22,8 @@ from skyledger.sources.scratch import materialize
 _WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern engine of tiktoken overflows its stack on a run of about a million characters.
 _MAX_COMPILED_CHARS = 500_000
-# Shards fall to tasks at random. With several for each, the shards of a common length even out.
-_SHARDS_PER_TASK = 16
+# Shards fall to tasks at random. More of them even out a common length, but enlarge the table of their counts.
+_SHARDS_PER_TASK = 3
 _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
