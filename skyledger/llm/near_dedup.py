@@ -42,19 +42,23 @@ def find_near_duplicates(
     sketches = materialize(_sketched(texts, scheme), "sketches")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies, only_copies = _equal_sets(linkable.select("doc_id", "set_digest"))
+    members = materialize(buckets.members_of(without_ids(linkable, only_copies), block_size), "buckets")
+    # Up to three steps need texts. Those of the candidates are set aside, so that the corpus moves once at most.
+    candidates = prefilter(texts, members, "doc_id").join(members.select("doc_id"), "doc_id", "left_semi")
+    candidates = materialize(candidates, "candidates")
 
     def links_among(members: DataFrame, lay_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
         tiled = lay_out(members).select("home", "tile", "band", "side", "doc_id", "component_id")
         tiled = tiled.join(prefilter(linkable.drop("set_digest"), members, "doc_id"), "doc_id")
         suspects = map_groups(tiled, "home", "tile", partial(tiles.screen, scheme=scheme), tiled.schema)
         suspects = materialize(suspects, "suspects")
-        with_text = suspects.join(prefilter(texts, suspects, "doc_id"), "doc_id")
+        with_text = suspects.join(prefilter(candidates, suspects, "doc_id"), "doc_id")
         return map_groups(with_text, "home", "tile", partial(tiles.confirm, scheme=scheme), "a BIGINT, b BIGINT")
 
-    members = materialize(buckets.members_of(without_ids(linkable, only_copies), block_size), "buckets")
     components = smallest_reachable(copies.unionByName(links_among(members, buckets.random_tiles)))
     if not (crowded := members.where("blocks > 1")).isEmpty():
-        hopeful = materialize(_with_components(buckets.with_a_chance(crowded, texts, scheme), components), "hopeful")
+        hopeful = buckets.with_a_chance(crowded, candidates, scheme)
+        hopeful = materialize(_with_components(hopeful, components), "hopeful")
         merged = smallest_reachable(links_among(hopeful, partial(buckets.remaining_tiles, block_size=block_size)))
         components = rename_components(components, merged).unionByName(merged).distinct()
 
