@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from skyledger.llm.anchors import SampledText, Sampling, Stretches
-from skyledger.llm.batches import run_bounds, prepare_workers
+from skyledger.llm.batches import prepare_workers, run_bounds
 from skyledger.llm.columns import bytes_of
 from skyledger.llm.parcels import Parcels, equal_pairs
+from skyledger.llm.passages import whole_passages
 from skyledger.llm.suffix_array import maximal_repeats
 from skyledger.operators.salted_join import shuffle_partitions
 
@@ -70,11 +71,13 @@ def find_repeats(
 ) -> DataFrame:
     """Every occurrence of every repeat group: ``passage``, ``occurrences``, ``first_doc_id``, ``doc_id``, ``start``.
 
-    A group is a string of at least ``min_length`` bytes with all its occurrences, also within one text. It is maximal
-    within a stretch, so a longer repeat comes as a chain of overlapping groups. Odd rows: see ``remove_repeats``.
+    A group is a string of at least ``min_length`` bytes with all its occurrences, also within one text. However long,
+    it ends only where they part, or where it runs into a more frequent passage, which is a group of its own. Odd rows:
+    see ``remove_repeats``; each of several rows with one id counts.
     """
-    schema = "passage BINARY, occurrences BIGINT, first_doc_id BIGINT, doc_id BIGINT, start BIGINT"
-    return _search(documents, Sampling(min_length), chunk_bytes, crowd, _Chunk.list_occurrences, schema)
+    schema = "piece BINARY, occurrences BIGINT, first_doc_id BIGINT, doc_id BIGINT, holder BIGINT, start BIGINT"
+    pieces = _search(documents, Sampling(min_length), chunk_bytes, crowd, _Chunk.list_occurrences, schema)
+    return whole_passages(pieces).select("passage", "occurrences", "first_doc_id", "doc_id", "start")
 
 
 def _search(
@@ -175,13 +178,16 @@ class _Chunk:
 
     def list_occurrences(self, replies: pa.Table) -> pa.Table:
         (anchor, left, right), document, first_doc_id, occurrences = self._occurrences(replies)
-        passages = [self._text.bytes[start:end].tobytes() for start, end in zip(anchor - left, anchor + right)]
+        pieces = [self._text.bytes[start:end].tobytes() for start, end in zip(anchor - left, anchor + right)]
+        texts = (self._text.bytes[start:end] for start, end in pairwise(self._text.bounds))
+        holders = np.fromiter(map(xxh3_64_intdigest, texts, self._order_ids.view(np.uint64).tolist()), np.uint64)
         return pa.table(
             {
-                "passage": pa.array(passages, pa.binary()),
+                "piece": pa.array(pieces, pa.binary()),
                 "occurrences": occurrences,
                 "first_doc_id": pa.array(first_doc_id, mask=first_doc_id == _LAST_ID),
                 "doc_id": self._doc_ids.take(document),
+                "holder": holders.view(np.int64)[document],
                 "start": anchor - left - self._text.bounds[document],
             }
         )

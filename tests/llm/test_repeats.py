@@ -9,6 +9,7 @@ import pytest
 
 from skyledger.llm.repeats import find_repeats, remove_repeats
 from skyledger.llm.suffix_array import intervals
+from tests.compare import bag
 from tests.llm.corpus import documents, edited, prose
 
 
@@ -84,6 +85,33 @@ def test_a_group_lists_all_occurrences_of_its_passage(spark, crowd):
         assert (occurrences, first_doc_id) == (len(expected), expected[0][0])
 
 
+def passages(table, **options) -> Counter:
+    return bag(find_repeats(table, **options).selectExpr("string(passage)", "occurrences", "doc_id", "start"))
+
+
+@pytest.mark.parametrize("sizing", [{}, {"chunk_bytes": 9000, "crowd": 3}])
+def test_a_long_passage_is_one_group_that_ends_where_its_occurrences_part(spark, sizing):
+    long, short = prose(Random(1), 2000), prose(Random(2), 40)
+    size = len(long.encode())
+    rows = [(1, f"{long}1{short}"), (2, f"22{long}2{short}2"), (3, None)]
+    assert passages(documents(spark, rows), **sizing) == Counter(
+        [(long, 2, 1, 0), (long, 2, 2, 2), (short, 2, 1, size + 1), (short, 2, 2, size + 3)]
+    )
+
+
+def test_a_quotation_from_a_passage_is_a_group_of_its_own(spark):
+    page = prose(Random(3), 100).replace("é", "e")
+    quotation = page[200:260]
+    assert passages(documents(spark, [(1, page), (2, page), (3, f"<{quotation}>")])) == Counter(
+        [(page, 2, 1, 0), (page, 2, 2, 0), (quotation, 3, 1, 200), (quotation, 3, 2, 200), (quotation, 3, 3, 1)]
+    )
+
+
+def test_passages_of_rows_that_share_an_id_are_not_mixed(spark):
+    rows = [(doc_id, prose(Random(seed), 50)) for seed, doc_id in enumerate([None, None, 7, 7])] * 2
+    assert passages(documents(spark, rows)) == Counter((text, 2, doc_id, 0) for doc_id, text in rows)
+
+
 def test_the_texts_are_shuffled_once(spark):
     result = remove_repeats(documents(spark, corpus()))
     result.collect()
@@ -99,3 +127,4 @@ def test_the_interval_tree_of_banana():
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, prose(Random(0), 30))]])
 def test_nothing_to_find(spark, rows):
     assert removed(documents(spark, rows)) == brute_force(rows, 50)
+    assert not passages(documents(spark, rows))
