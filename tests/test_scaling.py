@@ -80,3 +80,11 @@ def test_sizing_leaves_the_session_as_it_was_even_after_a_failure(spark):
             assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
         raise Stopped
     assert spark.conf.getAll == before
+
+
+def test_versions_before_a_load_are_kept_without_being_compared(warehouse, calls_of):
+    seed(warehouse)
+    snapshots = calls_of("jobs.snapshot", "add_snapshot")
+    assert cycle_through_loads(warehouse, loads_of(load(21, raw_row(20, 30.0))))
+    assert dates(snapshots[0][0]) == dates(snapshots[0][1]) == [on(20)]
+    assert dates(warehouse.history.read()) == [*map(on, range(1, 21)), on(20)]
