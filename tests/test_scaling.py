@@ -7,6 +7,7 @@ import pytest
 from skyledger.jobs.cycle import cycle_through_loads
 from skyledger.jobs.load import create_raw_table
 from skyledger.jobs.refresh import refresh, refresh_marts
+from skyledger.jobs.triage import refresh_faults
 from skyledger.operators.series import count_days
 from skyledger.operators.sizing import ROWS_PER_TASK, bounded_tasks
 from skyledger.plans.metrics import build_metrics
@@ -88,3 +89,13 @@ def test_versions_before_a_load_are_kept_without_being_compared(warehouse, calls
     assert cycle_through_loads(warehouse, loads_of(load(21, raw_row(20, 30.0))))
     assert dates(snapshots[0][0]) == dates(snapshots[0][1]) == [on(20)]
     assert dates(warehouse.history.read()) == [*map(on, range(1, 21)), on(20)]
+
+
+def test_an_earlier_fault_in_a_loaded_quarter_stays_open_without_being_checked_again(warehouse, calls_of):
+    create_raw_table(warehouse.raw, frame([raw_row(day, temperature_min=5.0, temperature_max=4.0) for day in (1, 2)]))
+    refresh_faults(warehouse, None)
+    checks = calls_of("jobs.refresh", "find_failures")
+    assert not cycle_through_loads(warehouse, loads_of(load(3, raw_row(2))), refresh_faults)
+    assert dates(checks[0][0]) == [on(2)]
+    faults = listed(warehouse.faults.read(), "subject", "cleared_at", "blocked_loads")
+    assert faults == [("A|2026-01-01", None, 1), ("A|2026-01-02", at(3, 7), 0)]
