@@ -99,3 +99,10 @@ def test_an_earlier_fault_in_a_loaded_quarter_stays_open_without_being_checked_a
     assert dates(checks[0][0]) == [on(2)]
     faults = listed(warehouse.faults.read(), "subject", "cleared_at", "blocked_loads")
     assert faults == [("A|2026-01-01", None, 1), ("A|2026-01-02", at(3, 7), 0)]
+
+
+def test_the_first_checks_and_the_first_snapshot_share_one_cleaning(warehouse, calls_of):
+    checks, snapshots = calls_of("jobs.refresh", "find_failures"), calls_of("jobs.refresh", "take_snapshot")
+    seed(warehouse)
+    cleaned = set(snapshots[0][1].inputFiles())
+    assert cleaned == set(checks[0][0].inputFiles()) and cleaned.isdisjoint(warehouse.raw.read().inputFiles())
