@@ -14,7 +14,7 @@ from skyledger.jobs.refresh import refresh_metrics
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.plans.dashboard import CHART_METRICS
 from skyledger.plans.loads import read_loads
-from skyledger.plans.selections import of_selected_cities, select_days
+from skyledger.plans.selections import of_selected_days, select_days
 from skyledger.schemas import DAY_KEY, column_names
 from skyledger.sources.inputs import read_input
 from skyledger.sources.table import Published
@@ -39,7 +39,7 @@ def serve_slice(
 
 def answer_selections(metrics: Published, filters: DataFrame) -> DataFrame:
     """The charted metrics for every selection, all from one publication."""
-    days = select_days(of_selected_cities(metrics.read().select(*_CHARTED), filters), filters)
+    days = select_days(of_selected_days(metrics.read().select(*_CHARTED), filters), filters)
     published_at = F.lit(metrics.notes.get("published_at")).cast("timestamp_ntz")
     return days.withColumn("published_at", published_at).select(*column_names(ANSWERS))
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.prefilter import MAX_BROADCAST_KEYS
+
 REQUESTS_PER_SHARD = 64
 MAX_SHARDS = 4096
 
@@ -36,6 +38,20 @@ def spread_join(
     return dealt.join(copies.hint("merge"), [key, "_shard"]).where(matches).drop("_shard")
 
 
+def in_demand(series: DataFrame, requests: DataFrame, key: str, between: tuple[str, str, str]) -> DataFrame:
+    """At least the rows of ``series`` that ``spread_join`` would match, without shuffling any of them.
+
+    Each key's hash is broadcast with the span that anyone asks for. Beyond ``MAX_BROADCAST_KEYS`` all rows pass.
+    """
+    value, low, high = between
+    span = _unless_open(low, F.min(low)).alias("_low"), _unless_open(high, F.max(high)).alias("_high")
+    spans = requests.groupBy(F.xxhash64(key).alias("_wanted")).agg(*span)
+    if spans.count() > MAX_BROADCAST_KEYS:
+        return series
+    asked_for = (F.xxhash64(key) == F.col("_wanted")) & _within(value, "_low", "_high")
+    return series.join(F.broadcast(spans), asked_for, "left_semi")
+
+
 def _unless_open(bound: str, extreme: Column) -> Column:
     return F.when(F.count(bound) == F.count("*"), extreme)
 

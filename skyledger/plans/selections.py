@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.prefilter import prefilter
-from skyledger.operators.spread_join import spread_join
+from skyledger.operators.spread_join import in_demand, spread_join
+
+_DATE_RANGE = ("weather_date", "start_date", "end_date")
 
 
 def selected_cities(filters: DataFrame) -> DataFrame:
@@ -17,6 +19,11 @@ def of_selected_cities(rows: DataFrame, filters: DataFrame) -> DataFrame:
     return prefilter(rows, selected_cities(filters), "city")
 
 
+def of_selected_days(days: DataFrame, filters: DataFrame) -> DataFrame:
+    """At least the rows that a selection asks for by city and date, without a shuffle."""
+    return in_demand(days, selected_cities(filters), "city", _DATE_RANGE)
+
+
 def select_days(days: DataFrame, filters: DataFrame) -> DataFrame:
     """Each selection with the rows of ``days`` for its cities and dates, however popular one city is."""
-    return spread_join(selected_cities(filters), days, "city", between=("weather_date", "start_date", "end_date"))
+    return spread_join(selected_cities(filters), days, "city", between=_DATE_RANGE)

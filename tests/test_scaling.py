@@ -4,7 +4,9 @@ from importlib import import_module
 
 import pytest
 
+from skyledger import schemas
 from skyledger.jobs.cycle import cycle_through_loads
+from skyledger.jobs.dashboard import answer_selections
 from skyledger.jobs.load import create_raw_table
 from skyledger.jobs.refresh import refresh, refresh_marts
 from skyledger.jobs.triage import refresh_faults
@@ -106,3 +108,17 @@ def test_the_first_checks_and_the_first_snapshot_share_one_cleaning(warehouse, c
     seed(warehouse)
     cleaned = set(snapshots[0][1].inputFiles())
     assert cleaned == set(checks[0][0].inputFiles()) and cleaned.isdisjoint(warehouse.raw.read().inputFiles())
+
+
+def test_days_that_no_selection_asks_for_go_before_the_join(warehouse, calls_of):
+    rows = [raw_row(day, city=city) for day in range(1, 6) for city in "ABC"]
+    metrics = warehouse.metrics.replace(build_metrics(clean(frame(rows))))
+    selections = [
+        {"filter_id": 1, "cities": ["A"], "start_date": on(4)},
+        {"filter_id": 2, "cities": ["A"], "start_date": on(4), "end_date": on(4)},
+        {"filter_id": 3, "cities": ["B"], "end_date": on(1)},
+    ]
+    joins = calls_of("jobs.dashboard", "select_days")
+    answers = answer_selections(metrics, frame(selections, schemas.DASHBOARD_FILTERS))
+    assert listed(joins[0][0], "city", "weather_date") == [("A", on(4)), ("A", on(5)), ("B", on(1))]
+    assert listed(answers, "filter_id", "weather_date") == [(1, on(4)), (1, on(5)), (2, on(4)), (3, on(1))]
