@@ -10,6 +10,7 @@ from skyledger.functions.dates import epoch_micros, is_among
 from skyledger.jobs.ledger import COMMITTED, OUTCOME, Load, ledger, unrecorded
 from skyledger.jobs.load import commit, create_raw_table, seeded_warehouse
 from skyledger.jobs.warehouse import Warehouse
+from skyledger.operators.sizing import bounded_tasks
 from skyledger.operators.top_rows import greatest_row
 from skyledger.plans.loads import count_loads
 from skyledger.plans.responses import decode_once
@@ -38,7 +39,9 @@ def ingest_runs(
     raw, delivered = warehouse.raw, responses.select("ingested_at", "response_id").distinct()
     if not (checksums := unrecorded(create_raw_table(raw), delivered, "ingested_at", "response_id")):
         return True
-    decoded = materialize(decode_once(responses.where(is_among("ingested_at", checksums))).drop("body"), "responses")
+    landed = responses.where(is_among("ingested_at", checksums))
+    with bounded_tasks(responses.sparkSession):
+        decoded = materialize(decode_once(landed).drop("body"), "responses")
     reasons = F.array_join(F.sort_array(F.collect_set(F.when(~is_loadable(), F.col("status")))), ",")
     days = F.zeroifnull(F.sum(F.when(is_loadable(), F.array_size("payload.dates"))))
     verdicts = sorted(decoded.groupBy("ingested_at").agg(reasons, days).collect())
@@ -46,7 +49,8 @@ def ingest_runs(
     sound = [run for run, faults, _ in verdicts if not faults]
     sound_runs = decoded.where(is_among("ingested_at", sound))
     last_answers = greatest_row(flatten(sound_runs), [*DAY_KEY, "ingested_at"], ["response_id", "day_index"])
-    batches = raw.stage_each(last_answers, "ingested_at")
+    with bounded_tasks(responses.sparkSession, sum(rows for _, faults, rows in verdicts if not faults)):
+        batches = raw.stage_each(last_answers, "ingested_at")
     for run, faults, rows in verdicts:
         if batch := batches.get(run):
             counts = count_loads(batch.read(), "ingested_at")

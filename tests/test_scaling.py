@@ -3,10 +3,12 @@
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger import schemas
 from skyledger.jobs.cycle import cycle_through_loads
 from skyledger.jobs.dashboard import answer_selections
+from skyledger.jobs.ingest import ingest_runs
 from skyledger.jobs.load import create_raw_table
 from skyledger.jobs.refresh import refresh, refresh_marts
 from skyledger.jobs.triage import refresh_faults
@@ -17,7 +19,7 @@ from skyledger.plans.quality import suspects
 from skyledger.plans.staging import clean, clean_series
 from skyledger.plans.summary import build_summary, summarise_stored
 from tests.compare import bag, listed
-from tests.rows import at, frame, load, on, raw_row
+from tests.rows import at, body, frame, load, on, raw_row, response
 from tests.stops import Stopped
 from tests.test_jobs import loads_of
 
@@ -39,6 +41,29 @@ def calls_of(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def setting_at_writes(spark, monkeypatch):
+    """Call with a setting, to get a list that gains its value whenever Parquet files are written."""
+
+    def watch(key: str) -> list[str]:
+        values, write = [], DataFrameWriter.parquet
+
+        def noted(writer, path):
+            values.append(spark.conf.get(key))
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+        return values
+
+    return watch
+
+
+@pytest.fixture
+def one_row_per_task(monkeypatch):
+    """Make tiny tables need many tasks, as large ones would."""
+    monkeypatch.setattr("skyledger.operators.sizing.ROWS_PER_TASK", 1)
+
+
 def dates(rows) -> list:
     return [day for (day,) in listed(rows, "weather_date")]
 
@@ -122,3 +147,9 @@ def test_days_that_no_selection_asks_for_go_before_the_join(warehouse, calls_of)
     answers = answer_selections(metrics, frame(selections, schemas.DASHBOARD_FILTERS))
     assert listed(joins[0][0], "city", "weather_date") == [("A", on(4)), ("A", on(5)), ("B", on(1))]
     assert listed(answers, "filter_id", "weather_date") == [(1, on(4)), (1, on(5)), (2, on(4)), (3, on(1))]
+
+
+def test_the_shuffle_of_an_ingest_grows_with_the_days_delivered(warehouse, one_row_per_task, setting_at_writes):
+    partitions = setting_at_writes("spark.sql.shuffle.partitions")
+    assert ingest_runs(warehouse, frame([response(1, body([on(day) for day in range(1, 21)]))], schemas.RESPONSES))
+    assert "20" in partitions
