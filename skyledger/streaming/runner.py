@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import part_of
+from skyledger.operators.sizing import bounded_tasks
 from skyledger.sources.files import Folder
 
 
@@ -21,7 +22,9 @@ def run_stream(
     """Work off all that has landed and return, or, given an interval such as ``"5 minutes"``, keep going."""
     writer = source.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.foreachBatch(apply_batch).trigger(**trigger).start()
+    # A stream keeps the settings that it starts with.
+    with bounded_tasks(source.sparkSession):
+        query = writer.foreachBatch(apply_batch).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

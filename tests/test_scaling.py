@@ -18,8 +18,10 @@ from skyledger.plans.metrics import build_metrics
 from skyledger.plans.quality import suspects
 from skyledger.plans.staging import clean, clean_series
 from skyledger.plans.summary import build_summary, summarise_stored
+from skyledger.sources.inputs import stream_input
+from skyledger.streaming.runner import run_stream
 from tests.compare import bag, listed
-from tests.rows import at, body, frame, load, on, raw_row, response
+from tests.rows import at, body, frame, load, on, raw_row, response, write_inputs
 from tests.stops import Stopped
 from tests.test_jobs import loads_of
 
@@ -153,3 +155,13 @@ def test_the_shuffle_of_an_ingest_grows_with_the_days_delivered(warehouse, one_r
     partitions = setting_at_writes("spark.sql.shuffle.partitions")
     assert ingest_runs(warehouse, frame([response(1, body([on(day) for day in range(1, 21)]))], schemas.RESPONSES))
     assert "20" in partitions
+
+
+def test_a_stream_reads_its_files_in_small_splits(spark, tmp_path):
+    data_dir, sizes = write_inputs(tmp_path, weather_loads=load(1, raw_row(1))), []
+
+    def note_size(batch, _):
+        sizes.append(batch.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+
+    run_stream(stream_input(spark, data_dir, "weather_loads"), note_size, str(tmp_path / "checkpoint"))
+    assert sizes == [str(8 << 20)]
