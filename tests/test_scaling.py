@@ -11,6 +11,7 @@ from skyledger.jobs.dashboard import answer_selections
 from skyledger.jobs.ingest import ingest_runs
 from skyledger.jobs.load import create_raw_table
 from skyledger.jobs.refresh import refresh, refresh_marts
+from skyledger.jobs.serve import extract_delta_job
 from skyledger.jobs.triage import refresh_faults
 from skyledger.operators.series import count_days
 from skyledger.operators.sizing import ROWS_PER_TASK, bounded_tasks
@@ -165,3 +166,10 @@ def test_a_stream_reads_its_files_in_small_splits(spark, tmp_path):
 
     run_stream(stream_input(spark, data_dir, "weather_loads"), note_size, str(tmp_path / "checkpoint"))
     assert sizes == [str(8 << 20)]
+
+
+def test_a_change_extract_compares_no_day_before_the_loads(spark, tmp_path, calls_of):
+    tables = {"weather_daily": [raw_row(day) for day in (1, 2, 3)], "weather_loads": load(4, raw_row(2, 30.0))}
+    comparisons = calls_of("jobs.serve", "compare_rows")
+    assert dates(extract_delta_job(spark, write_inputs(tmp_path, **tables))) == [on(2), on(3)]
+    assert dates(comparisons[0][0]) == dates(comparisons[0][1]) == [on(2), on(3)]
