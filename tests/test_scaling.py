@@ -10,7 +10,7 @@ from skyledger.jobs.cycle import cycle_through_loads
 from skyledger.jobs.dashboard import answer_selections
 from skyledger.jobs.ingest import ingest_runs
 from skyledger.jobs.load import create_raw_table
-from skyledger.jobs.refresh import refresh, refresh_marts
+from skyledger.jobs.refresh import refresh, refresh_marts, refresh_metrics
 from skyledger.jobs.serve import extract_delta_job
 from skyledger.jobs.triage import refresh_faults
 from skyledger.operators.series import count_days
@@ -67,6 +67,15 @@ def one_row_per_task(monkeypatch):
     monkeypatch.setattr("skyledger.operators.sizing.ROWS_PER_TASK", 1)
 
 
+@pytest.fixture
+def plan_of(capsys, without_broadcasts):
+    def explain(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 def dates(rows) -> list:
     return [day for (day,) in listed(rows, "weather_date")]
 
@@ -173,3 +182,10 @@ def test_a_change_extract_compares_no_day_before_the_loads(spark, tmp_path, call
     comparisons = calls_of("jobs.serve", "compare_rows")
     assert dates(extract_delta_job(spark, write_inputs(tmp_path, **tables))) == [on(2), on(3)]
     assert dates(comparisons[0][0]) == dates(comparisons[0][1]) == [on(2), on(3)]
+
+
+def test_a_first_build_of_the_metrics_shuffles_the_raw_rows_once(warehouse, calls_of, plan_of):
+    create_raw_table(warehouse.raw, frame([raw_row(1), raw_row(2)]))
+    builds = calls_of("jobs.refresh", "build_metrics")
+    refresh_metrics(warehouse, warehouse.raw.current())
+    assert plan_of(build_metrics(*builds[0])).count("Exchange") == 1
