@@ -10,7 +10,7 @@ from skyledger.jobs.cycle import cycle_through_loads
 from skyledger.jobs.dashboard import answer_selections
 from skyledger.jobs.ingest import ingest_runs
 from skyledger.jobs.load import create_raw_table
-from skyledger.jobs.refresh import refresh, refresh_marts, refresh_metrics
+from skyledger.jobs.refresh import refresh, refresh_marts, refresh_metrics, transform
 from skyledger.jobs.serve import extract_delta_job
 from skyledger.jobs.triage import refresh_faults
 from skyledger.operators.series import count_days
@@ -189,3 +189,11 @@ def test_a_first_build_of_the_metrics_shuffles_the_raw_rows_once(warehouse, call
     builds = calls_of("jobs.refresh", "build_metrics")
     refresh_metrics(warehouse, warehouse.raw.current())
     assert plan_of(build_metrics(*builds[0])).count("Exchange") == 1
+
+
+def test_a_rebuild_groups_only_the_rows_that_can_fail_a_check(warehouse, calls_of):
+    checks = calls_of("jobs.refresh", "find_failures")
+    rows = [raw_row(1), raw_row(2, temperature_min=5.0, temperature_max=4.0), raw_row(3, rain=-1.0)]
+    assert not transform(frame(rows), warehouse, at(4))
+    assert dates(checks[0][0]) == [on(2)] and dates(checks[0][1]) == [on(3)]
+    assert listed(warehouse.violations.read(), "check_name") == [("min_not_above_max",), ("valid_range",)]
