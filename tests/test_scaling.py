@@ -1,5 +1,6 @@
 """How much of a table each job has to shuffle, sort or parse. All rows are made up for the tests."""
 
+import re
 from importlib import import_module
 
 import pytest
@@ -11,7 +12,7 @@ from skyledger.jobs.dashboard import answer_selections
 from skyledger.jobs.ingest import ingest_runs
 from skyledger.jobs.load import create_raw_table
 from skyledger.jobs.refresh import refresh, refresh_marts, refresh_metrics, transform
-from skyledger.jobs.serve import extract_delta_job
+from skyledger.jobs.serve import export_metrics, extract_delta_job
 from skyledger.jobs.triage import refresh_faults
 from skyledger.operators.series import count_days
 from skyledger.operators.sizing import ROWS_PER_TASK, bounded_tasks
@@ -19,6 +20,7 @@ from skyledger.plans.metrics import build_metrics
 from skyledger.plans.quality import suspects
 from skyledger.plans.staging import clean, clean_series
 from skyledger.plans.summary import build_summary, summarise_stored
+from skyledger.sources.csv_extract import CsvExtract
 from skyledger.sources.inputs import stream_input
 from skyledger.streaming.runner import run_stream
 from tests.compare import bag, listed
@@ -197,3 +199,10 @@ def test_a_rebuild_groups_only_the_rows_that_can_fail_a_check(warehouse, calls_o
     assert not transform(frame(rows), warehouse, at(4))
     assert dates(checks[0][0]) == [on(2)] and dates(checks[0][1]) == [on(3)]
     assert listed(warehouse.violations.read(), "check_name") == [("min_not_above_max",), ("valid_range",)]
+
+
+def test_an_extract_shuffles_the_metrics_only_into_their_order(spark, tmp_path, monkeypatch, plan_of):
+    plans = []
+    monkeypatch.setattr(CsvExtract, "replace", lambda _, rows, order: plans.append(plan_of(rows.orderBy(*order))))
+    export_metrics(frame([raw_row(1), raw_row(2), raw_row(1, city="B")], schemas.METRICS), str(tmp_path))
+    assert re.findall(r"- Exchange (\w+)\(city", plans[0]) == ["rangepartitioning"]
