@@ -16,7 +16,7 @@ from skyledger.jobs.serve import export_metrics, extract_delta_job
 from skyledger.jobs.triage import refresh_faults
 from skyledger.operators.series import count_days
 from skyledger.operators.sizing import ROWS_PER_TASK, bounded_tasks
-from skyledger.plans.metrics import build_metrics
+from skyledger.plans.metrics import build_metrics, revise_metrics
 from skyledger.plans.quality import suspects
 from skyledger.plans.staging import clean, clean_series
 from skyledger.plans.summary import build_summary, summarise_stored
@@ -206,3 +206,10 @@ def test_an_extract_shuffles_the_metrics_only_into_their_order(spark, tmp_path,
     monkeypatch.setattr(CsvExtract, "replace", lambda _, rows, order: plans.append(plan_of(rows.orderBy(*order))))
     export_metrics(frame([raw_row(1), raw_row(2), raw_row(1, city="B")], schemas.METRICS), str(tmp_path))
     assert re.findall(r"- Exchange (\w+)\(city", plans[0]) == ["rangepartitioning"]
+
+
+def test_metrics_rows_that_a_load_leaves_alone_are_not_shuffled(spark, plan_of):
+    rows = [raw_row(1), raw_row(2)]
+    stored = frame(rows, schemas.METRICS)
+    kept = revise_metrics(stored.limit(0), stored, frame(rows), frame(rows[1:])).kept
+    assert "- Exchange" not in plan_of(kept) and dates(kept) == [on(1)]
