@@ -13,6 +13,7 @@ from skyledger.jobs.ingest import ingest_runs
 from skyledger.jobs.load import create_raw_table
 from skyledger.jobs.refresh import refresh, refresh_marts, refresh_metrics, transform
 from skyledger.jobs.serve import export_metrics, extract_delta_job
+from skyledger.jobs.snapshot import forecast_snapshot
 from skyledger.jobs.triage import refresh_faults
 from skyledger.operators.series import count_days
 from skyledger.operators.sizing import ROWS_PER_TASK, bounded_tasks
@@ -213,3 +214,11 @@ def test_metrics_rows_that_a_load_leaves_alone_are_not_shuffled(spark, plan_of):
     stored = frame(rows, schemas.METRICS)
     kept = revise_metrics(stored.limit(0), stored, frame(rows), frame(rows[1:])).kept
     assert "- Exchange" not in plan_of(kept) and dates(kept) == [on(1)]
+
+
+def test_a_second_snapshot_compares_no_day_before_the_loads(spark, tmp_path, calls_of):
+    tables = {"weather_daily": [raw_row(1), raw_row(2)], "weather_loads": load(3, raw_row(2, 30.0))}
+    snapshots = calls_of("jobs.snapshot", "add_snapshot")
+    history = forecast_snapshot(spark, write_inputs(tmp_path, **tables))
+    assert bag(history, "weather_id") == {("A|2026-01-01",): 1, ("A|2026-01-02",): 2}
+    assert dates(snapshots[1][0]) == [on(2)]
