@@ -23,6 +23,7 @@ from skyledger.plans.staging import clean, clean_series
 from skyledger.plans.summary import build_summary, summarise_stored
 from skyledger.sources.csv_extract import CsvExtract
 from skyledger.sources.inputs import stream_input
+from skyledger.streaming.marts import anomaly_watch
 from skyledger.streaming.runner import run_stream
 from tests.compare import bag, listed
 from tests.rows import at, body, frame, load, on, raw_row, response, write_inputs
@@ -222,3 +223,9 @@ def test_a_second_snapshot_compares_no_day_before_the_loads(spark, tmp_path, cal
     history = forecast_snapshot(spark, write_inputs(tmp_path, **tables))
     assert bag(history, "weather_id") == {("A|2026-01-01",): 1, ("A|2026-01-02",): 2}
     assert dates(snapshots[1][0]) == [on(2)]
+
+
+def test_the_watch_list_is_written_with_a_file_open_for_each_part(warehouse, setting_at_writes):
+    open_files = setting_at_writes("spark.sql.maxConcurrentOutputFileWriters")
+    published = anomaly_watch(warehouse).replace(frame([raw_row(100), raw_row(1), raw_row(101)], schemas.METRICS))
+    assert open_files == ["32"] and dates(published.read([20262])) == [on(100), on(101)]
