@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog import query
 from skyledger.functions.dates import years_since_2020
-from skyledger.plans.staging import is_observed, read_staging
+from skyledger.plans.staging import is_observed, read_series
 from skyledger.sources.service import Horizon
 
 # Tasks receive this module's code with the job, so executors need no copy of the package.
@@ -30,7 +30,7 @@ def temperature_series(days: DataFrame) -> DataFrame:
 
 def fit_smoothing(staging: DataFrame, min_days: int = 30) -> DataFrame:
     """Per city, the smoothing weight with the least one-step error, and the next day's mean that it predicts."""
-    series = temperature_series(staging.where(is_observed()).repartition("city")).where(F.size("series") >= min_days)
+    series = temperature_series(staging.where(is_observed())).where(F.size("series") >= min_days)
     best_smoothing = F.pandas_udf(_best_smoothing, "alpha DOUBLE, rmse DOUBLE, next_day_mean DOUBLE")
     fitted = series.withColumn("fit", best_smoothing("series"))
     return fitted.select("city", F.size("series").cast("long").alias("observed_days"), "fit.*")
@@ -115,10 +115,10 @@ def _solve_3x3(symmetric: list[list[Column]], target: list[Column]) -> list[Colu
 @query
 def city_smoothing_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exponentially weighted moving average tuned for each city, with its forecast for the next day."""
-    return fit_smoothing(read_staging(spark, data_dir))
+    return fit_smoothing(read_series(spark, data_dir))
 
 
 @query
 def seasonal_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 16 days of every city with a year of observations, from its yearly cycle and trend."""
-    return forecast_seasons(read_staging(spark, data_dir))
+    return forecast_seasons(read_series(spark, data_dir))

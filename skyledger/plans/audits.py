@@ -10,7 +10,7 @@ from skyledger.operators.runs import with_run
 from skyledger.operators.spread_join import spread_join
 from skyledger.plans.locations import nearest_cities
 from skyledger.plans.metrics import city_series
-from skyledger.plans.staging import clean, is_dry, is_observed, is_usable, kept_row, read_staging
+from skyledger.plans.staging import clean, is_dry, is_observed, is_usable, kept_row, read_series
 from skyledger.schemas import DAY_KEY
 from skyledger.sources.inputs import read_input
 from skyledger.sources.scratch import materialize
@@ -116,9 +116,8 @@ def find_date_gaps(staging: DataFrame) -> DataFrame:
 def find_stuck_readings(staging: DataFrame, min_days: int = 5) -> DataFrame:
     """Stretches of consecutive observed days on which a city reports the very same three temperatures."""
     reading = ["city", "temperature_max", "temperature_min", "temperature_mean"]
-    observed = staging.where(is_observed()).repartition("city")
     return (
-        with_run(observed, reading, "weather_date")
+        with_run(staging.where(is_observed()), reading, "weather_date")
         .groupBy(*reading, "run")
         .agg(
             F.min("weather_date").alias("start_date"),
@@ -197,16 +196,16 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing dates, which silently stretch the row-based windows and dry spells."""
-    return find_date_gaps(read_staging(spark, data_dir))
+    return find_date_gaps(read_series(spark, data_dir))
 
 
 @query
 def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeds that repeat themselves, which flattens the anomaly baseline."""
-    return find_stuck_readings(read_staging(spark, data_dir))
+    return find_stuck_readings(read_series(spark, data_dir))
 
 
 @query
 def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that nearby cities do not bear out, and that are therefore faults rather than weather."""
-    return find_outliers(read_staging(spark, data_dir), nearest_cities(spark, data_dir))
+    return find_outliers(read_series(spark, data_dir), nearest_cities(spark, data_dir))

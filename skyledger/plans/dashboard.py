@@ -8,7 +8,7 @@ from skyledger.functions.rounding import hundredths
 from skyledger.operators.top_rows import top_rows
 from skyledger.plans.metrics import COOLER, MUCH_COOLER, MUCH_WARMER, NEAR_NORMAL, WARMER, build_metrics, read_metrics
 from skyledger.plans.selections import of_selected_cities, select_days
-from skyledger.plans.staging import clean, is_dry, is_observed, read_staging
+from skyledger.plans.staging import clean, is_dry, is_observed, read_series
 from skyledger.schemas import DAY_KEY
 from skyledger.sources.inputs import read_input
 
@@ -70,8 +70,7 @@ def roll_up_periods(staging: DataFrame) -> DataFrame:
     ]
     return (
         staging.where(is_observed())
-        # Shuffling before the days are tripled lets all three grains finish within the task.
-        .repartition("city")
+        # Days that are partitioned by city let all three grains finish within the task.
         .select("*", F.inline(F.array(*periods)))
         .groupBy("city", "grain", "period_start")
         .agg(
@@ -148,7 +147,7 @@ def city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def period_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly, monthly and yearly figures for long-range charts."""
-    return roll_up_periods(read_staging(spark, data_dir))
+    return roll_up_periods(read_series(spark, data_dir))
 
 
 @query

@@ -9,7 +9,7 @@ from skyledger.operators.runs import with_run
 from skyledger.operators.salted_join import salted_join
 from skyledger.plans.locations import nearest_cities
 from skyledger.plans.metrics import MUCH_COOLER, MUCH_WARMER, city_series, read_metrics
-from skyledger.plans.staging import is_dry, is_observed, read_staging
+from skyledger.plans.staging import is_dry, is_observed, read_series
 from skyledger.schemas import DAY_KEY
 from skyledger.sources.scratch import materialize
 
@@ -88,7 +88,7 @@ def track_warm_events(metrics: DataFrame, neighbours: DataFrame) -> DataFrame:
 @query
 def dry_spell_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dry spell with its start, end and length, and the rain that ended it."""
-    return find_dry_spells(read_staging(spark, data_dir))
+    return find_dry_spells(read_series(spark, data_dir))
 
 
 @query

@@ -17,6 +17,7 @@ from skyledger.jobs.snapshot import forecast_snapshot
 from skyledger.jobs.triage import refresh_faults
 from skyledger.operators.series import count_days
 from skyledger.operators.sizing import ROWS_PER_TASK, bounded_tasks
+from skyledger.plans.audits import stuck_readings
 from skyledger.plans.metrics import build_metrics, revise_metrics
 from skyledger.plans.quality import suspects
 from skyledger.plans.staging import clean, clean_series
@@ -89,6 +90,16 @@ def seed(warehouse) -> None:
     assert refresh(warehouse, at(20))
 
 
+def twenty_days(folder) -> str:
+    return write_inputs(folder, weather_daily=[raw_row(day, city=city) for day in range(1, 6) for city in "ABCD"])
+
+
+def first_shuffle(plan: str) -> tuple[int, bool]:
+    """The number of tasks that the first shuffle feeds, and whether anything is sorted before it."""
+    map_side = plan.split("Exchange")[-1]
+    return int(re.search(r", (\d+)\)", map_side)[1]), "Sort" in map_side
+
+
 def test_a_load_is_merged_and_checked_only_from_its_first_date_on(warehouse, calls_of):
     seed(warehouse)
     merges, checks = calls_of("jobs.load", "upsert"), calls_of("jobs.refresh", "find_failures")
@@ -229,3 +240,7 @@ def test_the_watch_list_is_written_with_a_file_open_for_each_part(warehouse, set
     open_files = setting_at_writes("spark.sql.maxConcurrentOutputFileWriters")
     published = anomaly_watch(warehouse).replace(frame([raw_row(100), raw_row(1), raw_row(101)], schemas.METRICS))
     assert open_files == ["32"] and dates(published.read([20262])) == [on(100), on(101)]
+
+
+def test_stuck_readings_are_sorted_only_in_tasks_that_grow_in_number(spark, tmp_path, one_row_per_task, plan_of):
+    assert first_shuffle(plan_of(stuck_readings(spark, twenty_days(tmp_path)))) == (20, False)
