@@ -18,6 +18,7 @@ from skyledger.jobs.triage import refresh_faults
 from skyledger.operators.series import count_days
 from skyledger.operators.sizing import ROWS_PER_TASK, bounded_tasks
 from skyledger.plans.audits import stuck_readings
+from skyledger.plans.dashboard import anomaly_leaderboard
 from skyledger.plans.metrics import build_metrics, revise_metrics
 from skyledger.plans.quality import suspects
 from skyledger.plans.staging import clean, clean_series
@@ -244,3 +245,7 @@ def test_the_watch_list_is_written_with_a_file_open_for_each_part(warehouse, set
 
 def test_stuck_readings_are_sorted_only_in_tasks_that_grow_in_number(spark, tmp_path, one_row_per_task, plan_of):
     assert first_shuffle(plan_of(stuck_readings(spark, twenty_days(tmp_path)))) == (20, False)
+
+
+def test_the_leaderboard_is_sorted_only_in_tasks_that_grow_in_number(spark, tmp_path, one_row_per_task, plan_of):
+    assert first_shuffle(plan_of(anomaly_leaderboard(spark, twenty_days(tmp_path)))) == (20, False)
