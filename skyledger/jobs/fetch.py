@@ -107,11 +107,14 @@ def fetch_and_load(
 
 
 def _load_or_refuse(warehouse: Warehouse, run: FetchRun, on_commit: Callable[[Published], object] | None) -> dict:
-    ingest_runs(warehouse, run.responses, on_commit)
+    judged = []
+    ingest_runs(warehouse, run.responses, on_commit, judged.append)
+    # A run that was recorded before a stop is not taken up again.
+    decoded = judged[0] if judged else decode(run.responses)
     of_run = [key for key in warehouse.run_counts.keys() if key.startswith(f"{epoch_micros(run.started_at)}_")]
     total = warehouse.run_counts.read(of_run).where("grain = 'load'").first()
     return {
-        "failed_requests": decode(run.responses).where(~is_loadable()).count(),
+        "failed_requests": decoded.where(~is_loadable()).count(),
         "merged_keys": total.day_rows if total else 0,
         "forecast_keys": total.forecast_rows if total else 0,
         "raw_rows": count_rows(warehouse.raw.current()),

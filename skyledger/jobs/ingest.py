@@ -28,13 +28,17 @@ def unseen_runs(warehouse: Warehouse) -> DataFrame:
 
 
 def ingest_runs(
-    warehouse: Warehouse, responses: DataFrame, on_commit: Callable[[Published], object] | None = None
+    warehouse: Warehouse,
+    responses: DataFrame,
+    on_commit: Callable[[Published], object] | None = None,
+    on_decoded: Callable[[DataFrame], object] | None = None,
 ) -> bool:
     """Load, in order, the runs that are new or have grown since they were recorded. Returns whether none was refused.
 
     One response that cannot be loaded refuses its whole run, and the ledger says why. For a run that is loaded, the
     ledger has the rows merged and the log ``run_counts`` the days per city. Its ledger entry is the lasting signal to
-    other jobs; ``on_commit`` is told at once, with the raw table's new state.
+    other jobs; ``on_commit`` is told at once, with the raw table's new state. ``on_decoded`` is given the responses of
+    these runs with their ``status``, so that it need not parse them again.
     """
     raw, delivered = warehouse.raw, responses.select("ingested_at", "response_id").distinct()
     if not (checksums := unrecorded(create_raw_table(raw), delivered, "ingested_at", "response_id")):
@@ -42,6 +46,8 @@ def ingest_runs(
     landed = responses.where(is_among("ingested_at", checksums))
     with bounded_tasks(responses.sparkSession):
         decoded = materialize(decode_once(landed).drop("body"), "responses")
+    if on_decoded:
+        on_decoded(decoded)
     reasons = F.array_join(F.sort_array(F.collect_set(F.when(~is_loadable(), F.col("status")))), ",")
     days = F.zeroifnull(F.sum(F.when(is_loadable(), F.array_size("payload.dates"))))
     verdicts = sorted(decoded.groupBy("ingested_at").agg(reasons, days).collect())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from skyledger import schemas
 from skyledger.jobs.cycle import cycle_through_loads
 from skyledger.jobs.dashboard import answer_selections
+from skyledger.jobs.fetch import fetch_and_load
 from skyledger.jobs.ingest import ingest_runs
 from skyledger.jobs.load import create_raw_table
 from skyledger.jobs.refresh import refresh, refresh_marts, refresh_metrics, transform
@@ -25,6 +26,7 @@ from skyledger.plans.staging import clean, clean_series
 from skyledger.plans.summary import build_summary, summarise_stored
 from skyledger.sources.csv_extract import CsvExtract
 from skyledger.sources.inputs import stream_input
+from skyledger.sources.service import Answer, Service
 from skyledger.streaming.marts import anomaly_watch
 from skyledger.streaming.runner import run_stream
 from tests.compare import bag, listed
@@ -249,3 +251,13 @@ def test_stuck_readings_are_sorted_only_in_tasks_that_grow_in_number(spark, tmp_
 
 def test_the_leaderboard_is_sorted_only_in_tasks_that_grow_in_number(spark, tmp_path, one_row_per_task, plan_of):
     assert first_shuffle(plan_of(anomaly_leaderboard(spark, twenty_days(tmp_path)))) == (20, False)
+
+
+def test_the_answers_of_an_attempt_are_parsed_once(warehouse, calls_of):
+    in_fetch, in_ingest = calls_of("jobs.fetch", "decode"), calls_of("plans.responses", "decode")
+    # The service and its unreadable answer are made up for the test.
+    service = Service("test:", lambda _: Answer(200, "<html>"), retries=0)
+    cities = frame([{"city": city, "latitude": 1.0, "longitude": 2.0} for city in "AB"], schemas.LOCATIONS)
+    assert not fetch_and_load(warehouse, cities, service)
+    assert listed(warehouse.fetch_attempts.read(), "status", "failed_requests") == [("failed", 2)]
+    assert len(in_fetch + in_ingest) == 1
