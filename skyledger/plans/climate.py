@@ -7,7 +7,7 @@ from skyledger.catalog import query
 from skyledger.functions.dates import DAYS_IN_LEAP_YEAR, calendar_day
 from skyledger.functions.rounding import hundredths
 from skyledger.plans.metrics import build_metrics, city_series
-from skyledger.plans.staging import is_observed, read_staging
+from skyledger.plans.staging import is_observed, read_series
 from skyledger.schemas import DAY_KEY
 
 # Each kind of record with its measure, and whether the highest (1) or the lowest (-1) value holds it.
@@ -20,12 +20,13 @@ RECORD_KINDS = {
 
 
 def build_normals(days: DataFrame, reach: int = 7, min_sample: int = 20) -> DataFrame:
-    """Per city and day of the year, the statistics of all observed days within ``reach`` days of it, in any year."""
+    """Per city and day of the year, the statistics of all observed days within ``reach`` days of it, in any year.
+
+    Where ``days`` are partitioned by city, as ``clean_series`` leaves them, the aggregation finishes within the task.
+    """
     pooled_into = F.pmod(F.col("own_day") + F.col("shift") - 1, F.lit(DAYS_IN_LEAP_YEAR)) + 1
     return (
         days.where(is_observed())
-        # Shuffling before each day is copied to its pools lets the aggregation finish within the task.
-        .repartition("city")
         .withColumn("own_day", calendar_day("weather_date"))
         .withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
         .groupBy("city", pooled_into.alias("calendar_day"))
@@ -106,24 +107,24 @@ def fill_gaps(staging: DataFrame, max_gap: int = 7) -> DataFrame:
 @query
 def climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's long-term normal temperature and rain for every day of the year."""
-    return build_normals(read_staging(spark, data_dir))
+    return build_normals(read_series(spark, data_dir))
 
 
 @query
 def departure_from_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day against the city's long-term normal, beside its 30-day anomaly."""
     # Spark would add this filter to one side of the join only, and the sides could then not share their cleaning.
-    staging = read_staging(spark, data_dir).where(F.isnotnull("city"))
+    staging = read_series(spark, data_dir).where(F.isnotnull("city"))
     return compare_with_normals(build_metrics(staging), build_normals(staging))
 
 
 @query
 def record_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that broke a city's monthly heat, cold, rain or wind record."""
-    return find_records(read_staging(spark, data_dir))
+    return find_records(read_series(spark, data_dir))
 
 
 @query
 def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken daily temperature series per city."""
-    return fill_gaps(read_staging(spark, data_dir))
+    return fill_gaps(read_series(spark, data_dir))
