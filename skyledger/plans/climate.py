@@ -43,9 +43,14 @@ def build_normals(days: DataFrame, reach: int = 7, min_sample: int = 20) -> Data
 def compare_with_normals(metrics: DataFrame, normals: DataFrame) -> DataFrame:
     """Every day with its departure from the city's normal, which is null where there is no normal."""
     departure = F.col("temperature_mean") - F.col("normal_temp")
+    # With one row of at most 366 normals per city, sides that are partitioned by city are joined where they lie.
+    entry = F.struct("calendar_day", F.struct("normal_temp", "temp_stddev", "normal_rain_mm"))
+    by_day = F.map_from_entries(F.collect_list(F.when(F.isnotnull("calendar_day"), entry)))
+    years = normals.groupBy("city").agg(by_day.alias("normals"))
     return (
-        metrics.withColumn("calendar_day", calendar_day("weather_date"))
-        .join(normals, ["city", "calendar_day"], "left")
+        metrics.join(years.hint("merge"), "city", "left")
+        .withColumn("normal", F.try_element_at("normals", calendar_day("weather_date")))
+        .select(*metrics.columns, "normal.*")
         .select(
             *DAY_KEY,
             "is_forecast",

@@ -19,7 +19,7 @@ from skyledger.jobs.triage import refresh_faults
 from skyledger.operators.series import count_days
 from skyledger.operators.sizing import ROWS_PER_TASK, bounded_tasks
 from skyledger.plans.audits import stuck_readings
-from skyledger.plans.climate import climate_normals
+from skyledger.plans.climate import climate_normals, departure_from_normal
 from skyledger.plans.dashboard import anomaly_leaderboard
 from skyledger.plans.metrics import build_metrics, revise_metrics
 from skyledger.plans.quality import suspects
@@ -266,3 +266,8 @@ def test_the_answers_of_an_attempt_are_parsed_once(warehouse, calls_of):
 
 def test_normals_are_sorted_only_in_tasks_that_grow_in_number(spark, tmp_path, one_row_per_task, plan_of):
     assert first_shuffle(plan_of(climate_normals(spark, twenty_days(tmp_path)))) == (20, False)
+
+
+def test_days_meet_their_normals_in_the_tasks_that_cleaned_them(spark, tmp_path, one_row_per_task, plan_of):
+    plan = plan_of(departure_from_normal(spark, twenty_days(tmp_path)))
+    assert re.findall(r"Exchange \w+\((.*?)\)", re.sub(r"#\d+", "", plan)) == ["city, 20"] * 2
