@@ -22,7 +22,7 @@ from skyledger.plans.audits import stuck_readings
 from skyledger.plans.climate import climate_normals, departure_from_normal
 from skyledger.plans.dashboard import anomaly_leaderboard
 from skyledger.plans.metrics import build_metrics, revise_metrics
-from skyledger.plans.quality import suspects
+from skyledger.plans.quality import quality_report, suspects
 from skyledger.plans.staging import clean, clean_series
 from skyledger.plans.summary import build_summary, summarise_stored
 from skyledger.sources.csv_extract import CsvExtract
@@ -271,3 +271,7 @@ def test_normals_are_sorted_only_in_tasks_that_grow_in_number(spark, tmp_path, o
 def test_days_meet_their_normals_in_the_tasks_that_cleaned_them(spark, tmp_path, one_row_per_task, plan_of):
     plan = plan_of(departure_from_normal(spark, twenty_days(tmp_path)))
     assert re.findall(r"Exchange \w+\((.*?)\)", re.sub(r"#\d+", "", plan)) == ["city, 20"] * 2
+
+
+def test_the_checks_are_sorted_only_in_tasks_that_grow_in_number(spark, tmp_path, one_row_per_task, plan_of):
+    assert first_shuffle(plan_of(quality_report(spark, twenty_days(tmp_path)))) == (20, False)
