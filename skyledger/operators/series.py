@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.sizing import ROWS_PER_TASK, tasks_for
@@ -17,6 +17,7 @@ def gather_series(
     date: str,
     thin: Callable[[DataFrame], DataFrame],
     readings: Tenths | None = None,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """``thin(rows)``, partitioned by ``entity`` into as many tasks as the number of rows calls for.
 
@@ -24,12 +25,13 @@ def gather_series(
     windows and groupings by entity. Only a crowded entity, a large one with over two rows per day, is thinned before
     it as well. The rows are counted at once to find those; missing one costs time, never rows.
 
-    The ``readings`` are packed while they are shuffled.
+    The ``readings`` are packed while they are shuffled. Rows that are not ``wanted`` go before anything else.
     """
     total, size, day = rows.count(), F.col("size"), F.unix_date(date).cast("long")
     sizes = rows.groupBy(entity).agg(F.count("*").alias("size"), (F.max(day) - F.min(day) + 1).alias("days"))
     is_large = size > min(total // 100, ROWS_PER_TASK // 10)
     largest = sizes.where(is_large & (size > 2 * F.zeroifnull("days"))).orderBy(size.desc()).limit(MAX_CROWDED)
+    rows = rows if wanted is None else rows.where(wanted)
     if crowded := [key for (key,) in largest.select(F.xxhash64(entity)).collect()]:
         is_crowded = F.xxhash64(entity).isin(crowded)
         rows = rows.where(~is_crowded).unionByName(thin(rows.where(is_crowded)))

@@ -65,16 +65,16 @@ def standardise(usable: DataFrame, *extra: Column | str) -> DataFrame:
 
 def clean(raw: DataFrame) -> DataFrame:
     """The staging rows of a raw table. Unusable rows go first, so they never hide an older usable one."""
-    return standardise(_newest_usable(raw))
+    return standardise(_newest(raw.where(is_usable())))
 
 
 def clean_series(raw: DataFrame) -> DataFrame:
     """The rows of ``clean``, in tasks of bounded size that hold whole cities. Work by city needs no further shuffle."""
-    return standardise(gather_series(raw, *DAY_KEY, _newest_usable))
+    return standardise(gather_series(raw, *DAY_KEY, _newest, READINGS, is_usable()))
 
 
-def _newest_usable(raw: DataFrame) -> DataFrame:
-    return greatest_row(raw.where(is_usable()), DAY_KEY, NEWEST_FIRST)
+def _newest(raw: DataFrame) -> DataFrame:
+    return greatest_row(raw, DAY_KEY, NEWEST_FIRST)
 
 
 def compact(raw: DataFrame) -> DataFrame:

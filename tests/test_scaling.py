@@ -317,3 +317,11 @@ def test_a_merge_in_groups_still_spreads_a_key_with_very_many_copies(spark, monk
         merged = upsert(stored, batch, ["day"], group=F.shiftright("day", 5))
         assert bag(merged) == {(-1, 7): 2700, (2700, 7): 1, (5000, 7): 1} | {(n, n + 10): 1 for n in range(2701, 3000)}
         assert max(bag(merged.withColumn("task", F.spark_partition_id()), "task").values()) < 1500
+
+
+def test_a_cleaning_shuffles_only_unusual_readings_as_doubles(spark, monkeypatch):
+    raw, shuffled = frame([raw_row(1, 12.3, 4.5), raw_row(2, 12.34), raw_row(3, None)]), []
+    repartition = type(raw).repartition
+    monkeypatch.setattr(type(raw), "repartition", lambda rows, *by: shuffled.append(rows) or repartition(rows, *by))
+    assert listed(clean_series(raw), "temperature_mean", "precipitation_mm") == [(12.3, 4.5), (12.34, 0.0)]
+    assert bag(shuffled[0], "temperature_mean", "precipitation_sum") == {(None, None): 1, (12.34, None): 1}
