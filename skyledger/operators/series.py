@@ -18,8 +18,9 @@ def gather_series(
     thin: Callable[[DataFrame], DataFrame],
     readings: Tenths | None = None,
     wanted: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """``thin(rows)``, partitioned by ``entity`` into as many tasks as the number of rows calls for.
+    """``thin(rows)``, partitioned by ``entity`` into ``tasks``, by default as many as the number of rows calls for.
 
     ``thin`` keeps one row per entity and date. It runs after the shuffle by entity, which it shares with all later
     windows and groupings by entity. Only a crowded entity, a large one with over two rows per day, is thinned before
@@ -35,7 +36,7 @@ def gather_series(
     if crowded := [key for (key,) in largest.select(F.xxhash64(entity)).collect()]:
         is_crowded = F.xxhash64(entity).isin(crowded)
         rows = rows.where(~is_crowded).unionByName(thin(rows.where(is_crowded)))
-    tasks = max(2, tasks_for(rows.sparkSession, total))
+    tasks = tasks or max(2, tasks_for(rows.sparkSession, total))
     if readings is None:
         return thin(rows.repartition(tasks, entity))
     return thin(readings.unpack(readings.pack(rows).repartition(tasks, entity)))

@@ -9,8 +9,9 @@ from skyledger.catalog import query
 from skyledger.functions.rounding import NOISE, hundredths
 from skyledger.operators.prefilter import broadcast_if_few, prefilter
 from skyledger.operators.rolling import Frame, Rolling
+from skyledger.operators.sizing import tasks_for
 from skyledger.operators.top_rows import top_rows
-from skyledger.plans.staging import WET_DAY_MM, clean, is_dry, read_series, weather_id
+from skyledger.plans.staging import WET_DAY_MM, clean_series, is_dry, read_series, weather_id
 from skyledger.schemas import DAY_KEY, METRICS, column_names
 from skyledger.sources.scratch import materialize
 
@@ -41,6 +42,9 @@ FORECAST = "Forecast"
 # How many earlier rows can influence a row, apart from the dry spell that they end in.
 LEAD_IN_ROWS = max(frame.size for frame in (BASELINE, *ROLLING.averages.values(), *ROLLING.totals.values()))
 
+# The days within which a series has that many rows, unless it has more than a few gaps.
+_LEAD_IN_DAYS = LEAD_IN_ROWS + 3
+
 
 def city_series() -> WindowSpec:
     return Window.partitionBy("city").orderBy("weather_date")
@@ -107,16 +111,27 @@ def revise_metrics(settled: DataFrame, recent: DataFrame, recent_raw: DataFrame,
     """
     starts = materialize(changes.groupBy("city").agg(F.min("weather_date").alias("changed_from")), "starts")
     is_affected = F.col("weather_date") >= F.col("changed_from")
-    of_changed_cities, starts = prefilter(recent_raw, starts, "city"), broadcast_if_few(starts)
+    tasks = max(2, tasks_for(recent.sparkSession, recent_raw.count() + starts.count() * _LEAD_IN_DAYS))
+    days, starts = prefilter(clean_series(recent_raw, tasks), starts, "city"), broadcast_if_few(starts)
     stored = recent.join(starts, "city", "left")
     kept = stored.where(F.isnull("changed_from") | ~is_affected).select(*recent.columns)
-    affected = clean(of_changed_cities).join(starts, "city").where(is_affected).drop("changed_from")
+    affected = days.join(starts, "city").where(is_affected).drop("changed_from")
 
-    unaffected = settled.union(kept.select(*settled.columns)).join(starts, "city", "left_semi")
-    last_rows = top_rows(unaffected, ["city"], [F.desc("weather_date")], LEAD_IN_ROWS)
+    unaffected = settled.union(recent.select(*settled.columns)).join(starts, "city").where(~is_affected)
+    # Both sides are dealt into the same tasks, so the windows over their union need no further shuffle.
+    last_rows = _lead_in(unaffected).repartition(tasks, "city")
     return Revision(kept, stored.where(is_affected).select(*recent.columns), build_metrics(affected, last_rows))
 
 
+def _lead_in(unaffected: DataFrame) -> DataFrame:
+    """At least each city's last ``LEAD_IN_ROWS`` rows. Only a city with gaps before ``changed_from`` is ranked."""
+    is_near = F.datediff("changed_from", "weather_date") <= _LEAD_IN_DAYS
+    near_rows = unaffected.groupBy("city").agg(F.count_if(is_near).alias("near_rows"))
+    far = prefilter(unaffected.where(~is_near), near_rows.where(F.col("near_rows") < LEAD_IN_ROWS), "city")
+    last_far = top_rows(far, ["city"], [F.desc("weather_date")], LEAD_IN_ROWS).drop("place")
+    return unaffected.where(is_near).union(last_far)
+
+
 def anomaly_label(anomaly: Column, mild: float = MILD_ANOMALY, strong: float = STRONG_ANOMALY) -> Column:
     """The band of an unrounded anomaly, or null without one."""
     return (

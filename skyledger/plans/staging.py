@@ -68,9 +68,9 @@ def clean(raw: DataFrame) -> DataFrame:
     return standardise(_newest(raw.where(is_usable())))
 
 
-def clean_series(raw: DataFrame) -> DataFrame:
+def clean_series(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """The rows of ``clean``, in tasks of bounded size that hold whole cities. Work by city needs no further shuffle."""
-    return standardise(gather_series(raw, *DAY_KEY, _newest, READINGS, is_usable()))
+    return standardise(gather_series(raw, *DAY_KEY, _newest, READINGS, is_usable(), tasks))
 
 
 def _newest(raw: DataFrame) -> DataFrame:

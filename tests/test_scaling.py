@@ -325,3 +325,14 @@ def test_a_cleaning_shuffles_only_unusual_readings_as_doubles(spark, monkeypatch
     monkeypatch.setattr(type(raw), "repartition", lambda rows, *by: shuffled.append(rows) or repartition(rows, *by))
     assert listed(clean_series(raw), "temperature_mean", "precipitation_mm") == [(12.3, 4.5), (12.34, 0.0)]
     assert bag(shuffled[0], "temperature_mean", "precipitation_sum") == {(None, None): 1, (12.34, None): 1}
+
+
+def test_a_revision_shuffles_neither_clean_days_nor_days_long_before_the_change(spark, calls_of, plan_of):
+    days = {"A": range(1, 91), "Gaps": [*range(1, 41), 80, 90], "Unchanged": range(1, 91)}
+    raw = frame([raw_row(day, day % 7, city=city) for city in days for day in days[city]])
+    stored = frame([row.asDict() for row in build_metrics(clean(raw)).collect()], schemas.METRICS)
+    last_day, builds = raw.where(F.col("weather_date") == on(90)), calls_of("plans.metrics", "build_metrics")
+    revision = revise_metrics(stored.limit(0), stored, last_day, last_day.where("city <> 'Unchanged'"))
+    assert "Exchange" not in plan_of(revision.revised).split("Union")[0]
+    assert bag(builds[0][1], "city") == {("A",): 33, ("Gaps",): 31}
+    assert bag(revision.rows) == bag(stored)
