@@ -10,7 +10,7 @@ from skyledger.functions.dates import is_among, not_before
 from skyledger.jobs.ledger import COMMITTED, OUTCOME, Load, Staged, count_rows, ledger, load_no, record, unrecorded
 from skyledger.jobs.warehouse import Warehouse
 from skyledger.operators.checks import require
-from skyledger.operators.series import count_days
+from skyledger.operators.series import count_days, gather_series
 from skyledger.operators.sizing import bounded_tasks, configured
 from skyledger.operators.upsert import JOIN_WITHIN_GROUPS, upsert
 from skyledger.plans.loads import net_effect, read_loads
@@ -33,7 +33,7 @@ def create_raw_table(raw: Table, rows: DataFrame | None = None) -> Published:
 def merge_loads(raw: Table, loads: DataFrame) -> Published:
     """Merge any number of loads in one step, with the result of merging them in order."""
     with bounded_tasks(loads.sparkSession, loads.count()):
-        return merge_days(raw, net_effect(loads))
+        return merge_days(raw, gather_series(loads, *DAY_KEY, net_effect, READINGS))
 
 
 def merge_days(raw: Table, days: DataFrame) -> Published:

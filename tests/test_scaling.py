@@ -14,7 +14,7 @@ from skyledger.jobs.dashboard import answer_selections
 from skyledger.jobs.fetch import fetch_and_load
 from skyledger.jobs.ingest import ingest_runs
 from skyledger.jobs.ledger import ledger
-from skyledger.jobs.load import commit_valid_loads, create_raw_table
+from skyledger.jobs.load import commit_valid_loads, create_raw_table, merge_loads
 from skyledger.jobs.refresh import refresh, refresh_marts, refresh_metrics, transform
 from skyledger.jobs.serve import export_metrics, extract_delta_job
 from skyledger.jobs.snapshot import forecast_snapshot
@@ -336,3 +336,11 @@ def test_a_revision_shuffles_neither_clean_days_nor_days_long_before_the_change(
     assert "Exchange" not in plan_of(revision.revised).split("Union")[0]
     assert bag(builds[0][1], "city") == {("A",): 33, ("Gaps",): 31}
     assert bag(revision.rows) == bag(stored)
+
+
+def test_several_loads_are_netted_by_city_and_not_sorted_before(warehouse, calls_of, plan_of, without_coalescing):
+    loads = loads_of(*(load(arrival, *(raw_row(day, arrival) for day in range(1, 21))) for arrival in (21, 22)))
+    merges = calls_of("jobs.load", "merge_days")
+    merged = merge_loads(warehouse.raw, loads).read()
+    assert first_shuffle(plan_of(merges[0][1])) == (2, False)
+    assert bag(merged, "temperature_mean") == {(22.0,): 20} and len(merged.inputFiles()) == 1
