@@ -5,11 +5,12 @@ usual sizes therefore hold more rows than a task can sort without spilling.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from math import ceil
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 1_000_000
 _MIN_ROWS_PER_TASK = 20_000
@@ -42,8 +43,7 @@ def bounded_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
         "spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES,
     }
     settings = {key: least for key, least in at_least.items() if int(conf.get(key)) < least}
-    settings |= {key: most for key, most in _MAX_BYTES.items() if _exceeds(conf.get(key, None), most)}
-    with configured(spark, settings):
+    with configured(spark, settings | _smaller_sizes(spark)):
         yield
 
 
@@ -64,6 +64,26 @@ def configured(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterat
                 conf.set(key, value)
 
 
+def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """``read(spark)``, with its files split as in ``bounded_tasks`` wherever and whenever the rows are computed.
+
+    Files are split by the settings of the session that opened them. So a second session opens them, and hands them
+    over through a view.
+    """
+    reader, view = spark.newSession(), f"scan_{uuid4().hex}"
+    for key, value in (spark.conf.getAll | _smaller_sizes(spark)).items() - reader.conf.getAll.items():
+        reader.conf.set(key, value)
+    read(reader).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _smaller_sizes(spark: SparkSession) -> dict[str, int]:
+    return {key: most for key, most in _MAX_BYTES.items() if _exceeds(spark.conf.get(key, None), most)}
+
+
 def _exceeds(size: str | None, most: int) -> bool:
     if size is None:
         return True

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger import descriptions
 from skyledger.catalog import query
 from skyledger.operators.series import gather_series
+from skyledger.operators.sizing import in_small_splits
 from skyledger.operators.tenths import Tenths
 from skyledger.operators.top_rows import greatest_row
 from skyledger.schemas import DAY_KEY, RAW, STAGING, column_names
@@ -102,10 +103,14 @@ def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_series(read_input(spark, data_dir, "weather_daily"))
+    return clean_series(_read_daily(spark, data_dir))
+
+
+def _read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return in_small_splits(spark, lambda reader: read_input(reader, data_dir, "weather_daily"))
 
 
 @query
 def clean_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row per city and day, also published as the view ``staging``."""
-    return publish_staging(read_input(spark, data_dir, "weather_daily"))
+    return publish_staging(_read_daily(spark, data_dir))

@@ -20,7 +20,7 @@ from skyledger.jobs.serve import export_metrics, extract_delta_job
 from skyledger.jobs.snapshot import forecast_snapshot
 from skyledger.jobs.triage import refresh_faults
 from skyledger.operators.series import count_days
-from skyledger.operators.sizing import ROWS_PER_TASK, bounded_tasks, configured
+from skyledger.operators.sizing import _MAX_BYTES, ROWS_PER_TASK, bounded_tasks, configured
 from skyledger.operators.upsert import JOIN_WITHIN_GROUPS, upsert
 from skyledger.plans.audits import stuck_readings
 from skyledger.plans.climate import climate_normals, departure_from_normal
@@ -344,3 +344,12 @@ def test_several_loads_are_netted_by_city_and_not_sorted_before(warehouse, calls
     merged = merge_loads(warehouse.raw, loads).read()
     assert first_shuffle(plan_of(merges[0][1])) == (2, False)
     assert bag(merged, "temperature_mean") == {(22.0,): 20} and len(merged.inputFiles()) == 1
+
+
+def test_the_leaderboard_reads_small_splits_whatever_the_session_says(spark, tmp_path, monkeypatch, calls_of):
+    monkeypatch.setitem(_MAX_BYTES, "spark.sql.files.maxPartitionBytes", 500)
+    data_dir, settings, cleanings = twenty_days(tmp_path), spark.conf.getAll, calls_of("plans.staging", "clean_series")
+    assert anomaly_leaderboard(spark, data_dir).sparkSession is spark
+    raw, size = cleanings[0][0], (tmp_path / "weather_daily.parquet").stat().st_size
+    assert raw.rdd.getNumPartitions() >= size // 500 > 1 and raw.count() == 20
+    assert spark.conf.getAll == settings
